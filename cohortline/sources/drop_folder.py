@@ -1,0 +1,35 @@
+"""A drop folder of many small text files, listed and read by the cluster."""
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def list_files(spark: SparkSession, pattern: str) -> DataFrame:
+    """``file_name`` (the full path) and ``modified_ms`` of the matching files; none is opened."""
+    try:
+        files = spark.read.format("binaryFile").load(pattern, recursiveFileLookup=True)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise FileNotFoundError(f"no file matches {pattern}") from error
+    listing = files.select(
+        F.col("_metadata.file_path").alias("file_name"), F.unix_millis("modificationTime").alias("modified_ms")
+    )
+    if listing.isEmpty():
+        raise FileNotFoundError(f"no file matches {pattern}")
+    return listing
+
+
+def read_lines(spark: SparkSession, pattern: str, modified_since_ms: int = 0) -> DataFrame:
+    """``file_name, line_no, line_text`` of the matching files; older files are not opened.
+
+    ``line_no`` sorts the lines of a file, also across splits, but does not count them.
+    """
+    lines = spark.read.text(pattern, recursiveFileLookup=True)
+    is_recent = F.col("_metadata.file_modification_time") >= F.timestamp_millis(F.lit(modified_since_ms))
+    return lines.where(is_recent).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("line_no"),
+        F.col("value").alias("line_text"),
+    )
