@@ -1,7 +1,9 @@
 """Small helpers for passing columns around."""
 
+import json
 from collections.abc import Iterable, Mapping
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +18,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def literal(value: Any, data_type: str) -> Column:
+    """A list or dict as a constant column, handed to Spark in one piece and not element by element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def label(dimension: ColumnOrName) -> Column:
     """A dimension of any type as text, with null shown as ``unknown``."""
     return F.coalesce(as_column(dimension).cast("string"), F.lit(UNKNOWN))

@@ -1,12 +1,12 @@
 """Consecutive row numbers without a global window, which would run in a single task."""
 
-import json
 from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortline.functions.columns import literal
 from cohortline.session import pin
 
 # monotonically_increasing_id() counts the rows of a partition in its lowest 33 bits and holds the
@@ -24,7 +24,7 @@ def number_rows(rows: DataFrame, name: str, start: int = 0) -> DataFrame:
     partition = F.shiftright("_place", _ROW_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
     earlier = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
-    firsts = F.from_json(F.lit(json.dumps([*accumulate(earlier, initial=start)])), "array<bigint>")
+    firsts = literal(list(accumulate(earlier, initial=start)), "array<bigint>")
     within = F.col("_place").bitwiseAND(2**_ROW_BITS - 1)
     return placed.withColumn(name, firsts[partition] + within).drop("_place")
 

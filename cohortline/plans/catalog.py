@@ -10,6 +10,7 @@ from cohortline.plans import (
     dashboard,
     engagement,
     estimates,
+    forecasts,
     funnel,
     listening,
     loads,
@@ -18,7 +19,7 @@ from cohortline.plans import (
     retention,
 )
 
-_TOPICS = (funnel, retention, churn, dashboard, engagement, listening, payments, quality, loads, estimates)
+_TOPICS = (funnel, retention, churn, dashboard, engagement, listening, payments, quality, loads, estimates, forecasts)
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: query
