@@ -28,11 +28,25 @@ def label(dimension: ColumnOrName) -> Column:
     return F.coalesce(as_column(dimension).cast("string"), F.lit(UNKNOWN))
 
 
+def bit(place: Column) -> Column:
+    """A number with only the bit ``place`` set. ``bit_or`` gathers such bits into a set of up to 64."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int"))
+
+
 def first_fault(faults: Mapping[str, Column]) -> Column:
     """The name of the first condition that holds, or null if none does."""
     return F.coalesce(*[F.when(holds, F.lit(name)) for name, holds in faults.items()])
 
 
+def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns so that each is evaluated once per row.
+
+    Spark would otherwise copy the whole expression into every later filter on the column. A filter
+    cannot be pushed through a generator, not even one that yields exactly one row.
+    """
+    return rows.withColumns(columns).select(*rows.columns, F.inline(F.array(F.struct(*columns))))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``frames``, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

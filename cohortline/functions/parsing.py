@@ -1,7 +1,6 @@
 """Strict parsers for text cells. Anything but the exact format gives null, never an error.
 
-Spark's casts forgive blanks, short fields and trailing text, so a pattern checks the shape first
-and the cast only decides whether the value exists.
+Spark's casts forgive blanks, short fields and trailing text, so the shape is always checked too.
 """
 
 from pyspark.sql import Column
@@ -9,25 +8,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType
 
 from cohortline.functions.columns import ColumnOrName, as_column
-from cohortline.schemas import DAY, MONEY, TEXT, TIME
+from cohortline.schemas import INT, MONEY, TEXT, TIME
 
-_COMPACT_DAY = r"\A(?!0000)[0-9]{8}\z"
-_DASHED_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
+_TIME_SHAPES = r"\A(?!0000)[0-9]{4}(?:[0-9]{4}|-[0-9]{2}-[0-9]{2}(?: [0-9]{2}:[0-9]{2}:[0-9]{2})?)\z"
 _PLAIN_NUMBER = r"\A-?[0-9]+(\.[0-9]+)?\z"
 
 
 def parse_day(text: ColumnOrName) -> Column:
-    """The date written as ``yyyyMMdd``."""
+    """The date written as ``yyyyMMdd``.
+
+    This runs on every row of the listening log, so it uses arithmetic and not a pattern. Behind a
+    leading 1, only eight digits can make a nine-digit number: a sign or a blank cannot.
+    """
     text = as_column(text).cast(TEXT)
-    dashed = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
-    return F.when(text.rlike(_COMPACT_DAY), dashed.try_cast(DAY))
+    is_digits = (F.octet_length(text) == 8) & (F.concat(F.lit("1"), text).try_cast(INT) >= 10**8)
+    number = text.try_cast(INT)
+    year, month, day = (number / 10_000).cast(INT), (number / 100).cast(INT) % 100, number % 100
+    fits_month = (day <= 28) | (day <= F.day(F.last_day(F.make_date(year, month, F.lit(1)))))
+    exists = is_digits & (year > 0) & month.between(1, 12) & (day > 0) & fits_month
+    return F.when(exists, F.make_date(year, month, day))
 
 
 def parse_time(text: ColumnOrName) -> Column:
     """The time written as ``yyyy-MM-dd HH:mm:ss``, ``yyyy-MM-dd`` or ``yyyyMMdd``."""
     text = as_column(text).cast(TEXT)
-    compact = parse_day(text).cast(TIME)
-    return F.when(text.rlike(_DASHED_TIME), text.try_cast(TIME)).otherwise(compact)
+    with_dashes = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
+    dashed = F.when(F.octet_length(text) == 8, with_dashes).otherwise(text)
+    return F.when(text.rlike(_TIME_SHAPES), dashed.try_cast(TIME))
 
 
 def parse_amount(text: ColumnOrName, data_type: DecimalType = MONEY) -> Column:

@@ -1,6 +1,5 @@
 """Starting a warehouse from tables that already exist."""
 
-from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import SparkSession
@@ -11,13 +10,12 @@ from cohortline.sources.folder import STORED_AS, table_path
 from cohortline.sources.warehouse import Warehouse
 
 
-def adopt_tables(
-    spark: SparkSession, folder: str, target: str, names: Collection[str] = tuple(STORED_AS)
-) -> Counts:
-    """Make the stored tables of a table folder the first content of the warehouse ``target``.
+def adopt_tables(spark: SparkSession, folder: str, target: str, *names: str) -> Counts:
+    """Make the stored tables of a table folder, all or those named, the first content of a warehouse.
 
     No data is copied and the folder is never written to: later changes live in the warehouse.
     """
+    names = names or tuple(STORED_AS)
     warehouse = Warehouse(spark, target)
     adoptions = [partial(getattr(warehouse, name).adopt, table_path(folder, STORED_AS[name])) for name in names]
     receipts = concurrently(spark, *adoptions)

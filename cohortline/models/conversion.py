@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortline.functions.columns import bit
 from cohortline.functions.dates import MICROS_PER_DAY, micros_between, plus_days
 from cohortline.models.backtest import Backtest, areas_under_curve, backtest
 from cohortline.models.logistic import fit_logistic
@@ -31,7 +32,7 @@ def _first_week(events: DataFrame, users: DataFrame) -> DataFrame:
         .groupBy("user_id")
         .agg(
             F.count_if(is_session).alias("sessions"),
-            F.bit_count(F.bit_or(F.expr("shiftleft(1L, int(session_day))"))).alias("session_days"),
+            F.bit_count(F.bit_or(bit(F.col("session_day")))).alias("session_days"),
             F.max("session_day").alias("last_session_day"),
             F.max((~is_session).cast("int")).alias("activated"),
         )

@@ -20,7 +20,8 @@ def monthly_moves(tables: CoreTables) -> DataFrame:
     last_month = F.lit(tables.events.agg(month_of(F.max("event_ts"))).first()[0]).cast("date")
 
     def each_month(first: Column, last: Column) -> Column:
-        return F.explode(F.when(first <= last, F.sequence(month_offset(last_month, first), month_offset(last_month, last))))
+        numbers = F.sequence(month_offset(last_month, first), month_offset(last_month, last))
+        return F.explode(F.when(first <= last, numbers))
 
     # Months are numbered backwards from the last, which is 0. A month is paid if it ends uncancelled.
     last_paid_month = F.least(F.add_months(month_of("cancel_ts"), -1), last_month)

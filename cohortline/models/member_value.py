@@ -92,7 +92,8 @@ def forecast_value(payments: DataFrame, cutoff: date | None = None, horizon: int
     known = examples.where(F.col("cutoff") < cutoff)
     paid_share = F.try_divide(F.sum("future_amount"), F.sum("scheduled"))
     by_standing = known.groupBy("standing").agg(paid_share.alias("standing_share"))
-    by_group = known.groupBy(*_GROUP).agg(paid_share.alias("group_share"), F.count_if(F.col("scheduled") > 0).alias("members"))
+    members = F.count_if(F.col("scheduled") > 0)
+    by_group = known.groupBy(*_GROUP).agg(paid_share.alias("group_share"), members.alias("members"))
     # Without any history, members in good standing are expected to renew and all others not to.
     prior = F.coalesce("standing_share", (F.col("standing") == 0).cast("double"))
     trust = F.col("members") / (F.col("members") + PRIOR_MEMBERS)

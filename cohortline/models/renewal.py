@@ -1,94 +1,82 @@
-"""Which members whose membership is about to expire will not renew it."""
+"""Which members whose membership is about to expire will not renew it.
+
+Time is cut into steps of 30 days, counted back from the cutoff. Step 0 ends at the cutoff and is
+the one scored. Training examples are the same question asked at the ends of earlier steps.
+"""
 
-from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortline.functions.columns import bit
 from cohortline.models.backtest import Backtest, areas_under_curve, backtest
 from cohortline.models.logistic import fit_logistic
 from cohortline.operators.listening import dated_sessions
-from cohortline.operators.payments import RENEWAL_GRACE_DAYS, expiries, last_payment_day, paid_periods
+from cohortline.operators.payments import expiries, last_payment_day, paid_periods
 from cohortline.session import pin
 
-# Members are scored once their expiry is at most this many days away.
-NOTICE_DAYS = 30
-DAYS_TO_OUTCOME = NOTICE_DAYS + RENEWAL_GRACE_DAYS
-
-# The model learns from this many earlier scoring days, one notice period apart.
-TRAINING_CUTOFFS = 12
+STEP_DAYS = 30
 
-_LOOKBACK_DAYS = 90
+# An outcome is known one step after the expiry, which is itself up to one step away.
+STEPS_TO_OUTCOME = 2
+TRAINING_STEPS = range(STEPS_TO_OUTCOME, STEPS_TO_OUTCOME + 12)
+LOOKBACK_STEPS = 3
 
 
-def _expiring_members(periods: DataFrame, cutoffs: Column) -> DataFrame:
-    """Per cutoff, the members about to expire and what their payments up to then show."""
-    by_recency = F.unix_date("expiry").cast("long") * 2**24 + F.unix_date("paid_on")
-    days = periods.groupBy("msno", "paid_on", "expiry").agg(F.max("amount").cast("double").alias("amount"))
+def _expiring_members(periods: DataFrame, cutoff: date) -> DataFrame:
+    """Per step, the members who were about to expire at its end and what they had paid by then."""
+    recency = F.unix_date("expiry").cast("long") * 2**24 + F.unix_date("paid_on")
+    step_end = F.date_sub(F.lit(cutoff), F.col("step") * STEP_DAYS)
     return (
-        days.withColumn("cutoff", F.explode(cutoffs))
-        .where(F.col("paid_on") <= F.col("cutoff"))
-        .groupBy("msno", "cutoff")
+        periods.withColumn("step", F.explode(F.lit([0, *TRAINING_STEPS])))
+        .where(F.col("paid_on") <= step_end)
+        .groupBy("msno", "step")
         .agg(
             F.max("expiry").alias("expiry"),
             F.count("*").alias("periods"),
-            F.min("paid_on").alias("first_paid_on"),
-            F.max_by("paid_on", by_recency).alias("last_paid_on"),
-            F.max_by("amount", by_recency).alias("last_amount"),
+            F.datediff(step_end, F.min("paid_on")).alias("tenure"),
+            F.max_by(F.datediff("expiry", "paid_on"), recency).alias("length"),
+            F.max_by("amount", recency).alias("amount"),
         )
-        .where(F.datediff("expiry", "cutoff").between(1, NOTICE_DAYS))
+        .where(F.datediff("expiry", step_end).between(1, STEP_DAYS))
     )
 
 
-def _recent_listening(log: DataFrame, members: DataFrame, earliest: date, latest: date) -> DataFrame:
-    """Per member and cutoff, the listening days of the weeks before it."""
-    days = dated_sessions(log).where(F.col("day").between(earliest - timedelta(_LOOKBACK_DAYS), latest))
-    age = F.datediff("cutoff", "day")
+def _listening_days(log: DataFrame, cutoff: date) -> DataFrame:
+    """Per member, an array with each step's listening days as bits; bit 0 is the step's last day."""
+    steps = range(TRAINING_STEPS[-1] + LOOKBACK_STEPS)
+    age = F.datediff(F.lit(cutoff), "day")
+    days_of = [F.bit_or(F.when(F.col("step") == step, F.col("day")).otherwise(0)) for step in steps]
     return (
-        days.select("msno", "day")
-        .distinct()
-        .join(members.select("msno", "cutoff"), "msno")
-        .where(age.between(0, _LOOKBACK_DAYS - 1))
-        .groupBy("msno", "cutoff")
-        .agg(
-            F.count_if(age < 7).alias("days_7"),
-            F.count_if(age < 30).alias("days_30"),
-            F.count("*").alias("days_90"),
-            F.min(age).alias("idle_days"),
-        )
+        dated_sessions(log)
+        .where(age.between(0, len(steps) * STEP_DAYS - 1))
+        .select("msno", F.floor(age / STEP_DAYS).alias("step"), bit(age % STEP_DAYS).alias("day"))
+        .groupBy("msno")
+        .agg(F.array(*days_of).alias("listening"))
     )
 
 
+def _days_of_step(steps_ago: int) -> Column:
+    return F.coalesce(F.col("listening")[F.col("step") + steps_ago], F.lit(0))
+
+
 def _features() -> dict[str, Column]:
-    length = F.datediff("expiry", "last_paid_on")
     return {
-        "log_days_7": F.log1p("days_7"),
-        "log_days_30": F.log1p("days_30"),
-        "log_days_90": F.log1p("days_90"),
-        "log_idle_days": F.log1p("idle_days"),
+        "log_days_7": F.log1p(F.bit_count(_days_of_step(0) % 2**7)),
+        "log_days_30": F.log1p(F.bit_count(_days_of_step(0))),
+        "log_days_90": F.log1p(sum(F.bit_count(_days_of_step(ago)) for ago in range(LOOKBACK_STEPS))),
         "log_periods": F.log("periods"),
         "is_first_period": (F.col("periods") == 1).cast("double"),
-        "log_tenure": F.log1p(F.datediff("cutoff", "first_paid_on") / 30),
-        "log_length": F.log(length / 30),
-        "is_unpaid": F.when(F.col("last_amount") <= 0, 1.0).otherwise(0.0),
+        "log_tenure": F.log1p(F.col("tenure") / STEP_DAYS),
+        "log_length": F.log(F.col("length") / STEP_DAYS),
+        "is_unpaid": F.when(F.col("amount") <= 0, 1.0).otherwise(0.0),
     }
 
 
 def _offer() -> Column:
     """The last period's length and price, in bands that tell a discount from the list price."""
-    price = F.log1p(F.greatest("last_amount", F.lit(0.0)))
-    return F.concat_ws("/", F.round(F.log2(F.datediff("expiry", "last_paid_on"))), F.round(price, 1))
-
-
-def _examples(payments: DataFrame, log: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
-    periods = paid_periods(payments)
-    members = pin(_expiring_members(periods, F.lit(list(cutoffs))).join(expiries(periods), ["msno", "expiry"]))
-    return (
-        members.join(_recent_listening(log, members, min(cutoffs), max(cutoffs)), ["msno", "cutoff"], "left")
-        .fillna({"days_7": 0, "days_30": 0, "days_90": 0, "idle_days": _LOOKBACK_DAYS})
-        .withColumns({"churned": (~F.col("renewed")).cast("int"), "offer": _offer(), **_features()})
-    )
+    return F.concat_ws("/", F.round(F.log2("length")), F.round(F.log1p(F.greatest("amount", F.lit(0.0))), 1))
 
 
 def score_renewals(payments: DataFrame, log: DataFrame, cutoff: date | None = None) -> Backtest:
@@ -98,13 +86,26 @@ def score_renewals(payments: DataFrame, log: DataFrame, cutoff: date | None = No
     tested. The baseline ranks members by how few days they listened in the last 30.
     """
     if cutoff is None:
-        cutoff = (last_payment_day(payments).first()[0] or date.today()) - timedelta(DAYS_TO_OUTCOME)
-    earlier = [cutoff - timedelta(DAYS_TO_OUTCOME + step * NOTICE_DAYS) for step in range(TRAINING_CUTOFFS)]
-    examples = pin(_examples(payments, log, [cutoff, *earlier]))
-
-    model = fit_logistic(examples.where(F.col("cutoff") < cutoff), "churned", list(_features()), ["offer"])
-    scores = {"churn_score": model.chance(), "silence": -F.col("days_30")}
-    scored = examples.where(F.col("cutoff") == cutoff).withColumns(scores)
-    auc, baseline_auc = areas_under_curve(scored, "churned", "churn_score", "silence")
+        today = last_payment_day(payments).first()[0] or date.today()
+        cutoff = today - timedelta(STEPS_TO_OUTCOME * STEP_DAYS)
+    # With repeats gone no member is heavy any more, and all that follows is grouped by member.
+    periods = (
+        paid_periods(payments)
+        .groupBy("msno", "paid_on", "expiry")
+        .agg(F.max("amount").cast("double").alias("amount"))
+        .repartition("msno")
+    )
+    examples = pin(
+        _expiring_members(periods, cutoff)
+        .join(_listening_days(log, cutoff), "msno", "left")
+        .join(expiries(paid_periods(payments), grace_days=STEP_DAYS), ["msno", "expiry"])
+        .withColumns({"churned": (~F.col("renewed")).cast("int"), "offer": _offer(), **_features()})
+        .select("msno", "step", "expiry", "churned", "offer", *_features())
+    )
+
+    model = fit_logistic(examples.where("step > 0"), "churned", list(_features()), ["offer"])
+    scores = {"churn_score": model.chance(), "silence": -F.col("log_days_30")}
+    scored = examples.where("step = 0").withColumns(scores)
+    auc, baseline_auc = areas_under_curve(scored, "churned", *scores)
     predictions = scored.select("msno", "expiry", "churned", "churn_score")
     return backtest("renewal_churn_scores", predictions, auc=auc, baseline_auc=baseline_auc)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortline.functions.columns import union_all
+from cohortline.functions.columns import bit, union_all
 from cohortline.functions.dates import (
     MICROS_PER_DAY,
     micros_between,
@@ -87,7 +87,7 @@ def win_back_candidates(tables: CoreTables, silent_month: int = 2) -> DataFrame:
 
     A user is only judged once that month is over, going by the latest event of the table.
     """
-    day_bits = F.bit_or(F.expr("shiftleft(1L, day(event_ts))"))
+    day_bits = F.bit_or(bit(F.day("event_ts")))
     user_months = (
         active_events(tables.events)
         .groupBy("user_id", month_of("event_ts").alias("active_month"))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortline.functions.columns import bit, with_computed
 from cohortline.functions.dates import month_of
 from cohortline.functions.parsing import parse_day
 from cohortline.operators.skew import lookup
@@ -14,10 +15,12 @@ ACTIVATION_THRESHOLD_SECS = 1_800
 # The source of events that stand for a member's whole month of listening.
 AGGREGATED_SOURCE = "logs_agg"
 
+_BLOCK_DAYS = 64
+
 
 def dated_sessions(log: DataFrame) -> DataFrame:
     """The rows that name a member and a real date, with that date as ``day``."""
-    dated = log.withColumn("day", parse_day("date"))
+    dated = with_computed(log, day=parse_day("date"))
     return dated.where(F.col("msno").isNotNull() & F.col("day").isNotNull())
 
 
@@ -55,7 +58,7 @@ def monthly_activity_events(log: DataFrame) -> DataFrame:
 
 def session_events(log: DataFrame, id_map: DataFrame) -> DataFrame:
     """One ``session_start`` event per log row. Unknown members and bad dates become nulls."""
-    sessions = log.select("msno", parse_day("date").alias("day"), "source_system_tab")
+    sessions = with_computed(log, day=parse_day("date")).select("msno", "day", "source_system_tab")
     return lookup(sessions, id_map, "msno", "left").select(
         "user_id",
         F.col("day").cast(TIME).alias("event_ts"),
@@ -83,27 +86,44 @@ def activations(log: DataFrame, threshold_secs: int = ACTIVATION_THRESHOLD_SECS)
     )
 
 
-def streaks(log: DataFrame) -> DataFrame:
-    """Each member's runs of consecutive listening days; the earliest of equal runs is the longest.
+def _listening_calendars(log: DataFrame) -> DataFrame:
+    """Per member, a ``calendar`` with a 1 or a 0 for every day from ``first_day`` on.
 
-    The window sees distinct days only, so a member's partition is bounded by the calendar.
+    Days travel as the bits of one number per member and block, which shrinks the shuffle manyfold.
     """
-    place = F.row_number().over(Window.partitionBy("msno").orderBy("day"))
-    longest_first = F.struct(-F.col("days"), "first_day")
-    return (
-        dated_sessions(log)
-        .select("msno", "day")
-        .distinct()
-        .withColumn("run", F.unix_date("day") - place)
-        .groupBy("msno", "run")
-        .agg(F.count("*").alias("days"), F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+    number = F.unix_date("day")
+    place = F.pmod(number, F.lit(_BLOCK_DAYS))
+    blocks = dated_sessions(log).groupBy("msno", (number - place).alias("block"))
+    members = (
+        blocks.agg(F.bit_or(bit(_BLOCK_DAYS - 1 - place)).alias("days"))
         .groupBy("msno")
         .agg(
-            F.sum("days").alias("active_days"),
-            F.count("*").alias("streaks"),
-            F.max("days").alias("longest_days"),
-            F.min_by("first_day", longest_first).alias("longest_start"),
-            F.max("last_day").alias("last_day"),
+            F.min("block").alias("first"),
+            F.max("block").alias("last"),
+            F.map_from_entries(F.collect_list(F.struct("block", "days"))).alias("days_in"),
+        )
+    )
+
+    def digits(block: Column) -> Column:
+        return F.lpad(F.bin(F.coalesce(F.col("days_in")[block], F.lit(0))), _BLOCK_DAYS, "0")
+
+    calendar = F.array_join(F.transform(F.sequence("first", "last", F.lit(_BLOCK_DAYS)), digits), "")
+    return members.select("msno", F.date_from_unix_date("first").alias("first_day"), calendar.alias("calendar"))
+
+
+def streaks(log: DataFrame) -> DataFrame:
+    """Each member's runs of consecutive listening days; the earliest of equal runs is the longest."""
+    longest = F.array_max("runs")
+    return (
+        _listening_calendars(log)
+        .withColumn("runs", F.regexp_extract_all("calendar", F.lit("1+"), 0))
+        .select(
+            "msno",
+            F.length(F.array_join("runs", "")).cast("long").alias("active_days"),
+            F.size("runs").cast("long").alias("streaks"),
+            F.length(longest).cast("long").alias("longest_days"),
+            F.date_add("first_day", F.position(longest, "calendar") - 1).alias("longest_start"),
+            F.date_add("first_day", F.length(F.rtrim("calendar", F.lit("0"))) - 1).alias("last_day"),
         )
     )
 

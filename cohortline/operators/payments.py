@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortline.functions.columns import with_computed
 from cohortline.functions.dates import month_of, month_offset
 from cohortline.functions.measures import mean_amount
 from cohortline.functions.parsing import parse_day
@@ -21,18 +22,14 @@ REVENUE = "decimal(20,2)"
 
 def typed_payments(payments: DataFrame) -> DataFrame:
     """Payments with real dates, null where unreadable, and without the day they were delivered."""
-    return payments.select(
-        "msno",
-        parse_day("transaction_date").alias("paid_on"),
-        parse_day("membership_expire_date").alias("expiry"),
-        F.col("payment_plan_days").alias("plan_days"),
-        F.col("actual_amount_paid").alias("amount"),
-    )
+    dated = with_computed(payments, paid_on=parse_day("transaction_date"), expiry=parse_day("membership_expire_date"))
+    renamed = dated.withColumnsRenamed({"payment_plan_days": "plan_days", "actual_amount_paid": "amount"})
+    return renamed.select("msno", "paid_on", "expiry", "plan_days", "amount")
 
 
 def distinct_payments(payments: DataFrame) -> DataFrame:
     """The dated payments of named members, counted once however often they were delivered."""
-    return typed_payments(payments).dropna(subset=["msno", "paid_on"]).distinct()
+    return typed_payments(payments.drop("delivered_on").distinct()).dropna(subset=["msno", "paid_on"])
 
 
 def paid_periods(payments: DataFrame) -> DataFrame:
@@ -43,7 +40,7 @@ def paid_periods(payments: DataFrame) -> DataFrame:
 
 def last_payment_day(payments: DataFrame) -> DataFrame:
     """One value: the day up to which the payments tell what happened."""
-    return typed_payments(payments).agg(F.max("paid_on"))
+    return payments.agg(F.max(parse_day("transaction_date")).alias("paid_on"))
 
 
 def member_summaries(payments: DataFrame) -> DataFrame:

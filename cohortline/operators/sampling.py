@@ -1,5 +1,6 @@
 """Repeatable samples of members. A member keeps all of their rows or none."""
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -31,8 +32,8 @@ def sample_members(
     """
     if keeps_everyone(fraction):
         return rows
-    draw = F.conv(_digest(seed).substr(1, 8), 16, 10).cast("long")
-    return rows.where(draw < fraction * 2**32)
+    highest_draw = math.ceil(fraction * 2**32) - 1
+    return rows.where(_digest(seed).substr(1, 8) <= f"{highest_draw:08x}")
 
 
 def draw_members(

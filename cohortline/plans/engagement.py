@@ -112,7 +112,8 @@ ACTIVITY_AROUND_CANCELLATION_SQL = f"""
 WITH anchors AS (
     SELECT user_id, max(cancel_ts) AS anchor FROM subscriptions
     WHERE user_id IS NOT NULL AND cancel_ts IS NOT NULL GROUP BY user_id),
-usage AS (SELECT user_id, date_diff('microsecond', anchor, event_ts) AS gap FROM {_SESSIONS} JOIN anchors USING (user_id))
+usage AS (
+    SELECT user_id, date_diff('microsecond', anchor, event_ts) AS gap FROM {_SESSIONS} JOIN anchors USING (user_id))
 SELECT week::INT AS week_offset, (SELECT count(*) FROM anchors) AS cancelled_users,
        count(DISTINCT user_id) AS active_users, count(user_id) AS sessions
 FROM range(-8, 4) weeks (week) LEFT JOIN usage ON gap >= week * 604800000000 AND gap < (week + 1) * 604800000000

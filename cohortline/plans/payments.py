@@ -90,7 +90,9 @@ COHORT_REVENUE_SQL = f"""
 WITH cells AS (
     SELECT signup_month, {sql.offset("signup_ts", "paid_on")} AS months_since_signup,
            count(DISTINCT user_id) FILTER (WHERE amount > 0) AS payers, sum(amount)::DECIMAL(20,2) AS revenue
-    FROM (SELECT DISTINCT * FROM {sql.PAYMENTS}) JOIN id_map USING (msno) JOIN {sql.USERS} USING (user_id)
+    FROM (SELECT DISTINCT * EXCLUDE (delivered_on), {sql.day("transaction_date")} AS paid_on,
+                 actual_amount_paid AS amount FROM raw_transactions)
+    JOIN id_map USING (msno) JOIN {sql.USERS} USING (user_id)
     WHERE paid_on IS NOT NULL AND amount IS NOT NULL GROUP BY ALL)
 SELECT *, sum(revenue) OVER (PARTITION BY signup_month ORDER BY months_since_signup)::DECIMAL(20,2)
               AS cumulative_revenue,

@@ -51,7 +51,8 @@ USERS = f"""(
     FROM app_users)"""
 
 FUNNEL_USERS = f"""(
-    SELECT *, CASE WHEN NOT activated THEN 'Signup' WHEN subscribed THEN 'Subscribed' ELSE 'Activated' END AS funnel_step
+    SELECT *, CASE WHEN NOT activated THEN 'Signup' WHEN subscribed THEN 'Subscribed' ELSE 'Activated' END
+                  AS funnel_step
     FROM (SELECT u.*,
                  EXISTS (FROM app_events e WHERE e.user_id = u.user_id AND event_type = 'activate'
                          AND event_ts <= signup_ts + INTERVAL 7 DAY) AS activated,

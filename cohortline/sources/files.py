@@ -4,6 +4,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing
+from functools import cached_property
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
@@ -27,12 +28,12 @@ class Files:
     def __init__(self, spark: SparkSession, location: str):
         self._jvm = spark.sparkContext._jvm
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._path = self._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(location).getFileSystem(self._settings)
-        self._codecs = self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(
-            self._settings
-        )
-        self._scanner = self._jvm.java.util.Scanner
+
+    @cached_property
+    def _codecs(self) -> JavaObject:
+        return getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(self._settings)
 
     def absolute(self, path: str) -> str:
         """``path`` with its scheme and all its parents."""
@@ -66,7 +67,7 @@ class Files:
         file = self._path(path)
         codec = self._codecs.getCodec(file)
         stream = self._system.open(file)
-        lines = self._scanner(codec.createInputStream(stream) if codec else stream, "UTF-8")
+        lines = self._jvm.java.util.Scanner(codec.createInputStream(stream) if codec else stream, "UTF-8")
         with closing(lines.useDelimiter(r"[\r\n]+")):
             while lines.hasNext():
                 line = lines.next().removeprefix("\N{BYTE ORDER MARK}")

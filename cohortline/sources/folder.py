@@ -1,9 +1,14 @@
-"""A read-only folder with one Parquet dataset per table."""
+"""A table folder: read-only, with one Parquet dataset per table.
+
+The four stored tables can also be read from a warehouse's folder, so every report runs on both.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortline import schemas
 from cohortline.operators.core import CoreTables
+from cohortline.sources.files import Files
+from cohortline.sources.warehouse import Warehouse
 
 SCHEMAS = {
     "app_users": schemas.USERS,
@@ -21,6 +26,7 @@ SCHEMAS = {
 
 # The names that the warehouse's tables have in a table folder.
 STORED_AS = {"users": "app_users", "events": "app_events", "subscriptions": "subscriptions", "id_map": "id_map"}
+_IN_WAREHOUSE = {stored: name for name, stored in STORED_AS.items()}
 
 
 def table_path(folder: str, name: str) -> str:
@@ -29,7 +35,12 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of the folder. Declaring its schema saves a job that would infer it."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    path = table_path(folder, name)
+    if name in _IN_WAREHOUSE and not Files(spark, path).exists(path):
+        warehouse = Warehouse(spark, folder)
+        if warehouse.users.receipts():
+            return getattr(warehouse, _IN_WAREHOUSE[name]).read()
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def read_core_tables(spark: SparkSession, folder: str) -> CoreTables:

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from cohortline.functions.columns import union_all
 from cohortline.operators.conform import conform
 from cohortline.schemas import MALFORMED_LINE, TEXT, columns
-from cohortline.sources.files import Files, literal_path
+from cohortline.sources.files import FileInfo, Files, literal_path
 
 # Spark's default escape is a backslash; ordinary CSV doubles the quote instead.
 CSV_DIALECT = {"header": "true", "quote": '"', "escape": '"'}
@@ -35,14 +35,18 @@ class InputFiles:
         self._system = Files(spark, pattern)
         self._multiline = multiline
         self.pattern = pattern
-        self.files = self._system.matching(pattern)
-        if not self.files:
-            raise FileNotFoundError(f"no file matches {pattern}")
 
     @classmethod
     def of(cls, spark: SparkSession, source: "str | InputFiles") -> "InputFiles":
         return source if isinstance(source, cls) else cls(spark, str(source))
 
+    @cached_property
+    def files(self) -> list[FileInfo]:
+        """The matching files; raises ``FileNotFoundError`` if there are none."""
+        if found := self._system.matching(self.pattern):
+            return found
+        raise FileNotFoundError(f"no file matches {self.pattern}")
+
     @property
     def fingerprint(self) -> str:
         """Stays the same for as long as the files do, so a restarted load recognises its input."""
@@ -51,7 +55,8 @@ class InputFiles:
 
     def has_column(self, name: str) -> bool:
         """Whether every file has a column of exactly this name."""
-        return all(name in header for header in self._paths_by_header)
+        headers = [self._parquet.columns] if self._is_parquet else self._paths_by_header
+        return all(name in header for header in headers)
 
     def read(self, schema: StructType, optional: Collection[str] = ()) -> DataFrame:
         """All rows in the shape of ``schema``. A file may lack only the ``optional`` columns."""
@@ -70,22 +75,21 @@ class InputFiles:
 
         Asking for ``malformed_line`` adds the text of CSV lines with a wrong number of cells.
         """
-        scan = self._scan_parquet if self._is_parquet else self._scan_csv
-        return [scan(paths, header, names) for header, paths in self._paths_by_header.items()]
+        if self._is_parquet:
+            return [self._parquet.select(*[name for name in names if name in self._parquet.columns])]
+        return [self._scan_csv(paths, header, names) for header, paths in self._paths_by_header.items()]
 
     @property
     def _is_parquet(self) -> bool:
-        return all(file.path.endswith(".parquet") for file in self.files)
+        return self.pattern.endswith(".parquet") or all(file.path.endswith(".parquet") for file in self.files)
 
     @cached_property
-    def _parquet_schema(self) -> StructType:
-        return self._spark.read.parquet(literal_path(self.files[0].path)).schema
+    def _parquet(self) -> DataFrame:
+        return self._spark.read.parquet(self.pattern)
 
     @cached_property
     def _paths_by_header(self) -> dict[tuple[str, ...], list[str]]:
         paths = [file.path for file in self.files]
-        if self._is_parquet:
-            return {tuple(self._parquet_schema.names): paths}
         groups = defaultdict(list)
         with ThreadPoolExecutor(min(_HEADER_READERS, len(paths))) as pool:
             for path, line in zip(paths, pool.map(self._system.first_line, paths)):
@@ -95,15 +99,7 @@ class InputFiles:
             raise ValueError(f"no file in {self.pattern} has a header")
         return groups
 
-    def _scan_parquet(
-        self, paths: Sequence[str], header: Sequence[str], names: Sequence[str]
-    ) -> DataFrame:
-        rows = self._spark.read.schema(self._parquet_schema).parquet(*map(literal_path, paths))
-        return rows.select(*[name for name in names if name in header])
-
-    def _scan_csv(
-        self, paths: Sequence[str], header: Sequence[str], names: Sequence[str]
-    ) -> DataFrame:
+    def _scan_csv(self, paths: Sequence[str], header: Sequence[str], names: Sequence[str]) -> DataFrame:
         fields = [
             name if name in names and header.index(name) == place else f"_unused_{place}"
             for place, name in enumerate(header)

@@ -1,0 +1,75 @@
+"""The record of a table's finished writes, and which of its folders are current."""
+
+import json
+import time
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, field
+from typing import Any, NamedTuple
+
+from cohortline.sources.files import Files
+
+APPEND = "append"
+UPSERT = "upsert"
+REPLACE = "replace"
+FOLD = "fold"
+ADOPT = "adopt"
+
+
+@dataclass(frozen=True)
+class Receipt:
+    """A finished write. ``notes`` are the job's own and are committed together with the rows."""
+
+    label: str
+    mode: str
+    folder: str = ""
+    rows: int = 0
+    last_id: int = 0
+    months: Sequence[str] = ()
+    notes: Mapping[str, Any] = field(default_factory=dict)
+    written_at: float = field(default_factory=time.time)
+
+
+class Part(NamedTuple):
+    """One month of a write, or all of it where the table is not partitioned."""
+
+    mode: str
+    folder: str
+    month: str | None
+
+
+def current_parts(receipts: Sequence[Receipt]) -> list[Part]:
+    """The parts that no later write has superseded, oldest first."""
+    parts: list[Part] = []
+    for receipt in receipts:
+        if receipt.mode == REPLACE:
+            parts = []
+        elif receipt.mode == FOLD:
+            folded = {part.month for part in parts if part.mode == UPSERT}
+            parts = [part for part in parts if part.month not in folded]
+        if receipt.rows:
+            parts += [Part(receipt.mode, receipt.folder, month) for month in receipt.months or [None]]
+    return parts
+
+
+class ReceiptBook:
+    """Receipts as consecutively numbered files. They never change, so each is read only once."""
+
+    def __init__(self, files: Files, folder: str):
+        self._files = files
+        self._folder = folder
+        self._known: list[Receipt] = []
+
+    def read(self) -> list[Receipt]:
+        known = list(self._known)
+        while self._files.exists(path := self._path(len(known))):
+            known.append(Receipt(**json.loads(self._files.first_line(path))))
+        self._known = known
+        return known
+
+    def add(self, number: int, receipt: Receipt) -> Receipt:
+        """Commit a write. Raises ``FileExistsError`` if another writer has taken ``number``."""
+        self._files.create(self._path(number), json.dumps(asdict(receipt)))
+        return receipt
+
+    def _path(self, number: int) -> str:
+        return f"{self._folder}/{number:08d}.json"

@@ -10,11 +10,8 @@ is what makes restarts safe. Nothing is overwritten or deleted, so readers are n
 A table takes one writer at a time.
 """
 
-import json
-import time
 import uuid
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
 from datetime import date
 from itertools import takewhile
 from typing import Any
@@ -26,36 +23,23 @@ from pyspark.sql.types import BooleanType, StructType
 from cohortline.functions.columns import union_all
 from cohortline.functions.dates import month_of
 from cohortline.operators.conform import conform
-from cohortline.schemas import DAY, TEXT, extended
+from cohortline.schemas import TEXT, extended
 from cohortline.sources.files import Files, literal_path
+from cohortline.sources.receipts import ADOPT, APPEND, FOLD, REPLACE, UPSERT, Part, Receipt, ReceiptBook, current_parts
 
 REMOVED = "removed"
 
-APPEND, UPSERT, REPLACE, ADOPT = "append", "upsert", "replace", "adopt"
-
-# Upserts are folded into the table once this many have piled up.
+# Once this many upserts have piled up, the months that they touch are rewritten with them applied.
 MAX_OPEN_UPSERTS = 32
 
 
-@dataclass(frozen=True)
-class Receipt:
-    """A finished write. ``notes`` are the job's own and are committed together with the rows."""
-
-    label: str
-    mode: str
-    folder: str
-    rows: int
-    last_id: int
-    written_at: float
-    notes: Mapping[str, Any] = field(default_factory=dict)
-
-
 class Table:
     """A table in the folder ``path``.
 
     ``key`` names the never-null columns that upserts match on. ``serial`` names a column that is
-    generated for rows that lack it. ``monthly_by`` names the time column whose month partitions
-    the files; in a table with a key it must be part of the key.
+    generated for rows that lack it: unique and rising from write to write, but with gaps.
+    ``monthly_by`` names the never-null time whose month partitions the files; in a table with a key
+    it must be part of the key.
     """
 
     def __init__(
@@ -71,7 +55,7 @@ class Table:
             raise ValueError(f"{monthly_by} partitions the table, so it must be part of the key")
         self._spark = spark
         self._files = Files(spark, path)
-        self._receipts: list[Receipt] = []
+        self._book = ReceiptBook(self._files, f"{path}/_receipts")
         self.path = path
         self.schema = schema
         self.key = list(key)
@@ -80,64 +64,54 @@ class Table:
 
     def receipts(self, before: str | None = None) -> list[Receipt]:
         """The finished writes, oldest first, up to but without the one labelled ``before``."""
-        while self._files.exists(path := self._receipt_path(len(self._receipts))):
-            self._receipts.append(Receipt(**json.loads(self._files.first_line(path))))
-        return list(takewhile(lambda receipt: receipt.label != before, self._receipts))
+        return list(takewhile(lambda receipt: receipt.label != before, self._book.read()))
 
     def receipt(self, label: str) -> Receipt | None:
         """The finished write with this label, if there is one."""
         return next((receipt for receipt in self.receipts() if receipt.label == label), None)
 
-    def read(
-        self, before: str | None = None, months: Collection[date] | None = None, since: date | None = None
-    ) -> DataFrame:
+    def months(self) -> set[date]:
+        """The first days of the months that have been written to."""
+        return {date.fromisoformat(month) for receipt in self.receipts() for month in receipt.months}
+
+    def read(self, before: str | None = None, months: Collection[date] | None = None) -> DataFrame:
         """The table's rows, fixed at the time of the call.
 
         With ``before``, the table is seen as it was ahead of that write, so that a restarted job
-        starts from what its first attempt saw. ``months`` and ``since``, given as first days, limit
-        the partitions that are read.
+        starts from what its first attempt saw. With ``months``, no other partition is even listed.
         """
-        wanted = F.lit(True) if months is None else F.col("month").isin(list(months))
-        if since:
-            wanted &= F.col("month") >= since
-        live = [receipt for receipt in _live(self.receipts(before)) if receipt.rows]
-        settled = list(takewhile(lambda receipt: receipt.mode != UPSERT, live))
-        rows = self._scan(settled).where(wanted)
-        if changed := live[len(settled) :]:
-            changes = self._scan(changed).where(wanted)
-            untouched = rows.join(changes.select(*self.key), self.key, "left_anti")
-            if len(changed) > 1:
-                latest = F.max_by(F.struct(*changes.columns), "batch").alias("latest")
-                changes = changes.groupBy(*self.key).agg(latest)
-                values = [name for name in rows.columns if name not in self.key]
-                changes = changes.select(*self.key, *[f"latest.{name}" for name in values])
-            rows = untouched.unionByName(changes.where(~F.col(REMOVED).eqNullSafe(True)))
-        return rows.select(*self.schema.names)
+        parts = current_parts(self.receipts(before))
+        if months is not None:
+            parts = [part for part in parts if part.month is None or date.fromisoformat(part.month) in months]
+        settled = list(takewhile(lambda part: part.mode != UPSERT, parts))
+        rows = self._scan(settled).select(*self.schema.names)
+        if changed := parts[len(settled) :]:
+            rows = self._apply(changed, rows)
+        if months is not None and any(part.mode == ADOPT for part in parts):
+            rows = rows.where(F.col(self.monthly_by) >= min(months, default=None))
+            rows = rows.where(month_of(self.monthly_by).isin(list(months)))
+        return rows
 
     def written_rows(self) -> DataFrame:
         """Every row that was ever appended or upserted, as it was written: the table's change log."""
-        changes = [receipt for receipt in self.receipts() if receipt.rows and receipt.mode in (APPEND, UPSERT)]
-        return self._scan(changes).select(*self.schema.names, REMOVED)
+        changes = [receipt for receipt in self.receipts() if receipt.mode in (APPEND, UPSERT)]
+        return self._scan(current_parts(changes)).select(*self.schema.names, REMOVED)
 
     def create(self) -> None:
         """Record the table and its columns, unless it exists."""
         if not self.receipts():
-            notes = {"columns": self.schema.simpleString()}
-            self._commit(0, Receipt("created", APPEND, "", 0, 0, time.time(), notes))
+            self._book.add(0, Receipt("created", APPEND, notes={"columns": self.schema.simpleString()}))
 
     def adopt(self, path: str) -> Receipt:
         """Start the table from existing Parquet data, which is neither copied nor ever changed."""
-        location = self._files.absolute(path)
+        location, history = self._files.absolute(path), self.receipts()
         if done := self.receipt(location):
             return done
-        history = self.receipts()
-        if any(receipt.rows for receipt in history):
-            raise ValueError(f"{self.path} already has rows")
-        last_id = F.max(self.serial) if self.serial else F.lit(0)
+        if current_parts(history) or (self.key and self.monthly_by):
+            raise ValueError(f"{self.path} cannot adopt data: it has rows, or is upserted by month")
         rows = self._spark.read.schema(self.schema).parquet(literal_path(location))
-        count, last_id = rows.agg(F.count("*"), last_id).first()
-        receipt = Receipt(location, ADOPT, location, count, last_id or 0, time.time())
-        return self._commit(len(history), receipt)
+        count, last_id = rows.agg(F.count("*"), F.max(self.serial) if self.serial else F.lit(0)).first()
+        return self._book.add(len(history), Receipt(location, ADOPT, location, count, last_id or 0))
 
     def append(self, rows: DataFrame, label: str, **notes: Any) -> Receipt:
         """Add rows, matched by column name; columns that they lack are null or generated."""
@@ -151,70 +125,69 @@ class Table:
         if not self.key:
             raise ValueError(f"{self.path} has no key to match rows on")
         receipt = self._write(UPSERT, rows, label, notes)
-        if sum(earlier.mode == UPSERT for earlier in _live(self.receipts())) >= MAX_OPEN_UPSERTS:
-            self.compact()
+        piled_up = [part for part in current_parts(self.receipts()) if part.mode == UPSERT]
+        if len({part.folder for part in piled_up}) >= MAX_OPEN_UPSERTS:
+            months = {date.fromisoformat(part.month) for part in piled_up} if self.monthly_by else None
+            self._write(FOLD, self.read(months=months), uuid.uuid4().hex, {})
         return receipt
 
     def replace(self, rows: DataFrame, label: str | None = None, **notes: Any) -> Receipt:
         """Make ``rows`` the whole content. Readers see the old rows or the new, never a mix."""
         return self._write(REPLACE, rows, label or uuid.uuid4().hex, notes)
 
-    def compact(self) -> Receipt:
-        """Rewrite the current rows as one batch, which makes later reads cheaper."""
-        return self.replace(self.read())
-
     def unused_folders(self) -> list[str]:
-        """Folders of replaced and unfinished writes, safe to expire while no job is running."""
-        used = {receipt.folder for receipt in _live(self.receipts())}
+        """Folders of superseded and unfinished writes, safe to expire once all jobs have finished."""
+        used = {part.folder for part in current_parts(self.receipts())}
         folders = [name for name in self._files.names_in(self.path) if name.startswith("batch=")]
         return [f"{self.path}/{name}" for name in sorted(folders) if name not in used]
 
-    def _scan(self, receipts: Sequence[Receipt]) -> DataFrame:
-        stored = extended(self.schema, **{REMOVED: BooleanType()}, batch=TEXT, month=DAY)
-        scans = []
-        for receipt in receipts:
-            if receipt.mode == ADOPT:
-                rows = self._spark.read.schema(self.schema).parquet(literal_path(receipt.folder))
-                if self.monthly_by:
-                    rows = rows.withColumn("month", month_of(self.monthly_by))
-                scans.append(conform(rows, stored, optional=stored.names))
-        if own := [receipt.folder for receipt in receipts if receipt.mode != ADOPT]:
-            reader = self._spark.read.schema(stored).option("basePath", self.path)
-            scans.append(reader.parquet(*[literal_path(f"{self.path}/{name}") for name in own]))
+    def _scan(self, parts: Sequence[Part]) -> DataFrame:
+        stored = extended(self.schema, **{REMOVED: BooleanType()}, batch=TEXT)
+        scans, folders = [], []
+        for mode, folder, month in parts:
+            if mode == ADOPT:
+                scans.append(self._spark.read.schema(self.schema).parquet(literal_path(folder)))
+            else:
+                folders.append(literal_path(f"{self.path}/{folder}" + (f"/month={month}" if month else "")))
+        if folders:
+            scans.append(self._spark.read.schema(stored).option("basePath", self.path).parquet(*folders))
         return union_all(scans or [conform(self._spark.range(1).limit(0), stored, optional=stored.names)])
 
+    def _apply(self, parts: Sequence[Part], settled: DataFrame) -> DataFrame:
+        """Only the changes are grouped; the settled rows merely pass an anti join."""
+        changes = self._scan(parts)
+        untouched = settled.join(changes.select(*self.key), self.key, "left_anti")
+        if len({part.folder for part in parts}) > 1:
+            values = [name for name in self.schema.names if name not in self.key]
+            number = F.substring_index("batch", "-", 1).cast("long")
+            changes = changes.withColumn("batch", number).groupBy(*self.key)
+            changes = changes.agg(*[F.max_by(name, "batch").alias(name) for name in [*values, REMOVED]])
+        kept = changes.where(~F.col(REMOVED).eqNullSafe(True))
+        return untouched.select(*self.schema.names).union(kept.select(*self.schema.names))
+
     def _write(self, mode: str, rows: DataFrame, label: str, notes: Mapping[str, Any]) -> Receipt:
         if done := self.receipt(label):
             return done
         history = self.receipts()
-        last_id = history[-1].last_id if history else 0
         folder = f"batch={len(history):08d}-{uuid.uuid4().hex[:8]}"
-
         flags = [REMOVED] if mode == UPSERT and REMOVED in rows.columns else []
         batch = conform(rows, self.schema, optional=self.schema.names, keep=flags)
-        partitions = ["month"] if self.monthly_by else []
-        if self.monthly_by:
-            batch = batch.withColumn("month", month_of(self.monthly_by)).hint("rebalance", "month")
-        if self.serial and self.serial not in rows.columns:
-            # Ids are drawn in the writing task itself, so a retried task cannot duplicate any.
-            batch = batch.withColumn(self.serial, F.monotonically_increasing_id() + (last_id + 1))
-
-        written = Observation()
-        highest = F.greatest(F.max(self.serial), F.lit(last_id)) if self.serial else F.lit(0)
-        batch = batch.observe(written, F.count("*").alias("rows"), highest.alias("last_id"))
-        batch.write.partitionBy(*partitions).parquet(f"{self.path}/{folder}")
-        receipt = Receipt(label, mode, folder, **written.get, written_at=time.time(), notes=notes)
-        return self._commit(len(history), receipt)
-
-    def _commit(self, number: int, receipt: Receipt) -> Receipt:
-        self._files.create(self._receipt_path(number), json.dumps(asdict(receipt)))
-        return receipt
 
-    def _receipt_path(self, number: int) -> str:
-        return f"{self.path}/_receipts/{number:08d}.json"
-
-
-def _live(receipts: Sequence[Receipt]) -> Sequence[Receipt]:
-    """The receipts from the last full replacement on."""
-    restarts = [place for place, receipt in enumerate(receipts) if receipt.mode == REPLACE]
-    return receipts[max(restarts, default=0) :]
+        partitions, facts = [], [F.count("*").alias("rows")]
+        if self.monthly_by:
+            month = F.coalesce(month_of(self.monthly_by), F.raise_error(f"{self.monthly_by} must not be null"))
+            batch = batch.withColumn("month", month).hint("rebalance", "month")
+            partitions.append("month")
+            facts.append(F.array_join(F.collect_set("month").cast("array<string>"), " ").alias("months"))
+        if self.serial:
+            last_id = history[-1].last_id if history else 0
+            if self.serial not in rows.columns:
+                # Ids are drawn in the writing task itself, so a retried task cannot duplicate any.
+                batch = batch.withColumn(self.serial, F.monotonically_increasing_id() + (last_id + 1))
+            facts.append(F.greatest(F.max(self.serial), F.lit(last_id)).alias("last_id"))
+
+        observation = Observation()
+        batch.observe(observation, *facts).write.partitionBy(*partitions).parquet(f"{self.path}/{folder}")
+        written = observation.get
+        months = sorted(written.pop("months", "").split())
+        return self._book.add(len(history), Receipt(label, mode, folder, months=months, notes=notes, **written))

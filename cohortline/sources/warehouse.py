@@ -14,6 +14,8 @@ from cohortline.sources.table import Table
 class Warehouse:
     """The tables under ``root``. One that has never been written reads as empty."""
 
+    TABLES = ("users", "events", "subscriptions", "id_map", "quarantine")
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")

@@ -1,5 +1,7 @@
 """Streams of events: loading them, and keeping retention and visits current."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -42,14 +44,12 @@ def live_retention(warehouse: Warehouse) -> Table:
     return warehouse.table("live_retention", schema, key=["signup_month", "months_since_signup"])
 
 
-def track_retention(
-    feed: Feed, users: DataFrame, warehouse: Warehouse, interval: str | None = None
-) -> StreamingQuery:
-    """Keep cohort retention current as the events of a fixed set of ``users`` arrive.
+def track_retention(feed: Feed, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
+    """Keep cohort retention current as events arrive, for the users that the warehouse has at the start.
 
     A user-month raises its cell only the first time it is seen, so counts stay exact.
     """
-    cells = live_retention(warehouse)
+    users, cells = warehouse.users.read(), live_retention(warehouse)
     user_month = schemas.columns(user_id=LONG, active_month=DAY)
     counted = warehouse.table("counted_user_months", user_month, monthly_by="active_month")
 
@@ -89,7 +89,8 @@ def track_visits(
             reach_from = plus_minutes(F.min("first_ts"), -gap_minutes)
             reach_to = plus_minutes(F.max("last_ts"), gap_minutes)
             reach = pieces.groupBy("user_id").agg(reach_from.alias("reach_from"), reach_to.alias("reach_to"))
-            stored = table.read(before=label, since=pieces.agg(month_of(reach_from)).first()[0])
+            since = pieces.agg(month_of(reach_from)).first()[0] or date.max
+            stored = table.read(before=label, months={month for month in table.months() if month >= since})
             near = stored.join(reach, "user_id").where("last_ts >= reach_from AND first_ts <= reach_to")
             with cached(near.select(*table.schema.names)) as old:
                 new = sessions.merge_visits(old.unionByName(pieces), gap_minutes)

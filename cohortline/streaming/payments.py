@@ -19,9 +19,7 @@ def live_subscriptions(warehouse: Warehouse) -> Table:
     return warehouse.table("live_subscriptions", schema, key=["msno"])
 
 
-def track_subscriptions(
-    feed: Feed, id_map: DataFrame, warehouse: Warehouse, interval: str | None = None
-) -> StreamingQuery:
+def track_subscriptions(feed: Feed, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Keep one subscription row per mapped member current as payments arrive.
 
     The state is one row of running totals per member, so the mean price never drifts.
@@ -29,7 +27,8 @@ def track_subscriptions(
     table = live_subscriptions(warehouse)
 
     def update(changed: DataFrame, label: str) -> None:
-        table.upsert(id_map.join(changed, "msno").withColumnRenamed("last_expiry", "last_expiry_ts"), label)
+        mapped = warehouse.id_map.read().join(changed, "msno")
+        table.upsert(mapped.withColumnRenamed("last_expiry", "last_expiry_ts"), label)
 
     summaries = member_summaries(feed.read(warehouse.spark, schemas.PAYMENTS))
     return start_aggregation(summaries, update, warehouse, "subscriptions", interval)

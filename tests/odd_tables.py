@@ -6,12 +6,13 @@ corrupted cells, awkward labels, and one member who owns a third of all facts.
 
 import random
 from datetime import date, datetime, timedelta
+from functools import partial
 
 from cohortline.schemas import EVENT_TYPES
 
 CHANNELS = ["2", "5", "5", None, "unknown", "ads ", "Ads", 'say "hi", all', "店頭", "", "two\nlines", "a\\b"]
 SOURCES = ["app", "app", None, ' padded, "quoted" ', "共有", "back\\slash", "#hash", "NULL", "line\nbreak"]
-BAD_DAYS = [None, "20230230", "2023011", "2023-04-05", " 20230101", "20230101 ", "00000000", "２０２３０１０１", "+2023011"]
+BAD_DAYS = [None, "20230230", "2023011", "2023-04-05", " 20230101", "2230101 ", "00000101", "+2230101", "٢٠٢٣"]
 BAD_TIMES = [None, "soon", "2023-01-01T10:00:00", "2023-1-1", "2023-01-01 24:00:00", "2023-01-01 10:00:00.5"]
 PRICES = ["8.49", "8.485", "-8.485", "0.004999", "79", "007.50", None] * 3
 BAD_PRICES = ["free", "8,49", "99999999.995", "1e2", " 1", "1.", ".5", "+1"]
@@ -109,8 +110,10 @@ def odd_tables(seed=1, people=60):
         odd_seconds = [None, -1, 86_401, 2**31 - 1, -(2**31)]
         return key(who), day_text(day), pick(SOURCES), sometimes(odd_seconds, seconds), delivery(day)
 
-    def file_line(header):
-        who = person()
+    def member(who):
+        return key(who), day_text(moment(who)), pick([2, 5, -1, None]), pick(SOURCES)
+
+    def file_line(header, who):
         values = dict(zip(["msno", "event_ts", "event_type", "device", "source"], incoming_event(who)))
         cells = [values.pop(name.strip('"'), time_text(moment(who))) for name in header.split(",")]
         line = ",".join(map(_quoted, cells)).replace("\n", " ")
@@ -122,7 +125,10 @@ def odd_tables(seed=1, people=60):
         for _, user_id, time, *rest in events[:people]
         if user_id in ids
     ]
-    files = {f"drop {place}+%.csv": [header, *rows(people, lambda _: file_line(header))] for place, header in enumerate(HEADERS)}
+    files = {
+        f"drop {place}+%.csv": [header, *rows(people, partial(file_line, header))]
+        for place, header in enumerate(HEADERS)
+    }
     return {
         "app_users": [
             (ids[who], signups[who], pick(CHANNELS), pick(["BR", "JP", "NA", None]), pick(["iOS", "Android", None]))
@@ -131,7 +137,7 @@ def odd_tables(seed=1, people=60):
         "app_events": events,
         "subscriptions": numbered(rows(2 * people + 20, subscription)),
         "id_map": [(keys[who], ids[who]) for who in range(people) if who % 7 != 3] + [(None, 5)],
-        "raw_members": numbered(rows(3 * people, lambda who: (key(who), day_text(moment(who)), pick([2, 5, -1, None]), pick(SOURCES))))[::-1],
+        "raw_members": numbered(rows(3 * people, member))[::-1],
         "raw_transactions": rows(8 * people, payment),
         "raw_user_logs": rows(20 * people, log_row),
         "event_feed": rows(6 * people, incoming_event) + resent,
