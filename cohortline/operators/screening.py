@@ -53,8 +53,8 @@ def screen_new_users(records: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def screen_new_subscriptions(subscriptions: DataFrame, users: DataFrame) -> DataFrame:
-    """Subscriptions derived from payments, one per user, need a start and a user in ``users``."""
-    faults = {"unknown_user": F.col("is_user").isNull(), "invalid_start_ts": F.col("start_ts").isNull()}
+    """Subscriptions derived from payments, one per user, need a start and one of the accepted ``users``."""
+    faults = {"user_refused": F.col("is_user").isNull(), "invalid_start_ts": F.col("start_ts").isNull()}
     return _judge(subscriptions.join(_user_marks(users), "user_id", "left"), faults, subscriptions.columns)
 
 

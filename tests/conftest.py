@@ -1,9 +1,14 @@
 import os
+import threading
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from cohortline.session import build_session
+from cohortline.sources.receipts import ReceiptBook
+from tests.helpers import write_folder
+from tests.odd_tables import odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -28,6 +33,16 @@ def data_dir():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_folder(tmp_path_factory):
+    return write_folder(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_folder(tmp_path_factory):
+    return write_folder(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
@@ -50,3 +65,34 @@ def large_data_plans(configure, monkeypatch):
     monkeypatch.setattr("cohortline.operators.skew.SAMPLE_FRACTION", 1.0)
     monkeypatch.setattr("cohortline.operators.skew.MIN_HOT_ROWS", 3)
     monkeypatch.setattr("cohortline.operators.skew.MAX_HOT_KEYS", 20)
+
+
+@pytest.fixture
+def with_stops(monkeypatch):
+    """Run a job again and again, stopping it right after each write, until it has nothing left to do.
+
+    Writes that were under way at the same time leave their files behind without a receipt.
+    """
+    commit = ReceiptBook.add
+
+    def run(job):
+        for stops in range(20):
+            first_write = threading.Lock()
+
+            def commit_and_stop(book, number, receipt):
+                if first_write.acquire(blocking=False):
+                    commit(book, number, receipt)
+                raise InterruptedError("stopped by the test")
+
+            with monkeypatch.context() as patch:
+                patch.setattr(ReceiptBook, "add", commit_and_stop)
+                try:
+                    result = job()
+                except (InterruptedError, StreamingQueryException) as error:
+                    assert "stopped by the test" in str(error)
+                    continue
+            assert stops > 0
+            return result
+        pytest.fail("the job never ran out of writes")
+
+    return run

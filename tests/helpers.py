@@ -1,6 +1,8 @@
 """Building small inputs and comparing results."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -101,3 +103,9 @@ def assert_matches_statement(result, folder, statement, ordered=False):
     assert result.dtypes == list(zip(expected.columns, types))
     arrange = list if ordered else in_order
     assert_rows(arrange(result.collect()), arrange(expected.fetchall()))
+
+
+def physical_plan(result):
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()

@@ -1,9 +1,11 @@
-"""Every ready-made query against its DuckDB statement."""
+"""Every ready-made query against its DuckDB statement, and the shape of its physical plan."""
+
+import re
 
 import pytest
 
 from cohortline.plans.catalog import QUERIES, statement_of
-from tests.helpers import assert_matches_statement
+from tests.helpers import assert_matches_statement, physical_plan
 
 STATED = [name for name in QUERIES if statement_of(name)]
 
@@ -20,11 +22,48 @@ SORTED = {
     "retention_matrix",
 }
 
+# These broadcast a table with one row per calendar month.
+BROADCAST_BY_DESIGN = {"event_cohort_offsets", "subscription_churn_flags"}
+
 
 def check(spark, name, folder):
-    assert_matches_statement(QUERIES[name](spark, str(folder)), folder, statement_of(name), name in SORTED)
+    result = QUERIES[name](spark, str(folder))
+    assert_matches_statement(result, folder, statement_of(name), name in SORTED)
+    return result
 
 
 @pytest.mark.parametrize("name", STATED)
 def test_sample_tables(spark, data_dir, name):
     check(spark, name, data_dir / "sf0.01")
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_odd_tables_with_the_plans_for_large_data(spark, odd_folder, large_data_plans, name):
+    plan = physical_plan(check(spark, name, odd_folder))
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan)
+    assert ("BroadcastExchange" in plan) == (name in BROADCAST_BY_DESIGN)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_empty_tables(spark, empty_folder, name):
+    if name in STATED:
+        check(spark, name, empty_folder)
+    else:
+        assert QUERIES[name](spark, empty_folder).collect() == []
+
+
+def test_reports_push_their_filters_and_columns_into_the_scan(spark, odd_folder, configure):
+    configure("spark.sql.maxMetadataStringLength", "1000")
+    funnel = physical_plan(QUERIES["funnel_by_channel"](spark, odd_folder))
+    retention = physical_plan(QUERIES["cohort_retention"](spark, odd_folder))
+    assert "EqualTo(event_type,activate)" in funnel
+    assert "ReadSchema: struct<user_id:bigint,start_ts:timestamp_ntz>" in funnel
+    assert "In(event_type, [activate,session_start,subscribe])" in retention
+    assert "ReadSchema: struct<user_id:bigint,event_ts:timestamp_ntz,event_type:string>" in retention
+
+
+def test_the_log_is_parsed_once_and_shuffled_once(spark, odd_folder):
+    plan = physical_plan(QUERIES["monthly_sessions"](spark, odd_folder))
+    assert plan.count("octet_length") == 1
+    assert plan.count("Exchange") == 1
+    assert "ReadSchema: struct<msno:string,date:string>" in plan
