@@ -53,9 +53,9 @@ def export_reports(spark: SparkSession, tables: str, output: str) -> reports.Rep
     return reports.export_reports(read_core_tables(spark, tables), output)
 
 
-def refresh_dashboards(spark: SparkSession, tables: str, output: str) -> Counts:
-    """Replace the stored results that dashboards read."""
-    return reports.refresh_dashboards(read_core_tables(spark, tables), output)
+def refresh_dashboards(spark: SparkSession, tables: str, output: str, catalog_schema: str | None = None) -> Counts:
+    """Replace the stored results that dashboards read, optionally as views in a catalog schema."""
+    return reports.refresh_dashboards(read_core_tables(spark, tables), output, catalog_schema)
 
 
 def append_to_database(spark: SparkSession, events: str, id_map: str, url: str, table: str = "events") -> Counts:
@@ -63,6 +63,16 @@ def append_to_database(spark: SparkSession, events: str, id_map: str, url: str,
     return database.append_events(Database(spark, url), events, id_map, table)
 
 
+def copy_to_database(spark: SparkSession, tables: str, url: str) -> Counts:
+    """Add the users, events and subscriptions of a table folder or warehouse to a database."""
+    return database.copy_to_database(Database(spark, url), read_core_tables(spark, tables))
+
+
+def copy_from_database(spark: SparkSession, url: str, target: str) -> Counts:
+    """Fill a warehouse with the users, events and subscriptions of a database."""
+    return database.copy_from_database(Database(spark, url), target)
+
+
 JOBS = (
     members.load_core_tables,
     members.export_id_map,
@@ -78,6 +88,8 @@ JOBS = (
     chains.raw_to_cohort_retention,
     chains.raw_to_channel_reports,
     append_to_database,
+    copy_to_database,
+    copy_from_database,
     export_reports,
     refresh_dashboards,
     query,

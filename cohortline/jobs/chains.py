@@ -14,6 +14,7 @@ from cohortline.jobs.reports import Reports, publish
 from cohortline.operators import churn, funnel, retention
 from cohortline.operators.event_files import normalize_events
 from cohortline.operators.listening import monthly_activity_events
+from cohortline.session import cached
 from cohortline.sources.inputs import InputFiles, Source
 from cohortline.sources.warehouse import Warehouse
 
@@ -21,8 +22,8 @@ from cohortline.sources.warehouse import Warehouse
 def load_monthly_activity(spark: SparkSession, log: Source, target: str) -> Counts:
     """Store one event per user and month of the listening log, with no event file in between."""
     warehouse, files = Warehouse(spark, target), InputFiles.of(spark, log)
-    events = normalize_events(monthly_activity_events(read_log(spark, files)))
-    counts = store_events(events, warehouse.id_map.read(), warehouse, f"log-{files.fingerprint}")
+    with cached(monthly_activity_events(read_log(spark, files))) as events:
+        counts = store_events(normalize_events(events), warehouse.id_map.read(), warehouse, f"log-{files.fingerprint}")
     return report("load_monthly_activity", **counts)
 
 

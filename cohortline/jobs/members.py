@@ -1,7 +1,5 @@
 """Loading members and their payments, and keeping the id map and the users current."""
 
-from contextlib import ExitStack
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from cohortline.operators import screening
 from cohortline.operators.payments import member_summaries, subscriptions_from
 from cohortline.operators.screening import accepted, refused
 from cohortline.schemas import LONG, TEXT
-from cohortline.session import cached, concurrently
+from cohortline.session import caching, concurrently
 from cohortline.sources.exports import write_export
 from cohortline.sources.inputs import InputFiles, Source
 from cohortline.sources.warehouse import Warehouse
@@ -63,11 +61,7 @@ def load_core_tables(
     label = f"core-{member_files.fingerprint}-{payment_files.fingerprint if payment_files else 'unpaid'}"
     id_map, stored_users = warehouse.id_map.read(before=label), warehouse.users.read(before=label)
 
-    with ExitStack() as caches:
-
-        def keep(rows: DataFrame) -> DataFrame:
-            return caches.enter_context(cached(rows))
-
+    with caching() as keep:
         records = keep(member_rules.member_records(read_members(member_files)))
         identified = member_rules.identify(records, id_map, stored_users)
         users = keep(screening.screen_new_users(identified, stored_users))
@@ -98,11 +92,10 @@ def upsert_users(spark: SparkSession, members: Source, target: str, strict: bool
     warehouse, files = Warehouse(spark, target), InputFiles.of(spark, members)
     label = f"members-{files.fingerprint}"
     id_map, users = warehouse.id_map.read(before=label), warehouse.users.read(before=label)
-    with (
-        cached(member_rules.member_records(read_members(files))) as records,
-        cached(screening.screen_members(member_rules.identify(records, id_map, users))) as screened,
-        cached(member_rules.user_changes(accepted(screened), users)) as changes,
-    ):
+    with caching() as keep:
+        records = keep(member_rules.member_records(read_members(files)))
+        screened = keep(screening.screen_members(member_rules.identify(records, id_map, users)))
+        changes = keep(member_rules.user_changes(accepted(screened), users))
         if strict:
             abort_if_any(refused(screened, "users"))
         warehouse.id_map.append(screened.where("is_new"), label)

@@ -110,10 +110,14 @@ def dashboard_snapshots(tables: CoreTables, output: str) -> dict[str, Snapshot]:
     return {name: Snapshot(spark, f"{output}/{name}", compute) for name, compute in results.items()}
 
 
-def refresh_dashboards(tables: CoreTables, output: str) -> Counts:
-    """Replace all stored dashboard results."""
-    snapshots = dashboard_snapshots(tables, output)
-    return report("refresh_dashboards", **{name: kept.refresh().count() for name, kept in snapshots.items()})
+def refresh_dashboards(tables: CoreTables, output: str, catalog_schema: str | None = None) -> Counts:
+    """Replace all stored dashboard results and, given a ``catalog_schema``, offer them as views there."""
+    counts = {}
+    for name, snapshot in dashboard_snapshots(tables, output).items():
+        counts[name] = snapshot.refresh().count()
+        if catalog_schema:
+            snapshot.publish_as(f"{catalog_schema}.{name}")
+    return report("refresh_dashboards", **counts)
 
 
 def run_sql(spark: SparkSession, tables: Mapping[str, DataFrame], statement: str) -> DataFrame:

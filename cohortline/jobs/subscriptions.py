@@ -7,7 +7,7 @@ from cohortline.functions.columns import union_all
 from cohortline.jobs.outcome import Counts, abort_if_any, report
 from cohortline.operators.screening import accepted, latest_versions, refused, screen_staged_subscriptions
 from cohortline.schemas import STAGED_SUBSCRIPTIONS
-from cohortline.session import cached, concurrently
+from cohortline.session import caching, concurrently
 from cohortline.sources.inputs import InputFiles, Source
 from cohortline.sources.warehouse import Warehouse
 
@@ -21,10 +21,9 @@ def merge_subscriptions(spark: SparkSession, staged: Source, target: str, strict
     warehouse, files = Warehouse(spark, target), InputFiles.of(spark, staged)
     label = f"staged-{files.fingerprint}"
     rows = union_all(files.parts(STAGED_SUBSCRIPTIONS.names))
-    with (
-        cached(screen_staged_subscriptions(rows, warehouse.users.read())) as screened,
-        cached(latest_versions(accepted(screened), warehouse.subscriptions.read(before=label))) as changes,
-    ):
+    with caching() as keep:
+        screened = keep(screen_staged_subscriptions(rows, warehouse.users.read()))
+        changes = keep(latest_versions(accepted(screened), warehouse.subscriptions.read(before=label)))
         if strict:
             abort_if_any(refused(screened, "subscriptions"))
         inserted = changes.where(F.col("outcome") == "inserted").count()

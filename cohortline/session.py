@@ -1,10 +1,11 @@
 """The Spark session, and the places where intermediate results live."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -17,15 +18,19 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_COALESCE_CACHES = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_SETTINGS_LOCK = threading.Lock()
 
-def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
+
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Results do not depend on any of them."""
     builder = SparkSession.builder.appName("cohortline")
     if master:
@@ -69,14 +74,32 @@ def pin(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for the length of a block. Lineage is kept, so lost parts are recomputed."""
-    rows.persist()
+    """Cache ``rows`` for the length of a block. Lineage is kept, so lost parts are recomputed.
+
+    The cache gets as many partitions as its size calls for; by default Spark would keep one per
+    shuffle partition, however small the batch.
+    """
+    settings = rows.sparkSession.conf
+    with _SETTINGS_LOCK:
+        earlier = settings.get(_COALESCE_CACHES)
+        settings.set(_COALESCE_CACHES, "true")
+        try:
+            rows.persist()
+        finally:
+            settings.set(_COALESCE_CACHES, earlier)
     try:
         yield rows
     finally:
         rows.unpersist()
 
 
+@contextmanager
+def caching() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that caches each DataFrame it is given until the block ends."""
+    with ExitStack() as caches:
+        yield lambda rows: caches.enter_context(cached(rows))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -31,6 +31,16 @@ class Database:
         """The result of a query that the database runs. It arrives over a single connection."""
         return self.spark.read.format("jdbc").options(**self.properties, url=self.url, query=sql).load()
 
+    def read_table(self, table: str, key: str) -> DataFrame:
+        """A whole table, read over several connections that split the range of the integer ``key``.
+
+        Spark hands filters and the choice of columns to the database.
+        """
+        lowest, highest = self.query(f'SELECT MIN("{key}") AS low, MAX("{key}") AS high FROM {table}').first()
+        reader = self.spark.read.option("preferTimestampNTZ", True).option("fetchsize", BATCH_ROWS)
+        bounds = (key, lowest or 0, highest or 0, self.max_connections)
+        return reader.jdbc(self.url, table, *bounds, properties=dict(self.properties))
+
     def execute(self, sql: str) -> int:
         """Run one statement as a transaction and return the number of rows it changed."""
         java = self.spark.sparkContext._jvm.java

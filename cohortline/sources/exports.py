@@ -1,5 +1,7 @@
 """CSV datasets written for other tools, in a dialect that loses nothing."""
 
+import re
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -14,20 +16,25 @@ UNTRIMMED_CSV = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# What a finished or an interrupted Spark write leaves in its folder.
-_EXPORT_ENTRIES = ("part-", "_SUCCESS", "_temporary", "__magic")
+# What a finished or an interrupted CSV write leaves in its folder, checksum files included.
+_EXPORT_ENTRY = re.compile(r"\.?(part-.*\.csv|_SUCCESS|_temporary|__magic)")
+
+
+def _check_replaceable(files: Files, path: str) -> None:
+    if files.is_file(path):
+        raise FileExistsError(f"{path} is a file and not an earlier export")
+    for name in files.names_in(path):
+        if not _EXPORT_ENTRY.match(name):
+            raise FileExistsError(f"{path} is not an earlier export: it holds {name}")
 
 
 def write_export(rows: DataFrame, path: str) -> int:
     """Write ``rows`` as CSV files with headers, in place of an earlier export; returns their count.
 
-    Read in name order, the files keep the order of ``rows``. A folder that holds anything but an
-    export is refused, so that a mistyped path costs no data.
+    Read in name order, the files keep the order of ``rows``. A path that holds anything but an
+    export is refused, so that mistyping it costs no data.
     """
-    entries = Files(rows.sparkSession, path).names_in(path)
-    foreign = [name for name in entries if not name.lstrip(".").startswith(_EXPORT_ENTRIES)]
-    if foreign:
-        raise FileExistsError(f"{path} is not an earlier export: it holds {foreign[0]}")
+    _check_replaceable(Files(rows.sparkSession, path), path)
     written = Observation()
     as_text = rows.select(*[F.col(name).cast("string") for name in rows.columns])
     counted = as_text.observe(written, F.count("*").alias("rows"))

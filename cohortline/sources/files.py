@@ -42,6 +42,9 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        return self._system.isFile(self._path(path))
+
     def names_in(self, folder: str) -> list[str]:
         """The names of a folder's entries; none if it is not a folder."""
         if not self._system.isDirectory(self._path(folder)):

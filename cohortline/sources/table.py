@@ -176,9 +176,12 @@ class Table:
         partitions, facts = [], [F.count("*").alias("rows")]
         if self.monthly_by:
             month = F.coalesce(month_of(self.monthly_by), F.raise_error(f"{self.monthly_by} must not be null"))
-            batch = batch.withColumn("month", month).hint("rebalance", "month")
+            batch = batch.withColumn("month", month)
             partitions.append("month")
             facts.append(F.array_join(F.collect_set("month").cast("array<string>"), " ").alias("months"))
+        if partitions or mode != REPLACE:
+            # Additions are often a thin slice of a large job and would otherwise be a file per task.
+            batch = batch.hint("rebalance", *partitions)
         if self.serial:
             last_id = history[-1].last_id if history else 0
             if self.serial not in rows.columns:

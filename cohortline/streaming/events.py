@@ -15,7 +15,7 @@ from cohortline.jobs.outcome import report
 from cohortline.operators import retention, sessions
 from cohortline.operators.event_files import normalize_events
 from cohortline.schemas import DAY, INT, LONG, TIME
-from cohortline.session import cached
+from cohortline.session import caching
 from cohortline.sources.table import REMOVED, Table
 from cohortline.sources.warehouse import Warehouse
 from cohortline.streaming.runtime import Feed, added_to_stored, months_in, start
@@ -54,14 +54,15 @@ def track_retention(feed: Feed, warehouse: Warehouse, interval: str | None = Non
     counted = warehouse.table("counted_user_months", user_month, monthly_by="active_month")
 
     def update(batch: DataFrame, label: str) -> None:
-        with cached(retention.active_months(batch)) as seen:
+        with caching() as keep:
+            seen = keep(retention.active_months(batch))
             known = counted.read(before=label, months=months_in(seen, "active_month"))
-            with cached(seen.join(known, user_month.names, "left_anti")) as fresh:
-                counted.append(fresh, label)
-                increments = retention.count_by_cohort(fresh, users)
-                changed = added_to_stored(increments, cells, label, {"active_users": F.sum})
-                sized = changed.join(retention.cohort_sizes(users), "signup_month")
-                cells.upsert(sized.withColumn("retention_pct", percent("active_users", "cohort_size")), label)
+            fresh = keep(seen.join(known, user_month.names, "left_anti"))
+            counted.append(fresh, label)
+            increments = keep(retention.count_by_cohort(fresh, users))
+            changed = added_to_stored(increments, cells, label, {"active_users": F.sum})
+            sized = changed.join(retention.cohort_sizes(users), "signup_month")
+            cells.upsert(sized.withColumn("retention_pct", percent("active_users", "cohort_size")), label)
 
     return start(feed.read(warehouse.spark, schemas.EVENTS), update, warehouse, "retention", interval)
 
@@ -83,19 +84,19 @@ def track_visits(
     Only visits of the batch's users that come within one gap of their new events are merged again.
     """
     table = visits(warehouse)
+    reach_from, reach_to = plus_minutes(F.min("first_ts"), -gap_minutes), plus_minutes(F.max("last_ts"), gap_minutes)
 
     def update(batch: DataFrame, label: str) -> None:
-        with cached(sessions.visit_pieces(batch, gap_minutes)) as pieces:
-            reach_from = plus_minutes(F.min("first_ts"), -gap_minutes)
-            reach_to = plus_minutes(F.max("last_ts"), gap_minutes)
-            reach = pieces.groupBy("user_id").agg(reach_from.alias("reach_from"), reach_to.alias("reach_to"))
+        with caching() as keep:
+            pieces = keep(sessions.visit_pieces(batch, gap_minutes))
             since = pieces.agg(month_of(reach_from)).first()[0] or date.max
             stored = table.read(before=label, months={month for month in table.months() if month >= since})
+            reach = pieces.groupBy("user_id").agg(reach_from.alias("reach_from"), reach_to.alias("reach_to"))
             near = stored.join(reach, "user_id").where("last_ts >= reach_from AND first_ts <= reach_to")
-            with cached(near.select(*table.schema.names)) as old:
-                new = sessions.merge_visits(old.unionByName(pieces), gap_minutes)
-                both = new.join(old.withColumnRenamed("event_rows", "old_rows"), table.key, "full")
-                changes = both.where(~F.col("event_rows").eqNullSafe(F.col("old_rows")))
-                table.upsert(changes.withColumn(REMOVED, F.col("event_rows").isNull()), label)
+            old = keep(near.select(*table.schema.names))
+            new = sessions.merge_visits(old.unionByName(pieces), gap_minutes)
+            both = new.join(old.withColumnRenamed("event_rows", "old_rows"), table.key, "full")
+            changes = both.where(~F.col("event_rows").eqNullSafe(F.col("old_rows")))
+            table.upsert(changes.withColumn(REMOVED, F.col("event_rows").isNull()), label)
 
     return start(feed.read(warehouse.spark, schemas.EVENTS), update, warehouse, "visits", interval)

@@ -8,7 +8,7 @@ from cohortline import schemas
 from cohortline.functions.dates import month_of
 from cohortline.operators.listening import dated_sessions, plausible_seconds
 from cohortline.schemas import DAY, LONG, TEXT
-from cohortline.session import cached, concurrently
+from cohortline.session import cached, caching, concurrently
 from cohortline.sources.table import Table
 from cohortline.sources.warehouse import Warehouse
 from cohortline.streaming.runtime import Feed, added_to_stored, months_in, start
@@ -70,16 +70,15 @@ def track_daily_listeners(
             F.zeroifnull(F.sum(F.when(~is_late, plausible_seconds()))).alias("listened_secs"),
             F.count_if(is_late).alias("late_rows"),
         )
-        with cached(member_days):
-            open_days = member_days.where("sessions > 0").agg(F.collect_set("listen_day")).first()[0]
+        with caching() as keep:
+            open_days = keep(member_days).where("sessions > 0").agg(F.collect_set("listen_day")).first()[0]
             known = counted.read(before=label, months={day.replace(day=1) for day in open_days})
-            known = known.where(F.col("listen_day") >= min(open_days, default=None))
-            marked = member_days.join(known.withColumn("known", F.lit(True)), listener_day.names, "left")
-            is_new = (F.col("sessions") > 0) & F.col("known").isNull()
-            with cached(marked.withColumn("listeners", is_new.cast("long"))) as marked:
-                counted.append(marked.where("listeners = 1"), label)
-                increments = marked.groupBy("listen_day").agg(*[F.sum(name).alias(name) for name in sums])
-                totals.upsert(added_to_stored(increments, totals, label, sums), label)
+            known = known.where(F.col("listen_day") >= min(open_days, default=None)).withColumn("known", F.lit(True))
+            is_new = ((F.col("sessions") > 0) & F.col("known").isNull()).cast("long")
+            marked = keep(member_days.join(known, listener_day.names, "left").withColumn("listeners", is_new))
+            counted.append(marked.where("listeners = 1"), label)
+            increments = keep(marked.groupBy("listen_day").agg(*[F.sum(name).alias(name) for name in sums]))
+            totals.upsert(added_to_stored(increments, totals, label, sums), label)
 
     def handle(batch: DataFrame, label: str) -> None:
         concurrently(warehouse.spark, lambda: update(batch, label), lambda: late.append(batch.where(is_late), label))

@@ -1,6 +1,6 @@
 """Live views of new users. Their facts may arrive long before or after they do."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,7 +11,7 @@ from cohortline.operators.core import dimension, events_of_type, of_users
 from cohortline.operators.funnel import STANDARD_DEADLINES, stage_counts
 from cohortline.operators.skew import lookup
 from cohortline.schemas import LONG, TEXT, TIME
-from cohortline.session import cached, concurrently
+from cohortline.session import caching, concurrently
 from cohortline.sources.table import REMOVED, Table
 from cohortline.sources.warehouse import Warehouse
 from cohortline.streaming.runtime import Feed, start, start_aggregation
@@ -78,24 +78,30 @@ class _ActivationWatch:
             F.min("activation_ts").alias("new_activation_ts"),
             F.max("seen_ts").alias("seen_ts"),
         )
-        clocks = [receipt.notes.get("clock") for receipt in self.progress.receipts(before=label)]
-        old_clock = F.lit(max(filter(None, clocks), default=None)).cast(TIME)
-        stored = self.progress.read(before=label)
-        with cached(per_user) as news:
+        stored, old_clock = self.progress.read(before=label), self._clock_before(label)
+        with caching() as keep:
+            news = keep(per_user)
             clock = news.agg(F.greatest(F.max("seen_ts"), old_clock).cast(TEXT)).first()[0]
-            with cached(self._touched_users(of_users(news), stored)) as users:
-                users.count()
-                with cached(self._count_sessions(users, batch, label)) as changed:
-                    # Untouched users matter only if their deadline has passed with this batch.
-                    waiting = stored.where(F.col("deadline_ts") >= old_clock).join(news, "user_id", "left_anti")
-                    due = waiting.unionByName(changed).where(F.col("deadline_ts") < F.lit(clock).cast(TIME))
-                    activated = F.coalesce(F.col("activation_ts") <= F.col("deadline_ts"), F.lit(False))
-                    flags = due.where(~activated | (F.col("deadline_ts") < old_clock))
-                    concurrently(
-                        self.spark,
-                        lambda: self.progress.upsert(changed, label, clock=clock),
-                        lambda: self.flags.upsert(flags.withColumn(REMOVED, activated), label),
-                    )
+            users = keep(self._touched_users(of_users(news), stored))
+            changed = keep(self._count_sessions(users, batch, label))
+            # Untouched users matter only if their deadline passes with this batch.
+            waiting = stored.where(F.col("deadline_ts") >= old_clock).join(news, "user_id", "left_anti")
+            due = waiting.unionByName(changed).where(F.col("deadline_ts") < F.lit(clock).cast(TIME))
+            concurrently(
+                self.spark,
+                lambda: self.progress.upsert(changed, label, clock=clock),
+                lambda: self.flags.upsert(self._flag_changes(due, old_clock), label),
+            )
+
+    def _clock_before(self, label: str) -> Column:
+        clocks = [receipt.notes.get("clock") for receipt in self.progress.receipts(before=label)]
+        return F.lit(max(filter(None, clocks), default=None)).cast(TIME)
+
+    @staticmethod
+    def _flag_changes(due: DataFrame, old_clock: Column) -> DataFrame:
+        """Flags for users who missed their deadline, and withdrawals for those who may carry one."""
+        activated = F.coalesce(F.col("activation_ts") <= F.col("deadline_ts"), F.lit(False))
+        return due.where(~activated | (F.col("deadline_ts") < old_clock)).withColumn(REMOVED, activated)
 
     @staticmethod
     def _touched_users(news: DataFrame, stored: DataFrame) -> DataFrame:

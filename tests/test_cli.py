@@ -8,6 +8,7 @@ from cohortline.cli import main
 from cohortline.jobs.chains import raw_to_cohort_retention
 from cohortline.jobs.reports import DATASETS
 from cohortline.plans.catalog import QUERIES
+from cohortline.sources.folder import read_core_tables
 from tests.helpers import on, rows_of, write_text
 
 
@@ -76,3 +77,11 @@ def test_a_chain_survives_a_stop_after_every_write(spark, members, tmp_path, wit
     places = f"{tmp_path}/warehouse", f"{tmp_path}/reports"
     published = with_stops(lambda: raw_to_cohort_retention(spark, members, log, *places))
     assert rows_of(published["cohort_retention"]) == [(on("2024-01-01"), -1, 1, 33.33), (on("2024-01-01"), 1, 1, 33.33)]
+
+
+def test_tables_come_back_unchanged_from_a_database(spark, run, odd_folder, tmp_path):
+    url = f"jdbc:derby:memory:{tmp_path.name};create=true"
+    copied = json.loads(run("copy-to-database", tables=odd_folder, url=url))
+    assert json.loads(run("copy-from-database", url=url, target=tmp_path)) == copied
+    for original, copy in zip(read_core_tables(spark, odd_folder), read_core_tables(spark, str(tmp_path))):
+        assert rows_of(copy, *original.columns) == rows_of(original)

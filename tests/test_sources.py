@@ -69,8 +69,10 @@ def test_an_export_keeps_its_order_and_replaces_the_last(spark, tmp_path, config
 
 def test_an_export_leaves_other_folders_alone(spark, tmp_path):
     precious = write_text(tmp_path / "members.csv", "msno")
-    with pytest.raises(FileExistsError, match="not an earlier export"):
-        write_export(spark.range(1), str(tmp_path))
+    spark.range(1).write.parquet(f"{tmp_path}/table")
+    for path in (str(tmp_path), precious, f"{tmp_path}/table"):
+        with pytest.raises(FileExistsError, match="not an earlier export"):
+            write_export(spark.range(1), path)
     assert Path(precious).exists()
 
 

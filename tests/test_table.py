@@ -119,3 +119,13 @@ def test_a_snapshot_is_served_until_it_is_refreshed(spark, path):
     assert snapshot.refresh().columns == snapshot.read(max_age_secs=300).columns == ["renamed"]
     assert snapshot.read(max_age_secs=0).count() == 3
     assert len(list(Path(path).glob("batch=*"))) == 3
+
+
+def test_a_catalog_view_follows_the_snapshot(spark, path):
+    results = iter([spark.range(1), spark.range(2).toDF("renamed")])
+    snapshot = Snapshot(spark, path, lambda: next(results))
+    snapshot.publish_as("default.latest_result")
+    assert spark.table("latest_result").collect() == [(0,)]
+    snapshot.refresh()
+    snapshot.publish_as("default.latest_result")
+    assert rows_of(spark.table("latest_result"), "renamed") == [(0,), (1,)]
