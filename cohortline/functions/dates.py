@@ -1,5 +1,7 @@
 """Calendar arithmetic on dates and zone-less timestamps."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,11 @@ MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 
+def day_literal(day: date | None) -> Column:
+    """A date as a constant. ``lit`` goes by way of ``java.sql.Date``, which fails on early years."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
 def month_of(time: ColumnOrName) -> Column:
     """The first day of the month."""
     return F.trunc(as_column(time).cast("date"), "month")

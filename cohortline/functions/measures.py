@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from cohortline.functions.columns import ColumnOrName, as_column
 from cohortline.schemas import MONEY
 
+# Standard errors to either side of a 95% interval.
+Z_95 = 1.96
+
 
 def floor_div(dividend: Column, divisor: Column | int) -> Column:
     """Integer division towards minus infinity, for a positive divisor."""
@@ -34,3 +37,13 @@ def mean_amount(total: ColumnOrName, count: ColumnOrName) -> Column:
 def one_decimal(percentage: ColumnOrName) -> Column:
     """A two-decimal percentage shortened for display, with halves going to the even digit."""
     return F.bround(as_column(percentage).cast("decimal(9,2)"), 1).cast("double")
+
+
+def rate_interval(hits: ColumnOrName, trials: ColumnOrName, name: str) -> dict[str, Column]:
+    """The rate ``name`` with ``_low`` and ``_high``, its 95% Wilson interval, which suits small groups."""
+    hits, trials = as_column(hits), as_column(trials)
+    rate, padded = hits / trials, trials + Z_95**2
+    centre = (hits + Z_95**2 / 2) / padded
+    margin = Z_95 * F.sqrt(hits * (1 - rate) + Z_95**2 / 4) / padded
+    low, high = F.greatest(centre - margin, F.lit(0.0)), F.least(centre + margin, F.lit(1.0))
+    return {name: rate, f"{name}_low": low, f"{name}_high": high}

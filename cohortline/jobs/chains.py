@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from cohortline.jobs.events import load_event_file, store_events
 from cohortline.jobs.listening import read_log
 from cohortline.jobs.members import load_core_tables
-from cohortline.jobs.outcome import Counts, report
+from cohortline.jobs.outcome import Counts, run_once
 from cohortline.jobs.reports import Reports, publish
 from cohortline.operators import churn, funnel, retention
 from cohortline.operators.event_files import normalize_events
@@ -22,14 +22,16 @@ from cohortline.sources.warehouse import Warehouse
 def load_monthly_activity(spark: SparkSession, log: Source, target: str) -> Counts:
     """Store one event per user and month of the listening log, with no event file in between."""
     warehouse, files = Warehouse(spark, target), InputFiles.of(spark, log)
-    with cached(monthly_activity_events(read_log(spark, files))) as events:
-        counts = store_events(normalize_events(events), warehouse.id_map.read(), warehouse, f"log-{files.fingerprint}")
-    return report("load_monthly_activity", **counts)
+    label = f"log-{files.fingerprint}"
 
+    def load() -> Counts:
+        with cached(monthly_activity_events(read_log(spark, files))) as events:
+            return store_events(normalize_events(events), warehouse.id_map.read(), warehouse, label)
 
-def raw_to_cohort_retention(
-    spark: SparkSession, members: Source, log: Source, target: str, output: str
-) -> Reports:
+    return run_once(warehouse, label, load)
+
+
+def raw_to_cohort_retention(spark: SparkSession, members: Source, log: Source, target: str, output: str) -> Reports:
     """Load members and their listening into ``target``, then publish cohort retention from there."""
     load_core_tables(spark, members, None, target)
     load_monthly_activity(spark, log, target)

@@ -61,9 +61,7 @@ def member_months(warehouse: Warehouse) -> Table:
     return warehouse.table("member_months", schema, key=["msno", "active_month"], monthly_by="active_month")
 
 
-def refresh_monthly_activity(
-    spark: SparkSession, log: Source, target: str, deliveries_per_run: int = 366
-) -> Counts:
+def refresh_monthly_activity(spark: SparkSession, log: Source, target: str, deliveries_per_run: int = 366) -> Counts:
     """Merge the log's new deliveries into the member-month table, oldest first, in bounded runs.
 
     A delivery is all rows of one ``delivered_on``, and must be complete. A run's rows and its list

@@ -1,24 +1,23 @@
 """Housekeeping of a warehouse."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from cohortline.jobs.outcome import Counts, report
-from cohortline.sources.table import Table
+from cohortline.sources.files import Files
 from cohortline.sources.warehouse import Warehouse
 
 
-def _table(spark: SparkSession, target: str, name: str) -> Table:
-    if name not in Warehouse.TABLES:
-        raise ValueError(f"{name} is none of {', '.join(Warehouse.TABLES)}")
-    return getattr(Warehouse(spark, target), name)
-
-
 def compact_table(spark: SparkSession, target: str, table: str) -> Counts:
     """Rewrite a table that many small loads have built as one batch, which makes reads cheaper."""
-    stored = _table(spark, target, table)
+    if table not in Warehouse.TABLES:
+        raise ValueError(f"{table} is none of {', '.join(Warehouse.TABLES)}")
+    stored = getattr(Warehouse(spark, target), table)
     return report("compact_table", rows=stored.replace(stored.read()).rows)
 
 
-def unused_folders(spark: SparkSession, target: str, table: str) -> list[str]:
-    """List the folders of a table that no reader needs any more. Removing them is left to you."""
-    return _table(spark, target, table).unused_folders()
+def unused_folders(spark: SparkSession, target: str) -> list[str]:
+    """List the folders of all tables that no reader needs any more. Removing them is left to you."""
+    warehouse = Warehouse(spark, target)
+    names = sorted(Files(spark, target).names_in(target))
+    return [folder for name in names for folder in warehouse.table(name, StructType()).unused_folders()]

@@ -1,10 +1,12 @@
 """Loading members and their payments, and keeping the id map and the users current."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortline import schemas
-from cohortline.jobs.outcome import Counts, abort_if_any, report
+from cohortline.jobs.outcome import Counts, abort_if_any, report, run_once
 from cohortline.operators import members as member_rules
 from cohortline.operators import screening
 from cohortline.operators.payments import member_summaries, subscriptions_from
@@ -59,8 +61,19 @@ def load_core_tables(
     member_files = InputFiles.of(spark, members)
     payment_files = InputFiles.of(spark, payments) if payments else None
     label = f"core-{member_files.fingerprint}-{payment_files.fingerprint if payment_files else 'unpaid'}"
-    id_map, stored_users = warehouse.id_map.read(before=label), warehouse.users.read(before=label)
+    load = partial(_store_core_tables, member_files, payment_files, warehouse, label, strict, grace_days)
+    return run_once(warehouse, label, load)
 
+
+def _store_core_tables(
+    member_files: InputFiles,
+    payment_files: InputFiles | None,
+    warehouse: Warehouse,
+    label: str,
+    strict: bool,
+    grace_days: int,
+) -> Counts:
+    id_map, stored_users = warehouse.id_map.read(before=label), warehouse.users.read(before=label)
     with caching() as keep:
         records = keep(member_rules.member_records(read_members(member_files)))
         identified = member_rules.identify(records, id_map, stored_users)
@@ -81,7 +94,7 @@ def load_core_tables(
         if payment_files:
             counts["subscriptions"] = warehouse.subscriptions.append(accepted(subscriptions), label).rows
         counts["quarantined"] = warehouse.quarantine.append(refusals, label).rows
-    return report("load_core_tables", **counts)
+    return counts
 
 
 def upsert_users(spark: SparkSession, members: Source, target: str, strict: bool = False) -> Counts:
@@ -91,6 +104,10 @@ def upsert_users(spark: SparkSession, members: Source, target: str, strict: bool
     """
     warehouse, files = Warehouse(spark, target), InputFiles.of(spark, members)
     label = f"members-{files.fingerprint}"
+    return run_once(warehouse, label, partial(_merge_members, files, warehouse, label, strict))
+
+
+def _merge_members(files: InputFiles, warehouse: Warehouse, label: str, strict: bool) -> Counts:
     id_map, users = warehouse.id_map.read(before=label), warehouse.users.read(before=label)
     with caching() as keep:
         records = keep(member_rules.member_records(read_members(files)))
@@ -100,9 +117,9 @@ def upsert_users(spark: SparkSession, members: Source, target: str, strict: bool
             abort_if_any(refused(screened, "users"))
         warehouse.id_map.append(screened.where("is_new"), label)
         changed, quarantined = concurrently(
-            spark,
+            warehouse.spark,
             lambda: warehouse.users.upsert(changes, label).rows,
             lambda: warehouse.quarantine.append(refused(screened, "users"), label).rows,
         )
         inserted = changes.where(F.col("outcome") == "inserted").count()
-    return report("upsert_users", inserted=inserted, updated=changed - inserted, quarantined=quarantined)
+    return {"inserted": inserted, "updated": changed - inserted, "quarantined": quarantined}

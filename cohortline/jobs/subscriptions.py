@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from cohortline.functions.columns import union_all
-from cohortline.jobs.outcome import Counts, abort_if_any, report
+from cohortline.jobs.outcome import Counts, abort_if_any, run_once
 from cohortline.operators.screening import accepted, latest_versions, refused, screen_staged_subscriptions
 from cohortline.schemas import STAGED_SUBSCRIPTIONS
 from cohortline.session import caching, concurrently
@@ -20,6 +20,10 @@ def merge_subscriptions(spark: SparkSession, staged: Source, target: str, strict
     """
     warehouse, files = Warehouse(spark, target), InputFiles.of(spark, staged)
     label = f"staged-{files.fingerprint}"
+    return run_once(warehouse, label, lambda: _merge_staged(files, warehouse, label, strict))
+
+
+def _merge_staged(files: InputFiles, warehouse: Warehouse, label: str, strict: bool) -> Counts:
     rows = union_all(files.parts(STAGED_SUBSCRIPTIONS.names))
     with caching() as keep:
         screened = keep(screen_staged_subscriptions(rows, warehouse.users.read()))
@@ -28,8 +32,8 @@ def merge_subscriptions(spark: SparkSession, staged: Source, target: str, strict
             abort_if_any(refused(screened, "subscriptions"))
         inserted = changes.where(F.col("outcome") == "inserted").count()
         changed, quarantined = concurrently(
-            spark,
+            warehouse.spark,
             lambda: warehouse.subscriptions.upsert(changes, label).rows,
             lambda: warehouse.quarantine.append(refused(screened, "subscriptions"), label).rows,
         )
-    return report("merge_subscriptions", inserted=inserted, replaced=changed - inserted, refused=quarantined)
+    return {"inserted": inserted, "replaced": changed - inserted, "refused": quarantined}

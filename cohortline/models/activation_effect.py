@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.functions.dates import plus_days
+from cohortline.functions.measures import Z_95
 from cohortline.models.conversion import USER_TRAITS
 from cohortline.models.logistic import fit_logistic
 from cohortline.operators.core import CoreTables, events_of_type
@@ -24,8 +25,6 @@ RETENTION_DAYS = (30, 60)
 
 PROPENSITY_STRATA = 20
 
-_Z_95 = 1.96
-
 
 def _subjects(tables: CoreTables, deadlines: Deadlines) -> DataFrame:
     """The users unpaid at the activation deadline; an outcome is null until its window has closed."""
@@ -107,8 +106,8 @@ def activation_effects(tables: CoreTables, deadlines: Deadlines = STANDARD_DEADL
             F.zeroifnull(F.sum(size)).alias("compared_users"),
             effect.alias("effect"),
             error.alias("std_error"),
-            (effect - _Z_95 * error).alias("effect_low"),
-            (effect + _Z_95 * error).alias("effect_high"),
+            (effect - Z_95 * error).alias("effect_low"),
+            (effect + Z_95 * error).alias("effect_high"),
             F.sum(gap * F.col("others")).alias("users_to_gain"),
         )
         .orderBy("outcome")

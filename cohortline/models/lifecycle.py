@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortline.functions.dates import month_of, month_offset
+from cohortline.functions.dates import day_literal, month_of, month_offset
 from cohortline.operators.core import CoreTables, of_users
 from cohortline.operators.retention import active_months, cohorts
 
@@ -17,7 +17,7 @@ def monthly_moves(tables: CoreTables) -> DataFrame:
     They bring their months along as calendar-sized arrays, so user-months are counted where they
     arise and never shuffled.
     """
-    last_month = F.lit(tables.events.agg(month_of(F.max("event_ts"))).first()[0]).cast("date")
+    last_month = day_literal(tables.events.agg(month_of(F.max("event_ts"))).first()[0])
 
     def each_month(first: Column, last: Column) -> Column:
         numbers = F.sequence(month_offset(last_month, first), month_offset(last_month, last))

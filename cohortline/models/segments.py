@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.functions.columns import literal
+from cohortline.functions.dates import day_literal
 from cohortline.operators.listening import daily_listening
 from cohortline.session import pin
 
@@ -41,7 +42,7 @@ def listening_habits(log: DataFrame) -> DataFrame:
             F.max("day").alias("last_day"),
         )
     )
-    today = F.lit(members.agg(F.max("last_day")).first()[0]).cast("date")
+    today = day_literal(members.agg(F.max("last_day")).first()[0])
     return members.withColumn("idle_days", F.datediff(today, "last_day")).drop("last_day")
 
 

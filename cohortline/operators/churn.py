@@ -23,9 +23,7 @@ def summed_counts() -> list[Column]:
     return [F.sum("subs").alias("subs"), F.sum("churned").alias("churned")]
 
 
-def churn_counts(
-    subscriptions: DataFrame, by: Sequence[str], users: DataFrame | None = None
-) -> DataFrame:
+def churn_counts(subscriptions: DataFrame, by: Sequence[str], users: DataFrame | None = None) -> DataFrame:
     """``subs``, and how many of them were ever cancelled, per value of the dimensions ``by``.
 
     With ``users``, only their subscriptions count and ``by`` may name user dimensions.

@@ -9,9 +9,7 @@ from pyspark.sql.types import StructType
 from cohortline.functions.parsing import coerce
 
 
-def typed_columns(
-    rows: DataFrame, schema: StructType, optional: Collection[str] = ()
-) -> dict[str, Column]:
+def typed_columns(rows: DataFrame, schema: StructType, optional: Collection[str] = ()) -> dict[str, Column]:
     """Each column of ``schema`` as an expression on ``rows``, matched by exact name."""
     given = {column.name: column.dataType for column in rows.schema}
     if missing := [name for name in schema.names if name not in given and name not in optional]:
@@ -34,9 +32,7 @@ def lost_cells(rows: DataFrame, schema: StructType) -> dict[str, Column]:
     return {name: F.col(name).isNotNull() & typed[name].isNull() for name in present}
 
 
-def conform(
-    rows: DataFrame, schema: StructType, optional: Collection[str] = (), keep: Sequence[str] = ()
-) -> DataFrame:
+def conform(rows: DataFrame, schema: StructType, optional: Collection[str] = (), keep: Sequence[str] = ()) -> DataFrame:
     """``rows`` with the columns and types of ``schema``, followed by the columns in ``keep``.
 
     A value that cannot be converted becomes null, and so does an absent ``optional`` column. Any
@@ -46,9 +42,7 @@ def conform(
     return rows.select(*[value.alias(name) for name, value in typed.items()], *keep)
 
 
-def conform_with_losses(
-    rows: DataFrame, schema: StructType, optional: Collection[str] = ()
-) -> DataFrame:
+def conform_with_losses(rows: DataFrame, schema: StructType, optional: Collection[str] = ()) -> DataFrame:
     """As :func:`conform`, with ``lost_cells`` counting the values of each row that became null."""
     losses = sum((lost.cast("int") for lost in lost_cells(rows, schema).values()), F.lit(0))
     return conform(rows.withColumn("lost_cells", losses), schema, optional, keep=["lost_cells"])

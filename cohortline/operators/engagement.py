@@ -139,9 +139,7 @@ def paid_vs_free_activity(tables: CoreTables) -> DataFrame:
     )
 
 
-def activity_around_cancellation(
-    tables: CoreTables, weeks_before: int = 8, weeks_after: int = 4
-) -> DataFrame:
+def activity_around_cancellation(tables: CoreTables, weeks_before: int = 8, weeks_after: int = 4) -> DataFrame:
     """Sessions and active users in each week around users' latest cancellation."""
     anchors = (
         of_users(tables.subscriptions)

@@ -8,7 +8,7 @@ they meet the users table, and no user can make a join uneven.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortline.functions.columns import label
@@ -19,7 +19,7 @@ from cohortline.functions.dates import (
     micros_between,
     plus_days,
 )
-from cohortline.functions.measures import floor_div, mean_amount, percent
+from cohortline.functions.measures import floor_div, mean_amount, percent, rate_interval
 from cohortline.operators.core import CoreTables, dimension, events_of_type, of_users
 from cohortline.operators.quantiles import exact_quantiles
 from cohortline.operators.skew import lookup
@@ -140,6 +140,31 @@ def funnel_by(
     )
 
 
+def funnel_differences(
+    tables: CoreTables,
+    by: Sequence[str] = ("channel",),
+    deadlines: Deadlines = STANDARD_DEADLINES,
+    min_z: float = 3.0,
+) -> DataFrame:
+    """Whether each group's activation and subscription rates differ from everyone else's by more than chance.
+
+    The ``verdict`` is ``above`` or ``below`` where a two-proportion test reaches ``min_z`` standard
+    errors. The default is strict because many groups are tested at once.
+    """
+    counts = user_milestones(tables, deadlines).groupBy(*map(dimension, by)).agg(*stage_counts(deadlines))
+    all_hits, all_signups = (F.sum(name).over(Window.partitionBy("stage")) for name in ("hits", "signups"))
+    others, pooled = F.nullifzero(all_signups - F.col("signups")), all_hits / all_signups
+    error = F.sqrt(pooled * (1 - pooled) * (1 / F.col("signups") + 1 / others))
+    z_score = F.col("z_score")
+    return (
+        counts.unpivot([*by, "signups"], [deadlines.activated, deadlines.subscribed], "stage", "hits")
+        .withColumns(rate_interval("hits", "signups", "rate"))
+        .withColumn("others_rate", (all_hits - F.col("hits")) / others)
+        .withColumn("z_score", F.try_divide(F.col("rate") - F.col("others_rate"), error))
+        .withColumn("verdict", F.when(z_score >= min_z, "above").when(z_score <= -min_z, "below").otherwise("unclear"))
+    )
+
+
 def with_first_plan(users: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Users with the plan, start and price of their first subscription.
 
@@ -154,9 +179,7 @@ def with_first_plan(users: DataFrame, subscriptions: DataFrame) -> DataFrame:
     )
 
 
-def funnel_by_first_plan(
-    tables: CoreTables, deadlines: Deadlines = STANDARD_DEADLINES
-) -> DataFrame:
+def funnel_by_first_plan(tables: CoreTables, deadlines: Deadlines = STANDARD_DEADLINES) -> DataFrame:
     """Per first plan: its users, those who converted in time and everyone's mean first price."""
     converters = f"converters_{deadlines.subscription_days}d"
     mean_price = mean_amount(F.sum("first_price"), F.count("first_price"))
@@ -202,9 +225,7 @@ def ordered_funnel(
         inside = lookup(facts.select("user_id", time), users, "user_id").where(
             (F.col(time) >= F.col(opens)) & in_time(time, days)
         )
-        return inside.groupBy("user_id").agg(
-            F.min("signup_ts").alias("signup_ts"), F.min(time).alias(time)
-        )
+        return inside.groupBy("user_id").agg(F.min("signup_ts").alias("signup_ts"), F.min(time).alias(time))
 
     signups = tables.users.select("user_id", "signup_ts")
     activations = events_of_type(tables.events, "activate")
@@ -224,9 +245,7 @@ def ordered_funnel(
     )
 
 
-def conversion_curve(
-    tables: CoreTables, by: Sequence[str] = ("channel",), last_day: int = 30
-) -> DataFrame:
+def conversion_curve(tables: CoreTables, by: Sequence[str] = ("channel",), last_day: int = 30) -> DataFrame:
     """How many users have activated and subscribed by each day from signup to ``last_day``."""
 
     def days_taken(time: str) -> Column:

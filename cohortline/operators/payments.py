@@ -80,9 +80,7 @@ def subscriptions_from(
     return mapped.select(*id_map.columns, "start_ts", "plan", "price", cancellation(today, grace_days))
 
 
-def last_periods(
-    payments: DataFrame, id_map: DataFrame, grace_days: int = 0, as_of: date | None = None
-) -> DataFrame:
+def last_periods(payments: DataFrame, id_map: DataFrame, grace_days: int = 0, as_of: date | None = None) -> DataFrame:
     """Each user's last paid period, with a ``cancel_ts`` if it ended without renewal."""
     today = F.lit(as_of) if as_of else last_payment_day(payments).scalar()
     return (
@@ -140,6 +138,34 @@ def renewal_rates(payments: DataFrame, grace_days: int = RENEWAL_GRACE_DAYS) ->
     )
 
 
+def trial_conversion(payments: DataFrame, grace_days: int = RENEWAL_GRACE_DAYS) -> DataFrame:
+    """Per month, how many members who began with a free period paid by the end of its grace period.
+
+    A trial counts once that time is over.
+    """
+    is_free_period = (F.col("amount") == 0) & (F.col("expiry") > F.col("paid_on"))
+    began, ended, first_paid = F.col("trial.paid_on"), F.col("trial.expiry"), F.col("first_paid_on")
+    converted = F.datediff(first_paid, ended) <= grace_days
+    return (
+        typed_payments(payments)
+        .dropna(subset=["msno"])
+        .groupBy("msno")
+        .agg(
+            F.min(F.when(is_free_period, F.struct("paid_on", "expiry"))).alias("trial"),
+            F.min(F.when(F.col("amount") > 0, F.col("paid_on"))).alias("first_paid_on"),
+        )
+        .where(first_paid.isNull() | (first_paid > began))
+        .where(F.datediff(last_payment_day(payments).scalar(), ended) >= grace_days)
+        .groupBy(month_of(began).alias("trial_month"))
+        .agg(
+            F.count("*").alias("trials"),
+            F.count_if(converted).alias("converted"),
+            (F.count_if(converted) / F.count("*")).alias("conversion_rate"),
+            F.avg(F.when(converted, F.datediff(first_paid, began))).alias("mean_days_to_pay"),
+        )
+    )
+
+
 def plan_transitions(payments: DataFrame) -> DataFrame:
     """Moves between plan lengths from each payment day of a member to their next."""
     next_plan = F.lead("from_plan_days").over(Window.partitionBy("msno").orderBy("paid_on"))

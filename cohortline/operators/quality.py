@@ -2,10 +2,10 @@
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortline.functions.columns import union_all
+from cohortline.functions.columns import union_all, with_computed
 from cohortline.operators.core import events_of_type, of_users
 from cohortline.schemas import EVENT_TYPES, TEXT
 
@@ -98,6 +98,21 @@ def profile(rows: DataFrame) -> DataFrame:
     )
 
 
+def delivery_delays(tables: Mapping[str, tuple[DataFrame, Column]]) -> DataFrame:
+    """Per table, given with the day that its rows are about: how many days later they were delivered.
+
+    ``share_arrived`` is the part of the dated rows that waiting so many days would have caught.
+    """
+    delays = union_all(
+        with_computed(rows, days_late=F.datediff("delivered_on", day)).withColumn("table_name", F.lit(name))
+        for name, (rows, day) in tables.items()
+    )
+    table = Window.partitionBy("table_name")
+    share = F.sum("delivered_rows").over(table.orderBy("days_late")) / F.sum("delivered_rows").over(table)
+    counts = delays.groupBy("table_name", "days_late").agg(F.count("*").alias("delivered_rows"))
+    return counts.dropna().withColumn("share_arrived", share)
+
+
 def billing_mismatches(events: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Users whose numbers of billing events differ from those of their starts and cancellations.
 

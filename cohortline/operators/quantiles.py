@@ -53,6 +53,4 @@ def exact_quantiles(
         upper = F.max(F.when(covers(F.ceil(at)), F.col(value)))
         return lower + (upper - lower) * F.max(at - F.floor(at))
 
-    return candidates.groupBy(*keys).agg(
-        *[interpolated(quantile).alias(name) for name, quantile in quantiles.items()]
-    )
+    return candidates.groupBy(*keys).agg(*[interpolated(quantile).alias(name) for name, quantile in quantiles.items()])

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.functions.dates import month_of, month_offset
-from cohortline.functions.measures import one_decimal, percent
+from cohortline.functions.measures import one_decimal, percent, rate_interval
 from cohortline.operators.core import CoreTables, active_events, dimension, of_users
 from cohortline.operators.funnel import with_first_plan
 from cohortline.operators.skew import lookup
@@ -85,6 +85,25 @@ def retention_by_first_plan(tables: CoreTables) -> DataFrame:
     return counts.where(in_first_year()).withColumn("retention_pct", share)
 
 
+def retention_curve(tables: CoreTables, by: Sequence[str] = ("channel",)) -> DataFrame:
+    """Retention over months 0 to 12 with all cohorts pooled, and its 95% interval.
+
+    A cohort counts towards a month only once that month is over, going by the latest event. Young
+    cohorts would otherwise drag down the end of the curve.
+    """
+    latest_month = month_of(tables.events.agg(F.max("event_ts")).scalar())
+    cells = count_by_cohort(active_months(tables.events), tables.users, by)
+    return (
+        cohort_sizes(tables.users, by)
+        .withColumn("months_since_signup", F.explode(F.lit(list(FIRST_YEAR))))
+        .where(F.add_months("signup_month", "months_since_signup") < latest_month)
+        .join(cells, ["signup_month", *by, "months_since_signup"], "left")
+        .groupBy(*by, "months_since_signup")
+        .agg(F.sum("cohort_size").alias("observed_users"), F.zeroifnull(F.sum("active_users")).alias("active_users"))
+        .withColumns(rate_interval("active_users", "observed_users", "retention"))
+    )
+
+
 def heatmap_cells(tables: CoreTables) -> DataFrame:
     """Every cell with an event of any type, so that one without active users shows as zero."""
     user_months = (

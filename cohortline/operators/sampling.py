@@ -22,9 +22,7 @@ def _digest(seed: int) -> Column:
     return F.md5(F.concat(F.lit(f"{seed}:"), "msno"))
 
 
-def sample_members(
-    rows: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED
-) -> DataFrame:
+def sample_members(rows: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED) -> DataFrame:
     """The rows of about ``fraction`` of the members.
 
     A member's own key decides, so the sample needs no shuffle, is the same in every table and
@@ -36,9 +34,7 @@ def sample_members(
     return rows.where(_digest(seed).substr(1, 8) <= f"{highest_draw:08x}")
 
 
-def draw_members(
-    rows: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED
-) -> DataFrame:
+def draw_members(rows: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED) -> DataFrame:
     """The ``msno`` of exactly ``fraction`` of the members, with halves going to the even count."""
     members = rows.select("msno").dropna().distinct()
     if keeps_everyone(fraction):

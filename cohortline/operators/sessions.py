@@ -19,9 +19,7 @@ def session_lengths(events: DataFrame) -> DataFrame:
     marks = events_of_type(events, "session_start", "session_end").select(
         "user_id", "device", "event_ts", (F.col("event_type") == "session_end").alias("is_end")
     )
-    linked = with_next(
-        marks.distinct(), ["user_id", "device"], ["event_ts", "is_end"], hot_keys(marks, "user_id")
-    )
+    linked = with_next(marks.distinct(), ["user_id", "device"], ["event_ts", "is_end"], hot_keys(marks, "user_id"))
     end = F.when(F.col("next.is_end"), F.col("next.event_ts"))
     return linked.where(~F.col("is_end")).select(
         "user_id",

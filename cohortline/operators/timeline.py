@@ -25,9 +25,7 @@ def _sliced(rows: DataFrame, time: str, hot_users: Collection[Any]) -> tuple[Dat
     return sliced, sliced.where(is_hot)
 
 
-def with_next(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot_users: Collection[Any]
-) -> DataFrame:
+def with_next(rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot_users: Collection[Any]) -> DataFrame:
     """Add ``next``: the ``order`` columns of the following row with the same ``keys``, or null.
 
     ``keys`` include ``user_id``. ``order`` begins with the time and is unique within the keys.
@@ -41,9 +39,7 @@ def with_next(
     return linked.where("_own").drop("_slice", "_own")
 
 
-def with_running_max(
-    rows: DataFrame, time: str, value: str, hot_users: Collection[Any]
-) -> DataFrame:
+def with_running_max(rows: DataFrame, time: str, value: str, hot_users: Collection[Any]) -> DataFrame:
     """Replace ``value`` by its maximum over the user's rows up to and including this time."""
     sliced, hot = _sliced(rows, time, hot_users)
     peaks = hot.groupBy("user_id", "_slice").agg(F.max(value).alias(value))

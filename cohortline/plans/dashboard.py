@@ -48,9 +48,7 @@ SELECT unnest(['Signups', 'Activated (<=7d)', 'Subscribed (<=30d)']) AS metric,
 FROM ({funnel.CONVERSION_FUNNEL_SQL})"""
 
 
-def retention_matrix(
-    spark: SparkSession, folder: str, output: str | None = None, refresh: bool = False
-) -> DataFrame:
+def retention_matrix(spark: SparkSession, folder: str, output: str | None = None, refresh: bool = False) -> DataFrame:
     """The retention heatmap with one row per signup month, served from the stored full matrix."""
     return first_year_view(_served("retention_matrix", spark, folder, output, refresh))
 
@@ -67,9 +65,7 @@ FROM (SELECT signup_month, months_since_signup AS k, {sql.hundredths("active_use
 GROUP BY signup_month ORDER BY signup_month"""
 
 
-def dashboard_extract(
-    spark: SparkSession, folder: str, output: str | None = None, refresh: bool = False
-) -> DataFrame:
+def dashboard_extract(spark: SparkSession, folder: str, output: str | None = None, refresh: bool = False) -> DataFrame:
     """The stored funnel and churn counts for every setting of the four dashboard filters."""
     return _served("dashboard_extract", spark, folder, output, refresh)
 

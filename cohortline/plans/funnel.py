@@ -31,6 +31,25 @@ SELECT channel, count(*) AS signups, {sql.count_where("activated")} AS activated
 FROM {sql.FUNNEL_USERS} GROUP BY channel ORDER BY signups DESC, channel"""
 
 
+def channel_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """Which channels activate or convert differently from the rest by more than chance."""
+    return funnel.funnel_differences(read_core_tables(spark, folder), ["channel"])
+
+
+CHANNEL_DIFFERENCES_SQL = f"""
+WITH stages AS (
+    SELECT channel, signups, unnest(['activated_7d', 'subscribed_30d']) AS stage,
+           unnest([activated_7d, subscribed_30d]) AS hits
+    FROM ({FUNNEL_BY_CHANNEL_SQL})),
+totals AS (
+    SELECT stage, sum(signups) AS everyone, sum(hits) AS all_hits, all_hits / everyone AS p FROM stages GROUP BY 1)
+SELECT channel, signups, stage, hits, hits / signups AS rate, {sql.interval("rate", "signups")},
+       (all_hits - hits) / nullif(everyone - signups, 0) AS others_rate,
+       (hits - signups * p) / nullif(sqrt(signups * p * (1 - p) * (1 - signups / everyone)), 0) AS z_score,
+       CASE WHEN z_score >= 3 THEN 'above' WHEN z_score <= -3 THEN 'below' ELSE 'unclear' END AS verdict
+FROM stages JOIN totals USING (stage)"""
+
+
 def funnel_by_first_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Users, 30-day converters and the mean first price for each first plan."""
     return funnel.funnel_by_first_plan(read_core_tables(spark, folder))

@@ -35,9 +35,7 @@ FROM {sql.PAYMENTS} JOIN id_map USING (msno)
 ORDER BY msno, expiry DESC NULLS LAST, paid_on DESC NULLS LAST, plan_days DESC NULLS LAST, amount DESC NULLS LAST"""
 
 
-def membership_spells(
-    spark: SparkSession, folder: str, grace_days: int = payments.RENEWAL_GRACE_DAYS
-) -> DataFrame:
+def membership_spells(spark: SparkSession, folder: str, grace_days: int = payments.RENEWAL_GRACE_DAYS) -> DataFrame:
     """Each member's paid periods merged into unbroken memberships."""
     return payments.membership_spells(read_table(spark, folder, "raw_transactions"), grace_days)
 
@@ -66,6 +64,22 @@ FROM (SELECT expiry, EXISTS (FROM {sql.PERIODS} p WHERE p.msno = e.msno AND p.ex
 GROUP BY expiry_month"""
 
 
+def trial_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each month's free trials turned into a payment, and how soon."""
+    return payments.trial_conversion(read_table(spark, folder, "raw_transactions"))
+
+
+TRIAL_CONVERSION_SQL = f"""
+WITH trials AS (
+    SELECT *, (SELECT min(p.paid_on) FROM {sql.PAYMENTS} p
+               WHERE p.msno = t.msno AND p.amount > 0 AND p.paid_on <= t.expiry + 30) - paid_on AS days_to_pay
+    FROM (SELECT DISTINCT ON (msno) * FROM {sql.PAYMENTS}
+          WHERE msno IS NOT NULL AND amount = 0 AND expiry > paid_on ORDER BY msno, paid_on, expiry) t)
+SELECT {sql.month("paid_on")} AS trial_month, count(*) AS trials, count(days_to_pay) AS converted,
+       converted / count(*) AS conversion_rate, avg(days_to_pay) AS mean_days_to_pay
+FROM trials WHERE coalesce(days_to_pay, 1) > 0 AND expiry + 30 <= {_LAST_PAYMENT_DAY} GROUP BY trial_month"""
+
+
 def plan_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """Upgrades, downgrades and repeats of the plan length from one payment to the next."""
     return payments.plan_transitions(read_table(spark, folder, "raw_transactions"))

@@ -145,6 +145,27 @@ PROFILE_RAW_INPUTS_SQL = " UNION ALL ".join(
 )
 
 
+def delivery_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """How late the rows of each feed arrive, to choose how long a day must stay open."""
+    days = {
+        "raw_user_logs": parse_day("date"),
+        "raw_transactions": parse_day("transaction_date"),
+        "event_feed": parse_time("event_ts").cast("date"),
+    }
+    return quality.delivery_delays({name: (read_table(spark, folder, name), day) for name, day in days.items()})
+
+
+DELIVERY_DELAYS_SQL = f"""
+WITH delays (table_name, days_late) AS (
+    SELECT 'raw_user_logs', delivered_on - {sql.day("date")} FROM raw_user_logs
+    UNION ALL SELECT 'raw_transactions', delivered_on - {sql.day("transaction_date")} FROM raw_transactions
+    UNION ALL SELECT 'event_feed', delivered_on - {sql.time("event_ts")}::DATE FROM event_feed)
+SELECT table_name, days_late::INT AS days_late, count(*) AS delivered_rows, share_arrived
+FROM (SELECT *, cume_dist() OVER (PARTITION BY table_name ORDER BY days_late) AS share_arrived
+      FROM delays WHERE days_late IS NOT NULL)
+GROUP BY ALL"""
+
+
 def reconcile_billing_events(spark: SparkSession, folder: str) -> DataFrame:
     """Users whose subscribe and cancel events disagree with the subscriptions table."""
     events = read_table(spark, folder, "app_events")

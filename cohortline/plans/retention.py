@@ -41,6 +41,22 @@ FROM {sql.retention_cells(sql.FIRST_PLAN_USERS, "signup_month, first_plan_days")
 WHERE months_since_signup BETWEEN 0 AND 12"""
 
 
+def retention_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Each channel's retention curve over all cohorts that are old enough, with its uncertainty."""
+    return retention.retention_curve(read_core_tables(spark, folder))
+
+
+RETENTION_CURVE_SQL = f"""
+WITH observed AS (
+    SELECT *, EXISTS (FROM app_events e WHERE e.user_id = u.user_id AND {sql.IS_ACTIVE}
+                      AND {sql.offset("signup_ts", "event_ts")} = months_since_signup) AS active
+    FROM (SELECT *, unnest(range(13))::INT AS months_since_signup FROM {sql.USERS}) u
+    WHERE months_since_signup < {sql.offset("signup_ts", "(SELECT max(event_ts) FROM app_events)")})
+SELECT channel, months_since_signup, count(*) AS observed_users, {sql.count_where("active")} AS active_users,
+       active_users / observed_users AS retention, {sql.interval("retention", "observed_users")}
+FROM observed GROUP BY channel, months_since_signup"""
+
+
 def cohort_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """The number of users who signed up in each month."""
     return retention.cohort_sizes(read_core_tables(spark, folder).users)

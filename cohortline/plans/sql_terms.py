@@ -41,6 +41,12 @@ def mean_amount(amount: str) -> str:
     return f"((sign({cents}) * ((2 * abs({cents}) + {rows}) // (2 * {rows})))::BIGINT * 0.01)::DECIMAL(10,2)"
 
 
+def interval(rate: str, trials: str) -> str:
+    margin = f"1.96 * sqrt({rate} * (1 - {rate}) / {trials} + 0.9604 / {trials} / {trials})"
+    low, high = (f"({rate} + 1.9208 / {trials} {sign} {margin}) / (1 + 3.8416 / {trials})" for sign in "-+")
+    return f"{low} AS {rate}_low, {high} AS {rate}_high"
+
+
 IS_ACTIVE = "event_type IN ('session_start', 'activate', 'subscribe')"
 IS_LEGAL = "event_type IN ('signup', 'session_start', 'session_end', 'activate', 'subscribe', 'cancel')"
 IS_SAMPLED = "('0x' || md5('42:' || msno)[:8])::BIGINT < 0.1 * 4294967296"

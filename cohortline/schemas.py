@@ -39,12 +39,8 @@ def extended(schema: StructType, **types: DataType) -> StructType:
 
 # Stored tables. The first column of each is its key.
 USERS = columns(user_id=LONG, signup_ts=TIME, channel=TEXT, country=TEXT, device=TEXT)
-EVENTS = columns(
-    event_id=LONG, user_id=LONG, event_ts=TIME, event_type=TEXT, device=TEXT, source=TEXT
-)
-SUBSCRIPTIONS = columns(
-    sub_id=LONG, user_id=LONG, start_ts=TIME, plan=TEXT, price=MONEY, cancel_ts=TIME
-)
+EVENTS = columns(event_id=LONG, user_id=LONG, event_ts=TIME, event_type=TEXT, device=TEXT, source=TEXT)
+SUBSCRIPTIONS = columns(sub_id=LONG, user_id=LONG, start_ts=TIME, plan=TEXT, price=MONEY, cancel_ts=TIME)
 OPTIONAL_IN_SUBSCRIPTIONS = ("user_id", "plan", "price", "cancel_ts")
 ID_MAP = columns(msno=TEXT, user_id=LONG)
 
@@ -61,12 +57,8 @@ PAYMENTS = columns(
     membership_expire_date=TEXT,
     delivered_on=DAY,
 )
-LISTENING_LOG = columns(
-    msno=TEXT, date=TEXT, source_system_tab=TEXT, total_secs=INT, delivered_on=DAY
-)
-EVENT_FEED = columns(
-    msno=TEXT, event_ts=TEXT, event_type=TEXT, device=TEXT, source=TEXT, delivered_on=DAY
-)
+LISTENING_LOG = columns(msno=TEXT, date=TEXT, source_system_tab=TEXT, total_secs=INT, delivered_on=DAY)
+EVENT_FEED = columns(msno=TEXT, event_ts=TEXT, event_type=TEXT, device=TEXT, source=TEXT, delivered_on=DAY)
 LEGACY_FEED = columns(msno=TEXT, first_activity_date=TEXT)
 EVENT_FILE_LINES = columns(file_name=TEXT, line_no=LONG, line_text=TEXT)
 STAGED_SUBSCRIPTIONS = columns(

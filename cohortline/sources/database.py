@@ -79,13 +79,32 @@ class Database:
 
     def as_text(self, expression: str) -> str:
         """SQL for ``expression`` as text that can be compared and grouped, unlike Derby's CLOB."""
-        text_type = "VARCHAR(32672)" if self.url.startswith("jdbc:derby:") else "VARCHAR"
-        return f"CAST({expression} AS {text_type})"
+        return f"CAST({expression} AS {'VARCHAR(32672)' if self._is_derby else 'VARCHAR'})"
+
+    def time_as_text(self, expression: str) -> str:
+        """SQL for a timestamp as text, exactly as it is stored.
+
+        Derby's own cast applies its machine's daylight saving, so there the fields are joined by hand.
+        """
+        if not self._is_derby:
+            return self.as_text(expression)
+        fields = [("YEAR", 4, "-"), ("MONTH", 2, "-"), ("DAY", 2, " "), ("HOUR", 2, ":"), ("MINUTE", 2, ":")]
+        padded = [
+            f"SUBSTR(CHAR({10**width} + {name}({expression})), 2, {width}) || '{separator}'"
+            for name, width, separator in fields
+        ]
+        seconds = f"SUBSTR(CHAR(CAST(100.0000005 + SECOND({expression}) AS DECIMAL(9, 6))), 2, 9)"
+        return " || ".join([*padded, seconds])
+
+    @property
+    def _is_derby(self) -> bool:
+        return self.url.startswith("jdbc:derby:")
 
     def _comparable(self, column: StructField, staged: bool) -> str:
         name = f'"{column.name}"'
         if column.dataType == TEXT:
             return f"{self.as_text(name)} AS {name}"
         if column.dataType == TIME and staged:
-            return f"CAST({self.as_text(name)} AS TIMESTAMP) AS {name}"
+            parse = "TIMESTAMP({})" if self._is_derby else "CAST({} AS TIMESTAMP)"
+            return f"{parse.format(self.as_text(name))} AS {name}"
         return name

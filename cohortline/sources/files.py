@@ -70,13 +70,11 @@ class Files:
         file = self._path(path)
         codec = self._codecs.getCodec(file)
         stream = self._system.open(file)
-        lines = self._jvm.java.util.Scanner(codec.createInputStream(stream) if codec else stream, "UTF-8")
-        with closing(lines.useDelimiter(r"[\r\n]+")):
-            while lines.hasNext():
-                line = lines.next().removeprefix("\N{BYTE ORDER MARK}")
-                if line.strip():
-                    return line
-        return None
+        java_io = self._jvm.java.io
+        text = java_io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8")
+        with closing(java_io.BufferedReader(text)) as reader:
+            lines = (line.removeprefix("\N{BYTE ORDER MARK}") for line in iter(reader.readLine, None))
+            return next((line for line in lines if line.strip()), None)
 
     def create(self, path: str, line: str) -> None:
         """Make a one-line file appear complete or not at all. It must not exist yet."""

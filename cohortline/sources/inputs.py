@@ -64,9 +64,7 @@ class InputFiles:
 
     def read_in_order(self, schema: StructType, optional: Collection[str] = ()) -> DataFrame:
         """As :meth:`read`, with a ``position`` that sorts rows as they stand in the files."""
-        position = F.struct(
-            "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
-        )
+        position = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
         parts = [part.withColumn("position", position) for part in self.parts(schema.names)]
         return union_all(conform(part, schema, optional, keep=["position"]) for part in parts)
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from cohortline.functions.columns import union_all
-from cohortline.functions.dates import month_of
+from cohortline.functions.dates import day_literal, month_of
 from cohortline.operators.conform import conform
 from cohortline.schemas import TEXT, extended
 from cohortline.sources.files import Files, literal_path
@@ -39,7 +39,8 @@ class Table:
     ``key`` names the never-null columns that upserts match on. ``serial`` names a column that is
     generated for rows that lack it: unique and rising from write to write, but with gaps.
     ``monthly_by`` names the never-null time whose month partitions the files; in a table with a key
-    it must be part of the key.
+    it must be part of the key. Within a file, rows are ``sorted_by`` the given columns, so that
+    filters on them can skip most of it.
     """
 
     def __init__(
@@ -50,6 +51,7 @@ class Table:
         key: Sequence[str] = (),
         serial: str | None = None,
         monthly_by: str | None = None,
+        sorted_by: Sequence[str] = (),
     ):
         if key and monthly_by and monthly_by not in key:
             raise ValueError(f"{monthly_by} partitions the table, so it must be part of the key")
@@ -61,6 +63,7 @@ class Table:
         self.key = list(key)
         self.serial = serial
         self.monthly_by = monthly_by
+        self.sorted_by = sorted_by
 
     def receipts(self, before: str | None = None) -> list[Receipt]:
         """The finished writes, oldest first, up to but without the one labelled ``before``."""
@@ -88,8 +91,7 @@ class Table:
         if changed := parts[len(settled) :]:
             rows = self._apply(changed, rows)
         if months is not None and any(part.mode == ADOPT for part in parts):
-            rows = rows.where(F.col(self.monthly_by) >= min(months, default=None))
-            rows = rows.where(month_of(self.monthly_by).isin(list(months)))
+            rows = rows.where(month_of(self.monthly_by).isin([day_literal(month) for month in months]))
         return rows
 
     def written_rows(self) -> DataFrame:
@@ -137,9 +139,17 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded and unfinished writes, safe to expire once all jobs have finished."""
-        used = {part.folder for part in current_parts(self.receipts())}
-        folders = [name for name in self._files.names_in(self.path) if name.startswith("batch=")]
-        return [f"{self.path}/{name}" for name in sorted(folders) if name not in used]
+        history = self.receipts()
+        current = {(part.folder, part.month) for part in current_parts(history)}
+        used = {folder for folder, _ in current}
+        whole = [name for name in self._files.names_in(self.path) if name.startswith("batch=") and name not in used]
+        folded_months = [
+            f"{receipt.folder}/month={month}"
+            for receipt in history
+            for month in receipt.months
+            if receipt.folder in used and (receipt.folder, month) not in current
+        ]
+        return [f"{self.path}/{name}" for name in sorted(whole + folded_months)] if history else []
 
     def _scan(self, parts: Sequence[Part]) -> DataFrame:
         stored = extended(self.schema, **{REMOVED: BooleanType()}, batch=TEXT)
@@ -190,7 +200,10 @@ class Table:
             facts.append(F.greatest(F.max(self.serial), F.lit(last_id)).alias("last_id"))
 
         observation = Observation()
-        batch.observe(observation, *facts).write.partitionBy(*partitions).parquet(f"{self.path}/{folder}")
+        batch = batch.observe(observation, *facts)
+        if self.sorted_by:
+            batch = batch.sortWithinPartitions(*partitions, *self.sorted_by)
+        batch.write.partitionBy(*partitions).parquet(f"{self.path}/{folder}")
         written = observation.get
         months = sorted(written.pop("months", "").split())
         return self._book.add(len(history), Receipt(label, mode, folder, months=months, notes=notes, **written))

@@ -29,9 +29,12 @@ class Warehouse:
 
     @cached_property
     def events(self) -> Table:
-        """Events by month. Those from a drop folder name the file that they came in."""
-        schema = schemas.extended(schemas.EVENTS, source_file=schemas.TEXT)
-        return self.table("events", schema, serial="event_id", monthly_by="event_ts")
+        """Events by month and type, so that a funnel reads little more than the activations.
+
+        Those from a drop folder name the file that they came in.
+        """
+        schema, order = schemas.extended(schemas.EVENTS, source_file=schemas.TEXT), ["event_type", "user_id"]
+        return self.table("events", schema, serial="event_id", monthly_by="event_ts", sorted_by=order)
 
     @cached_property
     def subscriptions(self) -> Table:

@@ -38,9 +38,7 @@ def ingest_events(
 
 def live_retention(warehouse: Warehouse) -> Table:
     """The cohort retention report that :func:`track_retention` keeps."""
-    schema = schemas.columns(
-        signup_month=DAY, months_since_signup=INT, active_users=LONG, retention_pct=DoubleType()
-    )
+    schema = schemas.columns(signup_month=DAY, months_since_signup=INT, active_users=LONG, retention_pct=DoubleType())
     return warehouse.table("live_retention", schema, key=["signup_month", "months_since_signup"])
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortline import schemas
-from cohortline.functions.dates import month_of
+from cohortline.functions.dates import day_literal, month_of
 from cohortline.operators.listening import dated_sessions, plausible_seconds
 from cohortline.schemas import DAY, LONG, TEXT
 from cohortline.session import cached, caching, concurrently
@@ -73,9 +73,10 @@ def track_daily_listeners(
         with caching() as keep:
             open_days = keep(member_days).where("sessions > 0").agg(F.collect_set("listen_day")).first()[0]
             known = counted.read(before=label, months={day.replace(day=1) for day in open_days})
-            known = known.where(F.col("listen_day") >= min(open_days, default=None)).withColumn("known", F.lit(True))
+            known = known.where(F.col("listen_day") >= day_literal(min(open_days, default=None)))
             is_new = ((F.col("sessions") > 0) & F.col("known").isNull()).cast("long")
-            marked = keep(member_days.join(known, listener_day.names, "left").withColumn("listeners", is_new))
+            matched = member_days.join(known.withColumn("known", F.lit(True)), listener_day.names, "left")
+            marked = keep(matched.withColumn("listeners", is_new))
             counted.append(marked.where("listeners = 1"), label)
             increments = keep(marked.groupBy("listen_day").agg(*[F.sum(name).alias(name) for name in sums]))
             totals.upsert(added_to_stored(increments, totals, label, sums), label)

@@ -32,9 +32,7 @@ def track_funnel(
     one row of earliest times per user, and that does not depend on the order of arrival.
     """
     spark, funnel = warehouse.spark, live_funnel(warehouse)
-    schema = schemas.columns(
-        user_id=LONG, signup_ts=TIME, channel=TEXT, first_activation_ts=TIME, first_sub_ts=TIME
-    )
+    schema = schemas.columns(user_id=LONG, signup_ts=TIME, channel=TEXT, first_activation_ts=TIME, first_sub_ts=TIME)
     milestones = warehouse.table("live_milestones", schema, key=["user_id"])
 
     def update(changed: DataFrame, label: str) -> None:

@@ -13,6 +13,7 @@ from cohortline.schemas import EVENT_TYPES
 CHANNELS = ["2", "5", "5", None, "unknown", "ads ", "Ads", 'say "hi", all', "店頭", "", "two\nlines", "a\\b"]
 SOURCES = ["app", "app", None, ' padded, "quoted" ', "共有", "back\\slash", "#hash", "NULL", "line\nbreak"]
 BAD_DAYS = [None, "20230230", "2023011", "2023-04-05", " 20230101", "2230101 ", "00000101", "+2230101", "٢٠٢٣"]
+FAR_DAYS = ["00010101", "09991231", "15821010", "19691231", "99991231"]
 BAD_TIMES = [None, "soon", "2023-01-01T10:00:00", "2023-1-1", "2023-01-01 24:00:00", "2023-01-01 10:00:00.5"]
 PRICES = ["8.49", "8.485", "-8.485", "0.004999", "79", "007.50", None] * 3
 BAD_PRICES = ["free", "8,49", "99999999.995", "1e2", " 1", "1.", ".5", "+1"]
@@ -70,7 +71,8 @@ def odd_tables(seed=1, people=60):
         return sometimes(BAD_DAYS, f"{day:%Y%m%d}")
 
     def time_text(time):
-        return sometimes(BAD_TIMES, time.strftime(pick(["%Y-%m-%d %H:%M:%S", "%Y-%m-%d", "%Y%m%d"])))
+        spelled = time.strftime(pick(["%Y-%m-%d %H:%M:%S", "%Y-%m-%d", "%Y%m%d"]))
+        return sometimes(BAD_TIMES + FAR_DAYS, spelled, 0.12)
 
     def delivery(time):
         return date(time.year, time.month, time.day) + timedelta(pick([-3, 1, 1, 1, 7, 8, 200]))
@@ -108,7 +110,8 @@ def odd_tables(seed=1, people=60):
     def log_row(who):
         day, seconds = moment(who) + timedelta(rng.randrange(4)), pick([0, 900, 900, 1800, 1801, 86_400])
         odd_seconds = [None, -1, 86_401, 2**31 - 1, -(2**31)]
-        return key(who), day_text(day), pick(SOURCES), sometimes(odd_seconds, seconds), delivery(day)
+        text = sometimes(FAR_DAYS, day_text(day), 0.01)
+        return key(who), text, pick(SOURCES), sometimes(odd_seconds, seconds), delivery(day)
 
     def member(who):
         return key(who), day_text(moment(who)), pick([2, 5, -1, None]), pick(SOURCES)

@@ -53,7 +53,7 @@ def test_from_raw_files_to_reports(run, members, tmp_path):
     write_text(tmp_path / "feed/1.csv", "msno,event_ts,event_type,device,source,delivered_on", "a,20240201,activate,,,")
     run("ingest-events", feed=tmp_path / "feed", warehouse=warehouse, files_per_batch=1)
     assert json.loads(run("compact-table", target=warehouse, table="events")) == {"rows": 2}
-    assert len(json.loads(run("unused-folders", target=warehouse, table="events"))) == 2
+    assert sum("/events/" in folder for folder in json.loads(run("unused-folders", target=warehouse))) == 2
 
     run("export-reports", tables=warehouse, output=reports)
     assert {folder.name for folder in reports.iterdir()} == set(DATASETS.values())

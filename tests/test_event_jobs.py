@@ -95,6 +95,17 @@ def test_only_new_events_are_added_on_request(spark, warehouse, tmp_path):
     assert [event[0] for event in stored_events(warehouse)] == [1, 1, 2]
 
 
+def test_a_finished_load_starts_no_spark_job_unless_it_gets_a_new_id(spark, warehouse, tmp_path):
+    events = write_text(tmp_path / "events.csv", "msno,event_ts", "a,20240501", "newcomer,20240501")
+    counts = load_event_file(spark, events, warehouse.root)
+    warehouse.id_map.append(frame(spark, schemas.ID_MAP, [("newcomer", 2)]), "later")
+    jobs = spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs
+    started = jobs()
+    assert load_event_file(spark, events, warehouse.root) == counts
+    assert jobs() == started
+    assert load_event_file(spark, events, warehouse.root, only_new=True, load_id="catch-up")["loaded"] == 1
+
+
 def test_a_drop_folder_loads_each_file_once(spark, warehouse, tmp_path, with_stops, configure):
     configure("spark.sql.files.maxPartitionBytes", "30")
     drop = tmp_path / "drop"

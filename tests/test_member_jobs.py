@@ -85,9 +85,7 @@ def test_a_later_load_refuses_stored_users(spark, members, warehouse, tmp_path):
     assert rows_of(warehouse.users.read(), "user_id") == [(0,), (1,), (2,), (4,)]
 
 
-@pytest.mark.parametrize(
-    ("options", "cancelled"), [({}, [1]), ({"grace_days": 25}, []), ({"as_of": date.max}, [1, 2])]
-)
+@pytest.mark.parametrize(("options", "cancelled"), [({}, [1]), ({"grace_days": 25}, []), ({"as_of": date.max}, [1, 2])])
 def test_when_a_last_period_counts_as_cancelled(spark, payments, options, cancelled):
     rows = InputFiles(spark, payments).read(schemas.PAYMENTS, ["delivered_on"])
     periods = last_periods(rows, frame(spark, schemas.ID_MAP, [("A", 1), ("b", 2)]), **options)

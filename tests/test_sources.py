@@ -88,11 +88,12 @@ def machine_in_new_york(spark):
 def test_a_database_gets_each_row_once_and_unshifted(spark, machine_in_new_york):
     database = Database(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
     schema = schemas.columns(id=LONG, time=TIME, text=TEXT)
-    first, second = (2**40, "2024-02-01 00:00:00", None), (1, "2024-11-03 05:30:00.000001", "it's 店頭")
+    first, second = (2**40, "2024-02-01 00:00:00", None), (1, "2024-03-10 02:30:59.999999", "it's 店頭")
     assert database.append_once(frame(spark, schema, [first, first]), "notes", batch_rows=1) == 1
     assert database.append_once(frame(spark, schema, [first, second]).select("text", "id", "time"), "notes") == 1
-    stored = database.query('SELECT "id", CAST("time" AS VARCHAR(40)) AS t, "text" FROM notes')
-    assert rows_of(stored) == [second, (2**40, "2024-02-01 00:00:00.0", None)]
+    time = database.time_as_text('"time"')
+    stored = database.query(f'SELECT "id", {time} AS t, "text" FROM notes')
+    assert rows_of(stored) == [second, (2**40, "2024-02-01 00:00:00.000000", None)]
     assert rows_of(database.query("SELECT tablename FROM sys.systables WHERE tabletype = 'T'")) == [("NOTES",)]
 
 

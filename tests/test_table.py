@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from cohortline import schemas
@@ -88,6 +89,14 @@ def test_only_touched_months_are_read_and_rewritten(spark, path, monkeypatch):
     assert len(january) == 1
     assert table.read(months=[on("2024-01-01")]).inputFiles() == january
     assert len(table.read().inputFiles()) == 2
+    assert [Path(folder).name[:14] for folder in table.unused_folders()] == ["month=2024-02-", "batch=00000001"]
+
+
+def test_files_are_sorted(spark, path):
+    rows = [(number, f"2024-0{number % 2 + 1}-05", str(number * 7 % 10)) for number in range(40)]
+    Table(spark, path, NOTES, monthly_by="time", sorted_by=["text"]).append(frame(spark, NOTES, rows), "first")
+    texts = [pq.ParquetFile(file).read()["text"].to_pylist() for file in Path(path).rglob("*.parquet")]
+    assert len(texts) == 2 and all(column == sorted(column) for column in texts)
 
 
 def test_a_row_without_its_month_is_refused(spark, path):
