@@ -7,10 +7,11 @@ import logging
 from collections.abc import Callable, Sequence
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortline.jobs import adoption, chains, database, events, listening, maintenance, members, reports, subscriptions
-from cohortline.jobs.outcome import Counts, RefusedRowsError
+from cohortline.jobs.outcome import Counts
 from cohortline.plans.catalog import QUERIES
 from cohortline.plans.dashboard import run_sql_report
 from cohortline.session import build_session
@@ -165,7 +166,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or build_session()
     try:
         result = _run_stream(spark, run, options) if run in STREAMS else run(spark, **options)
-    except (RefusedRowsError, FileNotFoundError, FileExistsError) as error:
+    except (ValueError, FileNotFoundError, FileExistsError, AnalysisException) as error:
         raise SystemExit(f"cohortline: {error}") from error
     if result is not None:
         # Published reports are DataFrames and are shown as their number of rows.

@@ -69,13 +69,13 @@ def cancellation(as_of: Column, grace_days: int = 0) -> Column:
 
 
 def subscriptions_from(
-    summaries: DataFrame, id_map: DataFrame, grace_days: int = 0, as_of: date | None = None
+    summaries: DataFrame, id_map: DataFrame, grace_days: int = 0, as_of: date | Column | None = None
 ) -> DataFrame:
     """One subscription per mapped member of :func:`member_summaries`.
 
     It is cancelled if it was not renewed by ``as_of``, by default the day of anyone's last payment.
     """
-    today = F.lit(as_of) if as_of else summaries.agg(F.max("last_paid_on")).scalar()
+    today = summaries.agg(F.max("last_paid_on")).scalar() if as_of is None else F.lit(as_of)
     mapped = summaries.join(id_map, "msno")
     return mapped.select(*id_map.columns, "start_ts", "plan", "price", cancellation(today, grace_days))
 

@@ -11,8 +11,9 @@ _LAST_PAYMENT_DAY = f"(SELECT max(paid_on) FROM {sql.PAYMENTS})"
 
 def transactions_to_subscriptions(spark: SparkSession, folder: str, grace_days: int = 0) -> DataFrame:
     """One subscription per mapped member: first payment, longest plan, mean price and any lapse."""
-    summaries = payments.member_summaries(read_table(spark, folder, "raw_transactions"))
-    return payments.subscriptions_from(summaries, read_table(spark, folder, "id_map"), grace_days).drop("msno")
+    rows, id_map = read_table(spark, folder, "raw_transactions"), read_table(spark, folder, "id_map")
+    as_of = payments.last_payment_day(rows).scalar()
+    return payments.subscriptions_from(payments.member_summaries(rows), id_map, grace_days, as_of).drop("msno")
 
 
 TRANSACTIONS_TO_SUBSCRIPTIONS_SQL = f"""
