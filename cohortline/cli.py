@@ -18,6 +18,7 @@ from cohortline.session import build_session
 from cohortline.sources.database import Database
 from cohortline.sources.exports import write_export
 from cohortline.sources.folder import read_core_tables
+from cohortline.sources.inputs import InputFiles, Source
 from cohortline.sources.warehouse import Warehouse
 from cohortline.streaming.events import ingest_events, track_retention, track_visits
 from cohortline.streaming.listening import track_daily_listeners, track_monthly_listening
@@ -59,7 +60,7 @@ def refresh_dashboards(spark: SparkSession, tables: str, output: str, catalog_sc
     return reports.refresh_dashboards(read_core_tables(spark, tables), output, catalog_schema)
 
 
-def append_to_database(spark: SparkSession, events: str, id_map: str, url: str, table: str = "events") -> Counts:
+def append_to_database(spark: SparkSession, events: Source, id_map: Source, url: str, table: str = "events") -> Counts:
     """Append the events of a file to a table of the database at a JDBC URL."""
     return database.append_events(Database(spark, url), events, id_map, table)
 
@@ -111,6 +112,13 @@ STREAMS = (
     track_missed_activations,
 )
 
+_FEED_OPTIONS = [option for option in inspect.signature(Feed).parameters.values() if option.name != "path"]
+
+
+def _input_options(job: Callable[..., Any]) -> list[str]:
+    parameters = inspect.signature(job).parameters
+    return [name for name, parameter in parameters.items() if parameter.annotation in (Source, Source | None)]
+
 
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter, **more: Any) -> None:
     flag, default = f"--{parameter.name.replace('_', '-')}", parameter.default
@@ -138,13 +146,21 @@ def build_parser() -> argparse.ArgumentParser:
             elif parameter.annotation is not SparkSession and parameter.kind is not parameter.VAR_POSITIONAL:
                 _add_option(command, parameter)
         if function in STREAMS:
-            for parameter in list(inspect.signature(Feed).parameters.values())[1:]:
+            for parameter in _FEED_OPTIONS:
                 _add_option(command, parameter)
+        elif _input_options(function):
+            command.add_argument("--multiline", action="store_true", help="CSV cells may hold line breaks")
     return parser
 
 
+def _run_job(spark: SparkSession, job: Callable[..., Any], options: dict[str, Any]) -> Any:
+    multiline = options.pop("multiline", False)
+    inputs = {name: InputFiles(spark, options[name], multiline) for name in _input_options(job) if options[name]}
+    return job(spark, **options | inputs)
+
+
 def _run_stream(spark: SparkSession, stream: Callable[..., Any], options: dict[str, Any]) -> None:
-    reading = {name: options.pop(name) for name in ("file_format", "files_per_batch", "multiline")}
+    reading = {option.name: options.pop(option.name) for option in _FEED_OPTIONS}
     for name, parameter in inspect.signature(stream).parameters.items():
         if parameter.annotation is Feed:
             options[name] = Feed(options[name], **reading)
@@ -165,7 +181,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("cohortline").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
     try:
-        result = _run_stream(spark, run, options) if run in STREAMS else run(spark, **options)
+        result = (_run_stream if run in STREAMS else _run_job)(spark, run, options)
     except (ValueError, FileNotFoundError, FileExistsError, AnalysisException) as error:
         raise SystemExit(f"cohortline: {error}") from error
     if result is not None:

@@ -19,8 +19,7 @@ from cohortline.sources.warehouse import Warehouse
 
 def read_log(spark: SparkSession, log: Source) -> DataFrame:
     """The listening log, each file by its own header. Only ``msno`` and ``date`` are required."""
-    optional = ["source_system_tab", "total_secs", "delivered_on"]
-    return InputFiles.of(spark, log).read(schemas.LISTENING_LOG, optional)
+    return InputFiles.of(spark, log).read(schemas.LISTENING_LOG, schemas.OPTIONAL_IN_LOG)
 
 
 def daily_logs_to_events(spark: SparkSession, log: Source, id_map: Source) -> DataFrame:

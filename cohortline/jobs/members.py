@@ -73,14 +73,14 @@ def _store_core_tables(
     strict: bool,
     grace_days: int,
 ) -> Counts:
-    id_map, stored_users = warehouse.id_map.read(before=label), warehouse.users.read(before=label)
+    id_map, stored_users = warehouse.id_map.read(), warehouse.users.read(before=label)
     with caching() as keep:
         records = keep(member_rules.member_records(read_members(member_files)))
         identified = member_rules.identify(records, id_map, stored_users)
         users = keep(screening.screen_new_users(identified, stored_users))
         refusals = refused(users, "users")
         if payment_files:
-            summaries = keep(member_summaries(payment_files.read(schemas.PAYMENTS, ["delivered_on"])))
+            summaries = keep(member_summaries(payment_files.read(schemas.PAYMENTS, schemas.OPTIONAL_IN_PAYMENTS)))
             derived = subscriptions_from(summaries, users.select("msno", "user_id"), grace_days)
             subscriptions = keep(screening.screen_new_subscriptions(derived, accepted(users)))
             refusals = refusals.union(refused(subscriptions, "subscriptions"))
@@ -108,7 +108,7 @@ def upsert_users(spark: SparkSession, members: Source, target: str, strict: bool
 
 
 def _merge_members(files: InputFiles, warehouse: Warehouse, label: str, strict: bool) -> Counts:
-    id_map, users = warehouse.id_map.read(before=label), warehouse.users.read(before=label)
+    id_map, users = warehouse.id_map.read(), warehouse.users.read(before=label)
     with caching() as keep:
         records = keep(member_rules.member_records(read_members(files)))
         screened = keep(screening.screen_members(member_rules.identify(records, id_map, users)))

@@ -48,14 +48,15 @@ def _features() -> dict[str, Column]:
     }
 
 
-def score_conversions(tables: CoreTables) -> Backtest:
-    """Score the last 180 days of signups whose outcome is known.
+def score_conversions(tables: CoreTables, min_age_days: int = OUTCOME_DAYS) -> Backtest:
+    """Score 180 days of signups, up to those ``min_age_days`` older than the latest one.
 
-    The model learns only from users whose 30 days were over before the first of those signups. The
-    baseline ranks the users who activated in their first week above the rest.
+    At the default age all outcomes are known, so that the scores can be tested; pass 7 to reach the
+    users who are still deciding. The model learns only from users whose 30 days were over before the
+    first scored signup. The baseline ranks those who activated in their first week above the rest.
     """
     latest_signup = F.lit(tables.users.agg(F.max("signup_ts").cast(TEXT)).first()[0]).cast(TIME)
-    test_end = plus_days(latest_signup, -OUTCOME_DAYS)
+    test_end = plus_days(latest_signup, -min_age_days)
     test_start = plus_days(test_end, -TESTED_DAYS)
     examples = pin(
         tables.users.where(F.col("signup_ts") <= test_end)

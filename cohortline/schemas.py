@@ -57,7 +57,9 @@ PAYMENTS = columns(
     membership_expire_date=TEXT,
     delivered_on=DAY,
 )
+OPTIONAL_IN_PAYMENTS = ("delivered_on",)
 LISTENING_LOG = columns(msno=TEXT, date=TEXT, source_system_tab=TEXT, total_secs=INT, delivered_on=DAY)
+OPTIONAL_IN_LOG = ("source_system_tab", "total_secs", "delivered_on")
 EVENT_FEED = columns(msno=TEXT, event_ts=TEXT, event_type=TEXT, device=TEXT, source=TEXT, delivered_on=DAY)
 LEGACY_FEED = columns(msno=TEXT, first_activity_date=TEXT)
 EVENT_FILE_LINES = columns(file_name=TEXT, line_no=LONG, line_text=TEXT)

@@ -33,7 +33,7 @@ def ingest_events(
         counts = store_events(normalize_events(batch), warehouse.id_map.read(), warehouse, label, only_new=True)
         report(label, **counts)
 
-    return start(feed.read(warehouse.spark, schemas.EVENT_FEED), load, warehouse, name, interval)
+    return start(feed.read_as_declared(warehouse.spark, schemas.EVENT_FEED), load, warehouse, name, interval)
 
 
 def live_retention(warehouse: Warehouse) -> Table:

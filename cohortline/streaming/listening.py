@@ -35,8 +35,8 @@ def track_monthly_listening(feed: Feed, warehouse: Warehouse, interval: str | No
             months = months_in(increments, "active_month")
             table.upsert(added_to_stored(increments, table, label, combine, months), label)
 
-    sessions = dated_sessions(feed.read(warehouse.spark, schemas.LISTENING_LOG)).select("msno", "day")
-    return start(sessions, update, warehouse, "monthly_listening", interval)
+    sessions = dated_sessions(feed.read(warehouse.spark, schemas.LISTENING_LOG, schemas.OPTIONAL_IN_LOG))
+    return start(sessions.select("msno", "day"), update, warehouse, "monthly_listening", interval)
 
 
 def daily_totals(warehouse: Warehouse) -> Table:
@@ -84,5 +84,5 @@ def track_daily_listeners(
     def handle(batch: DataFrame, label: str) -> None:
         concurrently(warehouse.spark, lambda: update(batch, label), lambda: late.append(batch.where(is_late), label))
 
-    sessions = dated_sessions(feed.read(warehouse.spark, schemas.LISTENING_LOG))
+    sessions = dated_sessions(feed.read(warehouse.spark, schemas.LISTENING_LOG, ["source_system_tab"]))
     return start(sessions, handle, warehouse, "daily_listeners", interval)

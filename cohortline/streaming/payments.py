@@ -30,5 +30,5 @@ def track_subscriptions(feed: Feed, warehouse: Warehouse, interval: str | None =
         mapped = warehouse.id_map.read().join(changed, "msno")
         table.upsert(mapped.withColumnRenamed("last_expiry", "last_expiry_ts"), label)
 
-    summaries = member_summaries(feed.read(warehouse.spark, schemas.PAYMENTS))
+    summaries = member_summaries(feed.read(warehouse.spark, schemas.PAYMENTS, schemas.OPTIONAL_IN_PAYMENTS))
     return start_aggregation(summaries, update, warehouse, "subscriptions", interval)

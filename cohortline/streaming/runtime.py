@@ -16,6 +16,8 @@ from pyspark.sql.types import StructType
 
 from cohortline.functions.columns import ColumnOrName
 from cohortline.functions.dates import month_of
+from cohortline.operators.conform import conform
+from cohortline.schemas import TEXT, columns
 from cohortline.session import cached
 from cohortline.sources.inputs import CSV_DIALECT
 from cohortline.sources.table import Table
@@ -27,14 +29,25 @@ BatchHandler = Callable[[DataFrame, str], None]
 
 @dataclass(frozen=True)
 class Feed:
-    """A folder or pattern in which files arrive. CSV headers must match the declared schema."""
+    """A folder or pattern in which files arrive.
+
+    CSV files must all have the job's standard columns in their standard order, or else exactly the
+    comma-separated ``header`` given here. A file with another header stops the stream.
+    """
 
     path: str
     file_format: str = "csv"
     files_per_batch: int = 1_000
     multiline: bool = False
+    header: str | None = None
+
+    def read(self, spark: SparkSession, schema: StructType, optional: Collection[str] = ()) -> DataFrame:
+        """The stream in the shape of ``schema``; the feed may lack only the ``optional`` columns."""
+        return conform(self.read_as_declared(spark, schema), schema, optional)
 
-    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
+    def read_as_declared(self, spark: SparkSession, standard: StructType) -> DataFrame:
+        """The stream with the feed's own columns as text or, without a header, the ``standard`` ones."""
+        schema = columns(**dict.fromkeys(self.header.split(","), TEXT)) if self.header else standard
         reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch)
         if self.file_format == "csv":
             reader = reader.options(**CSV_DIALECT, enforceSchema=False, multiLine=self.multiline)

@@ -12,6 +12,7 @@ from cohortline.jobs.subscriptions import merge_subscriptions
 from cohortline.operators.payments import last_periods
 from cohortline.sources.exports import read_export
 from cohortline.sources.inputs import InputFiles
+from cohortline.sources.table import Table
 from cohortline.sources.warehouse import Warehouse
 from tests.helpers import at, frame, rows_of, write_text
 
@@ -118,6 +119,16 @@ def test_upserting_users_survives_stops(spark, members, filled, with_stops):
     assert filled.id_map.read().count() == 5
 
 
+def test_ids_hold_when_another_load_runs_between_a_stop_and_the_restart(spark, members, filled, tmp_path, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Table, "upsert", lambda *_: 1 / 0)
+        upsert_users(spark, members, filled.root)
+    upsert_users(spark, write_text(tmp_path / "other.csv", MEMBER_HEADER, "new,20180101,1"), filled.root)
+    upsert_users(spark, members, filled.root)
+    added = filled.users.read().where("user_id > 40").join(filled.id_map.read(), "user_id", "left")
+    assert rows_of(added, "user_id", "msno", "channel") == [(41, "+z", "4"), (43, "new", "1")]
+
+
 def test_merging_subscriptions_survives_stops(spark, filled, tmp_path, with_stops):
     stored = [(1, 10, "2024-01-01", "30", "8.49"), (2, 30, "2024-01-01", "7", "0.00")]
     filled.subscriptions.append(frame(spark, schemas.SUBSCRIPTIONS, stored), "earlier")

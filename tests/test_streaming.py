@@ -168,3 +168,13 @@ def test_a_feed_with_another_header_stops_the_stream(warehouse, tmp_path):
     write_text(tmp_path / "log/turned.csv", "date,msno,source_system_tab,total_secs,delivered_on", "20240101,a,,,")
     with pytest.raises(StreamingQueryException, match="turned.csv"):
         listening.track_monthly_listening(Feed(f"{tmp_path}/log"), warehouse).awaitTermination()
+
+
+def test_a_feed_may_declare_its_own_header(spark, odd_folder, warehouse, tmp_path):
+    adopt_tables(spark, odd_folder, warehouse.root, "users", "id_map")
+    member, user_id = odd_tables()["id_map"][0]
+    header = "first_activity_date,build,msno"
+    write_text(tmp_path / "legacy/first.csv", header, f"20240101,7,{member}")
+    events.ingest_events(Feed(f"{tmp_path}/legacy", header=header), warehouse).awaitTermination()
+    stored = rows_of(warehouse.events.read(), *screening.EVENT_IDENTITY)
+    assert stored == [(user_id, at("2024-01-01"), "activate", None, "logs_agg")]
