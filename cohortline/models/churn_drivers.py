@@ -1,10 +1,11 @@
 """Which properties of a subscription raise the odds of its cancellation, the others being equal."""
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.functions.columns import label, literal
-from cohortline.models.logistic import fit_logistic
+from cohortline.models.logistic import LogisticModel, fit_logistic
 from cohortline.operators.churn import churn_counts, summed_counts
 from cohortline.session import pin
 
@@ -13,6 +14,44 @@ FACTORS = ["plan", "channel", "device", "start_year"]
 # The loss is the mean log loss plus this many times the sum of squared weights.
 WEIGHT_PENALTY = 0.0005
 
+# The weights are the result here, and Spark ML gets about four of their digits right. A Newton step
+# doubles that, for as long as its square matrix is small.
+NEWTON_STEPS = 2
+MAX_NEWTON_WEIGHTS = 1_000
+
+
+def _newton_step(model: LogisticModel, cells: DataFrame, penalty: float) -> LogisticModel:
+    """Spark sums slope and curvature per pair of weights; the intercept is weight 0."""
+    weights, places = [model.intercept], [F.lit(0).cast("long")]
+    for name, known in model.levels.items():
+        places.append(F.array_position(literal(list(known), "array<string>"), F.col(name)) + (len(weights) - 1))
+        weights += known.values()
+    subs, chance = F.col("subs"), F.col("chance")
+    sums = (
+        cells.withColumns({"chance": model.chance(), "places": F.array(*places)})
+        .withColumn("row", F.explode("places"))
+        .withColumn("column", F.explode("places"))
+        .groupBy("row", "column")
+        .agg(F.sum(subs), F.sum(subs * chance - F.col("churned")), F.sum(subs * chance * (1 - chance)))
+    )
+    totals = np.zeros((3, len(weights), len(weights)))
+    for row, column, *values in sums.collect():
+        totals[:, row, column] = values
+    counts, slopes, curvature = totals
+    ridge = np.diag([0] + [2 * penalty * counts[0, 0]] * (len(weights) - 1))
+    better = iter((weights - np.linalg.solve(curvature + ridge, slopes[0] + ridge @ weights)).tolist())
+    return LogisticModel(next(better), levels={name: dict(zip(known, better)) for name, known in model.levels.items()})
+
+
+def _fit_weight(cells: DataFrame, penalty: float) -> Column:
+    """The weight of a row's ``factor`` and ``factor_value``."""
+    by_outcome = F.posexplode(F.array(F.col("subs") - F.col("churned"), "churned")).alias("cancelled", "copies")
+    model = fit_logistic(cells.select(*FACTORS, by_outcome), "cancelled", [], FACTORS, "copies", penalty)
+    if 0 < sum(map(len, model.levels.values())) <= MAX_NEWTON_WEIGHTS:
+        for _ in range(NEWTON_STEPS):
+            model = _newton_step(model, cells, penalty)
+    return literal(model.levels, "map<string, map<string, double>>")[F.col("factor")][F.col("factor_value")]
+
 
 def odds_ratios(subscriptions: DataFrame, users: DataFrame, penalty: float = WEIGHT_PENALTY) -> DataFrame:
     """Per factor and value: its subscriptions, cancellations and odds ratio in a logistic model.
@@ -26,13 +65,9 @@ def odds_ratios(subscriptions: DataFrame, users: DataFrame, penalty: float = WEI
         .groupBy(*FACTORS)
         .agg(*summed_counts())
     )
-    by_outcome = F.posexplode(F.array(F.col("subs") - F.col("churned"), "churned")).alias("cancelled", "copies")
-    examples = cells.select(*FACTORS, by_outcome)
-    model = fit_logistic(examples, "cancelled", [], FACTORS, copies="copies", penalty=penalty, tolerance=1e-12)
-    weight = literal(model.levels, "map<string, map<string, double>>")[F.col("factor")][F.col("factor_value")]
     return (
         cells.unpivot(["subs", "churned"], FACTORS, "factor", "factor_value")
         .groupBy("factor", "factor_value")
         .agg(*summed_counts())
-        .withColumn("odds_ratio", F.exp(weight))
+        .withColumn("odds_ratio", F.exp(_fit_weight(cells, penalty)))
     )

@@ -62,7 +62,6 @@ def fit_logistic(
     categorical: Sequence[str],
     copies: str | None = None,
     penalty: float | None = None,
-    tolerance: float = 1e-5,
 ) -> LogisticModel:
     """Minimise the mean log loss of the 0/1 ``outcome`` plus ``penalty`` times the squared weights.
 
@@ -82,7 +81,7 @@ def fit_logistic(
         family="binomial",
         regParam=PRIOR_PRECISION / sum(counts.values()) if penalty is None else 2 * penalty,
         standardization=False,
-        tol=tolerance,
+        tol=1e-5,
         maxIter=1_000,
     )
     fitted = regression.fit(_with_features(examples, numeric, values))

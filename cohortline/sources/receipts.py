@@ -11,13 +11,17 @@ from cohortline.sources.files import Files
 APPEND = "append"
 UPSERT = "upsert"
 REPLACE = "replace"
-FOLD = "fold"
+COMPACT = "compact"
 ADOPT = "adopt"
 
 
 @dataclass(frozen=True)
 class Receipt:
-    """A finished write. ``notes`` are the job's own and are committed together with the rows."""
+    """A finished write.
+
+    ``supersedes`` holds the paths of the parts that it has rewritten. ``notes`` are the job's own and
+    are committed together with the rows.
+    """
 
     label: str
     mode: str
@@ -25,6 +29,7 @@ class Receipt:
     rows: int = 0
     last_id: int = 0
     months: Sequence[str] = ()
+    supersedes: Sequence[str] = ()
     notes: Mapping[str, Any] = field(default_factory=dict)
     written_at: float = field(default_factory=time.time)
 
@@ -36,6 +41,10 @@ class Part(NamedTuple):
     folder: str
     month: str | None
 
+    @property
+    def path(self) -> str:
+        return f"{self.folder}/month={self.month}" if self.month else self.folder
+
 
 def current_parts(receipts: Sequence[Receipt]) -> list[Part]:
     """The parts that no later write has superseded, oldest first."""
@@ -43,12 +52,10 @@ def current_parts(receipts: Sequence[Receipt]) -> list[Part]:
     for receipt in receipts:
         if receipt.mode == REPLACE:
             parts = []
-        elif receipt.mode == FOLD:
-            folded = {part.month for part in parts if part.mode == UPSERT}
-            parts = [part for part in parts if part.month not in folded]
         if receipt.rows:
             parts += [Part(receipt.mode, receipt.folder, month) for month in receipt.months or [None]]
-    return parts
+    rewritten = {path for receipt in receipts for path in receipt.supersedes}
+    return [part for part in parts if part.path not in rewritten]
 
 
 class ReceiptBook:

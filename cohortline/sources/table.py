@@ -10,8 +10,10 @@ is what makes restarts safe. Nothing is overwritten or deleted, so readers are n
 A table takes one writer at a time.
 """
 
+import math
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Sequence
 from datetime import date
 from itertools import takewhile
 from typing import Any
@@ -25,12 +27,24 @@ from cohortline.functions.dates import day_literal, month_of
 from cohortline.operators.conform import conform
 from cohortline.schemas import TEXT, extended
 from cohortline.sources.files import Files, literal_path
-from cohortline.sources.receipts import ADOPT, APPEND, FOLD, REPLACE, UPSERT, Part, Receipt, ReceiptBook, current_parts
+from cohortline.sources.receipts import (
+    ADOPT,
+    APPEND,
+    COMPACT,
+    REPLACE,
+    UPSERT,
+    Part,
+    Receipt,
+    ReceiptBook,
+    current_parts,
+)
 
 REMOVED = "removed"
 
-# Once this many upserts have piled up, the months that they touch are rewritten with them applied.
-MAX_OPEN_UPSERTS = 32
+# So many upserts, or small appends of similar size, are rewritten as one batch. This keeps the folders
+# that a read must list few, however long a stream has been running.
+MAX_OPEN_BATCHES = 32
+SMALL_BATCH_ROWS = 100_000_000
 
 
 class Table:
@@ -86,10 +100,7 @@ class Table:
         parts = current_parts(self.receipts(before))
         if months is not None:
             parts = [part for part in parts if part.month is None or date.fromisoformat(part.month) in months]
-        settled = list(takewhile(lambda part: part.mode != UPSERT, parts))
-        rows = self._scan(settled).select(*self.schema.names)
-        if changed := parts[len(settled) :]:
-            rows = self._apply(changed, rows)
+        rows = self._rows_of(parts)
         if months is not None and any(part.mode == ADOPT for part in parts):
             rows = rows.where(month_of(self.monthly_by).isin([day_literal(month) for month in months]))
         return rows
@@ -117,7 +128,10 @@ class Table:
 
     def append(self, rows: DataFrame, label: str, **notes: Any) -> Receipt:
         """Add rows, matched by column name; columns that they lack are null or generated."""
-        return self._write(APPEND, rows, label, notes)
+        receipt = self._write(APPEND, rows, label, notes=notes)
+        if not self.key:
+            self._compact_small_batches()
+        return receipt
 
     def upsert(self, rows: DataFrame, label: str, **notes: Any) -> Receipt:
         """Put rows, one per key, in place of the stored ones. Only the changes are written.
@@ -126,48 +140,43 @@ class Table:
         """
         if not self.key:
             raise ValueError(f"{self.path} has no key to match rows on")
-        receipt = self._write(UPSERT, rows, label, notes)
-        piled_up = [part for part in current_parts(self.receipts()) if part.mode == UPSERT]
-        if len({part.folder for part in piled_up}) >= MAX_OPEN_UPSERTS:
-            months = {date.fromisoformat(part.month) for part in piled_up} if self.monthly_by else None
-            self._write(FOLD, self.read(months=months), uuid.uuid4().hex, {})
+        receipt = self._write(UPSERT, rows, label, notes=notes)
+        self._compact_upserts()
         return receipt
 
     def replace(self, rows: DataFrame, label: str | None = None, **notes: Any) -> Receipt:
         """Make ``rows`` the whole content. Readers see the old rows or the new, never a mix."""
-        return self._write(REPLACE, rows, label or uuid.uuid4().hex, notes)
+        return self._write(REPLACE, rows, label or uuid.uuid4().hex, notes=notes)
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded and unfinished writes, safe to expire once all jobs have finished."""
         history = self.receipts()
-        current = {(part.folder, part.month) for part in current_parts(history)}
-        used = {folder for folder, _ in current}
+        used = {part.folder for part in current_parts(history)}
         whole = [name for name in self._files.names_in(self.path) if name.startswith("batch=") and name not in used]
-        folded_months = [
-            f"{receipt.folder}/month={month}"
-            for receipt in history
-            for month in receipt.months
-            if receipt.folder in used and (receipt.folder, month) not in current
-        ]
-        return [f"{self.path}/{name}" for name in sorted(whole + folded_months)] if history else []
+        months = [path for receipt in history for path in receipt.supersedes if path.partition("/")[0] in used]
+        return [f"{self.path}/{name}" for name in sorted(whole + months)] if history else []
 
     def _scan(self, parts: Sequence[Part]) -> DataFrame:
         stored = extended(self.schema, **{REMOVED: BooleanType()}, batch=TEXT)
         scans, folders = [], []
-        for mode, folder, month in parts:
-            if mode == ADOPT:
-                scans.append(self._spark.read.schema(self.schema).parquet(literal_path(folder)))
+        for part in parts:
+            if part.mode == ADOPT:
+                scans.append(self._spark.read.schema(self.schema).parquet(literal_path(part.path)))
             else:
-                folders.append(literal_path(f"{self.path}/{folder}" + (f"/month={month}" if month else "")))
+                folders.append(literal_path(f"{self.path}/{part.path}"))
         if folders:
             scans.append(self._spark.read.schema(stored).option("basePath", self.path).parquet(*folders))
         return union_all(scans or [conform(self._spark.range(1).limit(0), stored, optional=stored.names)])
 
-    def _apply(self, parts: Sequence[Part], settled: DataFrame) -> DataFrame:
-        """Only the changes are grouped; the settled rows merely pass an anti join."""
-        changes = self._scan(parts)
-        untouched = settled.join(changes.select(*self.key), self.key, "left_anti")
-        if len({part.folder for part in parts}) > 1:
+    def _rows_of(self, parts: Sequence[Part]) -> DataFrame:
+        """The rows with all upserts applied. Only the changes are grouped; the rest pass an anti join."""
+        settled = list(takewhile(lambda part: part.mode != UPSERT, parts))
+        rows, later = self._scan(settled).select(*self.schema.names), parts[len(settled) :]
+        if not later:
+            return rows
+        changes = self._scan(later)
+        untouched = rows.join(changes.select(*self.key), self.key, "left_anti")
+        if len({part.folder for part in later}) > 1:
             values = [name for name in self.schema.names if name not in self.key]
             number = F.substring_index("batch", "-", 1).cast("long")
             changes = changes.withColumn("batch", number).groupBy(*self.key)
@@ -175,7 +184,29 @@ class Table:
         kept = changes.where(~F.col(REMOVED).eqNullSafe(True))
         return untouched.select(*self.schema.names).union(kept.select(*self.schema.names))
 
-    def _write(self, mode: str, rows: DataFrame, label: str, notes: Mapping[str, Any]) -> Receipt:
+    def _compact_upserts(self) -> None:
+        parts = current_parts(self.receipts())
+        piled_up = [part for part in parts if part.mode == UPSERT]
+        if len({part.folder for part in piled_up}) >= MAX_OPEN_BATCHES:
+            touched = {part.month for part in piled_up}
+            self._compact([part for part in parts if part.month in touched])
+
+    def _compact_small_batches(self) -> None:
+        history = self.receipts()
+        parts = [part for part in current_parts(history) if part.mode != ADOPT]
+        sizes = {receipt.folder: receipt.rows for receipt in history}
+        by_magnitude = defaultdict(list)
+        for part in parts:
+            if sizes[part.folder] < SMALL_BATCH_ROWS:
+                by_magnitude[int(math.log10(sizes[part.folder]))].append(part)
+        for alike in by_magnitude.values():
+            if len({part.folder for part in alike}) >= MAX_OPEN_BATCHES:
+                self._compact(alike)
+
+    def _compact(self, parts: Sequence[Part]) -> None:
+        self._write(COMPACT, self._rows_of(parts), uuid.uuid4().hex, supersedes=[part.path for part in parts])
+
+    def _write(self, mode: str, rows: DataFrame, label: str, **details: Any) -> Receipt:
         if done := self.receipt(label):
             return done
         history = self.receipts()
@@ -206,4 +237,4 @@ class Table:
         batch.write.partitionBy(*partitions).parquet(f"{self.path}/{folder}")
         written = observation.get
         months = sorted(written.pop("months", "").split())
-        return self._book.add(len(history), Receipt(label, mode, folder, months=months, notes=notes, **written))
+        return self._book.add(len(history), Receipt(label, mode, folder, months=months, **written, **details))

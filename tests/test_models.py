@@ -100,7 +100,7 @@ def test_churn_drivers_equal_newtons_method_on_all_rows(spark, folder):
     result = rows_of(forecasts.churn_drivers(spark, folder))
     counts = zip(levels, features.sum(axis=0), cancelled @ features)
     assert [row[:4] for row in result] == [(*level, subs, churned) for level, subs, churned in counts]
-    assert [row[4] for row in result] == pytest.approx(np.exp(weights[:-1]), rel=1e-5)
+    assert [row[4] for row in result] == pytest.approx(np.exp(weights[:-1]), rel=1e-9)
 
 
 def test_churn_drivers_need_both_outcomes(spark, odd_folder):

@@ -53,7 +53,7 @@ def deliver(tmp_path):
 
 @pytest.fixture
 def replay(warehouse, deliver, with_stops, monkeypatch):
-    monkeypatch.setattr("cohortline.sources.table.MAX_OPEN_UPSERTS", 2)
+    monkeypatch.setattr("cohortline.sources.table.MAX_OPEN_BATCHES", 2)
 
     def run(stream, *names):
         tables = {name: random.Random(name).sample(rows, len(rows)) for name, rows in odd_tables().items()}

@@ -69,7 +69,7 @@ def test_two_writers_cannot_commit_the_same_number(spark, path):
 @pytest.mark.parametrize("open_upserts", [2, 32])
 @pytest.mark.parametrize("layout", [{"key": ["id"]}, {"key": ["id", "time"], "monthly_by": "time"}])
 def test_upserts_and_removals(spark, path, monkeypatch, layout, open_upserts):
-    monkeypatch.setattr("cohortline.sources.table.MAX_OPEN_UPSERTS", open_upserts)
+    monkeypatch.setattr("cohortline.sources.table.MAX_OPEN_BATCHES", open_upserts)
     table = Table(spark, path, NOTES, **layout)
     table.append(frame(spark, NOTES, [(1, "2024-01-05", "a"), (2, "2024-02-05", "b"), (3, "2024-02-06", "c")]), "0")
     table.upsert(frame(spark, CHANGES, [(2, "2024-02-05", "B"), (3, "2024-02-06", None, True)]), "1")
@@ -81,7 +81,7 @@ def test_upserts_and_removals(spark, path, monkeypatch, layout, open_upserts):
 
 
 def test_only_touched_months_are_read_and_rewritten(spark, path, monkeypatch):
-    monkeypatch.setattr("cohortline.sources.table.MAX_OPEN_UPSERTS", 1)
+    monkeypatch.setattr("cohortline.sources.table.MAX_OPEN_BATCHES", 1)
     table = Table(spark, path, NOTES, key=["id", "time"], monthly_by="time")
     table.append(frame(spark, NOTES, [(1, "2024-01-05"), (2, "2024-02-05")]), "first")
     january = table.read(months=[on("2024-01-01")]).inputFiles()
@@ -92,6 +92,19 @@ def test_only_touched_months_are_read_and_rewritten(spark, path, monkeypatch):
     assert [Path(folder).name[:14] for folder in table.unused_folders()] == ["month=2024-02-", "batch=00000001"]
 
 
+def test_small_appends_are_merged_and_larger_ones_left_alone(spark, path, monkeypatch):
+    monkeypatch.setattr("cohortline.sources.table.MAX_OPEN_BATCHES", 3)
+    table = Table(spark, path, NOTES, serial="id")
+    table.append(spark.range(100).selectExpr("'large' AS text"), "large")
+    [large] = table.read().inputFiles()
+    for label in "abca":
+        table.append(frame(spark, "text string", [(label,)]), label)
+    assert rows_of(table.read()) == rows_of(table.written_rows().drop("removed"))
+    assert table.read().count() == 103
+    assert len(table.read().inputFiles()) == 2 and large in table.read().inputFiles()
+    assert len(table.unused_folders()) == 3
+
+
 def test_files_are_sorted(spark, path):
     rows = [(number, f"2024-0{number % 2 + 1}-05", str(number * 7 % 10)) for number in range(40)]
     Table(spark, path, NOTES, monthly_by="time", sorted_by=["text"]).append(frame(spark, NOTES, rows), "first")
