@@ -2,7 +2,8 @@
 
 A member's last paid period says what they would pay if they went on renewing it. Members in the
 same standing have in the past paid a certain share of that, and this share is the model. It is
-fitted by one aggregation, and it keeps the predicted total in line with the real one.
+fitted by one aggregation, and it keeps the predicted total in line with the real one. An
+account that many people share has no single period to renew, and is expected to go on as before.
 """
 
 from collections.abc import Sequence
@@ -24,6 +25,9 @@ CUTOFF_SPACING_DAYS = 45
 # A group's share is pulled towards that of its standing as if by this many members.
 PRIOR_MEMBERS = 20
 
+# An account with this many paid periods running at once is taken to be shared.
+SHARED_ACCOUNT_PERIODS = 3
+
 _GROUP = ["standing", "term", "loyalty"]
 
 
@@ -52,6 +56,7 @@ def _histories(payments: DataFrame, cutoffs: Sequence[date], horizon: int) -> Da
             paid_where(age.between(0, horizon - 1)).alias("past_amount"),
             paid_where(age.between(-horizon, -1)).alias("future_amount"),
             F.count_if(is_sale).alias("sales"),
+            (F.count_if(is_sale & (age < length)) >= SHARED_ACCOUNT_PERIODS).alias("is_shared"),
             F.max(F.when(is_period, length.cast("long") - age)).alias("days_left"),
             F.max(F.when(is_sale, F.struct("paid_on", length.alias("length"), "amount"))).alias("last_sale"),
         )
@@ -89,7 +94,7 @@ def forecast_value(payments: DataFrame, cutoff: date | None = None, horizon: int
     earlier = [cutoff - timedelta(horizon + step * CUTOFF_SPACING_DAYS) for step in range(TRAINING_CUTOFFS)]
     examples = pin(_with_schedule(_histories(payments, [cutoff, *earlier], horizon), horizon).drop("last_sale"))
 
-    known = examples.where(F.col("cutoff") < cutoff)
+    known = examples.where((F.col("cutoff") < cutoff) & ~F.col("is_shared"))
     paid_share = F.try_divide(F.sum("future_amount"), F.sum("scheduled"))
     by_standing = known.groupBy("standing").agg(paid_share.alias("standing_share"))
     members = F.count_if(F.col("scheduled") > 0)
@@ -97,13 +102,14 @@ def forecast_value(payments: DataFrame, cutoff: date | None = None, horizon: int
     # Without any history, members in good standing are expected to renew and all others not to.
     prior = F.coalesce("standing_share", (F.col("standing") == 0).cast("double"))
     trust = F.col("members") / (F.col("members") + PRIOR_MEMBERS)
-    share = F.greatest(prior + F.zeroifnull(trust * (F.col("group_share") - prior)), F.lit(0.0))
+    share = prior + F.zeroifnull(trust * (F.col("group_share") - prior))
+    expected = F.when(F.col("is_shared"), F.col("past_amount")).otherwise(share * F.col("scheduled"))
     # The bands allow 7 standings and 84 groups.
     predictions = pin(
         examples.where(F.col("cutoff") == cutoff)
         .join(F.broadcast(by_standing), "standing", "left")
         .join(F.broadcast(by_group), _GROUP, "left")
-        .select("msno", "past_amount", "future_amount", (share * F.col("scheduled")).alias("predicted_amount"))
+        .select("msno", "past_amount", "future_amount", F.greatest(expected, F.lit(0.0)).alias("predicted_amount"))
     )
 
     actual = F.col("future_amount").cast("double")

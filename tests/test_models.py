@@ -190,6 +190,15 @@ def test_member_value_beats_the_baseline_without_seeing_the_future(spark, large_
     assert_rows(rows_of(blind, "msno", "predicted_amount"), rows_of(tested, "msno", "predicted_amount"))
 
 
+def test_member_value_allows_for_an_account_with_a_third_of_the_payments(spark, large_folder):
+    payments = read_table(spark, large_folder, "raw_transactions")
+    own_price = F.col("actual_amount_paid") + (F.pmod(F.hash("msno"), F.lit(100)) / 100).cast("decimal(3,2)")
+    shared = payments.sample(0.5, seed=1).withColumn("actual_amount_paid", own_price).withColumn("msno", F.lit("shop"))
+    quality = forecast_value(payments.union(shared)).quality
+    assert quality["mean_error"] < quality["baseline_mean_error"]
+    assert quality["predicted_to_actual"] == pytest.approx(1, abs=0.15)
+
+
 def least_cost_of_many_starts(points):
     rng, costs = np.random.default_rng(0), []
     for _ in range(30):
