@@ -46,8 +46,10 @@ def plus_minutes(time: ColumnOrName, minutes: int) -> Column:
 
 def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Exact microseconds from ``start`` to ``end``, untouched by daylight saving."""
-    seconds = (as_column(end) - as_column(start)).cast("decimal(18,6)")
-    return (seconds * MICROS_PER_SECOND).cast("long")
+    span = as_column(end) - as_column(start)
+    seconds = span.cast("long")
+    fraction = span - seconds.cast("interval second")
+    return seconds * MICROS_PER_SECOND + (fraction * MICROS_PER_SECOND).cast("long")
 
 
 def time_slot(time: ColumnOrName, minutes: int) -> Column:

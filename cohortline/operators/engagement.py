@@ -16,7 +16,7 @@ from cohortline.functions.measures import floor_div
 from cohortline.operators.core import CoreTables, active_events, events_of_type, of_users
 from cohortline.operators.retention import active_months, cohorts
 from cohortline.operators.skew import hot_keys, lookup
-from cohortline.operators.timeline import with_running_max
+from cohortline.operators.timeline import condense_hot, with_running_max
 from cohortline.schemas import TIME
 
 _NEVER = "200000-01-01"
@@ -127,12 +127,12 @@ def paid_vs_free_activity(tables: CoreTables) -> DataFrame:
     paid_until = F.coalesce("cancel_ts", F.lit(_NEVER).cast(TIME)).alias("paid_until")
     starts = of_users(tables.subscriptions).select("user_id", F.col("start_ts").alias("time"), paid_until)
     facts = union_all([sessions, starts])
-    moments = facts.groupBy("user_id", "time").agg(
-        F.sum("sessions").alias("sessions"), F.max("paid_until").alias("paid_until")
-    )
+    hot_users = hot_keys(facts, "user_id")
+    per_instant = [F.sum("sessions").alias("sessions"), F.max("paid_until").alias("paid_until")]
+    moments = condense_hot(facts, hot_users, lambda rows: rows.groupBy("user_id", "time").agg(*per_instant))
     tier = F.when(F.col("paid_until") > F.col("time"), "paid").otherwise("free")
     return (
-        with_running_max(moments, "time", "paid_until", hot_keys(facts, "user_id"))
+        with_running_max(moments, "time", "paid_until", hot_users)
         .where(F.col("sessions").isNotNull())
         .groupBy(month_of("time").alias("active_month"), tier.alias("tier"))
         .agg(F.sum("sessions").alias("sessions"), F.count_distinct("user_id").alias("active_users"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cohortline.functions.dates import MICROS_PER_SECOND, micros_between, plus_minutes, time_slot
 from cohortline.operators.core import events_of_type, of_users
 from cohortline.operators.skew import hot_keys
-from cohortline.operators.timeline import with_next
+from cohortline.operators.timeline import condense_hot, with_next
 
 VISIT_GAP_MINUTES = 30
 
@@ -19,9 +19,11 @@ def session_lengths(events: DataFrame) -> DataFrame:
     marks = events_of_type(events, "session_start", "session_end").select(
         "user_id", "device", "event_ts", (F.col("event_type") == "session_end").alias("is_end")
     )
-    linked = with_next(marks.distinct(), ["user_id", "device"], ["event_ts", "is_end"], hot_keys(marks, "user_id"))
+    hot_users, order = hot_keys(marks, "user_id"), ["event_ts", "is_end"]
+    linked = with_next(condense_hot(marks, hot_users, DataFrame.distinct), ["user_id", "device"], order, hot_users)
+    is_last_copy = F.col("next") != F.struct(*order)
     end = F.when(F.col("next.is_end"), F.col("next.event_ts"))
-    return linked.where(~F.col("is_end")).select(
+    return linked.where(~F.col("is_end") & is_last_copy).select(
         "user_id",
         "device",
         F.col("event_ts").alias("start_ts"),

@@ -5,7 +5,7 @@ receives one extra row that stands for the rest of the history. All other users
 partition, so they pay nothing for this.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, Window
@@ -25,16 +25,23 @@ def _sliced(rows: DataFrame, time: str, hot_users: Collection[Any]) -> tuple[Dat
     return sliced, sliced.where(is_hot)
 
 
+def condense_hot(rows: DataFrame, hot_users: Collection[Any], condense: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply an aggregation to the hot users alone. No slice could part their rows of one instant."""
+    is_hot = F.col("user_id").isin(list(hot_users))
+    return rows.where(~is_hot).unionByName(condense(rows.where(is_hot)))
+
+
 def with_next(rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot_users: Collection[Any]) -> DataFrame:
-    """Add ``next``: the ``order`` columns of the following row with the same ``keys``, or null.
+    """Add ``next``: the ``order`` columns of the following row with the same ``keys``, or nulls.
 
-    ``keys`` include ``user_id``. ``order`` begins with the time and is unique within the keys.
+    ``keys`` include ``user_id``. ``order`` begins with the time.
     """
     sliced, hot = _sliced(rows, order[0], hot_users)
     heads = hot.groupBy(*keys, "_slice").agg(F.min(F.struct(*order)).alias("head"))
     previous_slice = F.lag("_slice").over(Window.partitionBy(*keys).orderBy("_slice"))
     stand_ins = heads.select(*keys, previous_slice.alias("_slice"), "head.*")
-    following = F.lead(F.struct(*order)).over(Window.partitionBy(*keys, "_slice").orderBy(*order))
+    in_order = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    following = F.struct(*[F.lead(name).over(in_order).alias(name) for name in order])
     linked = union_all([sliced, stand_ins]).withColumn("next", following)
     return linked.where("_own").drop("_slice", "_own")
 

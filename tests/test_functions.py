@@ -87,6 +87,8 @@ def test_calendar_arithmetic_ignores_daylight_saving(spark):
     schema = "start timestamp_ntz, end timestamp_ntz"
     spans = [("2024-03-09 02:30:00", "2024-03-10 02:30:00.000001"), ("2024-02-01", "2024-01-31 23:59:59")]
     assert apply(spark, micros_between, schema, spans) == [86_400_000_001, -1_000_000]
+    all_of_time = [("9999-12-31 00:00:00.250", "0001-01-01")]
+    assert apply(spark, micros_between, schema, all_of_time) == [-315_537_811_200_250_000]
     assert apply(spark, month_offset, schema, spans) == [0, -1]
     assert apply(spark, lambda start, _: plus_days(start, 1), schema, spans[:1]) == [at("2024-03-10 02:30:00")]
 

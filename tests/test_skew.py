@@ -100,7 +100,7 @@ def test_with_running_max_equals_a_window(history, hot_users):
 
 def test_a_hot_history_is_spread_over_tasks(history, no_broadcast):
     linked = with_next(history.where("user_id = 1"), ["user_id"], ["time"], [1])
-    assert largest_share(linked.where("next IS NOT NULL")) < 0.3
+    assert largest_share(linked.where("next.time IS NOT NULL")) < 0.3
 
 
 @pytest.mark.parametrize("bucket_width", [1, 50, 10**9])
