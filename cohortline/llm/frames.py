@@ -65,3 +65,15 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     path = scratch_path(rows.sparkSession, purpose)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def spare_name(rows: DataFrame) -> str:
+    """A column name that ``rows`` does not use, as it is longer than all of them."""
+    return "_" * (1 + max(map(len, rows.columns)))
+
+
+def attach(rows: DataFrame, key: Column, facts: DataFrame) -> DataFrame:
+    """Left-join ``facts``, which has one row per ``key``. Its other columns replace any of the same name."""
+    spare = spare_name(rows)
+    joined = rows.join(facts.select(F.struct("*").alias(spare)), key == F.col(spare)["key"], "left")
+    return joined.withColumns({name: F.col(spare)[name] for name in facts.columns if name != "key"}).drop(spare)
