@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortline.llm import decontamination, language, licenses, packing
+from cohortline.llm import decontamination, language, licenses, line_frequency, packing, page_diff, secret_scan
+from cohortline.llm.jaccard import JaccardJoin
 from cohortline.sources.folder import table_path
 
 # The licence names whose exact occurrences the licence report counts.
@@ -18,6 +19,13 @@ def _listed(values: Column) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(values)), ",")
 
 
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each page, without what its site puts around it."""
+    texts = page_diff.extract_main_text(read_corpus(spark, folder, "pages"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return texts.select("page_id", "url", "text", n_chars, "partner_id", "n_shared_lines")
+
+
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie in ten-word runs of the benchmark, and of which items."""
     docs, benchmark = read_corpus(spark, folder, "documents"), read_corpus(spark, folder, "benchmark")
@@ -33,6 +41,23 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's secrets: counts and a digest of those with a known shape, and the spans of all."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span.kind.isin(*kinds))
+
+    def spelled(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return secret_scan.find_secrets(read_corpus(spark, folder, "documents")).select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.SHAPES],
+        F.sha2(spelled(of_kinds(*secret_scan.SHAPES)), 256).alias("base_sha256"),
+        spelled(F.col("secrets")).alias("spans"),
+    )
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where every token of the corpus lies in windows of 2,048 that each mirror its mixture of sources."""
     pieces = packing.pack_documents(read_corpus(spark, folder, "documents"))
@@ -58,6 +83,11 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of near copies and its number of links, at a five-word Jaccard similarity of 0.8."""
+    return JaccardJoin(read_corpus(spark, folder, "documents")).classes().select("doc_id", "class_id", "n_links")
+
+
 def is_held_out() -> Column:
     """A fifth of the documents, chosen by id, that no language model learns from. A null id is not among them."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
@@ -68,3 +98,11 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_corpus(spark, folder, "documents")
     guesses = language.identify(docs, language.train(docs.where(~is_held_out())))
     return guesses.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score", "runner_up", "ambiguous")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's measures, and whether enough of it is left without the lines that its source repeats."""
+    cleaned = line_frequency.clean_documents(read_corpus(spark, folder, "documents"))
+    measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    removed = F.size("removed_lines").cast("long").alias("n_frequent_lines")
+    return cleaned.select("doc_id", *measures, "base_failed", "kept", removed, "n_kept_words")
