@@ -1,8 +1,9 @@
 """Derivatives of a web archive: a metadata record (WAT) and a plain-text record (WET) for each response.
 
-Both name their response in ``WARC-Refers-To`` and each other in ``WARC-Concurrent-To``. Their ids are
-derived from the response's, and their dates are its date, so a task that is run again writes the
-same bytes. Records are converted one by one where they lie, without a shuffle.
+Both name their response in ``WARC-Refers-To``. The first also names the second in ``WARC-Concurrent-To``,
+a field that the standard denies to conversion records. Their ids are derived from the response's, and
+their dates are its date, so a task that is run again writes the same bytes. Records are converted one
+by one where they lie, without a shuffle.
 """
 
 import gzip
@@ -121,7 +122,7 @@ def _derive(data: bytes, max_bytes: int) -> dict:
             "WARC-Date": date,
             "WARC-Target-URI": uri,
             "WARC-Refers-To": source_id,
-            "WARC-Concurrent-To": next((other for other in ids.values() if other != ids[kind]), None),
+            "WARC-Concurrent-To": ids.get("conversion") if kind == "metadata" else None,
             "WARC-Source-Block-Digest": stated_block,
             "WARC-Source-Payload-Digest": stated_payload,
             "WARC-Block-Digest": digest(block),
