@@ -23,9 +23,12 @@ _FURNITURE_WORDS = frozenset(
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PROSE_TAGS = _HEADINGS | frozenset("blockquote caption dd dt figcaption li p pre td th".split())
 
+# How strongly a page declares an element to be its content.
+_MAIN, _ARTICLE = 1, 2
+
 _DESCRIBES = re.compile("class|id|role|hidden|style|itemprop", re.IGNORECASE)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-_STATE_NAME = re.compile(r"\S*(?:\b|_)(?:has|no|with)[-_]\S*")
+_STATE_NAME = re.compile(r"(?:\b|_)(?:has|no|with)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -42,16 +45,18 @@ def _setting_of(element: Element, around: _Setting) -> _Setting:
     named = attributes(element.source) if _DESCRIBES.search(element.source) and tag not in ("html", "body") else {}
     words = {tag} & _FURNITURE_TAGS
     if named:
-        names = _STATE_NAME.sub("", " ".join(named.get(name, "") for name in ("class", "id", "role")))
+        # The id of a heading is made from its words.
+        naming = ("class", "role") if tag in _HEADINGS else ("class", "role", "id")
+        names = _STATE_NAME.sub("", " ".join(named.get(name, "") for name in naming))
         words |= _FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORD.findall(names)))
         if "hidden" in named or _HIDING_STYLE.search(named.get("style", "")):
             words.add("hidden")
-    if words and not (around.declared == 2 and words == {"header"}):
+    if words and not (around.declared == _ARTICLE and words == {"header"}):
         return around._replace(furniture=element)
     if tag == "article" or named.get("itemprop") == "articleBody":
-        return around._replace(declared=2)
+        return around._replace(declared=_ARTICLE)
     if tag == "main" or named.get("role") == "main":
-        return _Setting(None, max(1, around.declared))
+        return _Setting(None, max(_MAIN, around.declared))
     return around._replace(is_link=True) if tag == "a" and "href" in element.source.lower() else around
 
 
@@ -62,8 +67,8 @@ class _Content(NamedTuple):
     is_links: bool
 
 
-def _content_lines(page: Page) -> dict[int, _Content]:
-    """By line number, the text outside of furniture."""
+def _content_lines(page: Page, shared: Set[int]) -> dict[int, _Content]:
+    """By line number, the text outside of furniture, and the page's own headline wherever it stands."""
     settings = {None: _Setting()}
     for element in page.elements:
         settings[element] = _setting_of(element, settings[element.parent])
@@ -81,7 +86,8 @@ def _content_lines(page: Page) -> dict[int, _Content]:
 
     content = {}
     for number, line in enumerate(page.lines):
-        runs = [(element, run) for element, run in line.runs if is_content(element)]
+        is_headline = line.block.tag == "h1" and number not in shared and page.title.startswith(line.text)
+        runs = [(element, run) for element, run in line.runs if is_headline or is_content(element)]
         if text := line.text if len(runs) == len(line.runs) else squeeze("".join(run for _, run in runs)):
             linked = sum(len(run.strip()) for element, run in runs if settings[element].is_link)
             content[number] = _Content(text, line.block, settings[line.block].declared, 3 * linked > 2 * len(text))
@@ -91,7 +97,8 @@ def _content_lines(page: Page) -> dict[int, _Content]:
 def _around_headline(own: dict[int, _Content], lines: int) -> range:
     """The lines of the smallest box that holds the page's own headline and most of its own text, if any does."""
     chars = list(accumulate((len(own[number].text) if number in own else 0 for number in range(lines)), initial=0))
-    box = next((line.block.parent for line in own.values() if line.block.tag == "h1"), None)
+    headings = [line.block for line in own.values() if line.block.tag in _HEADINGS]
+    box = min(headings, key=lambda heading: heading.tag).parent if headings else None
     while box is not None and box.tag not in ("body", "html", ""):
         end = lines if box.end is None else box.end
         if 2 * (chars[end] - chars[box.first]) > chars[-1]:
@@ -100,13 +107,14 @@ def _around_headline(own: dict[int, _Content], lines: int) -> range:
     return range(0)
 
 
-def article_text(page: Page, shared: Set[int]) -> str:
+def article_text(page: Page, shared: Set[int], confirmed: Set[int]) -> str:
     """The page's lines without the ``shared`` ones and without marked furniture.
 
     If the page declares an article, or one can be told by its headline, nothing outside of it is
     kept, and inside it a shared line stays if it is plain prose or is set like the page's own lines.
+    Of the lines that every neighbour has ``confirmed``, only a declared article saves any.
     """
-    content = _content_lines(page)
+    content = _content_lines(page, shared)
     own = {number: line for number, line in content.items() if number not in shared and not line.is_links}
     strongest = max((line.declared for line in content.values()), default=0)
     inside = range(len(page.lines)) if strongest else _around_headline(own, len(page.lines))
@@ -120,6 +128,6 @@ def article_text(page: Page, shared: Set[int]) -> str:
     def belongs(number: int, line: _Content) -> bool:
         if line.is_links:
             return number not in shared and line.block.tag in _HEADINGS | {"p"}
-        return (line.block.tag, line.block.source) in styles
+        return (line.block.tag, line.block.source) in styles and (strongest == _ARTICLE or number not in confirmed)
 
     return "\n".join(line.text for number, line in article.items() if belongs(number, line))

@@ -48,12 +48,15 @@ def _compress(sources: pa.Array) -> pa.Array:
 def _difference(page: Page, path: str, neighbours: list[dict]) -> tuple[str, int | None, int]:
     title, lines = _outline(page)
     chars = [len(line.text) for line in page.lines]
+    partners = []
     for other in sorted(neighbours, key=lambda other: (-len(commonprefix([path, other["path"]])), other["path"])):
         shared = common_places(lines, other["lines"])
         same_title = title is not None and title == other["title"]
         if sum(chars[number] for number in shared) < (COPY_SHARE if same_title else 1) * sum(chars):
-            return article_text(page, shared), other["page_id"], len(shared)
-    return article_text(page, set()), None, 0
+            partners.append((other["page_id"], shared))
+    partner_id, shared = partners[0] if partners else (None, set())
+    confirmed = shared.intersection(*[numbers for _, numbers in partners])
+    return article_text(page, shared, confirmed), partner_id, len(shared)
 
 
 def _differences(packed: pa.Array, paths: pa.Array, neighbours: pa.Array) -> pa.Array:
@@ -78,7 +81,7 @@ def _neighbours(pages: DataFrame) -> DataFrame:
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
-    """``page_id``, ``url``, ``text``, ``partner_id`` and ``n_shared_lines`` for each row (``page_id``, ``url``, ``html``).
+    """``page_id``, ``url``, ``text``, ``partner_id`` and ``n_shared_lines`` for every row's ``html``.
 
     ``text`` has one line per block, with character references decoded and white space squeezed. The
     partner is the neighbour whose path has the longer common prefix, in a tie the earlier one, unless
