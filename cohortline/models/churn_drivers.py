@@ -1,12 +1,19 @@
-"""Which properties of a subscription raise the odds of its cancellation, the others being equal."""
+"""Which properties of a subscription raise the odds of its cancellation, the others being equal.
+
+The weights are the result here, so the fit is Newton's method run to convergence. In each step Spark
+sums the loss, slope and curvature per pair of factor values that occur together, and conjugate
+gradients solve that sparse system. It is the same for any number of values.
+"""
+
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortline.functions.columns import label, literal
-from cohortline.models.logistic import LogisticModel, fit_logistic
+from cohortline.functions.columns import label, literal, with_computed
 from cohortline.operators.churn import churn_counts, summed_counts
+from cohortline.operators.numbering import number_rows
 from cohortline.session import pin
 
 FACTORS = ["plan", "channel", "device", "start_year"]
@@ -14,43 +21,73 @@ FACTORS = ["plan", "channel", "device", "start_year"]
 # The loss is the mean log loss plus this many times the sum of squared weights.
 WEIGHT_PENALTY = 0.0005
 
-# The weights are the result here, and Spark ML gets about four of their digits right. A Newton step
-# doubles that, for as long as its square matrix is small.
-NEWTON_STEPS = 2
-MAX_NEWTON_WEIGHTS = 1_000
+# Newton's method doubles the correct digits, so a step this short leaves nothing but rounding.
+_LAST_STEP = 1e-7
+_ROUNDING = 1e-12
+
+
+class _Shape(NamedTuple):
+    """The penalised loss around some weights. ``curvature`` holds the matrix entries at ``rows`` and ``columns``."""
+
+    loss: float
+    slope: np.ndarray
+    rows: np.ndarray
+    columns: np.ndarray
+    curvature: np.ndarray
 
 
-def _newton_step(model: LogisticModel, cells: DataFrame, penalty: float) -> LogisticModel:
-    """Spark sums slope and curvature per pair of weights; the intercept is weight 0."""
-    weights, places = [model.intercept], [F.lit(0).cast("long")]
-    for name, known in model.levels.items():
-        places.append(F.array_position(literal(list(known), "array<string>"), F.col(name)) + (len(weights) - 1))
-        weights += known.values()
-    subs, chance = F.col("subs"), F.col("chance")
+def _shape_at(weights: np.ndarray, ridge: np.ndarray, cells: DataFrame) -> _Shape:
+    known = literal(weights.tolist(), "array<double>")
+    odds, subs, churned = F.col("log_odds"), F.col("subs"), F.col("churned")
+    chance = 1 / (1 + F.exp(-odds))
+    loss = subs * (F.greatest(odds, F.lit(0.0)) + F.log1p(F.exp(-F.abs(odds)))) - churned * odds
     sums = (
-        cells.withColumns({"chance": model.chance(), "places": F.array(*places)})
+        with_computed(cells, log_odds=F.aggregate("places", F.lit(0.0), lambda total, place: total + known[place]))
         .withColumn("row", F.explode("places"))
         .withColumn("column", F.explode("places"))
         .groupBy("row", "column")
-        .agg(F.sum(subs), F.sum(subs * chance - F.col("churned")), F.sum(subs * chance * (1 - chance)))
+        .agg(F.sum(loss), F.sum(subs * chance - churned), F.sum(subs * chance * (1 - chance)))
     )
-    totals = np.zeros((3, len(weights), len(weights)))
-    for row, column, *values in sums.collect():
-        totals[:, row, column] = values
-    counts, slopes, curvature = totals
-    ridge = np.diag([0] + [2 * penalty * counts[0, 0]] * (len(weights) - 1))
-    better = iter((weights - np.linalg.solve(curvature + ridge, slopes[0] + ridge @ weights)).tolist())
-    return LogisticModel(next(better), levels={name: dict(zip(known, better)) for name, known in model.levels.items()})
+    rows, columns, losses, slopes, curvature = (column.to_numpy() for column in sums.toArrow().columns)
+    on_diagonal = rows == columns
+    total_loss = losses[on_diagonal & (rows == 0)].sum() + ridge @ weights**2 / 2
+    slope = np.bincount(rows, slopes * on_diagonal) + ridge * weights
+    return _Shape(total_loss, slope, rows, columns, curvature + ridge[rows] * on_diagonal)
 
 
-def _fit_weight(cells: DataFrame, penalty: float) -> Column:
-    """The weight of a row's ``factor`` and ``factor_value``."""
-    by_outcome = F.posexplode(F.array(F.col("subs") - F.col("churned"), "churned")).alias("cancelled", "copies")
-    model = fit_logistic(cells.select(*FACTORS, by_outcome), "cancelled", [], FACTORS, "copies", penalty)
-    if 0 < sum(map(len, model.levels.values())) <= MAX_NEWTON_WEIGHTS:
-        for _ in range(NEWTON_STEPS):
-            model = _newton_step(model, cells, penalty)
-    return literal(model.levels, "map<string, map<string, double>>")[F.col("factor")][F.col("factor_value")]
+def _newton_step(shape: _Shape) -> np.ndarray:
+    """Conjugate gradients, preconditioned by the diagonal."""
+    diagonal = np.bincount(shape.rows, shape.curvature * (shape.rows == shape.columns))
+    step, residual = np.zeros_like(shape.slope), -shape.slope
+    direction = residual / diagonal
+    error = first_error = residual @ direction
+    while error > first_error * _ROUNDING**2:
+        bent = np.bincount(shape.rows, shape.curvature * direction[shape.columns])
+        length = error / (direction @ bent)
+        step, residual = step + length * direction, residual - length * bent
+        error, last_error = residual @ (residual / diagonal), error
+        direction = residual / diagonal + direction * error / last_error
+    return step
+
+
+def _fit_weight(cells: DataFrame, values: DataFrame, penalty: float) -> Column:
+    """The weight at a value's ``place``; place 0 is the intercept's."""
+    subs, churned = cells.agg(*summed_counts()).first()
+    if not churned or churned == subs:
+        return F.lit(None).cast("double")
+    for factor in FACTORS:
+        places = values.where(F.col("factor") == factor).select(F.col("factor_value").alias(factor), "place")
+        cells = cells.join(places, factor).withColumn(factor, F.col("place")).drop("place")
+    cells = pin(cells.select("subs", "churned", F.array(F.lit(0), *FACTORS).alias("places")))
+
+    ridge = np.append(0, np.full(values.count(), 2 * penalty * subs))
+    weights = np.append(np.log(churned / (subs - churned)), np.zeros(len(ridge) - 1))
+    shape = _shape_at(weights, ridge, cells)
+    while np.abs(step := _newton_step(shape)).max() > _LAST_STEP:
+        while (tried := _shape_at(weights + step, ridge, cells)).loss > shape.loss * (1 + _ROUNDING):
+            step /= 2
+        weights, shape = weights + step, tried
+    return literal((weights + step).tolist(), "array<double>")[F.col("place")]
 
 
 def odds_ratios(subscriptions: DataFrame, users: DataFrame, penalty: float = WEIGHT_PENALTY) -> DataFrame:
@@ -65,9 +102,6 @@ def odds_ratios(subscriptions: DataFrame, users: DataFrame, penalty: float = WEI
         .groupBy(*FACTORS)
         .agg(*summed_counts())
     )
-    return (
-        cells.unpivot(["subs", "churned"], FACTORS, "factor", "factor_value")
-        .groupBy("factor", "factor_value")
-        .agg(*summed_counts())
-        .withColumn("odds_ratio", F.exp(_fit_weight(cells, penalty)))
-    )
+    by_value = cells.unpivot(["subs", "churned"], FACTORS, "factor", "factor_value").groupBy("factor", "factor_value")
+    values = number_rows(by_value.agg(*summed_counts()), "place", start=1)
+    return values.withColumn("odds_ratio", F.exp(_fit_weight(cells, values, penalty))).drop("place")

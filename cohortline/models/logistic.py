@@ -11,80 +11,62 @@ from pyspark.sql import functions as F
 
 from cohortline.functions.columns import label, literal
 
-# The default penalty is a normal prior of this precision, which matters only while examples are few.
+# The penalty is a normal prior of this precision, which matters only while examples are few.
 PRIOR_PRECISION = 4.0
 
-# Every task holds all weights, so a label column with more values than this is refused.
-MAX_LEVELS = 100_000
+# The values of a label column are hashed into this many slots, so a model has one size for any data.
+LABEL_SLOTS = 4_096
+
+
+def _slot(name: str) -> Column:
+    return F.pmod(F.xxhash64(label(name)), F.lit(LABEL_SLOTS)).cast("int")
 
 
 @dataclass(frozen=True)
 class LogisticModel:
-    """Weights on the log odds: ``slopes`` per numeric column, ``levels`` per label column and value."""
+    """Weights on the log odds: ``slopes`` per numeric column, ``levels`` per label column and slot."""
 
     intercept: float
     slopes: Mapping[str, float] = field(default_factory=dict)
-    levels: Mapping[str, Mapping[str, float]] = field(default_factory=dict)
+    levels: Mapping[str, Sequence[float]] = field(default_factory=dict)
 
     def chance(self) -> Column:
-        """The chance of the outcome. A label that the model has not seen weighs nothing."""
+        """The chance of the outcome. A slot that no example had weighs nothing."""
         terms = [F.col(name) * slope for name, slope in self.slopes.items()]
-        for name, weights in self.levels.items():
-            terms.append(F.zeroifnull(literal(weights, "map<string, double>")[label(name)]))
+        terms += [literal(weights, "array<double>")[_slot(name)] for name, weights in self.levels.items()]
         return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
 
 
-def _values_by_column(examples: DataFrame, categorical: Sequence[str]) -> dict[str, list[str]]:
-    pairs = examples.select(F.posexplode(F.array(*map(label, categorical)))).distinct().take(MAX_LEVELS + 1)
-    if len(pairs) > MAX_LEVELS:
-        raise ValueError(f"{', '.join(categorical)} have more than {MAX_LEVELS} values together")
-    return {name: sorted(value for at, value in pairs if at == place) for place, name in enumerate(categorical)}
-
-
-def _with_features(examples: DataFrame, numeric: Sequence[str], values: Mapping[str, list[str]]) -> DataFrame:
-    indexes, indicators = [f"{name}_index" for name in values], [f"{name}_is" for name in values]
-    # Stating the number of values saves the encoder a pass; it wants two at least, so one is spare.
-    places = [
-        (F.array_position(literal(known, "array<string>"), label(name)) - 1).alias(
-            index, metadata={"ml_attr": {"type": "nominal", "num_vals": len(known) + 1}}
-        )
-        for index, (name, known) in zip(indexes, values.items())
-    ]
-    indexed = examples.select("*", *places)
-    encoded = OneHotEncoder(inputCols=indexes, outputCols=indicators).fit(indexed).transform(indexed)
+def _with_features(examples: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> DataFrame:
+    slots, indicators = [f"{name}_slot" for name in categorical], [f"{name}_is" for name in categorical]
+    # Stating the number of slots saves the encoder a pass. It drops the last, so one is spare.
+    nominal = {"ml_attr": {"type": "nominal", "num_vals": LABEL_SLOTS + 1}}
+    hashed = examples.select("*", *[_slot(name).alias(f"{name}_slot", metadata=nominal) for name in categorical])
+    encoded = OneHotEncoder(inputCols=slots, outputCols=indicators).fit(hashed).transform(hashed)
     return VectorAssembler(inputCols=[*numeric, *indicators], outputCol="features").transform(encoded)
 
 
 def fit_logistic(
-    examples: DataFrame,
-    outcome: str,
-    numeric: Sequence[str],
-    categorical: Sequence[str],
-    copies: str | None = None,
-    penalty: float | None = None,
+    examples: DataFrame, outcome: str, numeric: Sequence[str], categorical: Sequence[str]
 ) -> LogisticModel:
-    """Minimise the mean log loss of the 0/1 ``outcome`` plus ``penalty`` times the squared weights.
+    """Minimise the log loss of the 0/1 ``outcome`` under a normal prior on the weights.
 
-    ``numeric`` columns must be non-null and of order one, as nothing is rescaled. ``copies`` names
-    a column that says how many examples a row stands for. Unless both outcomes occur, the model has
-    no weights and gives everyone the smoothed base rate.
+    ``numeric`` columns must be non-null and of order one, as nothing is rescaled. Unless both
+    outcomes occur, the model has no weights and gives everyone the smoothed base rate.
     """
-    examples = examples.withColumn("_copies", F.col(copies) if copies else F.lit(1)).where("_copies > 0")
-    counts = dict(examples.groupBy(outcome).agg(F.sum("_copies")).collect())
+    counts = dict(examples.groupBy(outcome).count().collect())
     if len(counts) < 2:
         return LogisticModel(math.log((counts.get(1, 0) + 1) / (counts.get(0, 0) + 1)))
 
-    values = _values_by_column(examples, categorical)
     regression = LogisticRegression(
         labelCol=outcome,
-        weightCol="_copies",
         family="binomial",
-        regParam=PRIOR_PRECISION / sum(counts.values()) if penalty is None else 2 * penalty,
+        regParam=PRIOR_PRECISION / sum(counts.values()),
         standardization=False,
         tol=1e-5,
         maxIter=1_000,
     )
-    fitted = regression.fit(_with_features(examples, numeric, values))
-    weights = iter(fitted.coefficients.toArray().tolist())
-    slopes = dict(zip(numeric, weights))
-    return LogisticModel(fitted.intercept, slopes, {name: dict(zip(known, weights)) for name, known in values.items()})
+    fitted = regression.fit(_with_features(examples, numeric, categorical))
+    weights = fitted.coefficients.toArray()
+    levels = weights[len(numeric) :].reshape(-1, LABEL_SLOTS).tolist()
+    return LogisticModel(fitted.intercept, dict(zip(numeric, weights.tolist())), dict(zip(categorical, levels)))

@@ -18,7 +18,7 @@ from cohortline.session import pin
 
 HORIZON_DAYS = 180
 
-# The model learns from this many earlier cutoffs, this many days apart.
+# By default the model learns from this many earlier cutoffs, this many days apart.
 TRAINING_CUTOFFS = 6
 CUTOFF_SPACING_DAYS = 45
 
@@ -83,7 +83,12 @@ def _with_schedule(histories: DataFrame, horizon: int) -> DataFrame:
     )
 
 
-def forecast_value(payments: DataFrame, cutoff: date | None = None, horizon: int = HORIZON_DAYS) -> Backtest:
+def forecast_value(
+    payments: DataFrame,
+    cutoff: date | None = None,
+    horizon: int = HORIZON_DAYS,
+    training_cutoffs: int = TRAINING_CUTOFFS,
+) -> Backtest:
     """Predict the payments of the ``horizon`` days after ``cutoff``, knowing nothing dated after it.
 
     By default the cutoff lies one horizon before the last payment, so that the forecast can be
@@ -91,7 +96,7 @@ def forecast_value(payments: DataFrame, cutoff: date | None = None, horizon: int
     """
     if cutoff is None:
         cutoff = (last_payment_day(payments.dropna(subset=["msno"])).first()[0] or date.today()) - timedelta(horizon)
-    earlier = [cutoff - timedelta(horizon + step * CUTOFF_SPACING_DAYS) for step in range(TRAINING_CUTOFFS)]
+    earlier = [cutoff - timedelta(horizon + step * CUTOFF_SPACING_DAYS) for step in range(training_cutoffs)]
     examples = pin(_with_schedule(_histories(payments, [cutoff, *earlier], horizon), horizon).drop("last_sale"))
 
     known = examples.where((F.col("cutoff") < cutoff) & ~F.col("is_shared"))

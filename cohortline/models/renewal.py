@@ -20,16 +20,16 @@ STEP_DAYS = 30
 
 # An outcome is known one step after the expiry, which is itself up to one step away.
 STEPS_TO_OUTCOME = 2
-TRAINING_STEPS = range(STEPS_TO_OUTCOME, STEPS_TO_OUTCOME + 12)
+TRAINING_STEPS = 12
 LOOKBACK_STEPS = 3
 
 
-def _expiring_members(periods: DataFrame, cutoff: date) -> DataFrame:
+def _expiring_members(periods: DataFrame, cutoff: date, steps: list[int]) -> DataFrame:
     """Per step, the members who were about to expire at its end and what they had paid by then."""
     recency = F.unix_date("expiry").cast("long") * 2**24 + F.unix_date("paid_on")
     step_end = F.date_sub(F.lit(cutoff), F.col("step") * STEP_DAYS)
     return (
-        periods.withColumn("step", F.explode(F.lit([0, *TRAINING_STEPS])))
+        periods.withColumn("step", F.explode(F.lit(steps)))
         .where(F.col("paid_on") <= step_end)
         .groupBy("msno", "step")
         .agg(
@@ -43,9 +43,9 @@ def _expiring_members(periods: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
-def _listening_days(log: DataFrame, cutoff: date) -> DataFrame:
+def _listening_days(log: DataFrame, cutoff: date, earliest_step: int) -> DataFrame:
     """Per member, an array with each step's listening days as bits; bit 0 is the step's last day."""
-    steps = range(TRAINING_STEPS[-1] + LOOKBACK_STEPS)
+    steps = range(earliest_step + LOOKBACK_STEPS)
     age = F.datediff(F.lit(cutoff), "day")
     days_of = [F.bit_or(F.when(F.col("step") == step, F.col("day")).otherwise(0)) for step in steps]
     return (
@@ -79,25 +79,24 @@ def _offer() -> Column:
     return F.concat_ws("/", F.round(F.log2("length")), F.round(F.log1p(F.greatest("amount", F.lit(0.0))), 1))
 
 
-def score_renewals(payments: DataFrame, log: DataFrame, cutoff: date | None = None) -> Backtest:
+def score_renewals(
+    payments: DataFrame, log: DataFrame, cutoff: date | None = None, training_steps: int = TRAINING_STEPS
+) -> Backtest:
     """Score the members who expire within 30 days of ``cutoff``, knowing nothing dated after it.
 
     By default the cutoff is the latest at which all outcomes are known, so that the scores can be
-    tested. The baseline ranks members by how few days they listened in the last 30.
+    tested. The baseline ranks members by how few days they listened in the last 30. The model
+    learns from ``training_steps`` earlier steps, and needs the log only as far back as they look.
     """
     if cutoff is None:
         today = last_payment_day(payments).first()[0] or date.today()
         cutoff = today - timedelta(STEPS_TO_OUTCOME * STEP_DAYS)
-    # With repeats gone no member is heavy any more, and all that follows is grouped by member.
-    periods = (
-        paid_periods(payments)
-        .groupBy("msno", "paid_on", "expiry")
-        .agg(F.max("amount").cast("double").alias("amount"))
-        .repartition("msno")
-    )
+    steps = [0, *range(STEPS_TO_OUTCOME, STEPS_TO_OUTCOME + training_steps)]
+    by_period = paid_periods(payments).groupBy("msno", "paid_on", "expiry")
+    periods = by_period.agg(F.max("amount").cast("double").alias("amount"))
     examples = pin(
-        _expiring_members(periods, cutoff)
-        .join(_listening_days(log, cutoff), "msno", "left")
+        _expiring_members(periods, cutoff, steps)
+        .join(_listening_days(log, cutoff, steps[-1]), "msno", "left")
         .join(expiries(paid_periods(payments), grace_days=STEP_DAYS), ["msno", "expiry"])
         .withColumns({"churned": (~F.col("renewed")).cast("int"), "offer": _offer(), **_features()})
         .select("msno", "step", "expiry", "churned", "offer", *_features())

@@ -19,7 +19,6 @@ from cohortline.session import pin
 HABITS = ("active_days", "secs_per_day", "idle_days")
 
 STARTS = 12
-MAX_STEPS = 50
 
 # Centres have settled once none moves further than this many standard deviations.
 SETTLED = 0.005
@@ -91,9 +90,12 @@ def _best_start(cells: np.ndarray, segments: int) -> np.ndarray:
 
 
 def _settle(centres: np.ndarray, means_around: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """Lloyd's steps, stopping short of one that would leave a centre without points."""
+    """Lloyd's steps until the centres settle, stopping short of one that would leave a centre without points.
+
+    Every step that moves a centre lowers the sum of squared distances, so they do settle.
+    """
     candidate = centres
-    for _ in range(MAX_STEPS):
+    while True:
         means = means_around(candidate)
         if len(means) < len(candidate):
             break

@@ -7,8 +7,8 @@ from cohortline.models.churn_drivers import odds_ratios
 from cohortline.models.conversion import score_conversions
 from cohortline.models.lifecycle import forecast_states
 from cohortline.models.lifetime import fit_lifetimes
-from cohortline.models.member_value import forecast_value
-from cohortline.models.renewal import score_renewals
+from cohortline.models.member_value import TRAINING_CUTOFFS, forecast_value
+from cohortline.models.renewal import TRAINING_STEPS, score_renewals
 from cohortline.models.segments import segment_listeners
 from cohortline.plans import sql_terms as sql
 from cohortline.sources.folder import read_core_tables, read_table
@@ -62,10 +62,10 @@ def churn_drivers(spark: SparkSession, folder: str) -> DataFrame:
     return odds_ratios(read_table(spark, folder, "subscriptions"), read_table(spark, folder, "app_users"))
 
 
-def renewal_churn_scores(spark: SparkSession, folder: str) -> DataFrame:
+def renewal_churn_scores(spark: SparkSession, folder: str, training_steps: int = TRAINING_STEPS) -> DataFrame:
     """The chance that each member about to expire will not renew, beside what they then did."""
     payments, log = read_table(spark, folder, "raw_transactions"), read_table(spark, folder, "raw_user_logs")
-    return score_renewals(payments, log).predictions
+    return score_renewals(payments, log, training_steps=training_steps).predictions
 
 
 def conversion_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,9 +73,9 @@ def conversion_scores(spark: SparkSession, folder: str) -> DataFrame:
     return score_conversions(read_core_tables(spark, folder)).predictions
 
 
-def member_value_forecast(spark: SparkSession, folder: str) -> DataFrame:
+def member_value_forecast(spark: SparkSession, folder: str, training_cutoffs: int = TRAINING_CUTOFFS) -> DataFrame:
     """What each member was expected to pay in the last 180 days, beside what they did pay."""
-    return forecast_value(read_table(spark, folder, "raw_transactions")).predictions
+    return forecast_value(read_table(spark, folder, "raw_transactions"), training_cutoffs=training_cutoffs).predictions
 
 
 def listener_segments(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,7 @@ from cohortline.models.activation_effect import activation_effects
 from cohortline.models.churn_drivers import FACTORS, odds_ratios
 from cohortline.models.conversion import score_conversions
 from cohortline.models.lifetime import fit_lifetimes
+from cohortline.models.logistic import fit_logistic
 from cohortline.models.member_value import forecast_value
 from cohortline.models.renewal import score_renewals
 from cohortline.models.segments import segment_listeners
@@ -20,12 +21,12 @@ from cohortline.operators.core import CoreTables
 from cohortline.plans import forecasts
 from cohortline.plans import sql_terms as sql
 from cohortline.sources.folder import read_core_tables, read_table
-from tests.helpers import assert_rows, frame, in_order, rows_of, run_statement
+from tests.helpers import assert_rows, frame, in_order, rows_of, run_statement, write_folder
 
 
 @pytest.fixture(params=["sample", "odd"])
-def folder(request, data_dir, odd_folder):
-    return odd_folder if request.param == "odd" else str(data_dir / "sf0.01")
+def folder(request, odd_folder):
+    return odd_folder if request.param == "odd" else str(request.getfixturevalue("data_dir") / "sf0.01")
 
 
 @pytest.fixture
@@ -82,7 +83,7 @@ def test_lifetimes_of_extreme_shapes(spark):
         assert fit[0] == pytest.approx(float(plan), rel=0.1)
 
 
-def test_churn_drivers_equal_newtons_method_on_all_rows(spark, folder):
+def assert_drivers_are_optimal(spark, folder):
     rows = exact_rows(
         folder,
         f"""SELECT coalesce(plan, 'unknown'), channel, device, year(start_ts)::VARCHAR, cancel_ts IS NOT NULL
@@ -103,6 +104,27 @@ def test_churn_drivers_equal_newtons_method_on_all_rows(spark, folder):
     assert [row[4] for row in result] == pytest.approx(np.exp(weights[:-1]), rel=1e-9)
 
 
+def test_churn_drivers_equal_newtons_method_on_all_rows(spark, folder):
+    assert_drivers_are_optimal(spark, folder)
+
+
+def test_churn_drivers_are_as_exact_with_over_a_thousand_values(spark, tmp_path):
+    rng = np.random.default_rng(0)
+    users = [(user, "2023-01-01", f"channel {user % 600}", None, str(user % 3)) for user in range(1_500)]
+    subscriptions = [
+        (user, user, f"{2022 + user % 7}-01-01", str(user % 601), None, "2030-01-01" if cancels else None)
+        for user, cancels in enumerate(rng.random(1_500) < np.resize([0.1, 0.5, 0.8], 1_500))
+    ]
+    assert_drivers_are_optimal(spark, write_folder(tmp_path, app_users=users, subscriptions=subscriptions))
+
+
+def test_a_logistic_model_takes_any_number_of_labels(spark):
+    examples = spark.range(120_000).selectExpr("id AS name", "id % 2 AS side", "CAST(id % 4 = 1 AS INT) AS outcome")
+    chance = fit_logistic(examples, "outcome", [], ["name", "side"]).chance()
+    means = rows_of(examples.groupBy("side").agg(F.avg(chance)))
+    assert [mean for _, mean in means] == pytest.approx([0, 0.5], abs=0.01)
+
+
 def test_churn_drivers_need_both_outcomes(spark, odd_folder):
     users, _, subscriptions = read_core_tables(spark, odd_folder)
     result = odds_ratios(subscriptions.dropna(subset=["cancel_ts"]), users)
