@@ -5,20 +5,22 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 from typing import Any
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortline.functions.parsing import ISO_SETTING
 from cohortline.jobs import adoption, chains, database, events, listening, maintenance, members, reports, subscriptions
 from cohortline.jobs.outcome import Counts
+from cohortline.operators.dashboard import Segment
 from cohortline.plans.catalog import QUERIES
 from cohortline.plans.dashboard import run_sql_report
 from cohortline.session import build_session
 from cohortline.sources.database import Database
 from cohortline.sources.exports import write_export
 from cohortline.sources.folder import read_core_tables
-from cohortline.sources.inputs import InputFiles, Source
 from cohortline.sources.warehouse import Warehouse
 from cohortline.streaming.events import ingest_events, track_retention, track_visits
 from cohortline.streaming.listening import track_daily_listeners, track_monthly_listening
@@ -40,9 +42,34 @@ def _deliver(result: DataFrame, output: str | None) -> Counts | None:
     return None
 
 
-def query(spark: SparkSession, name: str, tables: str, output: str | None = None) -> Counts | None:
-    """Run a ready-made query on a table folder or warehouse; show its first rows or export it as CSV."""
-    return _deliver(QUERIES[name](spark, tables), output)
+def _segment(filters: dict[str, Any]) -> Segment:
+    def typed(name: str, value: str | list[str]) -> date | list[str]:
+        if name.endswith("_month"):
+            return date.fromisoformat(f"{value[:7]}-01")
+        return [value] if isinstance(value, str) else value
+
+    return Segment(**{name: typed(name, value) for name, value in filters.items()})
+
+
+def query(spark: SparkSession, name: str, tables: str, output: str | None = None, options: str = "{}") -> Counts | None:
+    """Run a ready-made query on a table folder, warehouse or JDBC URL; show its first rows or export it as CSV.
+
+    The query's own options, which list-queries shows, are given as JSON: {"min_subs": 10}, or
+    {"segment": {"countries": ["JP", "BR"], "first_signup_month": "2023-01"}}.
+    """
+    given = json.loads(options)
+    try:
+        inspect.signature(QUERIES[name]).bind(spark, tables, **given)
+        if "segment" in given:
+            given["segment"] = _segment(given["segment"])
+    except TypeError as error:
+        raise ValueError(f"{name}: {error}") from error
+    return _deliver(QUERIES[name](spark, tables, **given), output)
+
+
+def daily_logs_to_events(spark: SparkSession, log: str, id_map: str, output: str | None = None) -> Counts | None:
+    """Turn every row of the listening log into a session event; show the first or export all as CSV."""
+    return _deliver(listening.daily_logs_to_events(spark, log, id_map), output)
 
 
 def sql(spark: SparkSession, statement: str, tables: str, output: str | None = None) -> Counts | None:
@@ -60,19 +87,19 @@ def refresh_dashboards(spark: SparkSession, tables: str, output: str, catalog_sc
     return reports.refresh_dashboards(read_core_tables(spark, tables), output, catalog_schema)
 
 
-def append_to_database(spark: SparkSession, events: Source, id_map: Source, url: str, table: str = "events") -> Counts:
+def append_to_database(spark: SparkSession, events: str, id_map: str, url: str, table: str = "events") -> Counts:
     """Append the events of a file to a table of the database at a JDBC URL."""
-    return database.append_events(Database(spark, url), events, id_map, table)
+    return database.append_events(Database.configured(spark, url), events, id_map, table)
 
 
 def copy_to_database(spark: SparkSession, tables: str, url: str) -> Counts:
     """Add the users, events and subscriptions of a table folder or warehouse to a database."""
-    return database.copy_to_database(Database(spark, url), read_core_tables(spark, tables))
+    return database.copy_to_database(Database.configured(spark, url), read_core_tables(spark, tables))
 
 
 def copy_from_database(spark: SparkSession, url: str, target: str) -> Counts:
     """Fill a warehouse with the users, events and subscriptions of a database."""
-    return database.copy_from_database(Database(spark, url), target)
+    return database.copy_from_database(Database.configured(spark, url), target)
 
 
 JOBS = (
@@ -83,9 +110,11 @@ JOBS = (
     subscriptions.merge_subscriptions,
     events.load_event_file,
     events.load_event_folder,
+    daily_logs_to_events,
     listening.aggregate_logs,
     listening.export_first_activity,
     listening.refresh_monthly_activity,
+    listening.refresh_listener_sketches,
     chains.load_monthly_activity,
     chains.raw_to_cohort_retention,
     chains.raw_to_channel_reports,
@@ -97,6 +126,7 @@ JOBS = (
     query,
     sql,
     adoption.adopt_tables,
+    maintenance.create_tables,
     maintenance.compact_table,
     maintenance.unused_folders,
 )
@@ -115,11 +145,6 @@ STREAMS = (
 _FEED_OPTIONS = [option for option in inspect.signature(Feed).parameters.values() if option.name != "path"]
 
 
-def _input_options(job: Callable[..., Any]) -> list[str]:
-    parameters = inspect.signature(job).parameters
-    return [name for name, parameter in parameters.items() if parameter.annotation in (Source, Source | None)]
-
-
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter, **more: Any) -> None:
     flag, default = f"--{parameter.name.replace('_', '-')}", parameter.default
     if default is parameter.empty:
@@ -148,17 +173,10 @@ def build_parser() -> argparse.ArgumentParser:
         if function in STREAMS:
             for parameter in _FEED_OPTIONS:
                 _add_option(command, parameter)
-        elif _input_options(function):
-            command.add_argument("--multiline", action="store_true", help="CSV cells may hold line breaks")
+        command.add_argument("--iso-dates", action="store_true", help="also admit ISO 8601 days and times in input")
     return parser
 
 
-def _run_job(spark: SparkSession, job: Callable[..., Any], options: dict[str, Any]) -> Any:
-    multiline = options.pop("multiline", False)
-    inputs = {name: InputFiles(spark, options[name], multiline) for name in _input_options(job) if options[name]}
-    return job(spark, **options | inputs)
-
-
 def _run_stream(spark: SparkSession, stream: Callable[..., Any], options: dict[str, Any]) -> None:
     reading = {option.name: options.pop(option.name) for option in _FEED_OPTIONS}
     for name, parameter in inspect.signature(stream).parameters.items():
@@ -174,14 +192,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
     run = options.pop("run")
     if run is None:
         for name, function in QUERIES.items():
-            print(f"{name:33}{_summary(function)}")
+            own = "".join(f" [{option}]" for option in list(inspect.signature(function).parameters)[2:])
+            print(f"{name:33}{_summary(function)}{own}")
         return
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("cohortline").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
+    if options.pop("iso_dates"):
+        spark.conf.set(ISO_SETTING, "true")
     try:
-        result = (_run_stream if run in STREAMS else _run_job)(spark, run, options)
+        result = _run_stream(spark, run, options) if run in STREAMS else run(spark, **options)
     except (ValueError, FileNotFoundError, FileExistsError, AnalysisException) as error:
         raise SystemExit(f"cohortline: {error}") from error
     if result is not None:

@@ -12,6 +12,8 @@ from cohortline.functions.columns import ColumnOrName, as_column
 # Possessive quantifiers keep the match linear, however long the line.
 _CELL = r'"(?:[^"]++|"")*+"|[^",]*+'
 _LINE = rf"\A(?:{_CELL})(?:,(?:{_CELL}))*+\z"
+_OPENS_CELL = rf'\A(?:(?:{_CELL}),)*+"(?:[^"]++|"")*+\z'
+_CLOSES_CELL = rf'\A(?:[^"]++|"")*+"(?:,(?:{_CELL}))*+\z'
 
 
 def split_cells(line: ColumnOrName) -> Column:
@@ -25,3 +27,15 @@ def cell_value(cell: Column) -> Column:
     """The text that a cell stands for; an empty cell is null."""
     unquoted = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
     return F.when(~cell.isin("", '""'), F.when(cell.startswith('"'), unquoted).otherwise(cell))
+
+
+def cells_span_lines(line: ColumnOrName) -> Column:
+    """An aggregate over a file's lines: whether some leave a quoted cell open, and as many close one.
+
+    A line that was merely cut short opens a cell that no line closes.
+    """
+    line = as_column(line)
+    is_odd = line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
+    opening, closing = (F.count_if(is_odd & line.rlike(shape)) for shape in (_OPENS_CELL, _CLOSES_CELL))
+    odd = F.count_if(is_odd)
+    return (odd > 0) & (odd % 2 == 0) & (2 * F.least(opening, closing) >= odd)

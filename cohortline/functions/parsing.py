@@ -1,19 +1,28 @@
 """Strict parsers for text cells. Anything but the exact format gives null, never an error.
 
 Spark's casts forgive blanks, short fields and trailing text, so the shape is always checked too.
+The session setting ``spark.cohortline.isoDates`` admits ISO 8601 as well: days with dashes, and times
+with a ``T``, fractions of a second or a closing ``Z``.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType
 
 from cohortline.functions.columns import ColumnOrName, as_column
 from cohortline.schemas import INT, MONEY, TEXT, TIME
 
+ISO_SETTING = "spark.cohortline.isoDates"
+
+_ISO_SHAPES = r"\A(?!0000)([0-9]{4})-([0-9]{2})-([0-9]{2})(?:[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?Z?)?)?\z"
 _TIME_SHAPES = r"\A(?!0000)[0-9]{4}(?:[0-9]{4}|-[0-9]{2}-[0-9]{2}(?: [0-9]{2}:[0-9]{2}:[0-9]{2})?)\z"
 _PLAIN_NUMBER = r"\A-?[0-9]+(\.[0-9]+)?\z"
 
 
+def _admits_iso() -> bool:
+    return SparkSession.active().conf.get(ISO_SETTING, "false") == "true"
+
+
 def parse_day(text: ColumnOrName) -> Column:
     """The date written as ``yyyyMMdd``.
 
@@ -21,6 +30,8 @@ def parse_day(text: ColumnOrName) -> Column:
     leading 1, only eight digits can make a nine-digit number: a sign or a blank cannot.
     """
     text = as_column(text).cast(TEXT)
+    if _admits_iso():
+        text = F.regexp_replace(text, _ISO_SHAPES, "$1$2$3")
     is_digits = (F.octet_length(text) == 8) & (F.concat(F.lit("1"), text).try_cast(INT) >= 10**8)
     number = text.try_cast(INT)
     year, month, day = (number / 10_000).cast(INT), (number / 100).cast(INT) % 100, number % 100
@@ -34,7 +45,8 @@ def parse_time(text: ColumnOrName) -> Column:
     text = as_column(text).cast(TEXT)
     with_dashes = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
     dashed = F.when(F.octet_length(text) == 8, with_dashes).otherwise(text)
-    return F.when(text.rlike(_TIME_SHAPES), dashed.try_cast(TIME))
+    shapes = f"{_TIME_SHAPES}|{_ISO_SHAPES}" if _admits_iso() else _TIME_SHAPES
+    return F.when(text.rlike(shapes), dashed.try_cast(TIME))
 
 
 def parse_amount(text: ColumnOrName, data_type: DecimalType = MONEY) -> Column:

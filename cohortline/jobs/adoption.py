@@ -18,5 +18,4 @@ def adopt_tables(spark: SparkSession, folder: str, target: str, *names: str) ->
     names = names or tuple(STORED_AS)
     warehouse = Warehouse(spark, target)
     adoptions = [partial(getattr(warehouse, name).adopt, table_path(folder, STORED_AS[name])) for name in names]
-    receipts = concurrently(spark, *adoptions)
-    return report("adopt_tables", **{name: receipt.rows for name, receipt in zip(names, receipts)})
+    return report("adopt_tables", **dict(zip(names, concurrently(spark, *adoptions))))

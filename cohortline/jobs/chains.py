@@ -1,37 +1,36 @@
 """Whole runs from raw files to published reports.
 
-Every stage commits under a label made from its input files. After a stop, the same call keeps the
-finished stages and completes the rest.
+Every stage keeps a ledger of its files. After a stop or a new delivery, the same call keeps what is
+finished and completes the rest.
 """
 
 from pyspark.sql import SparkSession
 
 from cohortline.jobs.events import load_event_file, store_events
+from cohortline.jobs.ledger import Ledger, Load
 from cohortline.jobs.listening import read_log
 from cohortline.jobs.members import load_core_tables
-from cohortline.jobs.outcome import Counts, run_once
+from cohortline.jobs.outcome import Counts
 from cohortline.jobs.reports import Reports, publish
 from cohortline.operators import churn, funnel, retention
 from cohortline.operators.event_files import normalize_events
 from cohortline.operators.listening import monthly_activity_events
 from cohortline.session import cached
-from cohortline.sources.inputs import InputFiles, Source
 from cohortline.sources.warehouse import Warehouse
 
 
-def load_monthly_activity(spark: SparkSession, log: Source, target: str) -> Counts:
-    """Store one event per user and month of the listening log, with no event file in between."""
-    warehouse, files = Warehouse(spark, target), InputFiles.of(spark, log)
-    label = f"log-{files.fingerprint}"
+def load_monthly_activity(spark: SparkSession, log: str, target: str, again: bool = False) -> Counts:
+    """Store one event per user and month of the new log files, or of all ``again``, unless it is stored already."""
+    warehouse = Warehouse(spark, target)
 
-    def load() -> Counts:
-        with cached(monthly_activity_events(read_log(spark, files))) as events:
-            return store_events(normalize_events(events), warehouse.id_map.read(), warehouse, label)
+    def store(load: Load) -> Counts:
+        with cached(monthly_activity_events(read_log(load.files["log"]))) as events:
+            return store_events(normalize_events(events), warehouse.id_map.read(), warehouse, load.claim, only_new=True)
 
-    return run_once(warehouse, label, load)
+    return Ledger(warehouse, "load_monthly_activity", {"log": log}).run(store, again)
 
 
-def raw_to_cohort_retention(spark: SparkSession, members: Source, log: Source, target: str, output: str) -> Reports:
+def raw_to_cohort_retention(spark: SparkSession, members: str, log: str, target: str, output: str) -> Reports:
     """Load members and their listening into ``target``, then publish cohort retention from there."""
     load_core_tables(spark, members, None, target)
     load_monthly_activity(spark, log, target)
@@ -40,7 +39,7 @@ def raw_to_cohort_retention(spark: SparkSession, members: Source, log: Source, t
 
 
 def raw_to_channel_reports(
-    spark: SparkSession, members: Source, payments: Source, activations: Source, target: str, output: str
+    spark: SparkSession, members: str, payments: str, activations: str, target: str, output: str
 ) -> Reports:
     """Load members, payments and activations into ``target``, then publish funnel and churn by channel."""
     load_core_tables(spark, members, payments, target)

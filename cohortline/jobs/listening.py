@@ -4,32 +4,38 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from cohortline import schemas
+from cohortline.functions.dates import day_literal
+from cohortline.jobs.ledger import Ledger, Load
 from cohortline.jobs.outcome import Counts, report
 from cohortline.operators import estimates, listening, sampling
-from cohortline.schemas import DAY, TEXT
+from cohortline.operators.skew import narrow
+from cohortline.schemas import DAY, LONG, TEXT
 from cohortline.session import cached
 from cohortline.sources.exports import write_export
-from cohortline.sources.inputs import InputFiles, Source
-from cohortline.sources.snapshot import Snapshot
+from cohortline.sources.inputs import InputFiles
+from cohortline.sources.manifest import Label
 from cohortline.sources.table import Table
 from cohortline.sources.warehouse import Warehouse
 
+_MEMBER_MONTH = ["msno", "active_month"]
 
-def read_log(spark: SparkSession, log: Source) -> DataFrame:
+
+def read_log(files: InputFiles) -> DataFrame:
     """The listening log, each file by its own header. Only ``msno`` and ``date`` are required."""
-    return InputFiles.of(spark, log).read(schemas.LISTENING_LOG, schemas.OPTIONAL_IN_LOG)
+    return files.read(schemas.LISTENING_LOG, schemas.OPTIONAL_IN_LOG)
 
 
-def daily_logs_to_events(spark: SparkSession, log: Source, id_map: Source) -> DataFrame:
+def daily_logs_to_events(spark: SparkSession, log: str, id_map: str) -> DataFrame:
     """Every row of the log files as a session event with its user id."""
-    return listening.session_events(read_log(spark, log), InputFiles.of(spark, id_map).read(schemas.ID_MAP))
+    return listening.session_events(read_log(InputFiles(spark, log)), InputFiles(spark, id_map).read(schemas.ID_MAP))
 
 
 def aggregate_logs(
     spark: SparkSession,
-    log: Source,
+    log: str,
     output: str,
     fraction: float = sampling.SAMPLE_FRACTION,
     seed: int = sampling.SAMPLE_SEED,
@@ -39,7 +45,7 @@ def aggregate_logs(
     Pass a ``fraction`` of 1 for everyone. Retention from a sampled file is understated unless the
     users are sampled too.
     """
-    events = listening.monthly_activity_events(read_log(spark, log))
+    events = listening.monthly_activity_events(read_log(InputFiles(spark, log)))
     if sampling.keeps_everyone(fraction):
         return report("aggregate_logs", rows_written=write_export(events, output))
     with cached(events):
@@ -48,45 +54,74 @@ def aggregate_logs(
     return report("aggregate_logs", members_sampled=members.count(), rows_written=written)
 
 
-def export_first_activity(spark: SparkSession, log: Source, output: str) -> Counts:
+def export_first_activity(spark: SparkSession, log: str, output: str) -> Counts:
     """Save each member's first listening day as an event file in the legacy layout."""
-    written = write_export(listening.first_activity(read_log(spark, log)), output)
+    written = write_export(listening.first_activity(read_log(InputFiles(spark, log))), output)
     return report("export_first_activity", rows_written=written)
 
 
-def member_months(warehouse: Warehouse) -> Table:
-    """The months in which each member was active, and the delivery that first showed it."""
+def member_month_news(warehouse: Warehouse) -> Table:
+    """A row for each time a member's active month became known, or known from an earlier delivery."""
     schema = schemas.columns(msno=TEXT, active_month=DAY, first_delivered_on=DAY)
-    return warehouse.table("member_months", schema, key=["msno", "active_month"], monthly_by="active_month")
+    return warehouse.table("member_month_news", schema, monthly_by="active_month")
+
+
+def _earliest(news: DataFrame, name: str) -> DataFrame:
+    return news.groupBy(*_MEMBER_MONTH).agg(F.min("first_delivered_on").alias(name))
+
+
+def member_months(warehouse: Warehouse) -> DataFrame:
+    """The months in which each member was active, and the delivery that first showed it."""
+    return _earliest(member_month_news(warehouse).read(), "first_delivered_on")
 
 
-def refresh_monthly_activity(spark: SparkSession, log: Source, target: str, deliveries_per_run: int = 366) -> Counts:
-    """Merge the log's new deliveries into the member-month table, oldest first, in bounded runs.
+def refresh_monthly_activity(spark: SparkSession, log: str, target: str, deliveries_per_run: int = 366) -> Counts:
+    """Merge the log's new files into the member-month table, oldest deliveries first, in bounded runs.
 
-    A delivery is all rows of one ``delivered_on``, and must be complete. A run's rows and its list
-    of deliveries are committed together, so a stop neither loses nor repeats one.
+    The new files are read once. A day's delivery may come in any number of files and calls, since a
+    run writes only what the table does not know yet.
     """
-    rows = InputFiles.of(spark, log).read(schemas.columns(msno=TEXT, date=TEXT, delivered_on=DAY))
-    table = member_months(Warehouse(spark, target))
-    done = {day for receipt in table.receipts() for day in receipt.notes.get("deliveries", ())}
-    delivered = rows.select("delivered_on").dropna().distinct().collect()
-    pending = sorted(day for (day,) in delivered if day.isoformat() not in done)
-    runs = [pending[first : first + deliveries_per_run] for first in range(0, len(pending), deliveries_per_run)]
-    changed = sum(_merge_deliveries(rows, days, table) for days in runs)
-    return report("refresh_monthly_activity", deliveries=len(pending), runs=len(runs), rows_changed=changed)
-
-
-def _merge_deliveries(log: DataFrame, days: list[date], table: Table) -> int:
-    names = [day.isoformat() for day in days]
-    is_due = F.expr("delivered_on IN ({})".format(", ".join(f"DATE '{name}'" for name in names)))
-    with cached(listening.first_deliveries(log.where(is_due))) as seen:
-        months = seen.agg(F.collect_set("active_month")).first()[0]
-        stored = table.read(months=months).withColumnRenamed("first_delivered_on", "known_since")
-        is_news = F.col("known_since").isNull() | (F.col("first_delivered_on") < F.col("known_since"))
-        changes = seen.join(stored, table.key, "left").where(is_news)
-        return table.upsert(changes, f"deliveries-{names[0]}", deliveries=names).rows
-
-
-def listener_sketches(spark: SparkSession, log: Source, output: str) -> Snapshot:
-    """The stored daily summaries from which listeners of any period are estimated."""
-    return Snapshot(spark, output, lambda: estimates.daily_listener_sketches(read_log(spark, log)))
+    warehouse = Warehouse(spark, target)
+
+    def store(load: Load) -> Counts:
+        rows = load.files["log"].read(schemas.columns(msno=TEXT, date=TEXT, delivered_on=DAY))
+        with cached(listening.first_deliveries(rows)) as seen:
+            days = sorted(seen.agg(F.collect_set("first_delivered_on")).first()[0])
+            runs = [days[first : first + deliveries_per_run] for first in range(0, len(days), deliveries_per_run)]
+            table, number = member_month_news(warehouse), load.claim().number
+            labels = (Label(f"run {place}", number) for place in range(len(runs)))
+            changed = sum(_merge_deliveries(seen, run, table, label) for run, label in zip(runs, labels))
+        return {"deliveries": len(days), "runs": len(runs), "rows_changed": changed}
+
+    return Ledger(warehouse, "refresh_monthly_activity", {"log": log}).run(store)
+
+
+def _merge_deliveries(seen: DataFrame, days: list[date], table: Table, label: Label) -> int:
+    due = seen.where(F.col("first_delivered_on").between(day_literal(days[0]), day_literal(days[-1])))
+    months = due.agg(F.collect_set("active_month")).first()[0]
+    known = _earliest(narrow(table.read(months), due.select(*_MEMBER_MONTH)), "known_since")
+    is_news = F.col("known_since").isNull() | (F.col("first_delivered_on") < F.col("known_since"))
+    return table.append(due.join(known, _MEMBER_MONTH, "left").where(is_news), label).rows
+
+
+def listener_sketches(warehouse: Warehouse) -> Table:
+    """The daily summaries from which listeners of any period are estimated."""
+    return warehouse.table("listener_sketches", schemas.columns(day=DAY, sessions=LONG, sketch=BinaryType()))
+
+
+def refresh_listener_sketches(spark: SparkSession, log: str, target: str) -> Counts:
+    """Sketch the log's new files and merge them into the stored daily summaries.
+
+    Sessions cannot be taken out of a summary, so if a file has changed, all are built anew from the log.
+    """
+    warehouse = Warehouse(spark, target)
+    table = listener_sketches(warehouse)
+
+    def store(load: Load) -> Counts:
+        files = InputFiles(spark, log) if load.repeats else load.files["log"]
+        sketches = estimates.daily_listener_sketches(read_log(files))
+        if not load.repeats:
+            sketches = estimates.merge_sketches(table.read(), sketches)
+        return {"days": table.replace(sketches, load.claim()).rows}
+
+    return Ledger(warehouse, "refresh_listener_sketches", {"log": log}).run(store)

@@ -1,19 +1,44 @@
-"""Housekeeping of a warehouse."""
+"""Setting up a warehouse and keeping it tidy."""
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from cohortline.jobs.listening import member_month_news
 from cohortline.jobs.outcome import Counts, report
 from cohortline.sources.files import Files
 from cohortline.sources.warehouse import Warehouse
+from cohortline.streaming import events, listening, onboarding, payments
+
+# Besides the warehouse's own tables, those that gain a folder with every run or micro-batch.
+_GROWING = (
+    member_month_news,
+    events.counted_user_months,
+    events.visits,
+    listening.counted_listeners,
+    listening.late_log_rows,
+    listening.monthly_listening,
+    onboarding.activation_deadlines,
+    onboarding.activation_progress,
+    onboarding.early_sessions,
+    onboarding.live_milestones,
+    onboarding.missed_activations,
+    payments.live_subscriptions,
+)
+
+
+def create_tables(spark: SparkSession, target: str, catalog_schema: str | None = None) -> None:
+    """Create the users, events and subscriptions tables if absent, and offer them to SQL in a catalog schema."""
+    Warehouse(spark, target).create_tables(catalog_schema)
 
 
 def compact_table(spark: SparkSession, target: str, table: str) -> Counts:
-    """Rewrite a table that many small loads have built as one batch, which makes reads cheaper."""
-    if table not in Warehouse.TABLES:
-        raise ValueError(f"{table} is none of {', '.join(Warehouse.TABLES)}")
-    stored = getattr(Warehouse(spark, target), table)
-    return report("compact_table", rows=stored.replace(stored.read()).rows)
+    """Rewrite a table that many small writes have built as one batch. Its writer must not be running."""
+    warehouse = Warehouse(spark, target)
+    tables = {name: getattr(warehouse, name) for name in Warehouse.TABLES}
+    tables |= {of.__name__: of(warehouse) for of in _GROWING}
+    if table not in tables:
+        raise ValueError(f"{table} is none of {', '.join(tables)}")
+    return report("compact_table", rows=tables[table].compact().rows)
 
 
 def unused_folders(spark: SparkSession, target: str) -> list[str]:

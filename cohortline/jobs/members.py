@@ -1,125 +1,201 @@
 """Loading members and their payments, and keeping the id map and the users current."""
 
+from collections import Counter
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohortline import schemas
-from cohortline.jobs.outcome import Counts, abort_if_any, report, run_once
+from cohortline.functions.columns import union_all
+from cohortline.jobs.ledger import Ledger, Load
+from cohortline.jobs.outcome import Counts, RefusedRowsError, abort_if_any, log, report
 from cohortline.operators import members as member_rules
 from cohortline.operators import screening
-from cohortline.operators.payments import member_summaries, subscriptions_from
-from cohortline.operators.screening import accepted, refused
-from cohortline.schemas import LONG, TEXT
-from cohortline.session import caching, concurrently
+from cohortline.operators.payments import member_summaries
+from cohortline.operators.screening import UNKNOWN_MEMBER, accepted, refused
+from cohortline.schemas import LONG, MALFORMED_LINE, TEXT
+from cohortline.session import cached, caching, concurrently
 from cohortline.sources.exports import write_export
-from cohortline.sources.inputs import InputFiles, Source
+from cohortline.sources.inputs import POSITION, InputFiles
+from cohortline.sources.manifest import Label
+from cohortline.sources.table import Table
 from cohortline.sources.warehouse import Warehouse
 
-_KEY_COLUMN = schemas.columns(msno=TEXT)
 _MEMBER_COLUMNS = schemas.columns(msno=TEXT, registration_init_time=TEXT, registered_via=TEXT)
 
 
 def read_members(files: InputFiles) -> DataFrame:
-    """A member export. Without a ``row_no`` column, rows are ranked as they stand in the files."""
+    """A member export as text. Rows rank by ``row_no``, or without that column as they stand in the files."""
     optional = ["registered_via"]
-    if files.has_column("row_no"):
-        return files.read(schemas.extended(_MEMBER_COLUMNS, row_no=LONG), optional)
-    return files.read_in_order(_MEMBER_COLUMNS, optional).withColumnRenamed("position", "row_no")
+    if not files.has_column("row_no"):
+        return files.read(_MEMBER_COLUMNS, optional, [MALFORMED_LINE, POSITION])
+    rows = files.read(schemas.extended(_MEMBER_COLUMNS, row_no=TEXT), optional, [MALFORMED_LINE])
+    return rows.withColumn(POSITION, F.col("row_no").try_cast(LONG))
 
 
-def export_id_map(spark: SparkSession, members: Source, output: str) -> Counts:
-    """Number the keys of a member export from 0 and save the map as CSV."""
-    keys = InputFiles.of(spark, members).read(_KEY_COLUMN)
-    return report("export_id_map", rows_written=write_export(member_rules.build_id_map(keys), output))
+def _read_keys(spark: SparkSession, members: str) -> DataFrame:
+    """The distinct keys and malformed lines of a member export, with their ``count``."""
+    rows = InputFiles(spark, members).read(schemas.columns(msno=TEXT), extras=[MALFORMED_LINE])
+    return rows.groupBy("msno", MALFORMED_LINE).count()
 
 
-def extend_id_map(spark: SparkSession, members: Source, target: str) -> Counts:
+def _malformed_lines(keys: DataFrame, strict: bool) -> int:
+    lines, example = keys.dropna(subset=[MALFORMED_LINE]).agg(F.sum("count"), F.min(MALFORMED_LINE)).first()
+    if lines:
+        message = f"{lines} malformed lines give no member, such as: {example}"
+        if strict:
+            raise RefusedRowsError(message)
+        log.warning(message)
+    return lines or 0
+
+
+def export_id_map(spark: SparkSession, members: str, output: str, strict: bool = False) -> Counts:
+    """Number the keys of a member export from 0 and save the map as CSV.
+
+    Malformed lines are counted and left out or, if ``strict``, abort the export.
+    """
+    with cached(_read_keys(spark, members)) as keys:
+        malformed = _malformed_lines(keys, strict)
+        id_map = member_rules.build_id_map(keys)
+    return report("export_id_map", rows_written=write_export(id_map, output), malformed_lines=malformed)
+
+
+def extend_id_map(spark: SparkSession, members: str, target: str, strict: bool = False) -> Counts:
     """Add the new keys of a member export to the warehouse's id map. No id ever changes."""
-    warehouse, files = Warehouse(spark, target), InputFiles.of(spark, members)
-    keys = member_rules.member_keys(files.read(_KEY_COLUMN))
-    entries = member_rules.new_id_entries(keys, warehouse.id_map.read(), warehouse.users.read())
-    label = f"extension-{len(warehouse.id_map.receipts())}"
-    return report("extend_id_map", members_added=warehouse.id_map.append(entries, label).rows)
+    warehouse = Warehouse(spark, target)
+    with cached(_read_keys(spark, members)) as keys:
+        malformed = _malformed_lines(keys, strict)
+        named = keys.select("msno").dropna()
+        entries = member_rules.new_id_entries(named, warehouse.id_map.read(), warehouse.users.read())
+    return report("extend_id_map", members_added=warehouse.id_map.append(entries).rows, malformed_lines=malformed)
 
 
 def load_core_tables(
     spark: SparkSession,
-    members: Source,
-    payments: Source | None,
+    members: str,
+    payments: str | None,
     target: str,
     strict: bool = False,
     grace_days: int = 0,
 ) -> Counts:
-    """Load a member export as new users, and their payments as one subscription each.
+    """Load new member files as new users, and all payments as one subscription for each payer.
 
     Everything is checked before anything is written. Refused rows go to the quarantine or, if
-    ``strict``, abort the load. Running it again on the same files writes only what is missing.
+    ``strict``, abort the load. Whenever a file is new, the subscriptions that this job made are
+    derived anew. Users with any other or a corrected subscription keep theirs, and their payments are
+    dropped like those of unknown members. The rows ``read`` are the sum of ``users``, ``repeated``
+    member rows, ``payments`` used, ``dropped`` and ``quarantined`` rows.
     """
     warehouse = Warehouse(spark, target)
-    member_files = InputFiles.of(spark, members)
-    payment_files = InputFiles.of(spark, payments) if payments else None
-    label = f"core-{member_files.fingerprint}-{payment_files.fingerprint if payment_files else 'unpaid'}"
-    load = partial(_store_core_tables, member_files, payment_files, warehouse, label, strict, grace_days)
-    return run_once(warehouse, label, load)
-
-
-def _store_core_tables(
-    member_files: InputFiles,
-    payment_files: InputFiles | None,
-    warehouse: Warehouse,
-    label: str,
-    strict: bool,
-    grace_days: int,
-) -> Counts:
-    id_map, stored_users = warehouse.id_map.read(), warehouse.users.read(before=label)
+    inputs = {"members": members, "payments": payments}
+    ledger = Ledger(warehouse, "load_core_tables", inputs, strict=strict, grace_days=grace_days)
+
+    def store(load: Load) -> Counts:
+        return _apply_core_rows(warehouse, _decide_core_rows(warehouse, load, payments, strict, grace_days))
+
+    return ledger.run(store)
+
+
+def _core_rows(warehouse: Warehouse) -> Table:
+    """What the latest core load decided for every row. A restart goes by this, not by the half-filled tables."""
+    fields = schemas.QUARANTINE.fields + schemas.USERS.fields + schemas.SUBSCRIPTIONS.fields
+    return warehouse.table("core_rows", StructType(list({field.name: field for field in fields}.values())))
+
+
+def _stored_payers(warehouse: Warehouse) -> DataFrame:
+    """The stored members who have no subscription, or with its ``sub_id`` just the one last derived for them."""
+    content = F.struct(*schemas.SUBSCRIPTIONS.names[1:]).alias("content")
+    derived = accepted(_core_rows(warehouse).read()).select(content, F.lit(True).alias("is_derived"))
+    stored = warehouse.subscriptions.read().select("user_id", "sub_id", content).join(derived, "content", "left")
+    is_ours = (F.count("*") == 1) & (F.count("is_derived") == 1)
+    owned = stored.groupBy("user_id").agg(F.min("sub_id").alias("sub_id"), is_ours.alias("is_ours"))
+    users = warehouse.id_map.read().join(warehouse.users.read(), "user_id", "left_semi")
+    return users.join(owned, "user_id", "left").where("is_ours IS NOT FALSE").drop("is_ours")
+
+
+def _decide_core_rows(warehouse: Warehouse, load: Load, payments: str | None, strict: bool, grace_days: int) -> Label:
+    screened, payers = {}, [_stored_payers(warehouse)] if warehouse.users.manifest.rows else []
     with caching() as keep:
-        records = keep(member_rules.member_records(read_members(member_files)))
-        identified = member_rules.identify(records, id_map, stored_users)
-        users = keep(screening.screen_new_users(identified, stored_users))
-        refusals = refused(users, "users")
-        if payment_files:
-            summaries = keep(member_summaries(payment_files.read(schemas.PAYMENTS, schemas.OPTIONAL_IN_PAYMENTS)))
-            derived = subscriptions_from(summaries, users.select("msno", "user_id"), grace_days)
-            subscriptions = keep(screening.screen_new_subscriptions(derived, accepted(users)))
-            refusals = refusals.union(refused(subscriptions, "subscriptions"))
+        if "members" in load.files:
+            stored = warehouse.users.read()
+            records = keep(screening.screen_members(read_members(load.files["members"])))
+            users = screening.screen_new_users(member_rules.identify(records, warehouse.id_map.read(), stored), stored)
+            payers = [known.join(records, "msno", "left_anti") for known in payers]
+            payers.append(users.select("msno", "user_id", F.col("reason").alias("user_reason")))
+            screened["users"] = users
+        if payments:
+            files = InputFiles(warehouse.spark, payments)
+            rows = files.read(schemas.PAYMENTS, schemas.OPTIONAL_IN_PAYMENTS, [MALFORMED_LINE])
+            summaries = keep(member_summaries(rows, MALFORMED_LINE))
+            nobody = warehouse.id_map.read().limit(0).withColumn("user_reason", F.lit(None).cast(TEXT))
+            screened["subscriptions"] = screening.screen_payers(summaries, union_all([nobody, *payers]), grace_days)
         if strict:
-            abort_if_any(refusals)
+            abort_if_any(union_all(refused(rows, target) for target, rows in screened.items()))
 
-        warehouse.create_tables()
-        # Parents go first, so that no stop leaves a row whose user is unknown.
-        warehouse.id_map.append(users.where("is_new"), label)
-        counts = {"users": warehouse.users.append(accepted(users), label).rows}
-        if payment_files:
-            counts["subscriptions"] = warehouse.subscriptions.append(accepted(subscriptions), label).rows
-        counts["quarantined"] = warehouse.quarantine.append(refusals, label).rows
-    return counts
+        label = load.claim()
+        if "users" in screened:
+            warehouse.id_map.append(screened["users"].where("is_new"), label)
+        decided = union_all(rows.withColumn("target", F.lit(target)) for target, rows in screened.items())
+        _core_rows(warehouse).replace(decided, label)
+    return label
 
 
-def upsert_users(spark: SparkSession, members: Source, target: str, strict: bool = False) -> Counts:
-    """Merge a member export into the stored users: add new ones and correct known channels.
+def _apply_core_rows(warehouse: Warehouse, label: Label) -> Counts:
+    decided = _core_rows(warehouse).read()
+    reason, target = F.col("reason"), F.col("target")
+    outcome = F.when(reason.isNull(), target).when(reason == UNKNOWN_MEMBER, "dropped").otherwise("quarantined")
+
+    def store() -> int:
+        # Parents go first, so that no stop leaves a row whose user is unknown.
+        users = warehouse.users.append(decided.where(outcome == "users"), label)
+        warehouse.subscriptions.merge(decided.where(outcome == "subscriptions"), "sub_id", label)
+        return users.rows
+
+    warehouse.create_tables()
+    users, _, totals = concurrently(
+        warehouse.spark,
+        store,
+        lambda: warehouse.quarantine.append(decided.where(outcome == "quarantined"), label),
+        decided.groupBy(outcome).agg(F.sum("copies"), F.count("*")).collect,
+    )
+    read = Counter({name: copies for name, copies, _ in totals})
+    return {
+        "read": read.total(),
+        "users": users,
+        "repeated": read["users"] - users,
+        "subscriptions": sum(rows for name, _, rows in totals if name == "subscriptions"),
+        "payments": read["subscriptions"],
+        "dropped": read["dropped"],
+        "quarantined": read["quarantined"],
+    }
+
+
+def upsert_users(spark: SparkSession, members: str, target: str, strict: bool = False, again: bool = False) -> Counts:
+    """Merge new member files, or all ``again``, into the stored users: add new ones and correct known channels.
 
     Refused members get an id as well, which they keep when a later export mends their record.
     """
-    warehouse, files = Warehouse(spark, target), InputFiles.of(spark, members)
-    label = f"members-{files.fingerprint}"
-    return run_once(warehouse, label, partial(_merge_members, files, warehouse, label, strict))
+    warehouse = Warehouse(spark, target)
+    ledger = Ledger(warehouse, "upsert_users", {"members": members}, strict=strict)
+    return ledger.run(partial(_merge_members, warehouse, strict), again)
 
 
-def _merge_members(files: InputFiles, warehouse: Warehouse, label: str, strict: bool) -> Counts:
-    id_map, users = warehouse.id_map.read(), warehouse.users.read(before=label)
+def _merge_members(warehouse: Warehouse, strict: bool, load: Load) -> Counts:
+    users = warehouse.users.read()
     with caching() as keep:
-        records = keep(member_rules.member_records(read_members(files)))
-        screened = keep(screening.screen_members(member_rules.identify(records, id_map, users)))
-        changes = keep(member_rules.user_changes(accepted(screened), users))
+        records = keep(screening.screen_members(read_members(load.files["members"])))
         if strict:
-            abort_if_any(refused(screened, "users"))
-        warehouse.id_map.append(screened.where("is_new"), label)
-        changed, quarantined = concurrently(
-            warehouse.spark,
-            lambda: warehouse.users.upsert(changes, label).rows,
-            lambda: warehouse.quarantine.append(refused(screened, "users"), label).rows,
-        )
-        inserted = changes.where(F.col("outcome") == "inserted").count()
-    return {"inserted": inserted, "updated": changed - inserted, "quarantined": quarantined}
+            abort_if_any(refused(records, "users"))
+        identified = member_rules.identify(records, warehouse.id_map.read(), users)
+        changes = keep(member_rules.user_changes(accepted(identified), users))
+        counts = {"inserted": 0, "updated": 0, **dict(changes.groupBy("outcome").count().collect())}
+        rows = Counter(dict(records.groupBy(F.col("reason").isNull()).sum("copies").collect()))
+        counts |= {"unchanged": rows[True] - sum(counts.values()), "quarantined": rows[False], "read": rows.total()}
+
+        label = load.claim()
+        warehouse.id_map.append(identified.where("is_new"), label)
+        warehouse.quarantine.append(refused(records, "users"), label)
+        # After a stop that follows this write nothing is left to change, so the counts are kept with it.
+        return dict(warehouse.users.merge(changes, "user_id", label, **counts).notes)

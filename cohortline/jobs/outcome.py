@@ -1,15 +1,10 @@
 """How jobs tell what they did, and how they stop on bad input."""
 
-import json
 import logging
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortline.sources.files import Files
-from cohortline.sources.warehouse import Warehouse
-
 Counts = dict[str, int]
 
 log = logging.getLogger("cohortline")
@@ -25,15 +20,6 @@ def report(job: str, **counts: int) -> Counts:
     return counts
 
 
-def run_once(warehouse: Warehouse, label: str, load: Callable[[], Counts]) -> Counts:
-    """Run a load and keep its counts in the warehouse. A finished load is not computed again."""
-    path = f"{warehouse.root}/_loads/{label}.json"
-    files = Files(warehouse.spark, path)
-    if not files.exists(path):
-        files.create(path, json.dumps(load()))
-    return report(label, **json.loads(files.first_line(path)))
-
-
 def abort_if_any(refused: DataFrame) -> None:
     """Raise :class:`RefusedRowsError` if there are rows for the quarantine."""
     reasons = refused.groupBy("target", "reason").agg(F.sum("copies")).collect()

@@ -1,39 +1,50 @@
 """Merging new and corrected subscriptions into the stored table."""
 
+from collections import Counter
+from functools import partial
+
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from cohortline import schemas
 from cohortline.functions.columns import union_all
-from cohortline.jobs.outcome import Counts, abort_if_any, run_once
+from cohortline.jobs.ledger import Ledger, Load
+from cohortline.jobs.outcome import Counts, abort_if_any
 from cohortline.operators.screening import accepted, latest_versions, refused, screen_staged_subscriptions
-from cohortline.schemas import STAGED_SUBSCRIPTIONS
-from cohortline.session import caching, concurrently
-from cohortline.sources.inputs import InputFiles, Source
+from cohortline.session import cached
+from cohortline.sources.table import Table
 from cohortline.sources.warehouse import Warehouse
 
 
-def merge_subscriptions(spark: SparkSession, staged: Source, target: str, strict: bool = False) -> Counts:
-    """Validate staged subscriptions and upsert them by ``sub_id``; the last to arrive wins.
+def last_changes(warehouse: Warehouse) -> Table:
+    """The rows that the latest merge wrote, each with its ``outcome``: inserted or replaced."""
+    return warehouse.table("subscription_changes", schemas.extended(schemas.SUBSCRIPTIONS, outcome=schemas.TEXT))
+
+
+def merge_subscriptions(
+    spark: SparkSession, staged: str, target: str, strict: bool = False, again: bool = False
+) -> Counts:
+    """Validate new files of staged subscriptions, or all ``again``, and upsert them by ``sub_id``.
 
-    A staged row replaces the stored one whole, which is how late cancellations come in. Only the
-    changed rows are written.
+    The last row to arrive wins and replaces the stored one whole, which is how late cancellations
+    come in. A line that is cut short or has no readable ``row_no`` is refused.
     """
-    warehouse, files = Warehouse(spark, target), InputFiles.of(spark, staged)
-    label = f"staged-{files.fingerprint}"
-    return run_once(warehouse, label, lambda: _merge_staged(files, warehouse, label, strict))
+    warehouse = Warehouse(spark, target)
+    ledger = Ledger(warehouse, "merge_subscriptions", {"staged": staged}, strict=strict)
+    return ledger.run(partial(_merge_staged, warehouse, strict), again)
 
 
-def _merge_staged(files: InputFiles, warehouse: Warehouse, label: str, strict: bool) -> Counts:
-    rows = union_all(files.parts(STAGED_SUBSCRIPTIONS.names))
-    with caching() as keep:
-        screened = keep(screen_staged_subscriptions(rows, warehouse.users.read()))
-        changes = keep(latest_versions(accepted(screened), warehouse.subscriptions.read(before=label)))
+def _merge_staged(warehouse: Warehouse, strict: bool, load: Load) -> Counts:
+    rows = union_all(load.files["staged"].parts([*schemas.STAGED_SUBSCRIPTIONS.names, schemas.MALFORMED_LINE]))
+    changes = last_changes(warehouse)
+    with cached(screen_staged_subscriptions(rows, warehouse.users.read())) as screened:
+        sound = Counter(dict(screened.groupBy(F.col("reason").isNull()).count().collect()))
         if strict:
             abort_if_any(refused(screened, "subscriptions"))
-        inserted = changes.where(F.col("outcome") == "inserted").count()
-        changed, quarantined = concurrently(
-            warehouse.spark,
-            lambda: warehouse.subscriptions.upsert(changes, label).rows,
-            lambda: warehouse.quarantine.append(refused(screened, "subscriptions"), label).rows,
-        )
-    return {"inserted": inserted, "replaced": changed - inserted, "refused": quarantined}
+        label = load.claim()
+        warehouse.quarantine.append(refused(screened, "subscriptions"), label)
+        changed = changes.replace(latest_versions(accepted(screened), warehouse.subscriptions.read()), label).rows
+    warehouse.subscriptions.merge(changes.read(), "sub_id", label)
+    inserted = changes.read().where(F.col("outcome") == "inserted").count()
+    outcomes = {"inserted": inserted, "replaced": changed - inserted, "superseded": sound[True] - changed}
+    return {"read": sound.total(), **outcomes, "refused": sound[False]}

@@ -8,7 +8,6 @@ from cohortline.operators import listening, retention
 from cohortline.operators.core import CoreTables, active_events
 from cohortline.operators.members import member_records
 from cohortline.operators.sampling import SAMPLE_FRACTION, SAMPLE_SEED, sample_members
-from cohortline.operators.skew import fits_broadcast
 
 # HyperLogLog with 2**14 registers takes about 8 kB and has a standard error of 0.8%.
 HLL_BITS = 14
@@ -23,15 +22,11 @@ _MERGE_GROUPS = 256
 def approx_cohort_retention(tables: CoreTables) -> DataFrame:
     """The retention heatmap with a HyperLogLog sketch per cell in place of a distinct count.
 
-    While the users fit in a broadcast, no event is shuffled at all. Beyond that the join has to
-    shuffle, and events are reduced to user-months first to keep it small and even.
+    Events go straight from their join with the users into map-side sketches. Nothing is grouped by
+    user, so Spark is free to broadcast small users and to split a heavy user's share of the join.
     """
-    cohorts = retention.cohorts(tables.users)
-    if fits_broadcast(cohorts):
-        months = active_events(tables.events).withColumn("active_month", month_of("event_ts"))
-        activity = months.join(F.broadcast(cohorts), "user_id")
-    else:
-        activity = retention.active_months(tables.events).join(cohorts, "user_id")
+    months = active_events(tables.events).withColumn("active_month", month_of("event_ts"))
+    activity = months.join(retention.cohorts(tables.users), "user_id")
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", HLL_BITS))
     return (
         activity.groupBy("signup_month", retention.months_since_signup())
@@ -50,6 +45,12 @@ def daily_listener_sketches(log: DataFrame) -> DataFrame:
     return days.agg(F.count("*").alias("sessions"), sketch.alias("sketch"))
 
 
+def merge_sketches(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The daily sketches of two parts of the log as those of the whole."""
+    days = stored.unionByName(new).groupBy("day")
+    return days.agg(F.sum("sessions").alias("sessions"), F.hll_union_agg("sketch").alias("sketch"))
+
+
 def listeners_by_period(sketches: DataFrame) -> DataFrame:
     """Sessions and estimated listeners per day, month, year and overall, from daily sketches."""
     starts = {

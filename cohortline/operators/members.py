@@ -1,6 +1,6 @@
 """Members, known by a hashed key, and the numbered users that they become."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.functions.columns import union_all
@@ -9,9 +9,10 @@ from cohortline.operators.numbering import number_in_order
 from cohortline.schemas import TEXT, TIME
 
 
-def member_keys(members: DataFrame) -> DataFrame:
-    """The distinct keys of a member export."""
-    return members.select("msno").dropna().distinct()
+def signup_of(row: str) -> list[Column]:
+    """``signup_ts`` and ``channel`` from the struct of that name, which holds a row of a member export."""
+    signup = parse_day(f"{row}.registration_init_time").cast(TIME)
+    return [signup.alias("signup_ts"), F.col(f"{row}.registered_via").cast(TEXT).alias("channel")]
 
 
 def member_records(members: DataFrame) -> DataFrame:
@@ -20,21 +21,13 @@ def member_records(members: DataFrame) -> DataFrame:
     The signup is null if that row's date is unreadable, even where a later row has a good one.
     """
     first_row = F.min_by(F.struct("registration_init_time", "registered_via"), "row_no")
-    return (
-        members.dropna(subset=["msno"])
-        .groupBy("msno")
-        .agg(first_row.alias("first"))
-        .select(
-            "msno",
-            parse_day("first.registration_init_time").cast(TIME).alias("signup_ts"),
-            F.col("first.registered_via").cast(TEXT).alias("channel"),
-        )
-    )
+    firsts = members.dropna(subset=["msno"]).groupBy("msno").agg(first_row.alias("first"))
+    return firsts.select("msno", *signup_of("first"))
 
 
-def build_id_map(members: DataFrame) -> DataFrame:
-    """Number the distinct keys from 0 in code point order, whatever the order of the rows."""
-    return number_in_order(member_keys(members), ["msno"], "user_id")
+def build_id_map(keys: DataFrame) -> DataFrame:
+    """Number distinct keys from 0 in code point order, whatever the order of the rows. Nulls get no id."""
+    return number_in_order(keys.select("msno").dropna(), ["msno"], "user_id")
 
 
 def next_user_id(*holders: DataFrame) -> int:
@@ -53,9 +46,10 @@ def new_id_entries(members: DataFrame, id_map: DataFrame, users: DataFrame) -> D
 
 
 def identify(records: DataFrame, id_map: DataFrame, users: DataFrame) -> DataFrame:
-    """Member records with their ``user_id``, and ``is_new`` where ``id_map`` did not have it."""
+    """Member records with their ``user_id``, and ``is_new`` where ``id_map`` did not have it. Null keys get neither."""
     mapped = records.join(id_map, "msno").withColumn("is_new", F.lit(False))
-    return mapped.unionByName(new_id_entries(records, id_map, users).withColumn("is_new", F.lit(True)))
+    new = new_id_entries(records.dropna(subset=["msno"]), id_map, users).withColumn("is_new", F.lit(True))
+    return union_all([mapped, new, records.where(F.isnull("msno"))])
 
 
 def user_changes(records: DataFrame, users: DataFrame) -> DataFrame:

@@ -20,11 +20,11 @@ RENEWAL_GRACE_DAYS = 30
 REVENUE = "decimal(20,2)"
 
 
-def typed_payments(payments: DataFrame) -> DataFrame:
+def typed_payments(payments: DataFrame, *carried: str) -> DataFrame:
     """Payments with real dates, null where unreadable, and without the day they were delivered."""
     dated = with_computed(payments, paid_on=parse_day("transaction_date"), expiry=parse_day("membership_expire_date"))
     renamed = dated.withColumnsRenamed({"payment_plan_days": "plan_days", "actual_amount_paid": "amount"})
-    return renamed.select("msno", "paid_on", "expiry", "plan_days", "amount")
+    return renamed.select("msno", "paid_on", "expiry", "plan_days", "amount", *carried)
 
 
 def distinct_payments(payments: DataFrame) -> DataFrame:
@@ -43,14 +43,14 @@ def last_payment_day(payments: DataFrame) -> DataFrame:
     return payments.agg(F.max(parse_day("transaction_date")).alias("paid_on"))
 
 
-def member_summaries(payments: DataFrame) -> DataFrame:
+def member_summaries(payments: DataFrame, *also_by: str) -> DataFrame:
     """Each member's payments as one subscription: first start, longest plan and mean price.
 
     Every aggregate can be merged from parts, so this also runs on a stream.
     """
     return (
-        typed_payments(payments)
-        .groupBy("msno")
+        typed_payments(payments, *also_by)
+        .groupBy("msno", *also_by)
         .agg(
             F.count("*").alias("payments"),
             F.min("paid_on").cast(TIME).alias("start_ts"),

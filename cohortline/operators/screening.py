@@ -10,9 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortline import schemas
-from cohortline.functions.columns import first_fault
+from cohortline.functions.columns import first_fault, union_all
 from cohortline.operators.conform import conform, lost_cells, typed_columns
-from cohortline.operators.skew import fits_broadcast, lookup
+from cohortline.operators.members import signup_of
+from cohortline.operators.payments import cancellation
+from cohortline.operators.skew import lookup, narrow
 from cohortline.schemas import EVENT_TYPES, MALFORMED_LINE
 
 # Rows of members without an id are not wrong, merely not ours: they are counted and dropped.
@@ -37,30 +39,55 @@ def _judge(rows: DataFrame, faults: Mapping[str, Column], recorded: Sequence[str
     return rows.withColumn("reason", first_fault(faults)).withColumn("record", record)
 
 
+def _malformed() -> dict[str, Column]:
+    return {MALFORMED_LINE: F.isnotnull(MALFORMED_LINE)}
+
+
 def _user_marks(users: DataFrame) -> DataFrame:
     return users.select("user_id", F.lit(True).alias("is_user"))
 
 
-def screen_members(records: DataFrame) -> DataFrame:
-    """Member records need a signup date."""
-    return _judge(records, {"invalid_signup_ts": F.col("signup_ts").isNull()}, records.columns)
+def screen_members(rows: DataFrame) -> DataFrame:
+    """One row per member, judged by their first ``position``, and one per distinct line that names none.
+
+    ``copies`` add up to the rows that came in. A member needs a signup date.
+    """
+    cells = [name for name in rows.columns if name != "position"]
+    faults = {**_malformed(), "missing_msno": F.isnull("msno"), "invalid_row_no": F.isnull("position")}
+    member = F.when(F.isnull("reason"), F.col("msno")).alias("msno")
+    firsts = [F.min_by(F.struct(*cells), "position").alias("first"), F.count("*").alias("copies")]
+    members = _judge(rows, faults, cells).groupBy(member, "reason", "record").agg(*firsts)
+    return _refuse_members(members.select("*", *signup_of("first")), F.isnull("signup_ts"), "invalid_signup_ts")
+
+
+def _refuse_members(members: DataFrame, condition: Column, reason: str) -> DataFrame:
+    judged = members.withColumn("reason", F.coalesce("reason", F.when(condition, reason)))
+    return judged.withColumn("record", F.when(F.isnotnull("reason"), F.coalesce("record", F.to_json("first"))))
 
 
-def screen_new_users(records: DataFrame, users: DataFrame) -> DataFrame:
-    """New users need a signup date, and an id that ``users`` does not have yet."""
-    faults = {"invalid_signup_ts": F.col("signup_ts").isNull(), "user_exists": F.col("is_user")}
-    return _judge(records.join(_user_marks(users), "user_id", "left"), faults, records.columns)
+def screen_new_users(members: DataFrame, users: DataFrame) -> DataFrame:
+    """Screened members become new users if ``users`` does not have their id yet."""
+    return _refuse_members(members.join(_user_marks(users), "user_id", "left"), F.col("is_user"), "user_exists")
 
 
-def screen_new_subscriptions(subscriptions: DataFrame, users: DataFrame) -> DataFrame:
-    """Subscriptions derived from payments, one per user, need a start and one of the accepted ``users``."""
-    faults = {"user_refused": F.col("is_user").isNull(), "invalid_start_ts": F.col("start_ts").isNull()}
-    return _judge(subscriptions.join(_user_marks(users), "user_id", "left"), faults, subscriptions.columns)
+def screen_payers(summaries: DataFrame, payers: DataFrame, grace_days: int) -> DataFrame:
+    """Payment summaries as subscriptions, which need a start and one of ``payers`` without a ``user_reason``."""
+    faults = {
+        **_malformed(),
+        UNKNOWN_MEMBER: F.isnull("user_id"),
+        "user_refused": F.isnotnull("user_reason"),
+        "invalid_start_ts": F.isnull("start_ts"),
+    }
+    cancel_ts = cancellation(summaries.agg(F.max("last_paid_on")).scalar(), grace_days)
+    derived = summaries.join(payers, "msno", "left").withColumns({"cancel_ts": cancel_ts, "copies": F.col("payments")})
+    return _judge(derived, faults, ["msno", *schemas.SUBSCRIPTIONS.names[1:], MALFORMED_LINE])
 
 
 def screen_staged_subscriptions(staged: DataFrame, users: DataFrame) -> DataFrame:
-    """Type staged subscriptions; they need a key, a start, readable cells and no unknown user."""
+    """Type staged subscriptions; they need a rank, a key, a start, readable cells and no unknown user."""
     faults = {
+        **_malformed(),
+        "invalid_row_no": typed_columns(staged, schemas.columns(row_no=schemas.LONG))["row_no"].isNull(),
         "missing_sub_id": F.col("sub_id").isNull(),
         "missing_start_ts": F.col("start_ts").isNull(),
         **{f"invalid_{name}": lost for name, lost in lost_cells(staged, schemas.SUBSCRIPTIONS).items()},
@@ -93,7 +120,7 @@ def screen_events(incoming: DataFrame, id_map: DataFrame, users: DataFrame | Non
         directory = id_map.join(_user_marks(users), "user_id", "left")
     time = typed_columns(incoming, schemas.columns(event_ts=schemas.TIME))["event_ts"]
     faults = {
-        "malformed_line": F.col(MALFORMED_LINE).isNotNull(),
+        **_malformed(),
         UNKNOWN_MEMBER: F.col("user_id").isNull(),
         "invalid_event_ts": F.col("time").isNull(),
         "invalid_event_type": F.col("event_type").isNull() | ~F.col("event_type").isin(*EVENT_TYPES),
@@ -115,15 +142,12 @@ def resolve_events(incoming: DataFrame, id_map: DataFrame, users: DataFrame | No
 
 
 def unseen_events(events: DataFrame, stored: DataFrame) -> DataFrame:
-    """The distinct ``events`` that ``stored`` does not hold.
+    """The distinct screened ``events`` that ``stored`` does not hold, each from the first file that has it.
 
-    A small batch is broadcast as a filter, so that the stored events are scanned and not shuffled.
-    Grouping instead of joining treats nulls alike and shrinks stored copies before they move.
+    Only stored events with the user and time of an incoming one are shuffled. Grouping instead of
+    joining treats nulls alike and shrinks stored copies before they move.
     """
-    moments = events.select("user_id", "event_ts")
-    if fits_broadcast(moments):
-        stored = stored.join(F.broadcast(moments), moments.columns, "left_semi")
-    incoming = events.select(*EVENT_IDENTITY, F.lit(False).alias("is_stored"))
-    both = incoming.union(stored.select(*EVENT_IDENTITY, F.lit(True)))
-    marked = both.groupBy(*EVENT_IDENTITY).agg(F.bool_or("is_stored").alias("is_stored"))
-    return marked.where(~F.col("is_stored")).drop("is_stored")
+    suspects = narrow(stored, events.select("user_id", "event_ts")).select(*EVENT_IDENTITY, F.lit(True).alias("is_old"))
+    both = union_all([events.select(*EVENT_IDENTITY, "source_file"), suspects]).groupBy(*EVENT_IDENTITY)
+    marked = both.agg(F.count("is_old").alias("old"), F.min("source_file").alias("source_file"))
+    return marked.where("old = 0").drop("old")

@@ -9,12 +9,17 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortline.functions.columns import bit
+
 SAMPLE_FRACTION = 0.01
 MIN_HOT_ROWS = 2_000
 
 # A key outside the heaviest 512 holds under 0.2% of the rows and is processed like any other.
 MAX_HOT_KEYS = 512
 
+# The filter of ``narrow`` has at most this many rows of 64 bits. Ten million keys set 7% of the bits.
+FILTER_WORDS = 1 << 21
+
 
 def hot_keys(rows: DataFrame, key: str) -> list[Any]:
     """The heaviest non-null values of ``key``, judged from a sample.
@@ -26,6 +31,20 @@ def hot_keys(rows: DataFrame, key: str) -> list[Any]:
     return [row[key] for row in counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
 
 
+def narrow(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All ``rows`` that match one of ``keys``, and few others, found without shuffling ``rows``.
+
+    The keys are hashed into a bitmap whose size is bounded however many they are, so it can always
+    be broadcast.
+    """
+    keys = keys.select(*[F.col(name).try_cast(rows.schema[name].dataType) for name in keys.columns])
+    slot = F.pmod(F.xxhash64(*keys.columns), F.lit(64 * FILTER_WORDS))
+    word, flag = F.shiftright(slot, 6), bit(slot % 64)
+    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(flag).alias("_flags"))
+    is_set = (word == F.col("_word")) & (flag.bitwiseAND(F.col("_flags")) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def fits_broadcast(dimension: DataFrame) -> bool:
     """Whether a table with one row per key is within ``spark.sql.autoBroadcastJoinThreshold``.
 

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortline.jobs.listening import listener_sketches
+from cohortline.jobs.listening import listener_sketches, refresh_listener_sketches
 from cohortline.operators import estimates
 from cohortline.operators.sampling import SAMPLE_FRACTION, SAMPLE_SEED, sample_members
 from cohortline.plans import sql_terms as sql
 from cohortline.session import scratch_path
 from cohortline.sources.folder import read_core_tables, read_table, table_path
+from cohortline.sources.warehouse import Warehouse
 
 
 def approx_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
@@ -15,11 +16,11 @@ def approx_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return estimates.approx_cohort_retention(read_core_tables(spark, folder))
 
 
-def approx_active_listeners(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Store a small sketch per day, and estimate the listeners of every period from those alone."""
-    output = output or scratch_path(spark, "listener-sketches")
-    sketches = listener_sketches(spark, table_path(folder, "raw_user_logs"), output)
-    return estimates.listeners_by_period(sketches.refresh())
+def approx_active_listeners(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Add new log files to a small sketch per day, and estimate the listeners of every period from those alone."""
+    target = target or scratch_path(spark, "warehouse")
+    refresh_listener_sketches(spark, table_path(folder, "raw_user_logs"), target)
+    return estimates.listeners_by_period(listener_sketches(Warehouse(spark, target)).read())
 
 
 def approx_listening_percentiles(spark: SparkSession, folder: str) -> DataFrame:

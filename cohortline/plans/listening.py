@@ -92,7 +92,7 @@ def refresh_monthly_activity(spark: SparkSession, folder: str, target: str | Non
     """Merge new log deliveries into the member-month table, and show how late rows restated months."""
     target = target or scratch_path(spark, "warehouse")
     jobs.refresh_monthly_activity(spark, table_path(folder, "raw_user_logs"), target)
-    return listening.restatements(jobs.member_months(Warehouse(spark, target)).read())
+    return listening.restatements(jobs.member_months(Warehouse(spark, target)))
 
 
 REFRESH_MONTHLY_ACTIVITY_SQL = f"""

@@ -27,6 +27,12 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     max_connections: int = 8
 
+    @classmethod
+    def configured(cls, spark: SparkSession, url: str) -> "Database":
+        """With the ``user`` and ``password`` of the settings ``spark.cohortline.jdbc.*``, if there are any."""
+        settings = {name: spark.conf.get(f"spark.cohortline.jdbc.{name}", None) for name in ("user", "password")}
+        return cls(spark, url, {name: value for name, value in settings.items() if value})
+
     def query(self, sql: str) -> DataFrame:
         """The result of a query that the database runs. It arrives over a single connection."""
         return self.spark.read.format("jdbc").options(**self.properties, url=self.url, query=sql).load()

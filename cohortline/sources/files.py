@@ -2,21 +2,11 @@
 
 import re
 import uuid
-from collections.abc import Iterator
 from contextlib import closing
-from functools import cached_property
-from typing import NamedTuple
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-class FileInfo(NamedTuple):
-    path: str
-    size: int
-    modified_ms: int
-
-
 def literal_path(path: str) -> str:
     """``path`` escaped so that Spark's readers do not take it for a pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
@@ -27,13 +17,8 @@ class Files:
 
     def __init__(self, spark: SparkSession, location: str):
         self._jvm = spark.sparkContext._jvm
-        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
-        self._system = self._path(location).getFileSystem(self._settings)
-
-    @cached_property
-    def _codecs(self) -> JavaObject:
-        return getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(self._settings)
+        self._system = self._path(location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def absolute(self, path: str) -> str:
         """``path`` with its scheme and all its parents."""
@@ -45,39 +30,25 @@ class Files:
     def is_file(self, path: str) -> bool:
         return self._system.isFile(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        return self._system.isDirectory(self._path(path))
+
     def names_in(self, folder: str) -> list[str]:
         """The names of a folder's entries; none if it is not a folder."""
-        if not self._system.isDirectory(self._path(folder)):
+        if not self.is_folder(folder):
             return []
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path(folder))]
 
-    def matching(self, pattern: str) -> list[FileInfo]:
-        """The visible files that match ``pattern`` or lie in a folder that does, by path."""
-        return sorted(self._walk(self._system.globStatus(self._path(pattern)) or []))
-
-    def _walk(self, entries: list[JavaObject]) -> Iterator[FileInfo]:
-        for entry in entries:
-            path = entry.getPath()
-            if path.getName().startswith(("_", ".")):
-                continue
-            if entry.isDirectory():
-                yield from self._walk(self._system.listStatus(path))
-            else:
-                yield FileInfo(path.toString(), entry.getLen(), entry.getModificationTime())
-
-    def first_line(self, path: str) -> str | None:
-        """The first line of a possibly compressed text file that is not blank."""
-        file = self._path(path)
-        codec = self._codecs.getCodec(file)
-        stream = self._system.open(file)
+    def read_line(self, path: str) -> str:
         java_io = self._jvm.java.io
-        text = java_io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8")
-        with closing(java_io.BufferedReader(text)) as reader:
-            lines = (line.removeprefix("\N{BYTE ORDER MARK}") for line in iter(reader.readLine, None))
-            return next((line for line in lines if line.strip()), None)
+        with closing(java_io.BufferedReader(java_io.InputStreamReader(self._system.open(self._path(path))))) as reader:
+            return reader.readLine()
 
     def create(self, path: str, line: str) -> None:
-        """Make a one-line file appear complete or not at all. It must not exist yet."""
+        """Make a one-line file appear complete or not at all. It must not exist yet.
+
+        An object store also shows it whole or not at all, but cannot stop two writers who race for the name.
+        """
         draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
         with closing(self._system.create(draft, False)) as stream:
             stream.write(line.encode())

@@ -1,12 +1,15 @@
 """A table folder: read-only, with one Parquet dataset per table.
 
-The four stored tables can also be read from a warehouse's folder, so every report runs on both.
+The four stored tables can also be read from a warehouse's folder, and the users, events and
+subscriptions from a database's JDBC URL, so every report runs on all three.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortline import schemas
+from cohortline.operators.conform import conform
 from cohortline.operators.core import CoreTables
+from cohortline.sources.database import Database
 from cohortline.sources.files import Files
 from cohortline.sources.warehouse import Warehouse
 
@@ -35,10 +38,14 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of the folder. Declaring its schema saves a job that would infer it."""
+    if folder.startswith("jdbc:"):
+        schema = SCHEMAS[name]
+        stored = Database.configured(spark, folder).read_table(_IN_WAREHOUSE.get(name, name), schema.names[0])
+        return conform(stored, schema)
     path = table_path(folder, name)
     if name in _IN_WAREHOUSE and not Files(spark, path).exists(path):
         warehouse = Warehouse(spark, folder)
-        if warehouse.users.receipts():
+        if warehouse.users.manifest.version:
             return getattr(warehouse, _IN_WAREHOUSE[name]).read()
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 

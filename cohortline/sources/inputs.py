@@ -1,81 +1,104 @@
-"""Delivered input files, read by column name whatever order each file has them in."""
+"""Delivered input files, read by column name whatever order each file has them in.
+
+Spark lists the files, and one pass over them on the cluster finds their headers.
+"""
 
 import csv
-import hashlib
 from collections import defaultdict
 from collections.abc import Collection, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
+from typing import NamedTuple
+from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortline.functions.columns import union_all
+from cohortline.functions.columns import union_all, with_computed
+from cohortline.functions.csv_cells import cell_value, cells_span_lines, split_cells
 from cohortline.operators.conform import conform
 from cohortline.schemas import MALFORMED_LINE, TEXT, columns
-from cohortline.sources.files import FileInfo, Files, literal_path
+from cohortline.sources.files import Files, literal_path
 
 # Spark's default escape is a backslash; ordinary CSV doubles the quote instead.
 CSV_DIALECT = {"header": "true", "quote": '"', "escape": '"'}
 
-_HEADER_READERS = 16
+# The column that sorts rows as they stand in the files.
+POSITION = "position"
+
+# Non-characters as the separator make the CSV reader hand over each line below the header in one piece.
+_WHOLE_LINES = {"header": "true", "quote": "", "sep": "\uffff\ufffe"}
+
+
+class FileInfo(NamedTuple):
+    path: str
+    size: int
+    modified_ms: int
+
+
+class _Format(NamedTuple):
+    header: tuple[str, ...]
+    multiline: bool
 
 
 class InputFiles:
-    """The CSV or Parquet files that a path, folder or pattern stands for.
+    """The CSV or Parquet files that a path, folder or pattern stands for, or ``only`` some of them.
 
     A CSV schema binds by position, so files are grouped by their header and each group gets a scan
-    of its own. Set ``multiline`` only if cells may hold line breaks: such files cannot be split
-    between tasks.
+    of its own. A file with line breaks in quoted cells is recognised, and is not split between tasks.
     """
 
-    def __init__(self, spark: SparkSession, pattern: str, multiline: bool = False):
+    def __init__(self, spark: SparkSession, pattern: str, only: Sequence[FileInfo] | None = None):
         self._spark = spark
-        self._system = Files(spark, pattern)
-        self._multiline = multiline
-        self.pattern = pattern
-
-    @classmethod
-    def of(cls, spark: SparkSession, source: "str | InputFiles") -> "InputFiles":
-        return source if isinstance(source, cls) else cls(spark, str(source))
+        self._only = only
+        self.pattern = str(pattern)
 
     @cached_property
-    def files(self) -> list[FileInfo]:
-        """The matching files; raises ``FileNotFoundError`` if there are none."""
-        if found := self._system.matching(self.pattern):
+    def files(self) -> Sequence[FileInfo]:
+        """The matching files that are not empty; raises ``FileNotFoundError`` if there are none."""
+        if found := self._only or self._list():
             return found
         raise FileNotFoundError(f"no file matches {self.pattern}")
 
-    @property
-    def fingerprint(self) -> str:
-        """Stays the same for as long as the files do, so a restarted load recognises its input."""
-        listing = "\n".join(f"{path} {size} {modified}" for path, size, modified in self.files)
-        return hashlib.sha256(listing.encode()).hexdigest()[:24]
-
     def has_column(self, name: str) -> bool:
         """Whether every file has a column of exactly this name."""
-        headers = [self._parquet.columns] if self._is_parquet else self._paths_by_header
+        headers = [self._parquet.columns] if self._is_parquet else [header for header, _ in self._paths_by_format]
         return all(name in header for header in headers)
 
-    def read(self, schema: StructType, optional: Collection[str] = ()) -> DataFrame:
-        """All rows in the shape of ``schema``. A file may lack only the ``optional`` columns."""
-        return union_all(conform(part, schema, optional) for part in self.parts(schema.names))
-
-    def read_in_order(self, schema: StructType, optional: Collection[str] = ()) -> DataFrame:
-        """As :meth:`read`, with a ``position`` that sorts rows as they stand in the files."""
-        position = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-        parts = [part.withColumn("position", position) for part in self.parts(schema.names)]
-        return union_all(conform(part, schema, optional, keep=["position"]) for part in parts)
+    def read(self, schema: StructType, optional: Collection[str] = (), extras: Sequence[str] = ()) -> DataFrame:
+        """All rows in the shape of ``schema``, and the ``extras`` of :meth:`parts`. Only ``optional`` may be absent."""
+        return union_all(conform(part, schema, optional, extras) for part in self.parts([*schema.names, *extras]))
 
     def parts(self, names: Sequence[str]) -> list[DataFrame]:
         """One DataFrame per distinct header, with those of ``names`` that the header has.
 
-        Asking for ``malformed_line`` adds the text of CSV lines with a wrong number of cells.
+        Two extras may be asked for: ``position``, and ``malformed_line``, the text of a CSV line with
+        broken quoting or a wrong number of cells. Such a line's cells are then all null.
         """
         if self._is_parquet:
-            return [self._parquet.select(*[name for name in names if name in self._parquet.columns])]
-        return [self._scan_csv(paths, header, names) for header, paths in self._paths_by_header.items()]
+            scans = [_positioned(self._parquet, names).withColumn(MALFORMED_LINE, F.lit(None).cast(TEXT))]
+        else:
+            scans = [self._scan_csv(paths, found, names) for found, paths in self._paths_by_format.items()]
+        return [scan.select(*[name for name in names if name in scan.columns]) for scan in scans]
+
+    def lines(self) -> DataFrame:
+        """``file_name, line_no, line_text``. ``line_no`` sorts a file's lines, also across splits, but is no count."""
+        lines = self._spark.read.text([literal_path(file.path) for file in self.files])
+        return lines.select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("line_no"),
+            F.col("value").alias("line_text"),
+        )
+
+    def _list(self) -> list[FileInfo]:
+        try:
+            files = self._spark.read.format("binaryFile").load(self.pattern, recursiveFileLookup=True)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return []
+        return sorted(map(FileInfo._make, files.select("path", "length", F.unix_millis("modificationTime")).collect()))
 
     @property
     def _is_parquet(self) -> bool:
@@ -83,32 +106,44 @@ class InputFiles:
 
     @cached_property
     def _parquet(self) -> DataFrame:
-        return self._spark.read.parquet(self.pattern)
+        if self._only is None:
+            return self._spark.read.parquet(self.pattern)
+        partitioning = {"basePath": self.pattern} if Files(self._spark, self.pattern).is_folder(self.pattern) else {}
+        return self._spark.read.options(**partitioning).parquet(*[literal_path(file.path) for file in self._only])
 
     @cached_property
-    def _paths_by_header(self) -> dict[tuple[str, ...], list[str]]:
-        paths = [file.path for file in self.files]
+    def _paths_by_format(self) -> dict[_Format, list[str]]:
+        filled = self.lines().where(F.col("line_text").rlike(r"[^\x00-\x20\ufeff]"))
+        files = filled.groupBy("file_name").agg(F.min_by("line_text", "line_no"), cells_span_lines("line_text"))
         groups = defaultdict(list)
-        with ThreadPoolExecutor(min(_HEADER_READERS, len(paths))) as pool:
-            for path, line in zip(paths, pool.map(self._system.first_line, paths)):
-                if line is not None:
-                    groups[tuple(next(csv.reader([line])))].append(path)
+        for url, line, multiline in files.collect():
+            header = next(csv.reader([line.removeprefix("\N{BYTE ORDER MARK}")]))
+            groups[_Format(tuple(header), multiline)].append(literal_path(unquote(url)))
         if not groups:
             raise ValueError(f"no file in {self.pattern} has a header")
         return groups
 
-    def _scan_csv(self, paths: Sequence[str], header: Sequence[str], names: Sequence[str]) -> DataFrame:
-        fields = [
-            name if name in names and header.index(name) == place else f"_unused_{place}"
-            for place, name in enumerate(header)
-        ]
-        reader = self._spark.read.options(**CSV_DIALECT, multiLine=self._multiline)
-        if MALFORMED_LINE in names:
-            fields.append(MALFORMED_LINE)
-            reader = reader.options(columnNameOfCorruptRecord=MALFORMED_LINE, columnPruning=False)
-        reader = reader.schema(columns(**dict.fromkeys(fields, TEXT)))
-        rows = reader.csv([literal_path(path) for path in paths])
-        return rows.select(*[name for name in names if name in fields])
-
-
-Source = str | InputFiles
+    def _scan_csv(self, paths: list[str], found: _Format, names: Sequence[str]) -> DataFrame:
+        places = {name: found.header.index(name) for name in names if name in found.header and name != POSITION}
+        checked = MALFORMED_LINE in names
+        if checked and not found.multiline:
+            # Spark's own parser would silently close the open quote of a line that was cut short.
+            lines = _positioned(self._spark.read.options(**_WHOLE_LINES).schema("line string").csv(paths), names)
+            rows = with_computed(lines, cells=split_cells("line"))
+            malformed = F.when(~F.array_size("cells").eqNullSafe(len(found.header)), F.col("line"))
+            cells = {name: cell_value(F.get("cells", place)) for name, place in places.items()}
+        else:
+            fields = [f"cell_{place}" for place in range(len(found.header))] + [MALFORMED_LINE] * checked
+            reader = self._spark.read.options(**CSV_DIALECT, multiLine=found.multiline)
+            if checked:
+                reader = reader.options(columnNameOfCorruptRecord=MALFORMED_LINE, columnPruning=False)
+            rows = _positioned(reader.schema(columns(**dict.fromkeys(fields, TEXT))).csv(paths), names)
+            malformed = F.col(MALFORMED_LINE) if checked else F.lit(None)
+            cells = {name: F.col(f"cell_{place}") for name, place in places.items()}
+        sound_cells = {name: F.when(malformed.isNull(), cell) for name, cell in cells.items()}
+        return rows.withColumns({**sound_cells, MALFORMED_LINE: malformed})
+
+
+def _positioned(scan: DataFrame, names: Sequence[str]) -> DataFrame:
+    position = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+    return scan.withColumn(POSITION, position) if POSITION in names else scan

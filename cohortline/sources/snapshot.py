@@ -7,8 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cohortline.sources.files import Files, literal_path
-from cohortline.sources.receipts import Receipt
 from cohortline.sources.table import Table
 
 
@@ -22,10 +20,10 @@ class Snapshot:
 
     def read(self, max_age_secs: float = float("inf")) -> DataFrame:
         """The stored result, which is refreshed first if there is none that is young enough."""
-        latest = self._latest()
-        if latest is None or time.time() - latest.written_at > max_age_secs:
+        stored = Table(self.spark, self.path, StructType())
+        if not stored.receipt() or time.time() - stored.manifest.written_at > max_age_secs:
             return self.refresh()
-        return Table(self.spark, self.path, StructType.fromJson(latest.notes["schema"])).read()
+        return Table(self.spark, self.path, StructType.fromJson(stored.receipt().notes["schema"])).read()
 
     def refresh(self) -> DataFrame:
         """Replace the stored result. Until the new one is complete, readers get the old one."""
@@ -35,12 +33,5 @@ class Snapshot:
         return table.read()
 
     def publish_as(self, view: str) -> None:
-        """Point a catalog view at the stored result, so that tools that only speak SQL can read it."""
-        if self._latest() is None:
-            self.refresh()
-        folder = Files(self.spark, self.path).absolute(f"{self.path}/{self._latest().folder}")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{literal_path(folder)}`")
-
-    def _latest(self) -> Receipt | None:
-        receipts = Table(self.spark, self.path, StructType()).receipts()
-        return receipts[-1] if receipts else None
+        """Keep a catalog view on the stored result, so that tools that only speak SQL can read it."""
+        Table(self.spark, self.path, self.read().schema).create(view)

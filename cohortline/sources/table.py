@@ -1,60 +1,36 @@
 """Parquet tables that a stopped or repeated job cannot leave half written.
 
-Every write goes to a new subfolder and counts only once a small receipt names it::
+Every write goes to a new folder and counts only once a manifest names it::
 
-    events/_receipts/00000001.json
-    events/batch=00000001-3fa9c2d1/month=2024-05-01/part-....parquet
+    events/_manifests/00000002.json
+    events/batch=00000002-3fa9c2d1/month=2024-05-01/part-....parquet
 
-A write carries a label chosen by the job. A label that has a receipt is not written again, which
-is what makes restarts safe. Nothing is overwritten or deleted, so readers are never disturbed.
-A table takes one writer at a time.
+A table is exactly the plain Parquet files of the folders in its latest manifest. A write whose label
+that manifest already records is skipped, which makes restarts safe. Nothing is overwritten or
+deleted, so readers are never disturbed. A table takes one writer at a time.
 """
 
-import math
 import uuid
-from collections import defaultdict
 from collections.abc import Collection, Sequence
 from datetime import date
-from itertools import takewhile
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import StructType
 
-from cohortline.functions.columns import union_all
 from cohortline.functions.dates import day_literal, month_of
 from cohortline.operators.conform import conform
-from cohortline.schemas import TEXT, extended
 from cohortline.sources.files import Files, literal_path
-from cohortline.sources.receipts import (
-    ADOPT,
-    APPEND,
-    COMPACT,
-    REPLACE,
-    UPSERT,
-    Part,
-    Receipt,
-    ReceiptBook,
-    current_parts,
-)
-
-REMOVED = "removed"
-
-# So many upserts, or small appends of similar size, are rewritten as one batch. This keeps the folders
-# that a read must list few, however long a stream has been running.
-MAX_OPEN_BATCHES = 32
-SMALL_BATCH_ROWS = 100_000_000
+from cohortline.sources.manifest import Label, Manifest, Manifests, Receipt
 
 
 class Table:
     """A table in the folder ``path``.
 
-    ``key`` names the never-null columns that upserts match on. ``serial`` names a column that is
-    generated for rows that lack it: unique and rising from write to write, but with gaps.
-    ``monthly_by`` names the never-null time whose month partitions the files; in a table with a key
-    it must be part of the key. Within a file, rows are ``sorted_by`` the given columns, so that
-    filters on them can skip most of it.
+    ``serial`` names a column that is generated for rows that lack it: unique and rising from write
+    to write, but with gaps. ``monthly_by`` names the never-null time whose month partitions the files.
+    Within a file, rows are ``sorted_by`` the given columns, so that filters on them can skip most of it.
     """
 
     def __init__(
@@ -62,179 +38,154 @@ class Table:
         spark: SparkSession,
         path: str,
         schema: StructType,
-        key: Sequence[str] = (),
         serial: str | None = None,
         monthly_by: str | None = None,
         sorted_by: Sequence[str] = (),
     ):
-        if key and monthly_by and monthly_by not in key:
-            raise ValueError(f"{monthly_by} partitions the table, so it must be part of the key")
         self._spark = spark
         self._files = Files(spark, path)
-        self._book = ReceiptBook(self._files, f"{path}/_receipts")
+        self._manifests = Manifests(self._files, f"{path}/_manifests")
         self.path = path
         self.schema = schema
-        self.key = list(key)
         self.serial = serial
         self.monthly_by = monthly_by
         self.sorted_by = sorted_by
 
-    def receipts(self, before: str | None = None) -> list[Receipt]:
-        """The finished writes, oldest first, up to but without the one labelled ``before``."""
-        return list(takewhile(lambda receipt: receipt.label != before, self._book.read()))
+    @property
+    def manifest(self) -> Manifest:
+        return self._manifests.latest()
 
-    def receipt(self, label: str) -> Receipt | None:
-        """The finished write with this label, if there is one."""
-        return next((receipt for receipt in self.receipts() if receipt.label == label), None)
+    def receipt(self, writer: str = "") -> Receipt | None:
+        """The latest write of ``writer``, by default of those without a label."""
+        recorded = self.manifest.receipts.get(writer)
+        return recorded and Receipt(*recorded)
 
     def months(self) -> set[date]:
-        """The first days of the months that have been written to."""
-        return {date.fromisoformat(month) for receipt in self.receipts() for month in receipt.months}
-
-    def read(self, before: str | None = None, months: Collection[date] | None = None) -> DataFrame:
-        """The table's rows, fixed at the time of the call.
-
-        With ``before``, the table is seen as it was ahead of that write, so that a restarted job
-        starts from what its first attempt saw. With ``months``, no other partition is even listed.
-        """
-        parts = current_parts(self.receipts(before))
-        if months is not None:
-            parts = [part for part in parts if part.month is None or date.fromisoformat(part.month) in months]
-        rows = self._rows_of(parts)
-        if months is not None and any(part.mode == ADOPT for part in parts):
-            rows = rows.where(month_of(self.monthly_by).isin([day_literal(month) for month in months]))
-        return rows
-
-    def written_rows(self) -> DataFrame:
-        """Every row that was ever appended or upserted, as it was written: the table's change log."""
-        changes = [receipt for receipt in self.receipts() if receipt.mode in (APPEND, UPSERT)]
-        return self._scan(current_parts(changes)).select(*self.schema.names, REMOVED)
-
-    def create(self) -> None:
-        """Record the table and its columns, unless it exists."""
-        if not self.receipts():
-            self._book.add(0, Receipt("created", APPEND, notes={"columns": self.schema.simpleString()}))
-
-    def adopt(self, path: str) -> Receipt:
-        """Start the table from existing Parquet data, which is neither copied nor ever changed."""
-        location, history = self._files.absolute(path), self.receipts()
-        if done := self.receipt(location):
-            return done
-        if current_parts(history) or (self.key and self.monthly_by):
-            raise ValueError(f"{self.path} cannot adopt data: it has rows, or is upserted by month")
-        rows = self._spark.read.schema(self.schema).parquet(literal_path(location))
-        count, last_id = rows.agg(F.count("*"), F.max(self.serial) if self.serial else F.lit(0)).first()
-        return self._book.add(len(history), Receipt(location, ADOPT, location, count, last_id or 0))
-
-    def append(self, rows: DataFrame, label: str, **notes: Any) -> Receipt:
+        """The first days of the months that have a partition."""
+        return {date.fromisoformat(folder.rpartition("=")[2]) for folder in self.manifest.folders}
+
+    def read(self, months: Collection[date] | None = None) -> DataFrame:
+        """The table's rows, fixed at the time of the call. With ``months``, no other partition is even listed."""
+        manifest = self.manifest
+        endings = "" if months is None else tuple(f"/month={month}" for month in months)
+        paths = [f"{self.path}/{folder}" for folder in manifest.folders if folder.endswith(endings)]
+        paths += filter(None, [manifest.adopted])
+        if not paths or endings == ():
+            return conform(self._spark.range(1).limit(0), self.schema, optional=self.schema.names)
+        reader = self._spark.read.schema(self.schema)
+        rows = reader.parquet(*map(literal_path, paths), recursiveFileLookup=True)
+        if months is None or not manifest.adopted:
+            return rows
+        time, kind = F.col(self.monthly_by), self.schema[self.monthly_by].dataType
+        opens, closes = day_literal(min(months)).cast(kind), F.add_months(day_literal(max(months)), 1).cast(kind)
+        return rows.where((time >= opens) & (time < closes) & month_of(time).isin(*map(day_literal, months)))
+
+    def create(self, view: str | None = None) -> None:
+        """Record the table unless it exists. A ``view`` in the catalog shows its rows to plain SQL from now on."""
+        base = self.manifest
+        if not base.version or view:
+            self._commit(base, view=view)
+
+    def adopt(self, path: str) -> int:
+        """Start the table from existing Parquet files, which are neither copied nor ever changed; returns its rows."""
+        location, base = self._files.absolute(path), self.manifest
+        if not self.receipt(location):
+            if base.rows:
+                raise ValueError(f"{self.path} cannot adopt data: it has rows")
+            rows = self._spark.read.schema(self.schema).parquet(literal_path(location))
+            count, last_id = rows.agg(F.count("*"), F.max(self.serial) if self.serial else F.lit(0)).first()
+            receipts = {**base.receipts, location: Receipt(0, count, {})}
+            self._commit(base, adopted=location, rows=count, last_id=last_id or 0, receipts=receipts)
+        return self.receipt(location).rows
+
+    def append(self, rows: DataFrame, label: Label | None = None, **notes: Any) -> Receipt:
         """Add rows, matched by column name; columns that they lack are null or generated."""
-        receipt = self._write(APPEND, rows, label, notes=notes)
-        if not self.key:
-            self._compact_small_batches()
-        return receipt
+        return self._write(rows, label, notes, replacing=False)
+
+    def replace(self, rows: DataFrame, label: Label | None = None, **notes: Any) -> Receipt:
+        """Make ``rows`` the whole content. Readers see the old rows or the new, never a mix."""
+        return self._write(rows, label, notes, replacing=True)
 
-    def upsert(self, rows: DataFrame, label: str, **notes: Any) -> Receipt:
-        """Put rows, one per key, in place of the stored ones. Only the changes are written.
+    def merge(self, rows: DataFrame, key: str, label: Label | None = None, **notes: Any) -> Receipt:
+        """Rewrite the table with ``rows`` added, each in place of any stored one with its ``key``."""
+        untouched = self.read().join(rows.select(key), key, "left_anti")
+        return self.replace(untouched.unionByName(conform(rows, self.schema, self.schema.names)), label, **notes)
 
-        A row whose optional ``removed`` column is true takes its key out of the table.
-        """
-        if not self.key:
-            raise ValueError(f"{self.path} has no key to match rows on")
-        receipt = self._write(UPSERT, rows, label, notes=notes)
-        self._compact_upserts()
-        return receipt
+    def compact(self) -> Receipt:
+        """Rewrite all rows as one batch."""
+        return self.replace(self.read())
 
-    def replace(self, rows: DataFrame, label: str | None = None, **notes: Any) -> Receipt:
-        """Make ``rows`` the whole content. Readers see the old rows or the new, never a mix."""
-        return self._write(REPLACE, rows, label or uuid.uuid4().hex, notes=notes)
+    def mark(self, label: Label) -> None:
+        """Record a label without any rows."""
+        base = self.manifest
+        self._commit(base, receipts={**base.receipts, label.writer: Receipt(label.number, 0, {})})
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded and unfinished writes, safe to expire once all jobs have finished."""
-        history = self.receipts()
-        used = {part.folder for part in current_parts(history)}
-        whole = [name for name in self._files.names_in(self.path) if name.startswith("batch=") and name not in used]
-        months = [path for receipt in history for path in receipt.supersedes if path.partition("/")[0] in used]
-        return [f"{self.path}/{name}" for name in sorted(whole + months)] if history else []
-
-    def _scan(self, parts: Sequence[Part]) -> DataFrame:
-        stored = extended(self.schema, **{REMOVED: BooleanType()}, batch=TEXT)
-        scans, folders = [], []
-        for part in parts:
-            if part.mode == ADOPT:
-                scans.append(self._spark.read.schema(self.schema).parquet(literal_path(part.path)))
-            else:
-                folders.append(literal_path(f"{self.path}/{part.path}"))
-        if folders:
-            scans.append(self._spark.read.schema(stored).option("basePath", self.path).parquet(*folders))
-        return union_all(scans or [conform(self._spark.range(1).limit(0), stored, optional=stored.names)])
-
-    def _rows_of(self, parts: Sequence[Part]) -> DataFrame:
-        """The rows with all upserts applied. Only the changes are grouped; the rest pass an anti join."""
-        settled = list(takewhile(lambda part: part.mode != UPSERT, parts))
-        rows, later = self._scan(settled).select(*self.schema.names), parts[len(settled) :]
-        if not later:
-            return rows
-        changes = self._scan(later)
-        untouched = rows.join(changes.select(*self.key), self.key, "left_anti")
-        if len({part.folder for part in later}) > 1:
-            values = [name for name in self.schema.names if name not in self.key]
-            number = F.substring_index("batch", "-", 1).cast("long")
-            changes = changes.withColumn("batch", number).groupBy(*self.key)
-            changes = changes.agg(*[F.max_by(name, "batch").alias(name) for name in [*values, REMOVED]])
-        kept = changes.where(~F.col(REMOVED).eqNullSafe(True))
-        return untouched.select(*self.schema.names).union(kept.select(*self.schema.names))
-
-    def _compact_upserts(self) -> None:
-        parts = current_parts(self.receipts())
-        piled_up = [part for part in parts if part.mode == UPSERT]
-        if len({part.folder for part in piled_up}) >= MAX_OPEN_BATCHES:
-            touched = {part.month for part in piled_up}
-            self._compact([part for part in parts if part.month in touched])
-
-    def _compact_small_batches(self) -> None:
-        history = self.receipts()
-        parts = [part for part in current_parts(history) if part.mode != ADOPT]
-        sizes = {receipt.folder: receipt.rows for receipt in history}
-        by_magnitude = defaultdict(list)
-        for part in parts:
-            if sizes[part.folder] < SMALL_BATCH_ROWS:
-                by_magnitude[int(math.log10(sizes[part.folder]))].append(part)
-        for alike in by_magnitude.values():
-            if len({part.folder for part in alike}) >= MAX_OPEN_BATCHES:
-                self._compact(alike)
-
-    def _compact(self, parts: Sequence[Part]) -> None:
-        self._write(COMPACT, self._rows_of(parts), uuid.uuid4().hex, supersedes=[part.path for part in parts])
-
-    def _write(self, mode: str, rows: DataFrame, label: str, **details: Any) -> Receipt:
-        if done := self.receipt(label):
+        manifest = self.manifest
+        used = {folder.partition("/")[0] for folder in manifest.folders}
+        names = sorted(self._files.names_in(self.path)) if manifest.version else []
+        return [f"{self.path}/{name}" for name in names if name.startswith("batch=") and name not in used]
+
+    def _write(self, rows: DataFrame, label: Label | None, notes: dict[str, Any], replacing: bool) -> Receipt:
+        base = self.manifest
+        writer, number = label or Label("", base.version)
+        if (done := self.receipt(writer)) and done.number >= number:
+            if done.number > number:
+                raise ValueError(f"{writer} is at write {number}, but {self.path} already has its write {done.number}")
             return done
-        history = self.receipts()
-        folder = f"batch={len(history):08d}-{uuid.uuid4().hex[:8]}"
-        flags = [REMOVED] if mode == UPSERT and REMOVED in rows.columns else []
-        batch = conform(rows, self.schema, optional=self.schema.names, keep=flags)
+        folder = f"batch={base.version + 1:08d}-{uuid.uuid4().hex[:8]}"
+        written = self._write_folder(rows, f"{self.path}/{folder}", base.last_id, replacing)
+        folders = [f"{folder}/month={month}" for month in sorted(written["months"].split())] or [folder]
+        receipt, kept = Receipt(number, written["rows"], notes), Manifest() if replacing else base
+        self._commit(
+            base,
+            folders=[*kept.folders, *folders] if receipt.rows else kept.folders,
+            adopted=kept.adopted,
+            rows=kept.rows + receipt.rows,
+            last_id=max(written["last_id"] or 0, base.last_id),
+            receipts={**base.receipts, writer: receipt},
+        )
+        return receipt
 
-        partitions, facts = [], [F.count("*").alias("rows")]
+    def _write_folder(self, rows: DataFrame, path: str, last_id: int, replacing: bool) -> dict[str, Any]:
+        batch = conform(rows, self.schema, optional=self.schema.names)
+        partitions, months, highest = [], F.lit(""), F.lit(0)
         if self.monthly_by:
             month = F.coalesce(month_of(self.monthly_by), F.raise_error(f"{self.monthly_by} must not be null"))
-            batch = batch.withColumn("month", month)
-            partitions.append("month")
-            facts.append(F.array_join(F.collect_set("month").cast("array<string>"), " ").alias("months"))
-        if partitions or mode != REPLACE:
+            batch, partitions = batch.withColumn("month", month), ["month"]
+            months = F.array_join(F.collect_set("month").cast("array<string>"), " ")
+        if partitions or not replacing:
             # Additions are often a thin slice of a large job and would otherwise be a file per task.
             batch = batch.hint("rebalance", *partitions)
         if self.serial:
-            last_id = history[-1].last_id if history else 0
-            if self.serial not in rows.columns:
-                # Ids are drawn in the writing task itself, so a retried task cannot duplicate any.
-                batch = batch.withColumn(self.serial, F.monotonically_increasing_id() + (last_id + 1))
-            facts.append(F.greatest(F.max(self.serial), F.lit(last_id)).alias("last_id"))
+            # Ids are drawn in the writing task itself, so a retried task cannot duplicate any.
+            drawn = F.monotonically_increasing_id() + (last_id + 1)
+            batch, highest = batch.withColumn(self.serial, F.coalesce(self.serial, drawn)), F.max(self.serial)
 
         observation = Observation()
-        batch = batch.observe(observation, *facts)
+        batch = batch.observe(observation, F.count("*").alias("rows"), months.alias("months"), highest.alias("last_id"))
         if self.sorted_by:
             batch = batch.sortWithinPartitions(*partitions, *self.sorted_by)
-        batch.write.partitionBy(*partitions).parquet(f"{self.path}/{folder}")
-        written = observation.get
-        months = sorted(written.pop("months", "").split())
-        return self._book.add(len(history), Receipt(label, mode, folder, months=months, **written, **details))
+        batch.write.partitionBy(*partitions).parquet(path)
+        return observation.get
+
+    def _commit(self, base: Manifest, **changes: Any) -> None:
+        manifest = self._manifests.commit(base, **changes)
+        if manifest.view:
+            self._spark.sql(f"CREATE SCHEMA IF NOT EXISTS {manifest.view.rpartition('.')[0] or 'default'}")
+            self._spark.sql(f"CREATE OR REPLACE VIEW {manifest.view} AS {self._as_sql(manifest)}")
+
+    def _as_sql(self, manifest: Manifest) -> str:
+        def select(stored: Collection[str]) -> str:
+            cells = ((f"`{column.name}`" if column.name in stored else "NULL", column) for column in self.schema)
+            return "SELECT " + ", ".join(f"CAST({cell} AS {c.dataType.simpleString()}) `{c.name}`" for cell, c in cells)
+
+        scans = []
+        if manifest.folders:
+            pattern = f"{literal_path(self._files.absolute(self.path))}/{{{','.join(manifest.folders)}}}"
+            scans.append(f"{select(self.schema.names)} FROM parquet.`{pattern}`")
+        if manifest.adopted:
+            path = literal_path(manifest.adopted)
+            scans.append(f"{select(self._spark.read.parquet(path).columns)} FROM parquet.`{path}`")
+        return " UNION ALL ".join(scans) or f"{select(())} WHERE false"

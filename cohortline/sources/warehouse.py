@@ -25,7 +25,7 @@ class Warehouse:
 
     @cached_property
     def users(self) -> Table:
-        return self.table("users", schemas.USERS, key=["user_id"])
+        return self.table("users", schemas.USERS)
 
     @cached_property
     def events(self) -> Table:
@@ -38,7 +38,7 @@ class Warehouse:
 
     @cached_property
     def subscriptions(self) -> Table:
-        return self.table("subscriptions", schemas.SUBSCRIPTIONS, key=["sub_id"], serial="sub_id")
+        return self.table("subscriptions", schemas.SUBSCRIPTIONS, serial="sub_id")
 
     @cached_property
     def id_map(self) -> Table:
@@ -48,10 +48,13 @@ class Warehouse:
     def quarantine(self) -> Table:
         return self.table("quarantine", schemas.QUARANTINE)
 
-    def create_tables(self) -> None:
-        """Create the users, events and subscriptions tables where they are absent."""
-        for table in (self.users, self.events, self.subscriptions):
-            table.create()
+    def create_tables(self, catalog_schema: str | None = None) -> None:
+        """Create the users, events and subscriptions tables where they are absent.
+
+        In a ``catalog_schema`` they become views of those names, which every later write keeps current.
+        """
+        for name in CoreTables._fields:
+            getattr(self, name).create(catalog_schema and f"{catalog_schema}.{name}")
 
     def core_tables(self) -> CoreTables:
         return CoreTables(self.users.read(), self.events.read(), self.subscriptions.read())

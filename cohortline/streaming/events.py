@@ -1,24 +1,27 @@
 """Streams of events: loading them, and keeping retention and visits current."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType
 
 from cohortline import schemas
-from cohortline.functions.dates import month_of, plus_minutes
+from cohortline.functions.dates import month_of, months_spanning, plus_minutes
 from cohortline.functions.measures import percent
 from cohortline.jobs.events import store_events
 from cohortline.jobs.outcome import report
 from cohortline.operators import retention, sessions
 from cohortline.operators.event_files import normalize_events
+from cohortline.operators.skew import narrow
 from cohortline.schemas import DAY, INT, LONG, TIME
 from cohortline.session import caching
-from cohortline.sources.table import REMOVED, Table
+from cohortline.sources.manifest import Label
+from cohortline.sources.table import Table
 from cohortline.sources.warehouse import Warehouse
-from cohortline.streaming.runtime import Feed, added_to_stored, months_in, start
+from cohortline.streaming.changes import REMOVED, ChangeLog, added_up
+from cohortline.streaming.runtime import Feed, months_in, start
+
+_CELL = ("signup_month", "months_since_signup")
 
 
 def ingest_events(
@@ -29,9 +32,9 @@ def ingest_events(
     Every batch sees the warehouse's current id map and users. Each feed needs a ``name`` of its own.
     """
 
-    def load(batch: DataFrame, label: str) -> None:
-        counts = store_events(normalize_events(batch), warehouse.id_map.read(), warehouse, label, only_new=True)
-        report(label, **counts)
+    def load(batch: DataFrame, label: Label) -> None:
+        counts = store_events(normalize_events(batch), warehouse.id_map.read(), warehouse, lambda: label, only_new=True)
+        report(name, batch=label.number, **counts)
 
     return start(feed.read_as_declared(warehouse.spark, schemas.EVENT_FEED), load, warehouse, name, interval)
 
@@ -39,36 +42,53 @@ def ingest_events(
 def live_retention(warehouse: Warehouse) -> Table:
     """The cohort retention report that :func:`track_retention` keeps."""
     schema = schemas.columns(signup_month=DAY, months_since_signup=INT, active_users=LONG, retention_pct=DoubleType())
-    return warehouse.table("live_retention", schema, key=["signup_month", "months_since_signup"])
+    return warehouse.table("live_retention", schema)
+
+
+def counted_user_months(warehouse: Warehouse) -> Table:
+    """Every user and month with an active event so far, whether or not the user is known yet."""
+    schema = schemas.columns(user_id=LONG, active_month=DAY)
+    return warehouse.table("counted_user_months", schema, monthly_by="active_month")
 
 
 def track_retention(feed: Feed, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
-    """Keep cohort retention current as events arrive, for the users that the warehouse has at the start.
+    """Keep cohort retention current as events arrive.
 
-    A user-month raises its cell only the first time it is seen, so counts stay exact.
+    A user-month raises its cell only the first time it is seen, so counts stay exact. Only the first
+    batch after a change to the users recounts cohorts and cells, which takes in users who came late.
     """
-    users, cells = warehouse.users.read(), live_retention(warehouse)
-    user_month = schemas.columns(user_id=LONG, active_month=DAY)
-    counted = warehouse.table("counted_user_months", user_month, monthly_by="active_month")
+    cells, counted = live_retention(warehouse), counted_user_months(warehouse)
+    sizes = warehouse.table("live_cohort_sizes", schemas.columns(signup_month=DAY, cohort_size=LONG))
 
-    def update(batch: DataFrame, label: str) -> None:
+    def update(batch: DataFrame, label: Label) -> None:
+        version, users, last = warehouse.users.manifest.version, warehouse.users.read(), cells.receipt(label.writer)
+        sizes.replace(retention.cohort_sizes(users), Label("users", version))
         with caching() as keep:
             seen = keep(retention.active_months(batch))
-            known = counted.read(before=label, months=months_in(seen, "active_month"))
-            fresh = keep(seen.join(known, user_month.names, "left_anti"))
+            known = narrow(counted.read(months_in(seen, "active_month")), seen)
+            fresh = keep(seen.join(known, seen.columns, "left_anti"))
+            if last and last.notes["users_version"] == version:
+                increments = retention.count_by_cohort(fresh, narrow(users, fresh.select("user_id")))
+                counts = added_up(cells.read(), increments, *_CELL)
+            else:
+                counts = retention.count_by_cohort(counted.read().unionByName(fresh), users)
+            share = percent("active_users", "cohort_size")
+            sized = counts.join(sizes.read(), "signup_month").withColumn("retention_pct", share)
+            cells.replace(sized, label, users_version=version)
             counted.append(fresh, label)
-            increments = keep(retention.count_by_cohort(fresh, users))
-            changed = added_to_stored(increments, cells, label, {"active_users": F.sum})
-            sized = changed.join(retention.cohort_sizes(users), "signup_month")
-            cells.upsert(sized.withColumn("retention_pct", percent("active_users", "cohort_size")), label)
 
     return start(feed.read(warehouse.spark, schemas.EVENTS), update, warehouse, "retention", interval)
 
 
-def visits(warehouse: Warehouse) -> Table:
-    """The visits that :func:`track_visits` keeps."""
+def visits(warehouse: Warehouse) -> ChangeLog:
+    """The visits that :func:`track_visits` keeps, each filed under every month that it spans."""
     schema = schemas.columns(user_id=LONG, first_ts=TIME, last_ts=TIME, event_rows=LONG)
-    return warehouse.table("visits", schema, key=["user_id", "first_ts", "last_ts"], monthly_by="last_ts")
+    return ChangeLog(warehouse, "visits", schema, ["user_id", "first_ts", "last_ts"], "spanned_month")
+
+
+def _by_month(spans: DataFrame, margin_minutes: int = 0) -> DataFrame:
+    ends = month_of(plus_minutes("first_ts", -margin_minutes)), month_of(plus_minutes("last_ts", margin_minutes))
+    return spans.withColumn("spanned_month", F.explode(months_spanning(*ends)))
 
 
 def track_visits(
@@ -79,22 +99,18 @@ def track_visits(
 ) -> StreamingQuery:
     """Keep each user's visits current; a late event can extend a visit or join two.
 
-    Only visits of the batch's users that come within one gap of their new events are merged again.
+    Only the months within one gap of the new events are read, and of those only their users' visits.
     """
-    table = visits(warehouse)
-    reach_from, reach_to = plus_minutes(F.min("first_ts"), -gap_minutes), plus_minutes(F.max("last_ts"), gap_minutes)
+    log = visits(warehouse)
 
-    def update(batch: DataFrame, label: str) -> None:
+    def update(batch: DataFrame, label: Label) -> None:
         with caching() as keep:
             pieces = keep(sessions.visit_pieces(batch, gap_minutes))
-            since = pieces.agg(month_of(reach_from)).first()[0] or date.max
-            stored = table.read(before=label, months={month for month in table.months() if month >= since})
-            reach = pieces.groupBy("user_id").agg(reach_from.alias("reach_from"), reach_to.alias("reach_to"))
-            near = stored.join(reach, "user_id").where("last_ts >= reach_from AND first_ts <= reach_to")
-            old = keep(near.select(*table.schema.names))
+            reach = _by_month(pieces, gap_minutes).select("user_id", "spanned_month").distinct()
+            old = keep(log.read(reach, months_in(reach, "spanned_month")))
             new = sessions.merge_visits(old.unionByName(pieces), gap_minutes)
-            both = new.join(old.withColumnRenamed("event_rows", "old_rows"), table.key, "full")
+            both = new.join(old.withColumnRenamed("event_rows", "old_rows"), log.key, "full")
             changes = both.where(~F.col("event_rows").eqNullSafe(F.col("old_rows")))
-            table.upsert(changes.withColumn(REMOVED, F.col("event_rows").isNull()), label)
+            log.record(_by_month(changes.withColumn(REMOVED, F.col("event_rows").isNull())), label)
 
     return start(feed.read(warehouse.spark, schemas.EVENTS), update, warehouse, "visits", interval)

@@ -7,33 +7,37 @@ from pyspark.sql.streaming import StreamingQuery
 from cohortline import schemas
 from cohortline.functions.dates import day_literal, month_of
 from cohortline.operators.listening import dated_sessions, plausible_seconds
+from cohortline.operators.skew import narrow
 from cohortline.schemas import DAY, LONG, TEXT
 from cohortline.session import cached, caching, concurrently
+from cohortline.sources.manifest import Label
 from cohortline.sources.table import Table
 from cohortline.sources.warehouse import Warehouse
-from cohortline.streaming.runtime import Feed, added_to_stored, months_in, start
+from cohortline.streaming.changes import ChangeLog, added_up
+from cohortline.streaming.runtime import Feed, months_in, start
 
 DAYS_UNTIL_CLOSED = 7
 
 
-def monthly_listening(warehouse: Warehouse) -> Table:
+def monthly_listening(warehouse: Warehouse) -> ChangeLog:
     """The sessions per member and month that :func:`track_monthly_listening` keeps."""
     schema = schemas.columns(msno=TEXT, active_month=DAY, sessions=LONG, first_day=DAY, last_day=DAY)
-    return warehouse.table("monthly_listening", schema, key=["msno", "active_month"], monthly_by="active_month")
+    return ChangeLog(warehouse, "monthly_listening", schema, ["msno", "active_month"], "active_month")
 
 
 def track_monthly_listening(feed: Feed, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Keep each member's monthly counts current. Late rows update their own month, however old."""
-    table = monthly_listening(warehouse)
+    log = monthly_listening(warehouse)
     combine = {"sessions": F.sum, "first_day": F.min, "last_day": F.max}
 
-    def update(batch: DataFrame, label: str) -> None:
+    def update(batch: DataFrame, label: Label) -> None:
         increments = batch.groupBy("msno", month_of("day").alias("active_month")).agg(
             F.count("*").alias("sessions"), F.min("day").alias("first_day"), F.max("day").alias("last_day")
         )
         with cached(increments):
-            months = months_in(increments, "active_month")
-            table.upsert(added_to_stored(increments, table, label, combine, months), label)
+            stored = log.read(increments.select(*log.key), months_in(increments, "active_month"))
+            both = stored.unionByName(increments).groupBy(*log.key)
+            log.record(both.agg(*[merge(name).alias(name) for name, merge in combine.items()]), label)
 
     sessions = dated_sessions(feed.read(warehouse.spark, schemas.LISTENING_LOG, schemas.OPTIONAL_IN_LOG))
     return start(sessions.select("msno", "day"), update, warehouse, "monthly_listening", interval)
@@ -42,7 +46,7 @@ def track_monthly_listening(feed: Feed, warehouse: Warehouse, interval: str | No
 def daily_totals(warehouse: Warehouse) -> Table:
     """The totals per listening day that :func:`track_daily_listeners` keeps."""
     schema = schemas.columns(listen_day=DAY, sessions=LONG, listeners=LONG, listened_secs=LONG, late_rows=LONG)
-    return warehouse.table("daily_totals", schema, key=["listen_day"])
+    return warehouse.table("daily_totals", schema)
 
 
 def late_log_rows(warehouse: Warehouse) -> Table:
@@ -50,6 +54,11 @@ def late_log_rows(warehouse: Warehouse) -> Table:
     return warehouse.table("late_log_rows", schemas.LISTENING_LOG)
 
 
+def counted_listeners(warehouse: Warehouse) -> Table:
+    """Every member and day that the daily totals have counted."""
+    return warehouse.table("counted_listeners", schemas.columns(listen_day=DAY, msno=TEXT), monthly_by="listen_day")
+
+
 def track_daily_listeners(
     feed: Feed, warehouse: Warehouse, interval: str | None = None, days_until_closed: int = DAYS_UNTIL_CLOSED
 ) -> StreamingQuery:
@@ -58,13 +67,11 @@ def track_daily_listeners(
     A row's own delivery day decides whether it is late, so batch boundaries do not matter. Only
     the listeners of days that are still open are ever read back.
     """
-    totals, late = daily_totals(warehouse), late_log_rows(warehouse)
-    listener_day = schemas.columns(listen_day=DAY, msno=TEXT)
-    counted = warehouse.table("counted_listeners", listener_day, monthly_by="listen_day")
+    totals, late, counted = daily_totals(warehouse), late_log_rows(warehouse), counted_listeners(warehouse)
+    listener_day = counted.schema.names
     is_late = F.coalesce(F.datediff("delivered_on", "day") > days_until_closed, F.lit(False))
-    sums = dict.fromkeys(totals.schema.names[1:], F.sum)
 
-    def update(batch: DataFrame, label: str) -> None:
+    def update(batch: DataFrame, label: Label) -> None:
         member_days = batch.groupBy(F.col("day").alias("listen_day"), "msno").agg(
             F.count_if(~is_late).alias("sessions"),
             F.zeroifnull(F.sum(F.when(~is_late, plausible_seconds()))).alias("listened_secs"),
@@ -72,16 +79,15 @@ def track_daily_listeners(
         )
         with caching() as keep:
             open_days = keep(member_days).where("sessions > 0").agg(F.collect_set("listen_day")).first()[0]
-            known = counted.read(before=label, months={day.replace(day=1) for day in open_days})
-            known = known.where(F.col("listen_day") >= day_literal(min(open_days, default=None)))
+            recent = counted.read({day.replace(day=1) for day in open_days})
+            recent = recent.where(F.col("listen_day") >= day_literal(min(open_days, default=None)))
+            known = narrow(recent, member_days.select(*listener_day)).withColumn("known", F.lit(True))
             is_new = ((F.col("sessions") > 0) & F.col("known").isNull()).cast("long")
-            matched = member_days.join(known.withColumn("known", F.lit(True)), listener_day.names, "left")
-            marked = keep(matched.withColumn("listeners", is_new))
+            marked = keep(member_days.join(known, listener_day, "left").withColumn("listeners", is_new))
+            totals.replace(added_up(totals.read(), marked.select(*totals.schema.names), "listen_day"), label)
             counted.append(marked.where("listeners = 1"), label)
-            increments = keep(marked.groupBy("listen_day").agg(*[F.sum(name).alias(name) for name in sums]))
-            totals.upsert(added_to_stored(increments, totals, label, sums), label)
 
-    def handle(batch: DataFrame, label: str) -> None:
+    def handle(batch: DataFrame, label: Label) -> None:
         concurrently(warehouse.spark, lambda: update(batch, label), lambda: late.append(batch.where(is_late), label))
 
     sessions = dated_sessions(feed.read(warehouse.spark, schemas.LISTENING_LOG, ["source_system_tab"]))

@@ -1,5 +1,7 @@
 """Live views of new users. Their facts may arrive long before or after they do."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,13 +11,17 @@ from cohortline.functions.columns import union_all
 from cohortline.functions.dates import plus_days
 from cohortline.operators.core import dimension, events_of_type, of_users
 from cohortline.operators.funnel import STANDARD_DEADLINES, stage_counts
-from cohortline.operators.skew import lookup
+from cohortline.operators.skew import lookup, narrow
 from cohortline.schemas import LONG, TEXT, TIME
 from cohortline.session import caching, concurrently
-from cohortline.sources.table import REMOVED, Table
+from cohortline.sources.manifest import Label
+from cohortline.sources.table import Table
 from cohortline.sources.warehouse import Warehouse
+from cohortline.streaming.changes import REMOVED, ChangeLog, added_up
 from cohortline.streaming.runtime import Feed, start, start_aggregation
 
+_FLAG = schemas.columns(user_id=LONG, deadline_ts=TIME, sessions=LONG)
+
 
 def live_funnel(warehouse: Warehouse) -> Table:
     """The funnel per channel that :func:`track_funnel` publishes."""
@@ -23,21 +29,32 @@ def live_funnel(warehouse: Warehouse) -> Table:
     return warehouse.table("live_funnel", schema)
 
 
+def live_milestones(warehouse: Warehouse) -> ChangeLog:
+    """The earliest times of each user that the live funnel has counted."""
+    schema = schemas.columns(user_id=LONG, signup_ts=TIME, channel=TEXT, first_activation_ts=TIME, first_sub_ts=TIME)
+    return ChangeLog(warehouse, "live_milestones", schema, ["user_id"])
+
+
 def track_funnel(
     users: Feed, events: Feed, subscriptions: Feed, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
     """Publish the funnel per channel after every batch of the three feeds.
 
     The feeds are not joined, which would hold on to every fact. They are united and reduced to
-    one row of earliest times per user, and that does not depend on the order of arrival.
+    one row of earliest times per user, and that does not depend on the order of arrival. A batch
+    takes its changed users out of the totals as they were, and adds them as they are now.
     """
-    spark, funnel = warehouse.spark, live_funnel(warehouse)
-    schema = schemas.columns(user_id=LONG, signup_ts=TIME, channel=TEXT, first_activation_ts=TIME, first_sub_ts=TIME)
-    milestones = warehouse.table("live_milestones", schema, key=["user_id"])
+    spark, funnel, milestones = warehouse.spark, live_funnel(warehouse), live_milestones(warehouse)
 
-    def update(changed: DataFrame, label: str) -> None:
-        milestones.upsert(changed.dropna(subset=["signup_ts"]), label)
-        funnel.replace(milestones.read().groupBy(dimension("channel")).agg(*stage_counts()), label)
+    def counts(rows: DataFrame, sign: int) -> DataFrame:
+        by_channel = rows.groupBy(dimension("channel")).agg(*stage_counts())
+        return by_channel.withColumns({stage: sign * F.col(stage) for stage in funnel.schema.names[1:]})
+
+    def update(changed: DataFrame, label: Label) -> None:
+        now = changed.dropna(subset=["signup_ts"])
+        increments = counts(now, 1).union(counts(milestones.read(now.select("user_id")), -1))
+        funnel.replace(added_up(funnel.read(), increments, "channel").where("signups > 0"), label)
+        milestones.record(now, label)
 
     activations = events_of_type(events.read(spark, schemas.EVENTS), "activate")
     starts = of_users(subscriptions.read(spark, schemas.SUBSCRIPTIONS))
@@ -46,64 +63,82 @@ def track_funnel(
         activations.select("user_id", F.col("event_ts").alias("first_activation_ts")),
         starts.select("user_id", F.col("start_ts").alias("first_sub_ts")),
     ]
-    earliest = union_all(facts).groupBy("user_id").agg(*[F.min(name).alias(name) for name in schema.names[1:]])
+    times = milestones.schema.names[1:]
+    earliest = union_all(facts).groupBy("user_id").agg(*[F.min(name).alias(name) for name in times])
     return start_aggregation(earliest, update, warehouse, "funnel", interval)
 
 
-def missed_activations(warehouse: Warehouse) -> Table:
+def missed_activations(warehouse: Warehouse) -> ChangeLog:
     """The users that :func:`track_missed_activations` has flagged for a nudge."""
-    schema = schemas.columns(user_id=LONG, deadline_ts=TIME, sessions=LONG)
-    return warehouse.table("missed_activations", schema, key=["user_id"])
+    return ChangeLog(warehouse, "missed_activations", _FLAG, ["user_id"])
 
 
-class _ActivationWatch:
-    """Turns batches of signups and events into flags.
+def activation_progress(warehouse: Warehouse) -> ChangeLog:
+    """A row for every user seen. Its receipt carries the clock and the number of sessions still waiting."""
+    return ChangeLog(warehouse, "activation_progress", schemas.extended(_FLAG, activation_ts=TIME), ["user_id"])
 
-    ``progress`` has a row per user seen, and its receipts carry the clock. Sessions of users whose
-    signup has not arrived cannot be judged yet and wait in ``early_sessions``.
-    """
+
+def activation_deadlines(warehouse: Warehouse) -> Table:
+    """Users by their deadline, so that the clock finds those who are due without reading the others."""
+    schema = schemas.columns(user_id=LONG, deadline_ts=TIME)
+    return warehouse.table("activation_deadlines", schema, monthly_by="deadline_ts", sorted_by=["deadline_ts"])
+
+
+def early_sessions(warehouse: Warehouse) -> Table:
+    """Sessions that cannot be judged until their user's signup arrives."""
+    return warehouse.table("early_sessions", schemas.columns(user_id=LONG, session_ts=TIME))
+
+
+class _ActivationWatch:
+    """Turns batches of signups and events into flags, touching only their users and those who fall due."""
 
     def __init__(self, warehouse: Warehouse):
         self.spark = warehouse.spark
         self.flags = missed_activations(warehouse)
-        progress = schemas.extended(self.flags.schema, activation_ts=TIME)
-        self.progress = warehouse.table("activation_progress", progress, key=["user_id"])
-        self.early_sessions = warehouse.table("early_sessions", schemas.columns(user_id=LONG, session_ts=TIME))
+        self.progress = activation_progress(warehouse)
+        self.deadlines = activation_deadlines(warehouse)
+        self.early = early_sessions(warehouse)
 
-    def __call__(self, batch: DataFrame, label: str) -> None:
+    def __call__(self, batch: DataFrame, label: Label) -> None:
+        last = self.progress.table.receipt(label.writer)
+        old_clock, waiting = (last.notes["clock"], last.notes["waiting"]) if last else (None, 0)
         per_user = batch.groupBy("user_id").agg(
             F.min("deadline_ts").alias("new_deadline_ts"),
             F.min("activation_ts").alias("new_activation_ts"),
             F.max("seen_ts").alias("seen_ts"),
         )
-        stored, old_clock = self.progress.read(before=label), self._clock_before(label)
         with caching() as keep:
-            news = keep(per_user)
-            clock = news.agg(F.greatest(F.max("seen_ts"), old_clock).cast(TEXT)).first()[0]
-            users = keep(self._touched_users(of_users(news), stored))
-            changed = keep(self._count_sessions(users, batch, label))
-            # Untouched users matter only if their deadline passes with this batch.
-            waiting = stored.where(F.col("deadline_ts") >= old_clock).join(news, "user_id", "left_anti")
-            due = waiting.unionByName(changed).where(F.col("deadline_ts") < F.lit(clock).cast(TIME))
-            concurrently(
+            clock = keep(per_user).agg(F.greatest(F.max("seen_ts"), _time(old_clock)).cast(TEXT)).first()[0]
+            news = keep(of_users(per_user).join(self._falling_due(old_clock, clock), "user_id", "full"))
+            users = keep(self._updated(news))
+            arrivals = users.where("just_arrived")
+            ids = arrivals.select("user_id")
+            released = keep(narrow(self.early.read(), ids).join(ids, "user_id", "left_semi"))
+            waiting -= released.count()
+
+            sessions = batch.select("user_id", "session_ts").dropna().unionByName(released)
+            judged = lookup(sessions, users.select("user_id", "deadline_ts"), "user_id")
+            in_time = judged.where(F.col("session_ts") <= F.col("deadline_ts")).groupBy("user_id").count()
+            total = F.col("sessions") + F.zeroifnull("count")
+            changed = keep(users.join(in_time, "user_id", "left").withColumn("sessions", total))
+            *_, set_aside = concurrently(
                 self.spark,
-                lambda: self.progress.upsert(changed, label, clock=clock),
-                lambda: self.flags.upsert(self._flag_changes(due, old_clock), label),
+                lambda: self.flags.record(_flag_changes(changed, _time(old_clock), _time(clock)), label),
+                lambda: self.deadlines.append(arrivals, label),
+                lambda: self.early.append(judged.where(F.col("deadline_ts").isNull()), label),
             )
-
-    def _clock_before(self, label: str) -> Column:
-        clocks = [receipt.notes.get("clock") for receipt in self.progress.receipts(before=label)]
-        return F.lit(max(filter(None, clocks), default=None)).cast(TIME)
-
-    @staticmethod
-    def _flag_changes(due: DataFrame, old_clock: Column) -> DataFrame:
-        """Flags for users who missed their deadline, and withdrawals for those who may carry one."""
-        activated = F.coalesce(F.col("activation_ts") <= F.col("deadline_ts"), F.lit(False))
-        return due.where(~activated | (F.col("deadline_ts") < old_clock)).withColumn(REMOVED, activated)
-
-    @staticmethod
-    def _touched_users(news: DataFrame, stored: DataFrame) -> DataFrame:
-        return news.join(stored.join(news, "user_id", "left_semi"), "user_id", "left").select(
+            done = self.progress.record(changed, label, clock=clock, waiting=waiting + set_aside.rows)
+        if self.early.manifest.rows > 2 * done.notes["waiting"]:
+            self._retire_released_sessions()
+
+    def _falling_due(self, old_clock: str | None, clock: str | None) -> DataFrame:
+        filed = self.deadlines.months() if old_clock else ()
+        months = [month for month in filed if _month(old_clock) <= month <= _month(clock)]
+        passed = (F.col("deadline_ts") >= _time(old_clock)) & (F.col("deadline_ts") < _time(clock))
+        return self.deadlines.read(months).where(passed).select("user_id")
+
+    def _updated(self, news: DataFrame) -> DataFrame:
+        return news.join(self.progress.read(news.select("user_id")), "user_id", "left").select(
             "user_id",
             F.coalesce("deadline_ts", "new_deadline_ts").alias("deadline_ts"),
             F.least("activation_ts", "new_activation_ts").alias("activation_ts"),
@@ -111,15 +146,26 @@ class _ActivationWatch:
             (F.col("deadline_ts").isNull() & F.col("new_deadline_ts").isNotNull()).alias("just_arrived"),
         )
 
-    def _count_sessions(self, users: DataFrame, batch: DataFrame, label: str) -> DataFrame:
-        released = self.early_sessions.read(before=label).join(users.where("just_arrived"), "user_id", "left_semi")
-        sessions = batch.select("user_id", "session_ts").dropna().unionByName(released)
-        judged = lookup(sessions, users.select("user_id", "deadline_ts"), "user_id")
-        self.early_sessions.append(judged.where(F.col("deadline_ts").isNull()), label)
-        in_time = judged.where(F.col("session_ts") <= F.col("deadline_ts")).groupBy("user_id").count()
-        counted = users.join(in_time, "user_id", "left")
-        total = F.col("sessions") + F.zeroifnull("count")
-        return counted.withColumn("sessions", total).select(*self.progress.schema.names)
+    def _retire_released_sessions(self) -> None:
+        """Done once most rows are released, so the rewriting costs no more than storing them did."""
+        sessions = self.early.read()
+        arrived = narrow(self.deadlines.read(), sessions.select("user_id"))
+        self.early.replace(sessions.join(arrived, "user_id", "left_anti"))
+
+
+def _time(clock: str | None) -> Column:
+    return F.lit(clock).cast(TIME)
+
+
+def _month(clock: str) -> date:
+    return date.fromisoformat(f"{clock[:7]}-01")
+
+
+def _flag_changes(users: DataFrame, old_clock: Column, clock: Column) -> DataFrame:
+    """Flags for users who missed their deadline, and withdrawals for those who may carry one."""
+    deadline = F.col("deadline_ts")
+    activated = F.coalesce(F.col("activation_ts") <= deadline, F.lit(False))
+    return users.where((deadline < clock) & (~activated | (deadline < old_clock))).withColumn(REMOVED, activated)
 
 
 def track_missed_activations(

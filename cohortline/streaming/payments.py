@@ -5,18 +5,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cohortline import schemas
 from cohortline.operators.payments import member_summaries
+from cohortline.operators.skew import narrow
 from cohortline.schemas import LONG, MONEY, TEXT, TIME
-from cohortline.sources.table import Table
+from cohortline.sources.manifest import Label
 from cohortline.sources.warehouse import Warehouse
+from cohortline.streaming.changes import ChangeLog
 from cohortline.streaming.runtime import Feed, start_aggregation
 
 
-def live_subscriptions(warehouse: Warehouse) -> Table:
+def live_subscriptions(warehouse: Warehouse) -> ChangeLog:
     """The subscription per member that :func:`track_subscriptions` keeps."""
     schema = schemas.columns(
         msno=TEXT, user_id=LONG, payments=LONG, start_ts=TIME, plan=TEXT, price=MONEY, last_expiry_ts=TIME
     )
-    return warehouse.table("live_subscriptions", schema, key=["msno"])
+    return ChangeLog(warehouse, "live_subscriptions", schema, ["msno"])
 
 
 def track_subscriptions(feed: Feed, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
@@ -24,11 +26,11 @@ def track_subscriptions(feed: Feed, warehouse: Warehouse, interval: str | None =
 
     The state is one row of running totals per member, so the mean price never drifts.
     """
-    table = live_subscriptions(warehouse)
+    log = live_subscriptions(warehouse)
 
-    def update(changed: DataFrame, label: str) -> None:
-        mapped = warehouse.id_map.read().join(changed, "msno")
-        table.upsert(mapped.withColumnRenamed("last_expiry", "last_expiry_ts"), label)
+    def update(changed: DataFrame, label: Label) -> None:
+        mapped = narrow(warehouse.id_map.read(), changed.select("msno")).join(changed, "msno")
+        log.record(mapped.withColumnRenamed("last_expiry", "last_expiry_ts"), label)
 
     summaries = member_summaries(feed.read(warehouse.spark, schemas.PAYMENTS, schemas.OPTIONAL_IN_PAYMENTS))
     return start_aggregation(summaries, update, warehouse, "subscriptions", interval)

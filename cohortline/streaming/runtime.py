@@ -1,15 +1,19 @@
-"""What all streams share: arriving files, labelled micro-batches and merging into tables.
+"""What all streams share: arriving files and labelled micro-batches.
 
 Rows can be months late and must still count, so no watermark could ever release state. State that
 has one row per user is left to Spark's state store. State that grows with time lives in tables
-partitioned by month, of which a batch reads only the months that it touches.
+partitioned by month, of which a batch reads only the months that it touches, and shuffles only the
+rows of its own keys.
+
+A handler writes last to the table that it reads its state from. A batch that is replayed after a stop
+therefore either sees the state that its first attempt saw, or has nothing left to write.
 """
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -20,11 +24,11 @@ from cohortline.operators.conform import conform
 from cohortline.schemas import TEXT, columns
 from cohortline.session import cached
 from cohortline.sources.inputs import CSV_DIALECT
-from cohortline.sources.table import Table
+from cohortline.sources.manifest import Label
 from cohortline.sources.warehouse import Warehouse
 
 # Takes a micro-batch and the label under which all its writes must be made.
-BatchHandler = Callable[[DataFrame, str], None]
+BatchHandler = Callable[[DataFrame, Label], None]
 
 
 @dataclass(frozen=True)
@@ -68,7 +72,7 @@ def start(
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
         .trigger(**trigger)
-        .foreachBatch(lambda batch, number: handle(batch, f"{name}-{number}"))
+        .foreachBatch(lambda batch, number: handle(batch, Label(name, number)))
         .start()
     )
 
@@ -78,7 +82,7 @@ def start_aggregation(
 ) -> StreamingQuery:
     """As :func:`start`, for the changed rows of an aggregation in Spark's state store."""
 
-    def computed_once(changes: DataFrame, label: str) -> None:
+    def computed_once(changes: DataFrame, label: Label) -> None:
         # Computing the batch is what commits its state, also when all its writes get skipped.
         with cached(changes):
             changes.count()
@@ -90,17 +94,3 @@ def start_aggregation(
 def months_in(rows: DataFrame, time: ColumnOrName) -> list[date]:
     """The months that ``rows`` touch."""
     return rows.agg(F.collect_set(month_of(time))).first()[0]
-
-
-def added_to_stored(
-    increments: DataFrame,
-    table: Table,
-    label: str,
-    combine: Mapping[str, Callable[[str], Column]],
-    months: Collection[date] | None = None,
-) -> DataFrame:
-    """The new values of the keys in ``increments``: each measure combined with the stored one."""
-    columns = [*table.key, *combine]
-    stored = table.read(before=label, months=months).join(increments, table.key, "left_semi")
-    both = stored.select(*columns).unionByName(increments.select(*columns))
-    return both.groupBy(*table.key).agg(*[merge(name).alias(name) for name, merge in combine.items()])

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cohortline.session import build_session
-from cohortline.sources.receipts import ReceiptBook
+from cohortline.sources.manifest import Manifests
 from tests.helpers import write_folder
 from tests.odd_tables import odd_tables
 
@@ -30,6 +30,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR names no sample tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -49,12 +51,15 @@ def configure(spark):
     earlier = {}
 
     def change(name, value):
-        earlier.setdefault(name, spark.conf.get(name))
+        earlier.setdefault(name, spark.conf.get(name, None))
         spark.conf.set(name, value)
 
     yield change
     for name, value in earlier.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture
@@ -69,27 +74,31 @@ def large_data_plans(configure, monkeypatch):
 
 @pytest.fixture
 def with_stops(monkeypatch):
-    """Run a job again and again, stopping it right after each write, until it has nothing left to do.
+    """Run a job again and again, letting each attempt commit one more write, until one runs to its end.
 
-    Writes that were under way at the same time leave their files behind without a receipt.
+    Writes that were under way leave their files behind without a manifest. ``between`` is called after each stop.
     """
-    commit = ReceiptBook.add
+    commit = Manifests.commit
 
-    def run(job):
-        for stops in range(20):
+    def run(job, between=lambda: None):
+        for stops in range(30):
             first_write = threading.Lock()
 
-            def commit_and_stop(book, number, receipt):
+            def commit_and_stop(manifests, base, **changes):
                 if first_write.acquire(blocking=False):
-                    commit(book, number, receipt)
+                    manifest = commit(manifests, base, **changes)
+                    # Marking a load as finished is its very last act, after which it has its counts to return.
+                    if manifest.receipts.get("finished") != base.receipts.get("finished"):
+                        return manifest
                 raise InterruptedError("stopped by the test")
 
             with monkeypatch.context() as patch:
-                patch.setattr(ReceiptBook, "add", commit_and_stop)
+                patch.setattr(Manifests, "commit", commit_and_stop)
                 try:
                     result = job()
                 except (InterruptedError, StreamingQueryException) as error:
                     assert "stopped by the test" in str(error)
+                    between()
                     continue
             assert stops > 0
             return result

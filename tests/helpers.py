@@ -2,9 +2,10 @@
 
 import io
 import math
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
@@ -109,3 +110,25 @@ def physical_plan(result):
     with redirect_stdout(io.StringIO()) as printed:
         result.explain()
     return printed.getvalue()
+
+
+def _listed(spark, sequence):
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    return spark.sparkContext._jvm.scala.jdk.javaapi.CollectionConverters.asJava(sequence())
+
+
+@contextmanager
+def plans_run(spark):
+    """A list that, after the block, holds the physical plans of all queries that it ran."""
+    executions, plans = spark._jsparkSession.sharedState().statusStore().executionsList, []
+    spark.range(1).collect()
+    last = _listed(spark, executions)[-1].executionId()
+    yield plans
+    later = takewhile(lambda execution: execution.executionId() > last, reversed(_listed(spark, executions)))
+    plans += [execution.physicalPlanDescription() for execution in later]
+
+
+def shuffled_bytes(spark):
+    """What all tasks of the session have written to shuffles so far."""
+    store = spark.sparkContext._jsc.sc().statusStore()
+    return sum(executor.totalShuffleWrite() for executor in _listed(spark, lambda: store.executorList(True)))

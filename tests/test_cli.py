@@ -5,11 +5,12 @@ import json
 import pytest
 
 from cohortline.cli import main
-from cohortline.jobs.chains import raw_to_cohort_retention
+from cohortline.functions.parsing import ISO_SETTING
+from cohortline.jobs.chains import raw_to_channel_reports, raw_to_cohort_retention
 from cohortline.jobs.reports import DATASETS
 from cohortline.plans.catalog import QUERIES
 from cohortline.sources.folder import read_core_tables
-from tests.helpers import on, rows_of, write_text
+from tests.helpers import at, on, rows_of, write_text
 
 
 @pytest.fixture
@@ -79,9 +80,51 @@ def test_a_chain_survives_a_stop_after_every_write(spark, members, tmp_path, wit
     assert rows_of(published["cohort_retention"]) == [(on("2024-01-01"), -1, 1, 33.33), (on("2024-01-01"), 1, 1, 33.33)]
 
 
+def test_the_channel_chain_survives_stops_and_touched_files(spark, members, tmp_path, with_stops):
+    header = "msno,payment_plan_days,actual_amount_paid,transaction_date,membership_expire_date"
+    payments = write_text(tmp_path / "payments.csv", header, "a,30,9,20240201,20240302", "b,30,9,20240601,20240701")
+    activations = write_text(tmp_path / "first.csv", "msno,first_activity_date", "c,2024-01-17")
+    published = with_stops(
+        lambda: raw_to_channel_reports(spark, members, payments, activations, f"{tmp_path}/w", f"{tmp_path}/reports"),
+        between=lambda: [file.touch() for file in tmp_path.glob("*.csv")],
+    )
+    assert rows_of(published["funnel_by_channel"]) == [("7", 2, 0, 1, 0, 50), ("unknown", 1, 1, 0, 100, 0)]
+    assert rows_of(published["churn_by_channel"]) == [("7", 2, 1, 50)]
+    assert [table.count() for table in read_core_tables(spark, f"{tmp_path}/w")] == [3, 1, 2]
+
+
+def test_queries_take_their_options(run, odd_folder, tmp_path):
+    def rows(name, **options):
+        return json.loads(run("query", name=name, tables=odd_folder, output=tmp_path, options=json.dumps(options)))
+
+    assert rows("churn_trend", min_subs=1) != rows("churn_trend", min_subs=10**6) == {"rows_written": 0}
+    nobody = {"countries": "nowhere", "first_signup_month": "2023-01"}
+    assert rows("segment_dashboard", segment={}) != rows("segment_dashboard", segment=nobody) == {"rows_written": 0}
+    with pytest.raises(SystemExit, match="colour"):
+        rows("segment_dashboard", segment={"colour": "red"})
+
+
+def test_iso_dates_are_admitted_on_request(spark, run, tmp_path, configure):
+    configure(ISO_SETTING, "false")
+    members = write_text(tmp_path / "members.csv", "msno,registration_init_time", "a,2023-04-05", "b,2023-02-30")
+    events = write_text(tmp_path / "events.csv", "msno,event_ts", "a,2023-04-05T10:20:30.5Z", "a,2023-04-05T10:20+02")
+    assert json.loads(run("upsert-users", members=members, target=tmp_path / "strict"))["inserted"] == 0
+    assert json.loads(run("upsert-users", "--iso-dates", members=members, target=tmp_path / "iso"))["inserted"] == 1
+    run("load-event-file", "--iso-dates", events=events, target=tmp_path / "iso")
+    assert rows_of(read_core_tables(spark, f"{tmp_path}/iso").events, "event_ts") == [(at("2023-04-05 10:20:30.5"),)]
+
+
+def test_log_rows_are_exported_as_sessions(run, tmp_path):
+    log = write_text(tmp_path / "log.csv", "msno,date,source_system_tab", "a,20240201,radio")
+    id_map = write_text(tmp_path / "map.csv", "msno,user_id", "a,7")
+    run("daily-logs-to-events", log=log, id_map=id_map, output=tmp_path / "out")
+    assert exported(tmp_path / "out") == ["7,2024-02-01 00:00:00,session_start,radio"]
+
+
 def test_tables_come_back_unchanged_from_a_database(spark, run, odd_folder, tmp_path):
     url = f"jdbc:derby:memory:{tmp_path.name};create=true"
     copied = json.loads(run("copy-to-database", tables=odd_folder, url=url))
     assert json.loads(run("copy-from-database", url=url, target=tmp_path)) == copied
     for original, copy in zip(read_core_tables(spark, odd_folder), read_core_tables(spark, str(tmp_path))):
         assert rows_of(copy, *original.columns) == rows_of(original)
+    assert run("query", name="churn_by_channel", tables=url) == run("query", name="churn_by_channel", tables=odd_folder)

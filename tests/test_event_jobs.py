@@ -1,6 +1,7 @@
 """Loading event files. The files, corrupted lines included, are made up for the tests."""
 
 import json
+import re
 
 import pytest
 
@@ -10,10 +11,11 @@ from cohortline.jobs.outcome import RefusedRowsError
 from cohortline.operators.screening import EVENT_IDENTITY
 from cohortline.plans import sql_terms as sql
 from cohortline.plans.listening import assign_row_ids
+from cohortline.plans.loads import append_new_events
 from cohortline.plans.quality import check_not_null
 from cohortline.sources.snapshot import Snapshot
 from cohortline.sources.warehouse import Warehouse
-from tests.helpers import at, frame, in_order, rows_of, run_statement, write_text
+from tests.helpers import at, frame, in_order, plans_run, rows_of, run_statement, write_text
 
 MAY_DAY = at("2024-05-01")
 
@@ -21,8 +23,8 @@ MAY_DAY = at("2024-05-01")
 @pytest.fixture
 def warehouse(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path / "warehouse")
-    warehouse.id_map.append(frame(spark, schemas.ID_MAP, [("a", 1), ("b", 2), ("ghost", 3)]), "earlier")
-    warehouse.users.append(frame(spark, schemas.USERS, [(1, "2024-01-01"), (2, "2024-01-01")]), "earlier")
+    warehouse.id_map.append(frame(spark, schemas.ID_MAP, [("a", 1), ("b", 2), ("ghost", 3)]))
+    warehouse.users.append(frame(spark, schemas.USERS, [(1, "2024-01-01"), (2, "2024-01-01")]))
     return warehouse
 
 
@@ -50,10 +52,10 @@ def test_every_row_of_a_file_is_accounted_for_despite_stops(spark, warehouse, tm
     )
     with pytest.raises(RefusedRowsError, match=r"2 for events \(invalid_event_type\)"):
         load_event_file(spark, events, warehouse.root, strict=True)
-    assert not warehouse.events.receipts() and not warehouse.quarantine.receipts()
+    assert not warehouse.events.manifest.version and not warehouse.quarantine.manifest.version
 
     counts = with_stops(lambda: load_event_file(spark, events, warehouse.root))
-    assert counts == {"read": 10, "dropped": 2, "quarantined": 5, "duplicates": 1, "loaded": 2}
+    assert counts == {"files": 1, "read": 10, "dropped": 2, "quarantined": 5, "duplicates": 1, "loaded": 2}
     assert stored_events(warehouse) == [
         (1, MAY_DAY, "activate", None, None),
         (2, at("2024-06-01 10:00:00"), "cancel", None, " web "),
@@ -95,15 +97,39 @@ def test_only_new_events_are_added_on_request(spark, warehouse, tmp_path):
     assert [event[0] for event in stored_events(warehouse)] == [1, 1, 2]
 
 
-def test_a_finished_load_starts_no_spark_job_unless_it_gets_a_new_id(spark, warehouse, tmp_path):
-    events = write_text(tmp_path / "events.csv", "msno,event_ts", "a,20240501", "newcomer,20240501")
-    counts = load_event_file(spark, events, warehouse.root)
-    warehouse.id_map.append(frame(spark, schemas.ID_MAP, [("newcomer", 2)]), "later")
-    jobs = spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs
-    started = jobs()
-    assert load_event_file(spark, events, warehouse.root) == counts
-    assert jobs() == started
-    assert load_event_file(spark, events, warehouse.root, only_new=True, load_id="catch-up")["loaded"] == 1
+def test_a_file_is_loaded_once_unless_it_grows_or_is_asked_for_again(spark, warehouse, tmp_path):
+    lines = ["msno,event_ts", "a,20240501", "newcomer,20240501"]
+    events = write_text(tmp_path / "events.csv", *lines)
+    assert load_event_file(spark, events, warehouse.root)["loaded"] == 1
+    warehouse.id_map.append(frame(spark, schemas.ID_MAP, [("newcomer", 2)]))
+    assert load_event_file(spark, write_text(tmp_path / "events.csv", *lines), warehouse.root) == {"files": 0}
+    assert load_event_file(spark, events, warehouse.root, again=True)["loaded"] == 1
+    write_text(tmp_path / "events.csv", *lines, "a,20240502")
+    assert load_event_file(spark, events, warehouse.root)["loaded"] == 1
+    assert len(stored_events(warehouse)) == 3
+
+
+def test_a_file_that_arrives_after_a_stop_waits_for_the_open_load(spark, warehouse, tmp_path, with_stops):
+    write_text(tmp_path / "in/1.csv", "msno,event_ts", "a,20240501")
+    with_stops(
+        lambda: load_event_file(spark, f"{tmp_path}/in", warehouse.root),
+        between=lambda: write_text(tmp_path / "in/2.csv", "msno,event_ts", "b,20240501"),
+    )
+    assert [user_id for user_id, *_ in stored_events(warehouse)] == [1, 2]
+
+
+def test_the_duplicate_check_pushes_its_span_into_the_stored_events(spark, odd_folder, large_data_plans):
+    with plans_run(spark) as plans:
+        append_new_events(spark, odd_folder)
+    pushed = re.findall(r"app_events.*\nPushedFilters: (.*)", "".join(plans))
+    assert pushed and all(f"{bound}ThanOrEqual(event_ts" in scan for scan in pushed for bound in ("Greater", "Less"))
+
+
+def test_repeated_headers_count_as_read_and_dropped(spark, warehouse, tmp_path):
+    write_text(tmp_path / "drop/1.csv", "msno,event_ts", "a,20240501", "msno,event_ts", "b,20240501")
+    write_text(tmp_path / "drop/2.csv", "msno,date", "a,20240501")
+    counts = load_event_folder(spark, f"{tmp_path}/drop", warehouse.root)
+    assert counts == dict(files=2, refused_files=1, read=3, dropped=1, quarantined=0, duplicates=0, loaded=2)
 
 
 def test_a_drop_folder_loads_each_file_once(spark, warehouse, tmp_path, with_stops, configure):
@@ -123,7 +149,7 @@ def test_a_drop_folder_loads_each_file_once(spark, warehouse, tmp_path, with_sto
     write_text(drop / "late.csv", "msno,event_ts", "b,20240601")
     counts = load_event_folder(spark, str(drop), warehouse.root)
     assert (counts["files"], counts["read"], counts["loaded"]) == (1, 1, 1)
-    assert load_event_folder(spark, str(drop), warehouse.root) == {"files": 0, "read": 0, "loaded": 0}
+    assert load_event_folder(spark, str(drop), warehouse.root) == {"files": 0}
     assert len(stored_events(warehouse)) == 4
 
 

@@ -1,16 +1,20 @@
 """Jobs over the listening log. The log files are made up for the tests."""
 
+import re
 from hashlib import md5
 
 import pytest
 
+from cohortline import schemas
 from cohortline.jobs import listening
+from cohortline.jobs.chains import load_monthly_activity
 from cohortline.jobs.events import read_event_files
+from cohortline.operators.estimates import listeners_by_period
 from cohortline.operators.listening import restatements
 from cohortline.operators.sampling import draw_members, sample_members
 from cohortline.sources.inputs import InputFiles
 from cohortline.sources.warehouse import Warehouse
-from tests.helpers import at, frame, on, rows_of, write_text
+from tests.helpers import at, frame, on, plans_run, rows_of, write_text
 
 
 @pytest.fixture
@@ -82,8 +86,38 @@ def test_deliveries_are_merged_once_in_any_order(spark, tmp_path, with_stops):
     write_text(tmp_path / "log/1.csv", header, *late_rows)
     with_stops(refresh)
     write_text(tmp_path / "log/2.csv", header, "a,20240105,2024-01-06", "c,bad,2024-01-06")
-    assert refresh() == {"deliveries": 1, "runs": 1, "rows_changed": 1}
-    assert refresh() == {"deliveries": 0, "runs": 0, "rows_changed": 0}
+    assert refresh() == {"files": 1, "deliveries": 1, "runs": 1, "rows_changed": 1}
+    write_text(tmp_path / "log/3.csv", header, "d,20240105,2024-01-06", "a,20240105,2024-01-06")
+    assert refresh() == {"files": 1, "deliveries": 1, "runs": 1, "rows_changed": 1}
+    assert refresh() == {"files": 0}
     january, march = on("2024-01-01"), on("2024-03-01")
-    table = listening.member_months(Warehouse(spark, target))
-    assert rows_of(restatements(table.read())) == [(january, january, 1, 1), (january, march, 1, 2)]
+    months = listening.member_months(Warehouse(spark, target))
+    assert rows_of(restatements(months)) == [(january, january, 2, 2), (january, march, 1, 3)]
+
+
+def test_monthly_activity_is_stored_once_despite_touched_and_added_files(spark, log, tmp_path):
+    warehouse = Warehouse(spark, tmp_path / "warehouse")
+    warehouse.id_map.append(frame(spark, schemas.ID_MAP, [("A", 1), ("b", 2)]))
+    warehouse.users.append(frame(spark, schemas.USERS, [(1, "2017-01-01"), (2, "2017-01-01")]))
+    assert load_monthly_activity(spark, log, warehouse.root)["loaded"] == 2
+    (tmp_path / "log_1.csv").touch()
+    assert load_monthly_activity(spark, log, warehouse.root) == {"files": 0}
+    write_text(tmp_path / "log_3.csv", "msno,date", "b,20170131", "b,20170201")
+    assert load_monthly_activity(spark, log, warehouse.root)["read"] == 2
+    assert warehouse.events.read().count() == 3
+
+
+def test_a_second_sketch_refresh_reads_only_new_files(spark, log, tmp_path):
+    def overall():
+        listening.refresh_listener_sketches(spark, log, f"{tmp_path}/warehouse")
+        periods = listeners_by_period(listening.listener_sketches(Warehouse(spark, tmp_path / "warehouse")).read())
+        return rows_of(periods.where("grain = 'all'"), "sessions", "listeners")
+
+    assert overall() == [(5, 3)]
+    write_text(tmp_path / "log_3.csv", "msno,date", "b,20170118", "new,20170118")
+    with plans_run(spark) as plans:
+        assert overall() == [(7, 4)]
+    parsed = re.findall(r"Scan (?:csv|text).*\n.*\n.*\nLocation: (.*)", "".join(plans))
+    assert parsed and all(location.endswith(f"[file:{tmp_path}/log_3.csv]") for location in parsed)
+    write_text(tmp_path / "log_3.csv", "msno,date", "b,20170118")
+    assert overall() == [(6, 3)]

@@ -53,7 +53,7 @@ def test_a_salted_lookup_is_written_once_with_unique_ids(spark, tmp_path, losing
     with losing_shuffle_output():
         receipt = table.replace(joined)
     totals = table.read().agg(F.count("*"), F.count_distinct("fact"), F.count_distinct("id"), F.max("id")).first()
-    assert totals == (ROWS, ROWS, ROWS, receipt.last_id)
+    assert totals == (ROWS, ROWS, ROWS, table.manifest.last_id)
     assert receipt.rows == ROWS
 
 

@@ -1,7 +1,9 @@
 """Loading members, payments and staged subscriptions. All people and payments are made up."""
 
+import json
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -44,15 +46,21 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, tmp_path / "warehouse")
 
 
+def quarantined(warehouse, reason):
+    rows = rows_of(warehouse.quarantine.read(), "reason", "record")
+    return [json.loads(record) for why, record in rows if why == reason]
+
+
 def test_export_id_map(spark, members, tmp_path):
-    assert export_id_map(spark, members, f"{tmp_path}/map") == {"rows_written": 4}
+    assert export_id_map(spark, members, f"{tmp_path}/map") == {"rows_written": 4, "malformed_lines": 0}
     assert rows_of(read_export(spark, f"{tmp_path}/map", schemas.ID_MAP)) == [("+z", 0), ("A", 1), ("b", 2), ("c", 3)]
 
 
-def test_a_core_load_survives_a_stop_after_every_write(spark, members, payments, warehouse, with_stops):
+def test_a_core_load_survives_a_stop_and_a_touch_after_every_write(spark, members, payments, warehouse, with_stops):
     warehouse.create_tables()
-    counts = with_stops(lambda: load_core_tables(spark, members, payments, warehouse.root))
-    assert counts == {"users": 3, "subscriptions": 2, "quarantined": 3}
+    counts = with_stops(lambda: load_core_tables(spark, members, payments, warehouse.root), Path(members).touch)
+    outcomes = {"users": 3, "repeated": 1, "payments": 3, "dropped": 1, "quarantined": 4}
+    assert counts == {"files": 2, "read": sum(outcomes.values()), "subscriptions": 2, **outcomes}
     assert rows_of(warehouse.id_map.read()) == [("+z", 0), ("A", 1), ("b", 2), ("c", 3)]
     assert rows_of(warehouse.users.read(), "user_id", "signup_ts", "channel") == [
         (0, at("2016-12-01"), "4"),
@@ -69,7 +77,9 @@ def test_a_core_load_survives_a_stop_after_every_write(spark, members, payments,
         ("subscriptions", "invalid_start_ts"),
         ("subscriptions", "user_refused"),
         ("users", "invalid_signup_ts"),
+        ("users", "missing_msno"),
     ]
+    assert quarantined(warehouse, "invalid_signup_ts") == [{"msno": "c", "registration_init_time": "20170230"}]
 
 
 def test_a_strict_load_stores_nothing(spark, members, payments, tmp_path):
@@ -80,9 +90,10 @@ def test_a_strict_load_stores_nothing(spark, members, payments, tmp_path):
 
 def test_a_later_load_refuses_stored_users(spark, members, warehouse, tmp_path):
     load_core_tables(spark, members, None, warehouse.root)
-    assert warehouse.events.receipts() and warehouse.subscriptions.receipts()
+    assert warehouse.events.manifest.version and warehouse.subscriptions.manifest.version
     later = write_text(tmp_path / "later.csv", "registration_init_time,msno", "20180101,A", "20180101,B")
-    assert load_core_tables(spark, later, None, warehouse.root) == {"users": 1, "quarantined": 1}
+    counts = load_core_tables(spark, later, None, warehouse.root)
+    assert (counts["read"], counts["users"], counts["quarantined"]) == (2, 1, 1)
     assert rows_of(warehouse.users.read(), "user_id") == [(0,), (1,), (2,), (4,)]
 
 
@@ -95,21 +106,21 @@ def test_when_a_last_period_counts_as_cancelled(spark, payments, options, cancel
 
 @pytest.fixture
 def filled(spark, warehouse):
-    warehouse.id_map.append(frame(spark, schemas.ID_MAP, [("b", 10), ("A", 30), ("gone", 20)]), "earlier")
+    warehouse.id_map.append(frame(spark, schemas.ID_MAP, [("b", 10), ("A", 30), ("gone", 20)]))
     users = [(10, "2015-01-01", "old", "JP"), (30, "2015-01-01", "9"), (40, "2015-01-01")]
-    warehouse.users.append(frame(spark, schemas.USERS, users), "earlier")
+    warehouse.users.append(frame(spark, schemas.USERS, users))
     return warehouse
 
 
 def test_extending_the_id_map_twice_adds_nothing(spark, members, filled):
-    assert extend_id_map(spark, members, filled.root) == {"members_added": 2}
-    assert extend_id_map(spark, members, filled.root) == {"members_added": 0}
+    assert extend_id_map(spark, members, filled.root) == {"members_added": 2, "malformed_lines": 0}
+    assert extend_id_map(spark, members, filled.root) == {"members_added": 0, "malformed_lines": 0}
     assert rows_of(filled.id_map.read()) == [("+z", 41), ("A", 30), ("b", 10), ("c", 42), ("gone", 20)]
 
 
 def test_upserting_users_survives_stops(spark, members, filled, with_stops):
     counts = with_stops(lambda: upsert_users(spark, members, filled.root))
-    assert counts == {"inserted": 1, "updated": 1, "quarantined": 1}
+    assert counts == {"files": 1, "read": 6, "inserted": 1, "updated": 1, "unchanged": 2, "quarantined": 2}
     assert rows_of(filled.users.read().drop("device")) == [
         (10, at("2015-01-01"), "7", "JP"),
         (30, at("2015-01-01"), "9", None),
@@ -121,7 +132,7 @@ def test_upserting_users_survives_stops(spark, members, filled, with_stops):
 
 def test_ids_hold_when_another_load_runs_between_a_stop_and_the_restart(spark, members, filled, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(Table, "upsert", lambda *_: 1 / 0)
+        patch.setattr(Table, "merge", lambda *_, **__: 1 / 0)
         upsert_users(spark, members, filled.root)
     upsert_users(spark, write_text(tmp_path / "other.csv", MEMBER_HEADER, "new,20180101,1"), filled.root)
     upsert_users(spark, members, filled.root)
@@ -131,7 +142,7 @@ def test_ids_hold_when_another_load_runs_between_a_stop_and_the_restart(spark, m
 
 def test_merging_subscriptions_survives_stops(spark, filled, tmp_path, with_stops):
     stored = [(1, 10, "2024-01-01", "30", "8.49"), (2, 30, "2024-01-01", "7", "0.00")]
-    filled.subscriptions.append(frame(spark, schemas.SUBSCRIPTIONS, stored), "earlier")
+    filled.subscriptions.append(frame(spark, schemas.SUBSCRIPTIONS, stored))
     staged = write_text(
         tmp_path / "staged.csv",
         "row_no,sub_id,user_id,start_ts,price,cancel_ts",
@@ -145,10 +156,78 @@ def test_merging_subscriptions_survives_stops(spark, filled, tmp_path, with_stop
     with pytest.raises(RefusedRowsError):
         merge_subscriptions(spark, staged, filled.root, strict=True)
     counts = with_stops(lambda: merge_subscriptions(spark, staged, filled.root))
-    assert counts == {"inserted": 1, "replaced": 1, "refused": 3}
+    assert counts == {"files": 1, "read": 6, "inserted": 1, "replaced": 1, "superseded": 1, "refused": 3}
     assert rows_of(filled.subscriptions.read()) == [
         (1, 10, at("2024-01-01"), None, Decimal("8.50"), at("2024-02-01")),
         (2, 30, at("2024-01-01"), "7", Decimal("0.00"), None),
         (3, None, at("2024-03-01"), None, None, None),
     ]
     assert rows_of(filled.quarantine.read(), "reason") == [("invalid_price",), ("missing_sub_id",), ("unknown_user",)]
+
+
+def test_added_files_give_the_tables_of_one_clean_run(spark, members, payments, warehouse, tmp_path):
+    inputs, clean = (f"{tmp_path}/members*.csv", f"{tmp_path}/payments*.csv"), Warehouse(spark, tmp_path / "clean")
+    load_core_tables(spark, *inputs, warehouse.root)
+    ids = rows_of(warehouse.subscriptions.read(), "user_id", "sub_id")
+    header = Path(payments).read_text().splitlines()[0]
+    write_text(tmp_path / "payments2.csv", header, "30,A,50,20170801,20170831", "30,+z,9,20170101,20170131")
+    assert load_core_tables(spark, *inputs, warehouse.root)["files"] == 1
+    write_text(tmp_path / "members2.csv", MEMBER_HEADER, "x,20170301,7")
+    assert load_core_tables(spark, *inputs, warehouse.root)["users"] == 1
+    assert load_core_tables(spark, *inputs, warehouse.root) == {"files": 0}
+    load_core_tables(spark, *inputs, clean.root)
+    for table, expected in zip(warehouse.core_tables(), clean.core_tables()):
+        assert rows_of(table.drop("sub_id")) == rows_of(expected.drop("sub_id"))
+    assert set(ids) < set(rows_of(warehouse.subscriptions.read(), "user_id", "sub_id"))
+
+
+def test_a_corrected_subscription_is_not_derived_anew(spark, members, payments, warehouse, tmp_path):
+    load_core_tables(spark, members, payments, warehouse.root)
+    warehouse.subscriptions.merge(warehouse.subscriptions.read().where("user_id = 1").drop("price"), "sub_id")
+    corrected = rows_of(warehouse.subscriptions.read())
+    load_core_tables(spark, write_text(tmp_path / "more.csv", MEMBER_HEADER, "y,20170301,7"), payments, warehouse.root)
+    assert rows_of(warehouse.subscriptions.read()) == corrected
+
+
+def test_other_options_for_loaded_files_are_an_error(spark, members, warehouse):
+    upsert_users(spark, members, warehouse.root)
+    with pytest.raises(ValueError, match="was taken with the options"):
+        upsert_users(spark, members, warehouse.root, strict=True)
+
+
+def test_line_breaks_in_quoted_cells_need_no_option(spark, warehouse, tmp_path):
+    lines = ['a,20240101,7,"Three', "phantom,20240101,7,no", 'lines"', "b,20240101,7,"]
+    members = write_text(tmp_path / "members.csv", f"{MEMBER_HEADER},referrer", *lines)
+    export_id_map(spark, members, f"{tmp_path}/map", strict=True)
+    load_core_tables(spark, members, None, warehouse.root, strict=True)
+    exported = read_export(spark, f"{tmp_path}/map", schemas.ID_MAP)
+    assert rows_of(exported) == rows_of(warehouse.id_map.read()) == [("a", 0), ("b", 1)]
+
+
+def test_broken_member_and_payment_lines_are_refused_with_their_text(spark, payments, warehouse, tmp_path):
+    # These lines are damaged on purpose.
+    broken = ['2,cut,20240101,"7', "3,short", '4,also cut,"2024']
+    members = write_text(tmp_path / "m.csv", f"row_no,{MEMBER_HEADER}", *broken, "1,b,20240101,7", "x,b,20200101,1")
+    Path(payments).write_text(Path(payments).read_text() + "365,b,1")
+    with pytest.raises(RefusedRowsError, match="3 malformed lines"):
+        export_id_map(spark, members, f"{tmp_path}/map", strict=True)
+    counts = load_core_tables(spark, members, payments, warehouse.root)
+    assert (counts["read"], counts["quarantined"]) == (12, 5)
+    lines = [record["malformed_line"] for record in quarantined(warehouse, "malformed_line")]
+    assert lines == sorted([*broken, "365,b,1"])
+    assert quarantined(warehouse, "invalid_row_no")[0]["row_no"] == "x"
+    assert rows_of(warehouse.id_map.read()) == [("b", 0)]
+    assert rows_of(warehouse.subscriptions.read(), "user_id", "plan") == [(0, "120")]
+
+
+def test_broken_staged_lines_leave_stored_subscriptions_alone(spark, filled, tmp_path):
+    filled.subscriptions.append(frame(spark, schemas.SUBSCRIPTIONS, [(1, 10, "2024-01-01", "30", "8.49")]))
+    stored = rows_of(filled.subscriptions.read())
+    # These lines are damaged on purpose.
+    lines = ["x,1,10,20240101,7", ",1,10,20240101,7", "3,1,10,20240101"]
+    staged = write_text(tmp_path / "staged.csv", "row_no,sub_id,user_id,start_ts,plan", *lines)
+    with pytest.raises(RefusedRowsError, match="invalid_row_no.*malformed_line"):
+        merge_subscriptions(spark, staged, filled.root, strict=True)
+    assert merge_subscriptions(spark, staged, filled.root)["refused"] == 3
+    assert rows_of(filled.subscriptions.read()) == stored
+    assert quarantined(filled, "malformed_line") == [{"malformed_line": lines[2]}]

@@ -39,7 +39,7 @@ def test_file_order_survives_splitting(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", "200")
     write_text(tmp_path / "a.csv", "name,size", *[f"x,{number}" for number in range(100)])
     write_text(tmp_path / "b.csv", "size,name", *[f"{number},x" for number in range(100, 400)])
-    rows = InputFiles(spark, str(tmp_path)).read_in_order(WANTED)
+    rows = InputFiles(spark, str(tmp_path)).read(WANTED, extras=["position"])
     assert rows.rdd.getNumPartitions() > 5
     assert [row.size for row in rows.orderBy("position").collect()] == list(range(400))
 
@@ -48,6 +48,9 @@ def test_partitioned_parquet_is_an_input_too(spark, tmp_path):
     schema = schemas.columns(name=TEXT, delivered_on=DAY)
     frame(spark, schema, [("a", "2024-01-02")]).write.partitionBy("delivered_on").parquet(f"{tmp_path}/log")
     assert rows_of(InputFiles(spark, f"{tmp_path}/log").read(schema)) == [("a", on("2024-01-02"))]
+    chosen = InputFiles(spark, f"{tmp_path}/log", only=InputFiles(spark, f"{tmp_path}/log").files)
+    frame(spark, schema, [("b", "2024-01-03")]).write.partitionBy("delivered_on").parquet(f"{tmp_path}/log", "append")
+    assert rows_of(chosen.read(schema)) == [("a", on("2024-01-02"))]
 
 
 def test_an_export_loses_nothing(spark, tmp_path):

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortline.functions.dates import month_of, plus_days
 from cohortline.jobs.adoption import adopt_tables
+from cohortline.jobs.maintenance import compact_table
 from cohortline.operators import funnel, retention, screening, sessions
 from cohortline.operators.event_files import normalize_events
 from cohortline.operators.listening import dated_sessions, plausible_seconds
@@ -22,7 +23,7 @@ from cohortline.sources.folder import SCHEMAS, read_core_tables, read_table
 from cohortline.sources.warehouse import Warehouse
 from cohortline.streaming import events, listening, onboarding, payments
 from cohortline.streaming.runtime import Feed
-from tests.helpers import arrow_table, at, rows_of, write_text
+from tests.helpers import arrow_table, at, frame, on, rows_of, shuffled_bytes, write_text
 from tests.odd_tables import odd_tables
 
 STORED = ("app_users", "app_events", "subscriptions")
@@ -52,9 +53,7 @@ def deliver(tmp_path):
 
 
 @pytest.fixture
-def replay(warehouse, deliver, with_stops, monkeypatch):
-    monkeypatch.setattr("cohortline.sources.table.MAX_OPEN_BATCHES", 2)
-
+def replay(warehouse, deliver, with_stops):
     def run(stream, *names):
         tables = {name: random.Random(name).sample(rows, len(rows)) for name, rows in odd_tables().items()}
         for wave in range(3):
@@ -85,6 +84,55 @@ def test_retention(spark, odd_folder, warehouse, replay):
     assert rows_of(events.live_retention(warehouse).read()) == rows_of(expected)
 
 
+def test_a_user_who_arrives_after_their_events_is_counted(spark, warehouse, deliver):
+    for user_id, active in ((1, [1, 2]), (2, [1])):
+        warehouse.users.append(frame(spark, SCHEMAS["app_users"], [(user_id, "2024-01-01")]))
+        feed = deliver("app_events", [(0, user, "2024-01-02", "activate") for user in active])
+        events.track_retention(feed, warehouse).awaitTermination()
+    assert rows_of(events.live_retention(warehouse).read()) == [(on("2024-01-01"), 0, 2, 100.0)]
+
+
+@pytest.mark.parametrize(
+    ("stream", "names"),
+    [
+        (events.track_retention, ["app_events"]),
+        (events.track_visits, ["app_events"]),
+        (onboarding.track_funnel, STORED),
+        (onboarding.track_missed_activations, STORED[:2]),
+    ],
+)
+def test_a_small_batch_shuffles_no_more_after_a_large_history(spark, tmp_path, deliver, configure, stream, names):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    def arrive(users, day):
+        kinds = ("session_start", "activate")
+        rows = {
+            "app_users": [(user, "2024-01-01") for user in users if user % 2],
+            "app_events": [(0, user, f"2024-01-0{day}", kind) for user in users for kind in kinds[:day]],
+            "subscriptions": [(0, user, f"2024-01-0{day}") for user in users],
+        }
+        return [deliver(name, rows[name]) for name in names]
+
+    shuffled = []
+    for run, history in enumerate([range(20), range(20_000)]):
+        warehouse = Warehouse(spark, tmp_path / f"warehouse-{run}")
+        warehouse.users.append(frame(spark, SCHEMAS["app_users"], [(user, "2024-01-01") for user in history]))
+        own_files = f"file-[{2 * run}{2 * run + 1}]"
+        for users, day in ((history, 1), (range(10), 2)):
+            feeds = [Feed(f"{feed.path}/{own_files}", "parquet") for feed in arrive(users, day)]
+            before = shuffled_bytes(spark)
+            stream(*feeds, warehouse).awaitTermination()
+        shuffled.append(shuffled_bytes(spark) - before)
+    assert 0 < shuffled[1] <= 1.05 * shuffled[0]
+
+
+def test_released_sessions_are_retired(warehouse, deliver):
+    sessions = deliver("app_events", [(0, user, "2024-01-02", "session_start") for user in (1, 1, 1, 2)])
+    for users, waiting in (([], 4), ([(1, "2024-01-01")], 1)):
+        onboarding.track_missed_activations(deliver("app_users", users), sessions, warehouse).awaitTermination()
+        assert onboarding.early_sessions(warehouse).read().count() == waiting
+
+
 def test_visits(spark, odd_folder, warehouse, replay):
     replay(events.track_visits, "app_events")
     expected = sessions.visits(read_table(spark, odd_folder, "app_events"))
@@ -95,6 +143,7 @@ def test_a_late_event_joins_two_visits_across_months(warehouse, deliver):
     for times in (["2024-01-31 23:40:00", "2024-02-01 00:40:00"], ["2024-02-01 00:10:00"]):
         feed = deliver("app_events", [(hash(time), 1, time, "signup") for time in times])
         events.track_visits(feed, warehouse).awaitTermination()
+        compact_table(warehouse.spark, warehouse.root, "visits")
     assert rows_of(events.visits(warehouse).read()) == [(1, at("2024-01-31 23:40:00"), at("2024-02-01 00:40:00"), 3)]
 
 
@@ -133,7 +182,7 @@ def test_funnel(spark, odd_folder, warehouse, replay):
     published = onboarding.live_funnel(warehouse)
     expected = funnel.funnel_by(read_core_tables(spark, odd_folder))
     assert rows_of(published.read()) == rows_of(expected, *published.schema.names)
-    assert len(published.receipts()) == 3
+    assert published.manifest.version == 3
 
 
 def test_missed_activations(spark, odd_folder, warehouse, replay):

@@ -6,11 +6,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from cohortline import schemas
+from cohortline.jobs.adoption import adopt_tables
 from cohortline.schemas import LONG, TEXT, TIME
 from cohortline.sources.files import Files
-from cohortline.sources.receipts import APPEND, Receipt, ReceiptBook
+from cohortline.sources.manifest import Label, Manifests
 from cohortline.sources.snapshot import Snapshot
 from cohortline.sources.table import Table
+from cohortline.sources.warehouse import Warehouse
+from cohortline.streaming.changes import ChangeLog
 from tests.helpers import at, frame, on, rows_of
 
 NOTES = schemas.columns(id=LONG, time=TIME, text=TEXT)
@@ -23,9 +26,9 @@ def path(tmp_path):
 
 
 def test_a_label_is_written_once(spark, path):
-    Table(spark, path, NOTES).append(frame(spark, "text string, id int", [("a", 1)]), "first", origin="test")
+    Table(spark, path, NOTES).append(frame(spark, "text string, id int", [("a", 1)]), Label("first"), origin="test")
     reopened = Table(spark, path, NOTES)
-    receipt = reopened.append(frame(spark, NOTES, [(2,), (3,)]), "first")
+    receipt = reopened.append(frame(spark, NOTES, [(2,), (3,)]), Label("first"))
     assert (receipt.rows, receipt.notes) == (1, {"origin": "test"})
     assert rows_of(reopened.read()) == [(1, None, "a")]
 
@@ -34,16 +37,16 @@ def test_a_new_table_is_empty_and_typed(spark, path):
     table = Table(spark, path, NOTES)
     table.create()
     table.create()
-    assert len(table.receipts()) == 1
+    assert table.manifest.version == 1
     assert table.read().dtypes == frame(spark, NOTES, []).dtypes
     assert table.read().collect() == []
 
 
 def test_an_unfinished_write_is_invisible(spark, path, monkeypatch):
     table = Table(spark, path, NOTES)
-    table.append(frame(spark, NOTES, [(1,)]), "first")
+    table.append(frame(spark, NOTES, [(1,)]))
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(ReceiptBook, "add", lambda *_: 1 / 0)
+        patch.setattr(Manifests, "commit", lambda *_, **__: 1 / 0)
         table.replace(frame(spark, NOTES, [(2,)]))
     assert rows_of(table.read(), "id") == [(1,)]
     assert len(table.unused_folders()) == 1
@@ -51,70 +54,85 @@ def test_an_unfinished_write_is_invisible(spark, path, monkeypatch):
 
 def test_a_reader_keeps_its_rows_through_a_replacement(spark, path):
     table = Table(spark, path, NOTES)
-    table.append(frame(spark, NOTES, [(1,)]), "first")
+    table.append(frame(spark, NOTES, [(1,)]))
     earlier = table.read()
-    table.replace(earlier.selectExpr("id + 1 AS id"), "second")
-    assert rows_of(earlier, "id") == rows_of(table.read(before="second"), "id") == [(1,)]
+    table.replace(earlier.selectExpr("id + 1 AS id"))
+    assert rows_of(earlier, "id") == [(1,)]
     assert rows_of(table.read(), "id") == [(2,)]
 
 
-def test_two_writers_cannot_commit_the_same_number(spark, path):
-    first, second = (ReceiptBook(Files(spark, path), path) for _ in range(2))
-    first.add(0, Receipt("mine", APPEND))
+def test_two_writers_cannot_commit_the_same_version(spark, path):
+    first, second = (Manifests(Files(spark, path), path) for _ in range(2))
+    base = second.latest()
+    first.commit(base, rows=1)
     with pytest.raises(FileExistsError):
-        second.add(0, Receipt("theirs", APPEND))
-    assert [receipt.label for receipt in second.read()] == ["mine"]
-
-
-@pytest.mark.parametrize("open_upserts", [2, 32])
-@pytest.mark.parametrize("layout", [{"key": ["id"]}, {"key": ["id", "time"], "monthly_by": "time"}])
-def test_upserts_and_removals(spark, path, monkeypatch, layout, open_upserts):
-    monkeypatch.setattr("cohortline.sources.table.MAX_OPEN_BATCHES", open_upserts)
-    table = Table(spark, path, NOTES, **layout)
-    table.append(frame(spark, NOTES, [(1, "2024-01-05", "a"), (2, "2024-02-05", "b"), (3, "2024-02-06", "c")]), "0")
-    table.upsert(frame(spark, CHANGES, [(2, "2024-02-05", "B"), (3, "2024-02-06", None, True)]), "1")
-    table.upsert(frame(spark, NOTES, [(2, "2024-02-05", None), (4, "2024-03-05", "d")]), "2")
-    assert rows_of(table.read(), "id", "text") == [(1, "a"), (2, None), (4, "d")]
-    table.upsert(frame(spark, CHANGES, [(3, "2024-02-06", "back"), (4, "2024-03-05", None, True)]), "3")
-    assert rows_of(table.read(), "id", "text") == [(1, "a"), (2, None), (3, "back")]
-    assert rows_of(table.read(before="2"), "id", "text") == [(1, "a"), (2, "B")]
-
-
-def test_only_touched_months_are_read_and_rewritten(spark, path, monkeypatch):
-    monkeypatch.setattr("cohortline.sources.table.MAX_OPEN_BATCHES", 1)
-    table = Table(spark, path, NOTES, key=["id", "time"], monthly_by="time")
-    table.append(frame(spark, NOTES, [(1, "2024-01-05"), (2, "2024-02-05")]), "first")
-    january = table.read(months=[on("2024-01-01")]).inputFiles()
-    table.upsert(frame(spark, NOTES, [(3, "2024-02-06")]), "second")
-    assert len(january) == 1
-    assert table.read(months=[on("2024-01-01")]).inputFiles() == january
-    assert len(table.read().inputFiles()) == 2
-    assert [Path(folder).name[:14] for folder in table.unused_folders()] == ["month=2024-02-", "batch=00000001"]
-
-
-def test_small_appends_are_merged_and_larger_ones_left_alone(spark, path, monkeypatch):
-    monkeypatch.setattr("cohortline.sources.table.MAX_OPEN_BATCHES", 3)
+        second.commit(base, rows=2)
+    assert second.latest().rows == 1
+
+
+def test_opening_a_table_reads_one_file_however_long_its_history(spark, path, monkeypatch):
+    table, opened = Table(spark, path, NOTES), []
+    table.append(frame(spark, NOTES, [(1,)]))
+    for number in range(100):
+        table.mark(Label("stream", number))
+    read_line = Files.read_line
+    monkeypatch.setattr(Files, "read_line", lambda files, file: opened.append(file) or read_line(files, file))
+    assert rows_of(Table(spark, path, NOTES).read(), "id") == [(1,)]
+    assert [Path(file).name for file in opened] == ["00000101.json"]
+    with pytest.raises(ValueError, match="already has its write 99"):
+        table.append(frame(spark, NOTES, [(2,)]), Label("stream", 0))
+
+
+def test_a_merge_replaces_by_key_and_generates_missing_ones(spark, path):
     table = Table(spark, path, NOTES, serial="id")
-    table.append(spark.range(100).selectExpr("'large' AS text"), "large")
-    [large] = table.read().inputFiles()
-    for label in "abca":
-        table.append(frame(spark, "text string", [(label,)]), label)
-    assert rows_of(table.read()) == rows_of(table.written_rows().drop("removed"))
-    assert table.read().count() == 103
-    assert len(table.read().inputFiles()) == 2 and large in table.read().inputFiles()
-    assert len(table.unused_folders()) == 3
+    table.append(frame(spark, NOTES, [(1, None, "a"), (2, "2024-02-05", "b")]))
+    table.merge(frame(spark, NOTES, [(2, None, "B"), (None, None, "c")]), "id")
+    assert rows_of(table.read())[:2] == [(1, None, "a"), (2, None, "B")]
+    assert rows_of(table.read().where("id > 2"), "text") == [("c",)]
+
+
+@pytest.mark.parametrize("compacting", [False, True])
+def test_a_change_log_shows_the_latest_row_of_each_key(spark, path, compacting):
+    log = ChangeLog(Warehouse(spark, path), "notes", NOTES, ["id", "time"], monthly_by="time")
+    batches = [
+        [(1, "2024-01-05", "a"), (2, "2024-02-05", "b"), (3, "2024-02-06", "c")],
+        [(2, "2024-02-05", "B"), (3, "2024-02-06", None, True)],
+        [(2, "2024-02-05", None), (4, "2024-03-05", "d")],
+        [(3, "2024-02-06", "back"), (4, "2024-03-05", None, True)],
+    ]
+    for number, changes in enumerate(batches):
+        log.record(frame(spark, CHANGES, changes), Label("stream", number))
+        if compacting:
+            log.compact()
+    assert rows_of(log.read(), "id", "text") == [(1, "a"), (2, None), (3, "back")]
+    assert rows_of(log.read(among=spark.range(3, 9)), "id", "text") == [(3, "back")]
+    assert len(log.read(months=[on("2024-01-01")]).inputFiles()) == 1
+    assert log.table.manifest.rows == (3 if compacting else 9)
+
+
+def test_plain_sql_sees_the_current_tables_through_the_catalog(spark, path, odd_folder):
+    Warehouse(spark, path).create_tables("shop")
+    assert spark.sql("SELECT * FROM shop.events JOIN shop.users USING (user_id)").collect() == []
+    adopt_tables(spark, odd_folder, path)
+    warehouse = Warehouse(spark, path)
+    for time in ("2031-01-05", "2031-02-05"):
+        warehouse.events.append(frame(spark, schemas.EVENTS, [(None, 1, time, "signup")]))
+    warehouse.subscriptions.merge(warehouse.subscriptions.read().drop("plan"), "sub_id")
+    for name, rows in warehouse.core_tables()._asdict().items():
+        assert spark.table(f"shop.{name}").dtypes == rows.dtypes
+        assert rows_of(spark.sql(f"SELECT * FROM shop.{name}")) == rows_of(rows) != []
 
 
 def test_files_are_sorted(spark, path):
     rows = [(number, f"2024-0{number % 2 + 1}-05", str(number * 7 % 10)) for number in range(40)]
-    Table(spark, path, NOTES, monthly_by="time", sorted_by=["text"]).append(frame(spark, NOTES, rows), "first")
+    Table(spark, path, NOTES, monthly_by="time", sorted_by=["text"]).append(frame(spark, NOTES, rows))
     texts = [pq.ParquetFile(file).read()["text"].to_pylist() for file in Path(path).rglob("*.parquet")]
     assert len(texts) == 2 and all(column == sorted(column) for column in texts)
 
 
 def test_a_row_without_its_month_is_refused(spark, path):
     with pytest.raises(Exception, match="time must not be null"):
-        Table(spark, path, NOTES, monthly_by="time").append(frame(spark, NOTES, [(1,)]), "first")
+        Table(spark, path, NOTES, monthly_by="time").append(frame(spark, NOTES, [(1,)]))
 
 
 def test_generated_ids_continue_after_adopted_ones(spark, path, tmp_path):
@@ -122,10 +140,10 @@ def test_generated_ids_continue_after_adopted_ones(spark, path, tmp_path):
     frame(spark, NOTES, [(2**40, "2024-01-05"), (7, "2024-02-05")]).write.parquet(str(existing))
     files = sorted(existing.iterdir())
     table = Table(spark, path, NOTES, serial="id", monthly_by="time")
-    assert table.adopt(str(existing)).rows == table.adopt(str(existing)).rows == 2
+    assert table.adopt(str(existing)) == table.adopt(str(existing)) == 2
     for label in ("a", "empty", "b"):
         rows = [] if label == "empty" else [("2024-02-01", label), ("2024-03-01", label)]
-        table.append(frame(spark, "time timestamp_ntz, text string", rows), label)
+        table.append(frame(spark, "time timestamp_ntz, text string", rows))
     assert [text for _, _, text in rows_of(table.read())] == [None, None, "a", "a", "b", "b"]
     assert table.read().select("id").distinct().count() == 6
     assert rows_of(table.read(months=[on("2024-01-01")])) == [(2**40, at("2024-01-05"), None)]
@@ -149,5 +167,4 @@ def test_a_catalog_view_follows_the_snapshot(spark, path):
     snapshot.publish_as("default.latest_result")
     assert spark.table("latest_result").collect() == [(0,)]
     snapshot.refresh()
-    snapshot.publish_as("default.latest_result")
     assert rows_of(spark.table("latest_result"), "renamed") == [(0,), (1,)]
