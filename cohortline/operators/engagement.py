@@ -18,6 +18,7 @@ from cohortline.operators.retention import active_months, cohorts
 from cohortline.operators.skew import hot_keys, lookup
 from cohortline.operators.timeline import condense_hot, with_running_max
 from cohortline.schemas import TIME
+from cohortline.session import pin
 
 _NEVER = "200000-01-01"
 
@@ -126,7 +127,7 @@ def paid_vs_free_activity(tables: CoreTables) -> DataFrame:
     )
     paid_until = F.coalesce("cancel_ts", F.lit(_NEVER).cast(TIME)).alias("paid_until")
     starts = of_users(tables.subscriptions).select("user_id", F.col("start_ts").alias("time"), paid_until)
-    facts = union_all([sessions, starts])
+    facts = pin(union_all([sessions, starts]))
     hot_users = hot_keys(facts, "user_id")
     per_instant = [F.sum("sessions").alias("sessions"), F.max("paid_until").alias("paid_until")]
     moments = condense_hot(facts, hot_users, lambda rows: rows.groupBy("user_id", "time").agg(*per_instant))

@@ -80,6 +80,13 @@ def subscription_totals(subscriptions: DataFrame) -> DataFrame:
     )
 
 
+def funnel_step(deadlines: Deadlines = STANDARD_DEADLINES) -> Column:
+    """The last stage that a user reached in time without missing one."""
+    activated = in_time("first_activation_ts", deadlines.activation_days)
+    subscribed = in_time("first_sub_ts", deadlines.subscription_days)
+    return F.when(~activated, "Signup").when(~subscribed, "Activated").otherwise("Subscribed")
+
+
 def user_milestones(tables: CoreTables, deadlines: Deadlines = STANDARD_DEADLINES) -> DataFrame:
     """Every user with their first activation, subscription totals, 0/1 flags and funnel step.
 
@@ -88,7 +95,6 @@ def user_milestones(tables: CoreTables, deadlines: Deadlines = STANDARD_DEADLINE
     """
     activated = in_time("first_activation_ts", deadlines.activation_days)
     subscribed = in_time("first_sub_ts", deadlines.subscription_days)
-    step = F.when(~activated, "Signup").when(~subscribed, "Activated").otherwise("Subscribed")
     return (
         tables.users.join(first_activations(tables.events), "user_id", "left")
         .join(subscription_totals(tables.subscriptions), "user_id", "left")
@@ -98,7 +104,7 @@ def user_milestones(tables: CoreTables, deadlines: Deadlines = STANDARD_DEADLINE
                 "churned": F.zeroifnull("churned"),
                 deadlines.activated: activated.cast("int"),
                 deadlines.subscribed: subscribed.cast("int"),
-                "funnel_step": step,
+                "funnel_step": funnel_step(deadlines),
             }
         )
     )

@@ -7,6 +7,7 @@ from cohortline.functions.dates import MICROS_PER_SECOND, micros_between, plus_m
 from cohortline.operators.core import events_of_type, of_users
 from cohortline.operators.skew import hot_keys
 from cohortline.operators.timeline import condense_hot, with_next
+from cohortline.session import pin
 
 VISIT_GAP_MINUTES = 30
 
@@ -14,11 +15,11 @@ VISIT_GAP_MINUTES = 30
 def session_lengths(events: DataFrame) -> DataFrame:
     """One row per session start, with its end if that is the very next event on the device.
 
-    Starts come before ends at equal times, and repeated events count once.
+    Starts come before ends at equal times, and repeated events count once. The events are scanned
+    once; hot and other users are told apart in the narrow result of that.
     """
-    marks = events_of_type(events, "session_start", "session_end").select(
-        "user_id", "device", "event_ts", (F.col("event_type") == "session_end").alias("is_end")
-    )
+    is_end = (F.col("event_type") == "session_end").alias("is_end")
+    marks = pin(events_of_type(events, "session_start", "session_end").select("user_id", "device", "event_ts", is_end))
     hot_users, order = hot_keys(marks, "user_id"), ["event_ts", "is_end"]
     linked = with_next(condense_hot(marks, hot_users, DataFrame.distinct), ["user_id", "device"], order, hot_users)
     is_last_copy = F.col("next") != F.struct(*order)

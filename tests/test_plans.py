@@ -5,7 +5,7 @@ import re
 import pytest
 
 from cohortline.plans.catalog import QUERIES, statement_of
-from tests.helpers import assert_matches_statement, physical_plan
+from tests.helpers import assert_matches_statement, physical_plan, plans_run
 
 STATED = [name for name in QUERIES if statement_of(name)]
 
@@ -22,8 +22,8 @@ SORTED = {
     "retention_matrix",
 }
 
-# These broadcast a table with one row per calendar month.
-BROADCAST_BY_DESIGN = {"event_cohort_offsets", "subscription_churn_flags"}
+# These broadcast a table with one row per calendar month, or a bitmap of bounded size.
+BROADCAST_BY_DESIGN = {"event_cohort_offsets", "segment_dashboard", "subscription_churn_flags"}
 
 
 def check(spark, name, folder):
@@ -67,3 +67,16 @@ def test_the_log_is_parsed_once_and_shuffled_once(spark, odd_folder):
     assert plan.count("octet_length") == 1
     assert plan.count("Exchange") == 1
     assert "ReadSchema: struct<msno:string,date:string>" in plan
+
+
+@pytest.mark.parametrize("name", ["session_lengths", "paid_vs_free_activity", "segment_dashboard"])
+def test_the_events_are_scanned_once(spark, odd_folder, large_data_plans, configure, name):
+    configure("spark.sql.adaptive.enabled", "false")
+    with plans_run(spark) as plans:
+        QUERIES[name](spark, odd_folder).collect()
+    assert len(re.findall(r"Location:.*app_events", "".join(plans))) == 1
+
+
+def test_the_approximate_heatmap_never_groups_by_user(spark, odd_folder, large_data_plans):
+    plan = physical_plan(QUERIES["approx_cohort_retention"](spark, odd_folder))
+    assert "partial_hll_sketch_agg" in plan and not re.search(r"keys=\[[^]]*user_id", plan)
