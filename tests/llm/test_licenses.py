@@ -46,7 +46,8 @@ def test_seeds_lose_no_match_that_brute_force_finds(spark):
 
 
 def test_spans_point_into_the_original_text(spark):
-    texts = ["😀 Under the MIT\n * Licence.", "submit licenses", f"{prose(0, 100_000)} Apache-License", "mit-license" * 2]
+    texts = ["😀 Under the MIT\n * Licence.", "submit licenses", f"{prose(0, 100_000)} Apache-License"]
+    texts += ["mit-license" * 2]
     found = by_id(find_notices(documents(spark, texts)))
     quoted = [[(m.label, text[m.start : m.end], m.edits) for m in found[at].notices] for at, text in enumerate(texts)]
     assert quoted == [[("mit", "MIT\n * Licence", 1)], [], [("apache", "Apache-License", 0)], []]

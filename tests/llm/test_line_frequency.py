@@ -29,7 +29,7 @@ def normal(line):
 
 
 def test_measures_equal_brute_force(spark):
-    parts = ["a ", "b ", "a\n", "<é😀>\t", "\r\n", "\x0b", " "]
+    parts = ["a ", "b ", "a\n", "<é😀>\t", "\r\n", "\x0b", "\u00a0"]
     texts = ["".join(random.Random(seed).choices(parts, k=seed)) for seed in range(150)]
     texts += [f"a b c d e {prose(0, words)} a b c d e" for words in (39, 40)]
     texts += ["a a a a a", "a a a a a a", prose(0, 60_000, vocabulary=12), *corpora.ODD_TEXTS]

@@ -25,10 +25,12 @@ LAYOUTS = {
         <div class=post-header>{headline}</div>{body}</div>
         <div class=ad-slot>{own}</div><div class="comment"><p>{own}</div></div><div class=x>All rights kept</div>""",
     "unnamed": """<div class=a>Welcome<br>We use cookies</div><div class=b><div class=c>{headline}{body}
-        <div class=d>Print this</div><p>Tell a friend</div><div class=e><p>{own}</p></div></div><div class=f>Imprint</div>""",
+        <div class=d>Print this</div><p>Tell a friend</div><div class=e><p>{own}</p></div></div>
+        <div class=f>Imprint</div>""",
     "flat": """<p>Welcome<p>Menu</p>{headline}{body}<ul><li><a href="/next">{own}</a></ul><p>Imprint""",
     "table": """<form><table><tr><td>Welcome<td>{headline}{body}<tr><td>Imprint</table></form>""",
 }
+SOUP = '<p> </p> <div> </div> <li> <td> <b> </b> <h1> <nav> <article> <svg> x < " ='.split()
 
 
 @settings(deadline=None, max_examples=300)
@@ -50,7 +52,7 @@ def test_the_alignment_is_a_longest_common_subsequence(left, right):
         ('<title>t</title><script>"</p>"</SCRIPT ><style>p{}</style><!-- <p>x -->a<svg><text>s</text></svg>', ["a"]),
         ('<a title="1 > 0">a</a> < b </i></div><svg/>c<!-- never closed', ["a < b", "c"]),
         ("<ul><li>a<ul><li>b</ul>c<li>d</ul><select><option>x</select><p", ["a", "b", "c", "d"]),
-        (f"&#{'9' * 5_000};", ["�"]),
+        (f"&#{'9' * 5_000};", ["\ufffd"]),
     ],
     ids=["text", "invisible", "broken", "lists", "huge reference"],
 )
@@ -59,7 +61,7 @@ def test_lines_of_a_page(source, lines):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <td> <b> </b> <h1> <nav> <article> <svg> x < \" =".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_gives_tidy_lines(parts):
     text = article_text(Page("".join(parts)), {0, 1}, {0})
     assert text == "\n".join(line.strip() for line in text.split("\n") if line)

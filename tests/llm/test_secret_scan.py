@@ -40,7 +40,8 @@ def results_for(spark, tokens):
 
 
 def test_shaped_secrets_equal_the_patterns(spark):
-    parts = ["token", "PassWord", "api_key", "ſecret", "=", " : ", "'", "abc", "0123456789ab", "AKIA", "TEST0000", "😀", " "]
+    parts = ["token", "PassWord", "api_key", "ſecret", "=", " : ", "'", "abc"]
+    parts += ["0123456789ab", "AKIA", "TEST0000", "😀", " "]
     texts = ["".join(random.Random(seed).choices(parts, k=seed)) for seed in range(300)]
     texts += ["token=token: abcdefg", "a" * 23, "a" * 24, "é token = 'made-up' " * 3_000, *corpora.ODD_TEXTS]
     found = by_id(find_secrets(documents(spark, texts)))
@@ -95,7 +96,7 @@ def test_tokens_are_cleared_by_the_weighted_step_up_rule(spark):
 
 def test_redaction_and_odd_rows(spark):
     cases = [
-        (f"﻿😀 token='{'ab12' * 8}'﻿ AKIA{'TEST' * 4}", "﻿😀 token='#'﻿ #"),
+        (f"\ufeff😀 token='{'ab12' * 8}'\ufeff AKIA{'TEST' * 4}", "\ufeff😀 token='#'\ufeff #"),
         (f"secret=x.{'0' * 24}.y {'f' * 24}!", "secret=# #!"),
         ("é passwd=made-up " * 3_000, "é passwd=# " * 3_000),
         *zip(corpora.ODD_TEXTS, corpora.ODD_TEXTS),
