@@ -23,7 +23,7 @@ class _WithItsClass:
 
 
 def share(spark: SparkSession, value: object) -> Broadcast:
-    """Broadcast an object of bounded size. A worker keeps it, and what it remembers, from task to task."""
+    """Broadcast an object of bounded size. A worker keeps it, and what it has built, from task to task."""
     return spark.sparkContext.broadcast(_WithItsClass(value))
 
 

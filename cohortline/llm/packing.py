@@ -30,7 +30,7 @@ WINDOW_TOKENS = 2048
 MAX_BROADCAST_RUNS = 1_000_000
 
 _CREDIT_PER_TOKEN = 1 << 16
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)

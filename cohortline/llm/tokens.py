@@ -1,31 +1,40 @@
-"""Token ids of whole texts, with each distinct word tokenized only once."""
+"""Token ids of whole texts, with each distinct word of a batch tokenized only once."""
 
 import json
 import os
+import re
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from tokenizers import Tokenizer
 
-from cohortline.llm.batches import bounds_of, pack, unpack
+from cohortline.llm.batches import bounds_of, byte_sizes, pack, slices, unpack
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-_REMEMBERED_WORDS = 600_000
-_REMEMBERED_WORD_BYTES = 48
-_WORDS_PER_CALL = 10_000
+# How byte-level BPE splits a text before merging, and the character that spells each byte in its vocabulary.
+_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_INVISIBLE = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+_BYTE_OF = {chr(256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte): byte for byte in range(256)}
+
 # In UTF-8, every white-space character beyond ASCII starts with one of these bytes.
 _SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
+# From this lead byte on, libraries built on different Unicode versions disagree about what is a letter.
+_FIRST_UNSETTLED_LEAD = 0xE0
+_PLAIN_WORD_BYTES = 64
+_BYTES_PER_CALL = 256 << 10
 
 
 class Encoder:
     """Gives the ids of a ``tokenizers`` file without special tokens, followed by ``end_id``.
 
-    Byte-level BPE never merges across the last white space before a word. Texts are cut there and
-    the ids of the parts are remembered. Any other kind of tokenizer gets each text in one piece.
-    The file, by default the 50k byte-level one in ``TOKENIZER_DIR``, is read only where the job starts.
+    Byte-level BPE never merges across the last white space before a word, so texts are cut there.
+    Plain words go to ``tiktoken``, which applies the file's own merges three times as fast, and all
+    others to ``tokenizers``. Any other kind of tokenizer gets each text in one piece. The file, by
+    default the 50k byte-level one in ``TOKENIZER_DIR``, is read only where the job starts.
     """
 
     def __init__(self, path: str | None = None, end_id: int = 1):
@@ -33,56 +42,86 @@ class Encoder:
         self.end_id = end_id
         largest_id = max(end_id, *Tokenizer.from_str(self.definition).get_vocab().values())
         self.id_type = np.dtype("<u2" if largest_id < 1 << 16 else "<u4")
-        self._opens_word = _word_openers(json.loads(self.definition))
-        self._known: dict[bytes, bytes] = {}
+        settings = json.loads(self.definition)
+        self._ranks = _merge_ranks(settings)
+        self._token_bytes = np.zeros(largest_id + 1, np.int32)
+        self._token_bytes[list(self._ranks.values())] = list(map(len, self._ranks))
+        self._opens_word = (np.arange(256) > ord(" ")) & bool(self._ranks)
+        self._fits_plain_word = np.arange(256) < _FIRST_UNSETTLED_LEAD
+        special_leads = [token["content"].encode()[0] for token in settings["added_tokens"]]
+        self._opens_word[_SPACE_LEADS + special_leads] = self._fits_plain_word[special_leads] = False
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # A task has one core; the library's own thread pool would only spin beside it.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
 
-    def _ids_of(self, words: list[bytes]) -> pa.Array:
-        ids = list(map(self._known.get, words))
-        new = [place for place, known in enumerate(ids) if known is None]
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            places = new[first : first + _WORDS_PER_CALL]
-            texts = [words[place].decode() for place in places]
-            lists = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            nested = pa.array(lists, pa.list_(pa.from_numpy_dtype(self.id_type)))
-            for place, packed in zip(places, pack(nested.values.to_numpy(), nested.offsets.to_numpy()).to_pylist()):
-                ids[place] = packed
-        if len(self._known) + len(new) > _REMEMBERED_WORDS:
-            self._known, new = {}, range(len(words))
-        self._known.update((words[place], ids[place]) for place in new if len(words[place]) <= _REMEMBERED_WORD_BYTES)
-        return pa.array(ids, pa.large_binary())
+    @cached_property
+    def _merger(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding("words", pat_str=_SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens={})
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and each text's bounds in them. Null is the empty text."""
         data, text_bounds = unpack(texts)
-        blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[blanks] = self._opens_word[data[blanks + 1]]
+        is_cut = self._cuts(data, text_bounds)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = pack(data, cuts).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids, word_bounds = unpack(self._ids_of(distinct).take(words.indices))
+        ids, word_bounds = unpack(self._ids_of(words.dictionary).take(words.indices))
         bounds = word_bounds[np.searchsorted(cuts, text_bounds)] // self.id_type.itemsize
         return np.insert(ids.view(self.id_type), bounds[1:], self.end_id), bounds_of(np.diff(bounds) + 1)
 
+    def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """For each place in ``data`` and its end, whether it holds the last blank before a word of the same value."""
+        blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[blanks] = self._opens_word[data[blanks + 1]]
+        is_cut[bounds - 1] = False
+        return is_cut
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each word."""
+        data, bounds = unpack(words)
+        is_plain = np.logical_and.reduceat(self._fits_plain_word[data], bounds[:-1])
+        is_plain &= self._cuts(data, bounds)[bounds[:-1]] & (np.diff(bounds) <= _PLAIN_WORD_BYTES)
+        others = words.filter(~is_plain)
+        ids = [self._one_by_one(others[part]) for part in slices(byte_sizes(others), _BYTES_PER_CALL)]
+        if is_plain.any():
+            ids.append(self._together(words.filter(is_plain)))
+        return pa.concat_arrays([words[:0], *ids]).take(np.argsort(np.argsort(is_plain, kind="stable"), kind="stable"))
+
+    def _one_by_one(self, words: pa.Array) -> pa.Array:
+        texts = words.cast(pa.large_string()).to_pylist()
+        lists = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        nested = pa.array(lists, pa.list_(pa.from_numpy_dtype(self.id_type)))
+        return pack(nested.values.to_numpy(), nested.offsets.to_numpy())
+
+    def _together(self, words: pa.Array) -> pa.Array:
+        """Words that begin with a cut, tokenized as one text and told apart by the bytes that each token spells."""
+        joined, bounds = unpack(words)
+        ids = self._merger.encode_to_numpy(joined.tobytes().decode(), disallowed_special=())
+        return pack(ids.astype(self.id_type), np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
+
 
-def _word_openers(definition: dict) -> np.ndarray:
-    """For each byte, whether a text may be cut before a blank or line feed that this byte follows."""
-    splitter, added = definition.get("pre_tokenizer") or {}, definition.get("added_tokens", [])
-    splits_at_blanks = (
-        splitter.get("type") == "ByteLevel"
+def _merge_ranks(settings: dict) -> dict[bytes, int]:
+    """The id of each token's bytes if this is plain byte-level BPE whose ids follow its merges, else nothing."""
+    model, splitter, added = settings["model"], settings["pre_tokenizer"] or {}, settings["added_tokens"]
+    is_plain = (
+        "merges" in model
+        and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not definition.get("normalizer")
-        and not any(token["lstrip"] or token["rstrip"] or set(token["content"]) & {" ", "\n"} for token in added)
+        and not (splitter["add_prefix_space"] or settings["normalizer"])
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and model["vocab"].keys() >= _BYTE_OF.keys()
+        and all(re.fullmatch("[!-~]+", token["content"]) and not token["lstrip"] | token["rstrip"] for token in added)
     )
-    opens = (np.arange(256) > ord(" ")) & splits_at_blanks
-    opens[_SPACE_LEADS + [token["content"].encode()[0] for token in added]] = False
-    return opens
+    if not is_plain:
+        return {}
+    merged = ["".join(merge).replace(" ", "") for merge in model["merges"]]
+    if merged != sorted(merged, key=model["vocab"].get):
+        return {}
+    return {bytes(map(_BYTE_OF.get, token)): model["vocab"][token] for token in [*_BYTE_OF, *merged]}
