@@ -31,18 +31,18 @@ def hot_keys(rows: DataFrame, key: str) -> list[Any]:
     return [row[key] for row in counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
 
 
-def narrow(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def narrow(rows: DataFrame, keys: DataFrame, invert: bool = False) -> DataFrame:
     """All ``rows`` that match one of ``keys``, and few others, found without shuffling ``rows``.
 
     The keys are hashed into a bitmap whose size is bounded however many they are, so it can always
-    be broadcast.
+    be broadcast. With ``invert`` the result is all other rows, of which none matches.
     """
     keys = keys.select(*[F.col(name).try_cast(rows.schema[name].dataType) for name in keys.columns])
     slot = F.pmod(F.xxhash64(*keys.columns), F.lit(64 * FILTER_WORDS))
     word, flag = F.shiftright(slot, 6), bit(slot % 64)
     bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(flag).alias("_flags"))
     is_set = (word == F.col("_word")) & (flag.bitwiseAND(F.col("_flags")) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+    return rows.join(F.broadcast(bitmap), is_set, "left_anti" if invert else "left_semi")
 
 
 def fits_broadcast(dimension: DataFrame) -> bool:
