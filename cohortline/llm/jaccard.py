@@ -38,6 +38,7 @@ class JaccardJoin:
 
     def __init__(self, docs: DataFrame, similarity: Similarity = Similarity(), block_texts: int = BLOCK_TEXTS):
         self._docs = docs
+        self._id_type = docs.schema["doc_id"].dataType.simpleString()
         self._similarity = similarity
         self._block_texts = block_texts
 
@@ -83,18 +84,21 @@ class JaccardJoin:
         def summarize(tile: pa.Table) -> pa.Table:
             tile = tile.sort_by("node")
             links = verify(tile, similarity)
-            nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-            counts = np.zeros(len(tile), np.int64)
+            copies, counts = tile["copies"].to_numpy(), np.zeros(len(tile), np.int64)
             np.add.at(counts, links.left, copies[links.right])
             np.add.at(counts, links.right, copies[links.left])
-            roots, linked = nodes[local_roots(len(tile), links)], counts > 0
-            return pa.table({"node": nodes[linked], "root": roots[linked], "links": counts[linked]})
+            named = tile.select(["node", "doc_id"]).to_struct_array()
+            forest = pa.table({"node": named, "root": named.take(local_roots(len(tile), links)), "links": counts})
+            return forest.filter(counts > 0)
 
-        return settle(self._tiles.applyInArrow(summarize, "node long, root long, links long"))
+        # A node carries its id along, so that a class need not be joined to its root to learn its name.
+        named_node = f"struct<node: long, doc_id: {self._id_type}>"
+        return settle(self._tiles.applyInArrow(summarize, f"node {named_node}, root {named_node}, links long"))
 
     @cached_property
     def _roots(self) -> DataFrame:
-        return component_roots(self._forests.select("node", "root"))
+        roots = component_roots(self._forests.select("node", "root"))
+        return roots.select("node.node", F.col("root.doc_id").alias("root_id"))
 
     def pairs(self) -> DataFrame:
         """``left_id``, ``right_id`` and ``jaccard`` of all linked texts, each under its ``original_id``."""
@@ -106,8 +110,8 @@ class JaccardJoin:
             first, second = (tile["doc_id"].take(pick(left, right)) for pick in (np.minimum, np.maximum))
             return pa.table({"left_id": first, "right_id": second, "jaccard": jaccard})
 
-        id_type = self._docs.schema["doc_id"].dataType.simpleString()
-        return self._tiles.applyInArrow(list_pairs, f"left_id {id_type}, right_id {id_type}, jaccard double")
+        schema = f"left_id {self._id_type}, right_id {self._id_type}, jaccard double"
+        return self._tiles.applyInArrow(list_pairs, schema)
 
     def classes(self) -> DataFrame:
         """``doc_id``, ``class_id``, ``n_links`` and ``original_id`` for every row.
@@ -115,10 +119,9 @@ class JaccardJoin:
         ``class_id`` is the least id that a chain of links reaches, ``n_links`` counts the other rows
         linked directly, copies included, and ``original_id`` is the least id with the same words.
         """
-        links = self._forests.groupBy("node").agg(F.sum("links").alias("links"))
+        links = self._forests.groupBy("node.node").agg(F.sum("links").alias("links"))
         nodes = self._nodes.select("node", "fingerprint", "copies", F.col("key.doc_id").alias("original_id"))
-        names = self._nodes.select(F.col("node").alias("root"), F.col("key.doc_id").alias("root_id"))
-        placed = nodes.join(links, "node", "left").join(self._roots.join(names, "root"), "node", "left")
+        placed = nodes.join(links, "node", "left").join(self._roots, "node", "left")
         rows = self._sketches.select("key.doc_id", "fingerprint").join(placed, "fingerprint", "left")
         n_links = F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1
         return rows.select(
