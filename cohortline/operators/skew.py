@@ -41,7 +41,7 @@ def narrow(rows: DataFrame, keys: DataFrame, invert: bool = False) -> DataFrame:
     slot = F.pmod(F.xxhash64(*keys.columns), F.lit(64 * FILTER_WORDS))
     word, flag = F.shiftright(slot, 6), bit(slot % 64)
     bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(flag).alias("_flags"))
-    is_set = (word == F.col("_word")) & (flag.bitwiseAND(F.col("_flags")) != 0)
+    is_set = (word == bitmap["_word"]) & (flag.bitwiseAND(bitmap["_flags"]) != 0)
     return rows.join(F.broadcast(bitmap), is_set, "left_anti" if invert else "left_semi")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortline.operators.numbering import number_in_order, number_rows
 from cohortline.operators.quantiles import exact_quantiles
-from cohortline.operators.skew import fits_broadcast, hot_keys, lookup
+from cohortline.operators.skew import fits_broadcast, hot_keys, lookup, narrow
 from cohortline.operators.timeline import with_next, with_running_max
 from tests.helpers import assert_rows, frame, rows_of
 
@@ -50,6 +50,15 @@ def test_a_lookup_refuses_joins_that_salt_would_falsify(facts):
         lookup(facts, facts, "key", "full")
 
 
+@pytest.mark.parametrize(("words", "most_rows"), [(1, 10_000), (1 << 21, 1_010)])
+def test_a_bitmap_of_any_size_keeps_every_match(spark, monkeypatch, words, most_rows):
+    monkeypatch.setattr("cohortline.operators.skew.FILTER_WORDS", words)
+    rows, keys = spark.range(10_000), spark.range(0, 10_000, 10).selectExpr("CAST(id AS INT)")
+    kept, others = (set(rows_of(narrow(rows, keys, invert))) for invert in (False, True))
+    assert set(rows_of(keys)) <= kept and len(kept) <= most_rows
+    assert kept.isdisjoint(others) and len(kept | others) == 10_000
+
+
 def test_broadcast_depends_on_size(spark):
     small, large = spark.range(100_000), spark.range(10**9)
     assert fits_broadcast(small.join(small.withColumn("more", F.lit(1)), "id"))
