@@ -3,7 +3,7 @@
 1. Documents with the same words become one node, so exact copies cost nothing further.
 2. Band hashes are shuffled. A bucket of two or more nodes is named after its least node, its
    leader. Similar texts share many buckets but few leaders, so a text travels once per leader
-   and not once per band.
+   and not once per band. A bitmap of bounded size keeps most other texts out of the shuffle.
 3. A leader's nodes are dealt into blocks of bounded size, and each pair of blocks is a tile. One
    task verifies a tile's candidates on their full n-gram sets. A pair belongs to the bucket of its
    first equal band and so is verified exactly once. No bucket is capped or sampled.
@@ -21,6 +21,7 @@ from cohortline.llm.batches import sliced_udf
 from cohortline.llm.components import component_roots
 from cohortline.llm.frames import document_key, fields, settle, spare_name
 from cohortline.llm.minhash import SKETCH, Similarity, local_roots, sketch, verify
+from cohortline.operators.skew import narrow
 
 BLOCK_TEXTS = 256
 BLOCK_NGRAMS = 400_000
@@ -63,14 +64,16 @@ class JaccardJoin:
         banded = self._nodes.select("node", F.posexplode("bands").alias("band", "bucket"))
         buckets = banded.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("nodes"))
         leaders = settle(buckets.where("nodes > 1").drop("nodes"))
-        owned = banded.join(leaders, "bucket").groupBy("node", "leader").agg(F.collect_list("band").alias("owned"))
+        sharing = narrow(banded, leaders.select("bucket")).join(leaders, "bucket")
+        owned = sharing.groupBy("node", "leader").agg(F.collect_list("band").alias("owned"))
         members = settle(owned.join(self._nodes.drop("fingerprint"), "node"))
 
         fullness = F.greatest(F.count("*") / self._block_texts, F.sum("n_grams") / BLOCK_NGRAMS)
         sizes = members.groupBy("leader").agg(F.least(F.ceil(fullness), F.count("*")).alias("blocks"))
         sized = members.join(settle(sizes.where("blocks > 1")), "leader", "left").fillna(1, "blocks")
-        texts = self._docs.select(document_key().alias("key"), "text").dropDuplicates(["key"])
-        dealt = sized.join(texts, "key").withColumn("block", F.pmod(F.xxhash64("node", "leader"), "blocks"))
+        texts = narrow(self._docs.select(document_key().alias("key"), "text"), members.select("key"))
+        block = F.pmod(F.xxhash64("node", "leader"), "blocks")
+        dealt = sized.join(texts.dropDuplicates(["key"]), "key").withColumn("block", block)
         paired = dealt.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         tile = ("leader", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"))
         carried = ("block", "node", "key.doc_id", "copies", "bands", "owned", "text")
@@ -132,9 +135,17 @@ class JaccardJoin:
         )
 
     def deduplicated(self) -> DataFrame:
-        """One row of each class, the one with the least id, with all its columns."""
-        firsts = self._nodes.join(self._roots, "node", "left_anti").select("key")
-        wordless = self._sketches.where(F.col("fingerprint").isNull()).select("key").distinct()
+        """One row of each class, the one with the least id, with all its columns.
+
+        Rows that certainly stay, being neither beaten nor repeated, are not shuffled.
+        """
+        firsts = self._nodes.join(self._roots, "node", "left_anti").select("key", "node")
+        rows = self._sketches.groupBy("key").agg(F.count("*").alias("rows"), F.count("fingerprint").alias("worded"))
+        is_beaten = (F.col("worded") > 0) & F.col("node").isNull()
+        judged = rows.join(firsts, "key", "left").where(is_beaten | (F.col("rows") > 1))
         key = spare_name(self._docs)
-        once = self._docs.withColumn(key, document_key()).dropDuplicates([key])
-        return once.join(firsts.union(wordless).toDF(key), key, "left_semi").drop(key)
+        doubtful = settle(judged.select(F.col("key").alias(key), is_beaten.alias("is_beaten")))
+        keyed = self._docs.withColumn(key, document_key())
+        once = narrow(keyed, doubtful.select(key)).dropDuplicates([key])
+        winners = once.join(doubtful.where("is_beaten").select(key), key, "left_anti")
+        return narrow(keyed, doubtful.select(key), invert=True).drop(key).union(winners.drop(key))

@@ -15,7 +15,7 @@ PAGES = "page_id long, url string, html string"
 ODD_TEXTS = [None, "", " \t\r\n", "?!", "x", "ÉCOLE école\u00a0日本語 😀 İi", "a\x00b\x7fc\x85d", "z" * 70_000]
 
 # Names that the operators use themselves, and some that are awkward to quote.
-CLASHING_NAMES = ("key", "node", "matches", "n_words", "score", "start", "line", "host", "_", "__________", "a.b")
+CLASHING_NAMES = ("key", "node", "matches", "n_words", "score", "start", "line", "host", "_word", "__________", "a.b")
 
 
 def words_of(text):
