@@ -27,6 +27,14 @@ BLOCK_TEXTS = 256
 BLOCK_NGRAMS = 400_000
 
 
+def _dealt_in_turn(tiles: DataFrame) -> GroupedData:
+    """A leader's tiles go to consecutive partitions. Hashed, several full ones would meet in some task."""
+    partitions = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    number = F.expr("high * (high + 1) div 2 + low")
+    slotted = tiles.withColumn("slot", F.pmod(F.hash("leader") + number, F.lit(partitions)).cast("int"))
+    return slotted.repartitionById(partitions, "slot").groupBy("slot", "leader", "low", "high")
+
+
 class JaccardJoin:
     """The links among ``docs`` (``doc_id``, ``text``). Each step is computed when first needed, and once.
 
@@ -77,7 +85,7 @@ class JaccardJoin:
         paired = dealt.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         tile = ("leader", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"))
         carried = ("block", "node", "key.doc_id", "copies", "bands", "owned", "text")
-        return paired.select(*tile, *carried).groupBy("leader", "low", "high")
+        return _dealt_in_turn(paired.select(*tile, *carried))
 
     @cached_property
     def _forests(self) -> DataFrame:
