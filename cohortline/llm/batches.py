@@ -1,6 +1,6 @@
 """Working through Arrow batches inside a task, a bounded number of bytes at a time."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -34,6 +34,13 @@ def byte_sizes(values: pa.Array) -> np.ndarray:
     return pc.binary_length(values).fill_null(0).to_numpy()
 
 
+def sliced_batches(batches: Iterable[pa.RecordBatch], column: str, slice_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches``, about ``slice_bytes`` of one column at a time."""
+    for batch in batches:
+        yield from (batch[part] for part in slices(byte_sizes(batch[column]), slice_bytes))
+        pa.default_memory_pool().release_unused()
+
+
 def as_bytes(texts: pa.Array) -> pa.Array:
     """Texts as UTF-8, with null taken as empty."""
     return texts.cast(pa.large_binary()).fill_null(b"")
@@ -64,6 +71,8 @@ def sliced_udf(
     def apply(*columns: pa.Array) -> pa.Array:
         parts = slices(byte_sizes(columns[0]), slice_bytes)
         results = [function(*[column[part] for column in columns]).cast(result_type) for part in parts]
+        # A worker outlives its task, and Arrow would keep its peak memory for good.
+        pa.default_memory_pool().release_unused()
         return pa.chunked_array(results, result_type).combine_chunks()
 
     return F.arrow_udf(apply, from_arrow_type(result_type))

@@ -1,7 +1,8 @@
 """DataFrame and column idioms that the corpus operators share."""
 
 import pickle
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +10,11 @@ from pyspark.sql import functions as F
 
 from cohortline.session import pin, scratch_path
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# In force only while an intermediate result is computed. They bound disk and memory, and change no row.
+_FRUGAL_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 class _WithItsClass:
@@ -46,24 +51,32 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
+@contextmanager
+def _frugally(spark: SparkSession) -> Iterator[None]:
+    earlier = {name: spark.conf.get(name) for name in _FRUGAL_SETTINGS}
+    try:
+        for name, value in _FRUGAL_SETTINGS.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            spark.conf.set(name, value)
+
+
 def settle(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows`` to the shared folder and let Spark free the shuffles that led to them.
 
     A checkpoint also has no partitioning to preserve, so Spark may split the hot keys of a join with it.
     """
-    settings = rows.sparkSession.conf
-    earlier = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with _frugally(rows.sparkSession):
         return pin(rows.select("*"))
-    finally:
-        settings.set(_RELEASE_SHUFFLES, earlier)
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """``rows`` written to the shared folder as Parquet, from which single columns can be read back."""
     path = scratch_path(rows.sparkSession, purpose)
-    rows.write.parquet(path)
+    with _frugally(rows.sparkSession):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortline.functions.columns import literal
-from cohortline.llm.batches import bounds_of, byte_sizes, pack, slices, unpack, unroll
+from cohortline.llm.batches import SLICE_BYTES, bounds_of, pack, sliced_batches, unpack, unroll
 from cohortline.llm.frames import settle, share, stored
 from cohortline.llm.tokens import Encoder
 
@@ -30,7 +30,8 @@ WINDOW_TOKENS = 2048
 MAX_BROADCAST_RUNS = 1_000_000
 
 _CREDIT_PER_TOKEN = 1 << 16
-_SLICE_BYTES = 8 << 20
+# The more text is tokenized at once, the smaller the share of its words that are distinct.
+_TEXT_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -99,7 +100,7 @@ def _tokenized(docs: DataFrame, encoder: Encoder) -> DataFrame:
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         so_far = Counter()
-        for rows in (batch[part] for batch in batches for part in slices(byte_sizes(batch["text"]), _SLICE_BYTES)):
+        for rows in sliced_batches(batches, "text", _TEXT_BYTES):
             ids, bounds = shared.value.encode(rows["text"])
             before = []
             for source, size in zip(rows["source"].to_pylist(), np.diff(bounds).tolist()):
@@ -181,7 +182,7 @@ def pack_documents(
     queued = tokenized.select("*", _run_key()).join(starts, "run")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (batch[part] for batch in batches for part in slices(byte_sizes(batch["ids"]), _SLICE_BYTES)):
+        for rows in sliced_batches(batches, "ids", SLICE_BYTES):
             places = (rows[name].to_numpy() for name in ("queue", "first", "doc_tokens"))
             doc, start, length, place = round_robin.cut(*places)
             ids = unpack(rows["ids"])[0].view(id_type).astype("<u4")
