@@ -1,3 +1,3 @@
 """Funnel, churn and retention analytics for subscription products, on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -29,11 +29,12 @@ _FINISHED = "finished"
 class Load:
     """The new ``files`` of those inputs that have any, and whether one ``repeats`` a path loaded before.
 
-    Call ``claim`` once the input has passed its checks. It gives the label for all writes.
+    Call ``claim`` once the input has passed its checks. It returns the ``label`` for all writes.
     """
 
     files: Mapping[str, InputFiles]
     repeats: bool
+    label: Label
     claim: Callable[[], Label]
 
 
@@ -90,7 +91,7 @@ class Ledger:
             return InputFiles(self._spark, self._inputs.get(name, own[0].path), own)
 
         files = {name: files_of(name) for name in {entry["input"] for entry in entries}}
-        counts = store(Load(files, any(entry["repeats"] for entry in entries), claim))
+        counts = store(Load(files, any(entry["repeats"] for entry in entries), label, claim))
         self._table.mark(Label(_FINISHED, claim().number))
         return {"files": len(entries), **counts}
 

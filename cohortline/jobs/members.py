@@ -16,7 +16,7 @@ from cohortline.operators import screening
 from cohortline.operators.payments import member_summaries
 from cohortline.operators.screening import UNKNOWN_MEMBER, accepted, refused
 from cohortline.schemas import LONG, MALFORMED_LINE, TEXT
-from cohortline.session import cached, caching, concurrently
+from cohortline.session import cached, caching, concurrently, pin
 from cohortline.sources.exports import write_export
 from cohortline.sources.inputs import POSITION, InputFiles
 from cohortline.sources.manifest import Label
@@ -93,7 +93,10 @@ def load_core_tables(
     ledger = Ledger(warehouse, "load_core_tables", inputs, strict=strict, grace_days=grace_days)
 
     def store(load: Load) -> Counts:
-        return _apply_core_rows(warehouse, _decide_core_rows(warehouse, load, payments, strict, grace_days))
+        decided = _core_rows(warehouse).receipt(load.label.writer)
+        if not decided or decided.number < load.label.number:
+            _decide_core_rows(warehouse, load, payments, strict, grace_days)
+        return _apply_core_rows(warehouse, load.label)
 
     return ledger.run(store)
 
@@ -104,10 +107,14 @@ def _core_rows(warehouse: Warehouse) -> Table:
     return warehouse.table("core_rows", StructType(list({field.name: field for field in fields}.values())))
 
 
+def _derived_subscriptions(warehouse: Warehouse) -> Table:
+    return warehouse.table("derived_subscriptions", schemas.SUBSCRIPTIONS)
+
+
 def _stored_payers(warehouse: Warehouse) -> DataFrame:
     """The stored members who have no subscription, or with its ``sub_id`` just the one last derived for them."""
     content = F.struct(*schemas.SUBSCRIPTIONS.names[1:]).alias("content")
-    derived = accepted(_core_rows(warehouse).read()).select(content, F.lit(True).alias("is_derived"))
+    derived = _derived_subscriptions(warehouse).read().select(content, F.lit(True).alias("is_derived"))
     stored = warehouse.subscriptions.read().select("user_id", "sub_id", content).join(derived, "content", "left")
     is_ours = (F.count("*") == 1) & (F.count("is_derived") == 1)
     owned = stored.groupBy("user_id").agg(F.min("sub_id").alias("sub_id"), is_ours.alias("is_ours"))
@@ -115,42 +122,62 @@ def _stored_payers(warehouse: Warehouse) -> DataFrame:
     return users.join(owned, "user_id", "left").where("is_ours IS NOT FALSE").drop("is_ours")
 
 
-def _decide_core_rows(warehouse: Warehouse, load: Load, payments: str | None, strict: bool, grace_days: int) -> Label:
-    screened, payers = {}, [_stored_payers(warehouse)] if warehouse.users.manifest.rows else []
+def _payers(warehouse: Warehouse, new_users: DataFrame | None) -> DataFrame:
+    """The members whose payments this load judges, with the ``user_reason`` of those who are refused themselves."""
+    if new_users is None:
+        return _stored_payers(warehouse).withColumn("user_reason", F.lit(None))
+    new = new_users.select("msno", "user_id", F.col("reason").alias("user_reason"))
+    if not warehouse.users.manifest.rows:
+        return new
+    return union_all([new, _stored_payers(warehouse).join(new, "msno", "left_anti")])
+
+
+def _decide_core_rows(warehouse: Warehouse, load: Load, payments: str | None, strict: bool, grace_days: int) -> None:
+    spark, stored, id_map = warehouse.spark, warehouse.users.read(), warehouse.id_map.read()
+
+    def new_users() -> DataFrame | None:
+        if "members" not in load.files:
+            return None
+        records = keep(screening.screen_members(read_members(load.files["members"])))
+        return screening.screen_new_users(member_rules.identify(records, id_map, stored), stored)
+
+    def payment_summaries() -> DataFrame | None:
+        if not payments:
+            return None
+        rows = InputFiles(spark, payments).read(schemas.PAYMENTS, schemas.OPTIONAL_IN_PAYMENTS, [MALFORMED_LINE])
+        return pin(member_summaries(rows, MALFORMED_LINE))
+
     with caching() as keep:
-        if "members" in load.files:
-            stored = warehouse.users.read()
-            records = keep(screening.screen_members(read_members(load.files["members"])))
-            users = screening.screen_new_users(member_rules.identify(records, warehouse.id_map.read(), stored), stored)
-            payers = [known.join(records, "msno", "left_anti") for known in payers]
-            payers.append(users.select("msno", "user_id", F.col("reason").alias("user_reason")))
-            screened["users"] = users
+        users, summaries = concurrently(spark, new_users, payment_summaries)
+        screened = {} if users is None else {"users": users}
         if payments:
-            files = InputFiles(warehouse.spark, payments)
-            rows = files.read(schemas.PAYMENTS, schemas.OPTIONAL_IN_PAYMENTS, [MALFORMED_LINE])
-            summaries = keep(member_summaries(rows, MALFORMED_LINE))
-            nobody = warehouse.id_map.read().limit(0).withColumn("user_reason", F.lit(None).cast(TEXT))
-            screened["subscriptions"] = screening.screen_payers(summaries, union_all([nobody, *payers]), grace_days)
+            screened["subscriptions"] = screening.screen_payers(summaries, _payers(warehouse, users), grace_days)
         if strict:
             abort_if_any(union_all(refused(rows, target) for target, rows in screened.items()))
 
         label = load.claim()
-        if "users" in screened:
-            warehouse.id_map.append(screened["users"].where("is_new"), label)
+        if users is not None:
+            warehouse.id_map.append(users.where("is_new"), label)
         decided = union_all(rows.withColumn("target", F.lit(target)) for target, rows in screened.items())
-        _core_rows(warehouse).replace(decided, label)
-    return label
+        _core_rows(warehouse).replace(decided, label, has_payments=bool(payments))
 
 
 def _apply_core_rows(warehouse: Warehouse, label: Label) -> Counts:
     decided = _core_rows(warehouse).read()
     reason, target = F.col("reason"), F.col("target")
     outcome = F.when(reason.isNull(), target).when(reason == UNKNOWN_MEMBER, "dropped").otherwise("quarantined")
+    subscriptions = decided.where(outcome == "subscriptions")
+    has_payments = _core_rows(warehouse).receipt(label.writer).notes["has_payments"]
 
     def store() -> int:
         # Parents go first, so that no stop leaves a row whose user is unknown.
         users = warehouse.users.append(decided.where(outcome == "users"), label)
-        warehouse.subscriptions.merge(decided.where(outcome == "subscriptions"), "sub_id", label)
+        if has_payments:
+            concurrently(
+                warehouse.spark,
+                lambda: warehouse.subscriptions.merge(subscriptions, "sub_id", label),
+                lambda: _derived_subscriptions(warehouse).replace(subscriptions, label),
+            )
         return users.rows
 
     warehouse.create_tables()

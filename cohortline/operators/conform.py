@@ -17,7 +17,7 @@ def typed_columns(rows: DataFrame, schema: StructType, optional: Collection[str]
     typed = {}
     for column in schema:
         if column.name not in given:
-            typed[column.name] = F.lit(None).cast(column.dataType)
+            typed[column.name] = F.expr(f"CAST(NULL AS {column.dataType.simpleString()})")
         elif given[column.name] == column.dataType:
             typed[column.name] = F.col(column.name)
         else:

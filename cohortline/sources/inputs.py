@@ -84,25 +84,30 @@ class InputFiles:
 
     def lines(self) -> DataFrame:
         """``file_name, line_no, line_text``. ``line_no`` sorts a file's lines, also across splits, but is no count."""
-        lines = self._spark.read.text([literal_path(file.path) for file in self.files])
-        return lines.select(
+        return self._load("text").select(
             F.col("_metadata.file_path").alias("file_name"),
             F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("line_no"),
             F.col("value").alias("line_text"),
         )
 
-    def _list(self) -> list[FileInfo]:
+    def _load(self, file_format: str) -> DataFrame:
+        paths = [literal_path(file.path) for file in self._only] if self._only else [self.pattern]
         try:
-            files = self._spark.read.format("binaryFile").load(self.pattern, recursiveFileLookup=True)
+            return self._spark.read.load(paths, file_format, recursiveFileLookup=True)
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return []
-        return sorted(map(FileInfo._make, files.select("path", "length", F.unix_millis("modificationTime")).collect()))
+            raise FileNotFoundError(f"no file matches {error.getMessageParameters()['path']}") from error
+
+    def _list(self) -> list[FileInfo]:
+        listing = self._load("binaryFile").select("path", "length", F.unix_millis("modificationTime"))
+        return sorted(map(FileInfo._make, listing.collect()))
 
     @property
     def _is_parquet(self) -> bool:
-        return self.pattern.endswith(".parquet") or all(file.path.endswith(".parquet") for file in self.files)
+        if self.pattern.endswith((".parquet", ".csv")):
+            return self.pattern.endswith(".parquet")
+        return all(file.path.endswith(".parquet") for file in self.files)
 
     @cached_property
     def _parquet(self) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cohortline.functions.columns import union_all
 from cohortline.functions.dates import day_literal, month_of
 from cohortline.operators.conform import conform
 from cohortline.sources.files import Files, literal_path
@@ -68,13 +69,16 @@ class Table:
         """The table's rows, fixed at the time of the call. With ``months``, no other partition is even listed."""
         manifest = self.manifest
         endings = "" if months is None else tuple(f"/month={month}" for month in months)
-        paths = [f"{self.path}/{folder}" for folder in manifest.folders if folder.endswith(endings)]
-        paths += filter(None, [manifest.adopted])
-        if not paths or endings == ():
-            return conform(self._spark.range(1).limit(0), self.schema, optional=self.schema.names)
-        reader = self._spark.read.schema(self.schema)
-        rows = reader.parquet(*map(literal_path, paths), recursiveFileLookup=True)
-        if months is None or not manifest.adopted:
+        paths = [literal_path(f"{self.path}/{folder}") for folder in manifest.folders if folder.endswith(endings)]
+        scans = [self._spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)] if paths else []
+        if manifest.adopted and (months is None or months):
+            scans.append(self._spark.read.schema(self.schema).parquet(literal_path(manifest.adopted)))
+        if not scans:
+            return self._spark.sql(self._as_sql(Manifest()))
+        if not manifest.adopted:
+            return scans[0]
+        rows = union_all(scans).select(*self.schema.names)
+        if months is None:
             return rows
         time, kind = F.col(self.monthly_by), self.schema[self.monthly_by].dataType
         opens, closes = day_literal(min(months)).cast(kind), F.add_months(day_literal(max(months)), 1).cast(kind)
@@ -109,7 +113,7 @@ class Table:
     def merge(self, rows: DataFrame, key: str, label: Label | None = None, **notes: Any) -> Receipt:
         """Rewrite the table with ``rows`` added, each in place of any stored one with its ``key``."""
         untouched = self.read().join(rows.select(key), key, "left_anti")
-        return self.replace(untouched.unionByName(conform(rows, self.schema, self.schema.names)), label, **notes)
+        return self.replace(untouched.unionByName(self._conformed(rows)), label, **notes)
 
     def compact(self) -> Receipt:
         """Rewrite all rows as one batch."""
@@ -127,10 +131,16 @@ class Table:
         names = sorted(self._files.names_in(self.path)) if manifest.version else []
         return [f"{self.path}/{name}" for name in names if name.startswith("batch=") and name not in used]
 
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        given = set(rows.dtypes)
+        if all((column.name, column.dataType.simpleString()) in given for column in self.schema):
+            return rows.selectExpr(*[f"`{name}`" for name in self.schema.names])
+        return conform(rows, self.schema, optional=self.schema.names)
+
     def _write(self, rows: DataFrame, label: Label | None, notes: dict[str, Any], replacing: bool) -> Receipt:
         base = self.manifest
         writer, number = label or Label("", base.version)
-        if (done := self.receipt(writer)) and done.number >= number:
+        if writer in base.receipts and (done := Receipt(*base.receipts[writer])).number >= number:
             if done.number > number:
                 raise ValueError(f"{writer} is at write {number}, but {self.path} already has its write {done.number}")
             return done
@@ -149,7 +159,7 @@ class Table:
         return receipt
 
     def _write_folder(self, rows: DataFrame, path: str, last_id: int, replacing: bool) -> dict[str, Any]:
-        batch = conform(rows, self.schema, optional=self.schema.names)
+        batch = self._conformed(rows)
         partitions, months, highest = [], F.lit(""), F.lit(0)
         if self.monthly_by:
             month = F.coalesce(month_of(self.monthly_by), F.raise_error(f"{self.monthly_by} must not be null"))

@@ -88,6 +88,14 @@ def test_a_strict_load_stores_nothing(spark, members, payments, tmp_path):
     assert not (tmp_path / "warehouse").exists()
 
 
+def test_a_strict_load_does_not_refuse_its_own_users_after_a_stop(spark, warehouse, tmp_path, monkeypatch):
+    members = write_text(tmp_path / "clean.csv", MEMBER_HEADER, "a,20240101,7")
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Table, "mark", lambda *_: 1 / 0)
+        load_core_tables(spark, members, None, warehouse.root, strict=True)
+    assert load_core_tables(spark, members, None, warehouse.root, strict=True)["users"] == 1
+
+
 def test_a_later_load_refuses_stored_users(spark, members, warehouse, tmp_path):
     load_core_tables(spark, members, None, warehouse.root)
     assert warehouse.events.manifest.version and warehouse.subscriptions.manifest.version

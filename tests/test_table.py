@@ -137,7 +137,7 @@ def test_a_row_without_its_month_is_refused(spark, path):
 
 def test_generated_ids_continue_after_adopted_ones(spark, path, tmp_path):
     existing = tmp_path / "existing"
-    frame(spark, NOTES, [(2**40, "2024-01-05"), (7, "2024-02-05")]).write.parquet(str(existing))
+    frame(spark, NOTES, [(2**40, "2024-01-05"), (7, "2024-02-05")]).write.partitionBy("id").parquet(str(existing))
     files = sorted(existing.iterdir())
     table = Table(spark, path, NOTES, serial="id", monthly_by="time")
     assert table.adopt(str(existing)) == table.adopt(str(existing)) == 2
