@@ -6,13 +6,27 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from pathlib import Path
 from typing import Any
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortline.functions.parsing import ISO_SETTING
-from cohortline.jobs import adoption, chains, database, events, listening, maintenance, members, reports, subscriptions
+from cohortline.jobs import (
+    adoption,
+    chains,
+    database,
+    events,
+    listening,
+    maintenance,
+    members,
+    nightly,
+    repairs,
+    reports,
+    sessions,
+    subscriptions,
+)
 from cohortline.jobs.outcome import Counts
 from cohortline.operators.dashboard import Segment
 from cohortline.plans.catalog import QUERIES
@@ -102,6 +116,31 @@ def copy_from_database(spark: SparkSession, url: str, target: str) -> Counts:
     return database.copy_from_database(Database.configured(spark, url), target)
 
 
+def database_dashboard(
+    spark: SparkSession,
+    url: str,
+    user: str | None = None,
+    password_file: str | None = None,
+    country: str | None = None,
+    device: str | None = None,
+    channel: str | None = None,
+    signup_month: str | None = None,
+    min_subs: int = 1,
+    output: str | None = None,
+) -> Counts | None:
+    """Report funnel, cohorts and churn straight from the database at a JDBC URL; show them or export them as CSV.
+
+    Each filter keeps the users with that value, the month as yyyy-MM, and only their facts. The password
+    comes from a file, which keeps it out of the list of running processes.
+    """
+    labels = {"countries": country, "devices": device, "channels": channel}
+    filters = labels | dict.fromkeys(["first_signup_month", "last_signup_month"], signup_month)
+    segment = _segment({name: value for name, value in filters.items() if value is not None})
+    password = password_file and Path(password_file).read_text(encoding="utf-8").rstrip("\r\n")
+    source = Database.configured(spark, url, user=user, password=password)
+    return _deliver(database.live_dashboard(source, segment, min_subs), output)
+
+
 JOBS = (
     members.load_core_tables,
     members.export_id_map,
@@ -110,6 +149,7 @@ JOBS = (
     subscriptions.merge_subscriptions,
     events.load_event_file,
     events.load_event_folder,
+    sessions.load_sessions,
     daily_logs_to_events,
     listening.aggregate_logs,
     listening.export_first_activity,
@@ -118,9 +158,14 @@ JOBS = (
     chains.load_monthly_activity,
     chains.raw_to_cohort_retention,
     chains.raw_to_channel_reports,
+    chains.raw_to_all_reports,
+    nightly.nightly_refresh,
+    repairs.replay_refused_events,
+    repairs.remove_double_loads,
     append_to_database,
     copy_to_database,
     copy_from_database,
+    database_dashboard,
     export_reports,
     refresh_dashboards,
     query,

@@ -16,6 +16,8 @@ ISO_SETTING = "spark.cohortline.isoDates"
 
 _ISO_SHAPES = r"\A(?!0000)([0-9]{4})-([0-9]{2})-([0-9]{2})(?:[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?Z?)?)?\z"
 _TIME_SHAPES = r"\A(?!0000)[0-9]{4}(?:[0-9]{4}|-[0-9]{2}-[0-9]{2}(?: [0-9]{2}:[0-9]{2}:[0-9]{2})?)\z"
+_DASHED_DAY = r"\A([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
+_LOCAL_ISO_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?\z"
 _PLAIN_NUMBER = r"\A-?[0-9]+(\.[0-9]+)?\z"
 
 
@@ -40,12 +42,22 @@ def parse_day(text: ColumnOrName) -> Column:
     return F.when(exists, F.make_date(year, month, day))
 
 
-def parse_time(text: ColumnOrName) -> Column:
-    """The time written as ``yyyy-MM-dd HH:mm:ss``, ``yyyy-MM-dd`` or ``yyyyMMdd``."""
+def without_dashes(text: ColumnOrName) -> Column:
+    """``yyyy-MM-dd`` respelled for :func:`parse_day`. Any other text stays as it is."""
+    return F.regexp_replace(text, _DASHED_DAY, "$1$2$3")
+
+
+def parse_time(text: ColumnOrName, iso_times: bool = False) -> Column:
+    """The time written as ``yyyy-MM-dd HH:mm:ss``, ``yyyy-MM-dd`` or ``yyyyMMdd``.
+
+    With ``iso_times``, the first form may have a ``T`` for its blank and up to six decimals.
+    """
     text = as_column(text).cast(TEXT)
     with_dashes = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
     dashed = F.when(F.octet_length(text) == 8, with_dashes).otherwise(text)
     shapes = f"{_TIME_SHAPES}|{_ISO_SHAPES}" if _admits_iso() else _TIME_SHAPES
+    if iso_times:
+        shapes = f"{shapes}|{_LOCAL_ISO_TIME}"
     return F.when(text.rlike(shapes), dashed.try_cast(TIME))
 
 

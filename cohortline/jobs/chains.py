@@ -9,9 +9,10 @@ from pyspark.sql import SparkSession
 from cohortline.jobs.events import load_event_file, store_events
 from cohortline.jobs.ledger import Ledger, Load
 from cohortline.jobs.listening import read_log
-from cohortline.jobs.members import load_core_tables
+from cohortline.jobs.members import core_load_outcomes, load_core_tables
 from cohortline.jobs.outcome import Counts
-from cohortline.jobs.reports import Reports, publish
+from cohortline.jobs.reports import Reports, export_reports, publish
+from cohortline.jobs.sessions import load_sessions
 from cohortline.operators import churn, funnel, retention
 from cohortline.operators.event_files import normalize_events
 from cohortline.operators.listening import monthly_activity_events
@@ -50,3 +51,24 @@ def raw_to_channel_reports(
         "churn_by_channel": churn.churn_by(tables.subscriptions, ["channel"], tables.users),
     }
     return publish(spark, reports, output)
+
+
+def raw_to_all_reports(
+    spark: SparkSession,
+    members: str,
+    payments: str,
+    log: str,
+    target: str,
+    output: str,
+    iso_payment_dates: bool = False,
+) -> dict[str, Counts | Reports]:
+    """Load members, payments, every session and the activations into ``target``, then publish all eight reports.
+
+    Returns the ``reports``, and what became of the rows of the latest load of ``members`` and
+    ``payments`` and of the new ``log`` files.
+    """
+    load_core_tables(spark, members, payments, target, iso_payment_dates=iso_payment_dates, itemize_refused=True)
+    sessions = load_sessions(spark, log, target, activations=True)
+    warehouse = Warehouse(spark, target)
+    published = export_reports(warehouse.core_tables(), output)
+    return {**core_load_outcomes(warehouse), "log": sessions, "reports": published}

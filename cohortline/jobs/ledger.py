@@ -22,7 +22,9 @@ from cohortline.sources.manifest import Label
 from cohortline.sources.warehouse import Warehouse
 
 _ENTRY = columns(input=TEXT, path=TEXT, size=LONG, modified_ms=LONG, load=LONG, options=TEXT, repeats=BooleanType())
-_FINISHED = "finished"
+
+# The writer of a job's very last write.
+FINISHED = "finished"
 
 
 @dataclass(frozen=True)
@@ -37,6 +39,11 @@ class Load:
     label: Label
     claim: Callable[[], Label]
 
+    def step(self, name: str) -> "Load":
+        """This load under a label of its own, for one of several steps that write to the same table."""
+        label = self.label._replace(writer=f"{self.label.writer} {name}")
+        return Load(self.files, self.repeats, label, lambda: self.claim()._replace(writer=label.writer))
+
 
 class Ledger:
     """The loads of one ``job`` from the patterns of its named ``inputs``, under its ``options``."""
@@ -54,7 +61,7 @@ class Ledger:
         Raises ``ValueError`` if the options differ from those of an unfinished load, or if there is
         nothing new to which different options could apply.
         """
-        started, finished = self._table.receipt(self._job), self._table.receipt(_FINISHED)
+        started, finished = self._table.receipt(self._job), self._table.receipt(FINISHED)
         number, totals = started.number if started else 0, Counter(files=0)
         if number > (finished.number if finished else 0):
             entries = self._table.read().where(F.col("load") == number).toArrow().to_pylist()
@@ -92,7 +99,7 @@ class Ledger:
 
         files = {name: files_of(name) for name in {entry["input"] for entry in entries}}
         counts = store(Load(files, any(entry["repeats"] for entry in entries), label, claim))
-        self._table.mark(Label(_FINISHED, claim().number))
+        self._table.mark(Label(FINISHED, claim().number))
         return {"files": len(entries), **counts}
 
 

@@ -3,14 +3,18 @@
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from cohortline.jobs.events import held_events
 from cohortline.jobs.listening import member_month_news
 from cohortline.jobs.outcome import Counts, report
+from cohortline.jobs.sessions import listening_days
 from cohortline.sources.files import Files
 from cohortline.sources.warehouse import Warehouse
 from cohortline.streaming import events, listening, onboarding, payments
 
 # Besides the warehouse's own tables, those that gain a folder with every run or micro-batch.
 _GROWING = (
+    held_events,
+    listening_days,
     member_month_news,
     events.counted_user_months,
     events.visits,

@@ -9,12 +9,13 @@ from pyspark.sql.types import StructType
 
 from cohortline import schemas
 from cohortline.functions.columns import union_all
+from cohortline.functions.parsing import without_dashes
 from cohortline.jobs.ledger import Ledger, Load
 from cohortline.jobs.outcome import Counts, RefusedRowsError, abort_if_any, log, report
 from cohortline.operators import members as member_rules
 from cohortline.operators import screening
 from cohortline.operators.payments import member_summaries
-from cohortline.operators.screening import UNKNOWN_MEMBER, accepted, refused
+from cohortline.operators.screening import accepted, refused
 from cohortline.schemas import LONG, MALFORMED_LINE, TEXT
 from cohortline.session import cached, caching, concurrently, pin
 from cohortline.sources.exports import write_export
@@ -24,6 +25,7 @@ from cohortline.sources.table import Table
 from cohortline.sources.warehouse import Warehouse
 
 _MEMBER_COLUMNS = schemas.columns(msno=TEXT, registration_init_time=TEXT, registered_via=TEXT)
+_PAYMENT_DATES = ("transaction_date", "membership_expire_date")
 
 
 def read_members(files: InputFiles) -> DataFrame:
@@ -79,6 +81,8 @@ def load_core_tables(
     target: str,
     strict: bool = False,
     grace_days: int = 0,
+    iso_payment_dates: bool = False,
+    itemize_refused: bool = False,
 ) -> Counts:
     """Load new member files as new users, and all payments as one subscription for each payer.
 
@@ -87,15 +91,18 @@ def load_core_tables(
     derived anew. Users with any other or a corrected subscription keep theirs, and their payments are
     dropped like those of unknown members. The rows ``read`` are the sum of ``users``, ``repeated``
     member rows, ``payments`` used, ``dropped`` and ``quarantined`` rows.
+
+    With ``iso_payment_dates``, both dates of a payment may also be yyyy-MM-dd. A refused payer is
+    quarantined as one summary or, with ``itemize_refused``, as their raw payments, which takes a second pass.
     """
     warehouse = Warehouse(spark, target)
     inputs = {"members": members, "payments": payments}
-    ledger = Ledger(warehouse, "load_core_tables", inputs, strict=strict, grace_days=grace_days)
+    options = dict(strict=strict, grace_days=grace_days, iso_dates=iso_payment_dates, itemize=itemize_refused)
+    ledger = Ledger(warehouse, "load_core_tables", inputs, **options)
 
     def store(load: Load) -> Counts:
-        decided = _core_rows(warehouse).receipt(load.label.writer)
-        if not decided or decided.number < load.label.number:
-            _decide_core_rows(warehouse, load, payments, strict, grace_days)
+        if not _core_rows(warehouse).has(load.label):
+            _decide_core_rows(warehouse, load, payments, **options)
         return _apply_core_rows(warehouse, load.label)
 
     return ledger.run(store)
@@ -132,8 +139,17 @@ def _payers(warehouse: Warehouse, new_users: DataFrame | None) -> DataFrame:
     return union_all([new, _stored_payers(warehouse).join(new, "msno", "left_anti")])
 
 
-def _decide_core_rows(warehouse: Warehouse, load: Load, payments: str | None, strict: bool, grace_days: int) -> None:
+def _decide_core_rows(
+    warehouse: Warehouse,
+    load: Load,
+    payments: str | None,
+    strict: bool,
+    grace_days: int,
+    iso_dates: bool,
+    itemize: bool,
+) -> None:
     spark, stored, id_map = warehouse.spark, warehouse.users.read(), warehouse.id_map.read()
+    payment_files = payments and InputFiles(spark, payments)
 
     def new_users() -> DataFrame | None:
         if "members" not in load.files:
@@ -144,14 +160,20 @@ def _decide_core_rows(warehouse: Warehouse, load: Load, payments: str | None, st
     def payment_summaries() -> DataFrame | None:
         if not payments:
             return None
-        rows = InputFiles(spark, payments).read(schemas.PAYMENTS, schemas.OPTIONAL_IN_PAYMENTS, [MALFORMED_LINE])
+        rows = payment_files.read(schemas.PAYMENTS, schemas.OPTIONAL_IN_PAYMENTS, [MALFORMED_LINE])
+        if iso_dates:
+            rows = rows.withColumns({name: without_dashes(name) for name in _PAYMENT_DATES})
         return pin(member_summaries(rows, MALFORMED_LINE))
 
     with caching() as keep:
         users, summaries = concurrently(spark, new_users, payment_summaries)
         screened = {} if users is None else {"users": users}
         if payments:
-            screened["subscriptions"] = screening.screen_payers(summaries, _payers(warehouse, users), grace_days)
+            payers = screening.screen_payers(summaries, _payers(warehouse, users), grace_days)
+            if itemize:
+                raw = union_all(payment_files.parts([*schemas.PAYMENTS.names, MALFORMED_LINE]))
+                payers = screening.itemize_refused_payers(pin(payers), raw)
+            screened["subscriptions"] = payers
         if strict:
             abort_if_any(union_all(refused(rows, target) for target, rows in screened.items()))
 
@@ -162,10 +184,18 @@ def _decide_core_rows(warehouse: Warehouse, load: Load, payments: str | None, st
         _core_rows(warehouse).replace(decided, label, has_payments=bool(payments))
 
 
+def core_load_outcomes(warehouse: Warehouse) -> dict[str, Counts]:
+    """For members and for payments: the rows that the latest core load ``read``, used, dropped and quarantined."""
+    inputs = {"users": "members", "subscriptions": "payments"}
+    counts = {name: Counter(read=0, used=0, dropped=0, quarantined=0) for name in inputs.values()}
+    totals = _core_rows(warehouse).read().groupBy("target", screening.outcome("used")).sum("copies")
+    for target, outcome, rows in totals.collect():
+        counts[inputs[target]].update({"read": rows, outcome: rows})
+    return {name: dict(outcomes) for name, outcomes in counts.items()}
+
+
 def _apply_core_rows(warehouse: Warehouse, label: Label) -> Counts:
-    decided = _core_rows(warehouse).read()
-    reason, target = F.col("reason"), F.col("target")
-    outcome = F.when(reason.isNull(), target).when(reason == UNKNOWN_MEMBER, "dropped").otherwise("quarantined")
+    decided, outcome = _core_rows(warehouse).read(), screening.outcome(F.col("target"))
     subscriptions = decided.where(outcome == "subscriptions")
     has_payments = _core_rows(warehouse).receipt(label.writer).notes["has_payments"]
 
@@ -206,10 +236,11 @@ def upsert_users(spark: SparkSession, members: str, target: str, strict: bool =
     """
     warehouse = Warehouse(spark, target)
     ledger = Ledger(warehouse, "upsert_users", {"members": members}, strict=strict)
-    return ledger.run(partial(_merge_members, warehouse, strict), again)
+    return ledger.run(partial(merge_members, warehouse, strict), again)
 
 
-def _merge_members(warehouse: Warehouse, strict: bool, load: Load) -> Counts:
+def merge_members(warehouse: Warehouse, strict: bool, load: Load) -> Counts:
+    """Upsert the ``members`` files of one load."""
     users = warehouse.users.read()
     with caching() as keep:
         records = keep(screening.screen_members(read_members(load.files["members"])))

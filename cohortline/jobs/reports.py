@@ -12,10 +12,13 @@ from cohortline.jobs.outcome import Counts, report
 from cohortline.operators import churn, dashboard, funnel, retention
 from cohortline.operators.conform import conform
 from cohortline.operators.core import CoreTables
+from cohortline.operators.dashboard import Segment
+from cohortline.operators.skew import narrow
 from cohortline.schemas import DAY, INT, TEXT
 from cohortline.session import concurrently, pin
 from cohortline.sources.exports import read_export, write_export
 from cohortline.sources.snapshot import Snapshot
+from cohortline.sources.warehouse import Warehouse
 
 # The dataset names under which consumers expect the eight standard reports.
 DATASETS = {
@@ -30,7 +33,7 @@ DATASETS = {
 }
 
 # The key columns of the reports, and the shared keys that they become in the long form.
-_LONG_KEYS = schemas.columns(report=TEXT, report_month=DAY, segment=TEXT, months_since_signup=INT)
+LONG_KEYS = schemas.columns(report=TEXT, report_month=DAY, segment=TEXT, months_since_signup=INT)
 _AS_LONG_KEY = {
     "cohort_month": "report_month",
     "signup_month": "report_month",
@@ -91,14 +94,33 @@ def long_form(reports: Reports) -> DataFrame:
 
     def melt(name: str, rows: DataFrame) -> DataFrame:
         keyed = rows.withColumnsRenamed(_AS_LONG_KEY).withColumn("report", F.lit(name))
-        measures = [column for column in keyed.columns if column not in _LONG_KEYS.names]
+        measures = [column for column in keyed.columns if column not in LONG_KEYS.names]
         amounts = keyed.withColumns({measure: F.col(measure).cast("double") for measure in measures})
-        wide = conform(amounts, _LONG_KEYS, optional=_LONG_KEYS.names, keep=measures)
-        return wide.unpivot(_LONG_KEYS.names, measures, "measure", "amount")
+        wide = conform(amounts, LONG_KEYS, optional=LONG_KEYS.names, keep=measures)
+        return wide.unpivot(LONG_KEYS.names, measures, "measure", "amount")
 
     return union_all(melt(name, rows) for name, rows in reports.items())
 
 
+def figures(reports: Reports, warehouse: Warehouse) -> DataFrame:
+    """``reports`` in long form, with the sizes of the warehouse's three tables as the report ``stored_rows``."""
+    sizes = [F.lit(getattr(warehouse, name).manifest.rows).alias(name) for name in CoreTables._fields]
+    return long_form({**reports, "stored_rows": warehouse.spark.range(1, numPartitions=1).select(*sizes)})
+
+
+def dashboard_reports(tables: CoreTables, segment: Segment = Segment(), min_subs: int = 1) -> Reports:
+    """The funnel, cohort and churn reports of a segment. Without any filter, ownerless subscriptions count too."""
+    chosen = tables._replace(users=segment.select(tables.users))
+    owners = None if segment == Segment() else chosen.users
+    if owners is not None:
+        chosen = CoreTables(owners, *[narrow(facts, owners.select("user_id")) for facts in chosen[1:]])
+    return {
+        "conversion_funnel": funnel.conversion_funnel(chosen),
+        "cohort_retention": retention.cohort_retention(chosen),
+        "churn_trend": churn.churn_trend(chosen.subscriptions, min_subs, owners),
+    }
+
+
 def dashboard_snapshots(tables: CoreTables, output: str) -> dict[str, Snapshot]:
     """The results that dashboards read, each stored in a folder of its name under ``output``."""
     results = {

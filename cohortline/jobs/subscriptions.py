@@ -3,15 +3,17 @@
 from collections import Counter
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortline import schemas
 from cohortline.functions.columns import union_all
 from cohortline.jobs.ledger import Ledger, Load
 from cohortline.jobs.outcome import Counts, abort_if_any
+from cohortline.operators.conform import typed_columns
 from cohortline.operators.screening import accepted, latest_versions, refused, screen_staged_subscriptions
 from cohortline.session import cached
+from cohortline.sources.inputs import InputFiles
 from cohortline.sources.table import Table
 from cohortline.sources.warehouse import Warehouse
 
@@ -21,6 +23,13 @@ def last_changes(warehouse: Warehouse) -> Table:
     return warehouse.table("subscription_changes", schemas.extended(schemas.SUBSCRIPTIONS, outcome=schemas.TEXT))
 
 
+def read_staged(files: InputFiles) -> DataFrame:
+    """Staged subscriptions as they came; raises ``ValueError`` if a required column is missing."""
+    rows = union_all(files.parts([*schemas.STAGED_SUBSCRIPTIONS.names, schemas.MALFORMED_LINE]))
+    typed_columns(rows, schemas.STAGED_SUBSCRIPTIONS, schemas.OPTIONAL_IN_SUBSCRIPTIONS)
+    return rows
+
+
 def merge_subscriptions(
     spark: SparkSession, staged: str, target: str, strict: bool = False, again: bool = False
 ) -> Counts:
@@ -31,11 +40,12 @@ def merge_subscriptions(
     """
     warehouse = Warehouse(spark, target)
     ledger = Ledger(warehouse, "merge_subscriptions", {"staged": staged}, strict=strict)
-    return ledger.run(partial(_merge_staged, warehouse, strict), again)
+    return ledger.run(partial(merge_staged, warehouse, strict), again)
 
 
-def _merge_staged(warehouse: Warehouse, strict: bool, load: Load) -> Counts:
-    rows = union_all(load.files["staged"].parts([*schemas.STAGED_SUBSCRIPTIONS.names, schemas.MALFORMED_LINE]))
+def merge_staged(warehouse: Warehouse, strict: bool, load: Load) -> Counts:
+    """Upsert the ``staged`` files of one load."""
+    rows = read_staged(load.files["staged"])
     changes = last_changes(warehouse)
     with cached(screen_staged_subscriptions(rows, warehouse.users.read())) as screened:
         sound = Counter(dict(screened.groupBy(F.col("reason").isNull()).count().collect()))

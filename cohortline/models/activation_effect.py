@@ -26,8 +26,14 @@ RETENTION_DAYS = (30, 60)
 PROPENSITY_STRATA = 20
 
 
-def _subjects(tables: CoreTables, deadlines: Deadlines) -> DataFrame:
-    """The users unpaid at the activation deadline; an outcome is null until its window has closed."""
+def onboarding_outcomes(
+    tables: CoreTables, deadlines: Deadlines = STANDARD_DEADLINES, with_early_payers: bool = False
+) -> DataFrame:
+    """The users unpaid at the activation deadline; an outcome is null until its window has closed.
+
+    ``activated`` and ``conversion`` go by the ``deadlines``, ``retention`` by a session within
+    ``RETENTION_DAYS``. ``with_early_payers`` keeps the users who had paid by the deadline too.
+    """
     opens, closes = RETENTION_DAYS
     is_session = F.col("event_type") == "session_start"
     facts = events_of_type(tables.events, "session_start", "activate").select("user_id", "event_ts", "event_type")
@@ -45,11 +51,12 @@ def _subjects(tables: CoreTables, deadlines: Deadlines) -> DataFrame:
     converted = in_time("first_sub_ts", deadlines.subscription_days)
     return (
         tables.users.join(subscription_totals(tables.subscriptions), "user_id", "left")
-        .where(~in_time("first_sub_ts", deadlines.activation_days))
+        .where(F.lit(with_early_payers) | ~in_time("first_sub_ts", deadlines.activation_days))
         .where(plus_days("signup_ts", deadlines.activation_days) <= now)
         .join(behaviour, "user_id", "left")
         .fillna(0, behaviour.columns[1:])
         .select(
+            "user_id",
             *USER_TRAITS,
             F.trunc("signup_ts", "quarter").alias("signup_quarter"),
             F.log1p("sessions_before").alias("log_sessions_before"),
@@ -67,7 +74,7 @@ def activation_effects(tables: CoreTables, deadlines: Deadlines = STANDARD_DEADL
     those in strata with users of both kinds. ``users_to_gain`` is how many more of them would have
     reached the outcome had all activated.
     """
-    subjects = pin(_subjects(tables, deadlines))
+    subjects = pin(onboarding_outcomes(tables, deadlines).drop("user_id"))
     model = fit_logistic(subjects, "activated", ["log_sessions_before"], [*USER_TRAITS, "signup_quarter"])
     is_activated, reached = F.col("activated") == 1, F.col("reached")
     strata = (

@@ -45,14 +45,14 @@ def churn_by(subscriptions: DataFrame, by: Sequence[str], users: DataFrame | Non
     return counts.withColumn("churn_rate_pct", percent("churned", "subs")).orderBy(F.desc("subs"), *by)
 
 
-def _monthly_rates(subscriptions: DataFrame) -> DataFrame:
+def _monthly_rates(subscriptions: DataFrame, users: DataFrame | None = None) -> DataFrame:
     rate = (F.col("churned") / F.col("subs")).alias("churn_rate")
-    return churn_counts(subscriptions, ["cohort_month"]).select("cohort_month", "subs", rate)
+    return churn_counts(subscriptions, ["cohort_month"], users).select("cohort_month", "subs", rate)
 
 
-def churn_trend(subscriptions: DataFrame, min_subs: int = 1) -> DataFrame:
-    """The share ever cancelled per start month, for months with at least ``min_subs`` starts."""
-    return _monthly_rates(subscriptions).where(F.col("subs") >= min_subs).orderBy("cohort_month")
+def churn_trend(subscriptions: DataFrame, min_subs: int = 1, users: DataFrame | None = None) -> DataFrame:
+    """The share ever cancelled per start month with at least ``min_subs`` starts, optionally of ``users`` only."""
+    return _monthly_rates(subscriptions, users).where(F.col("subs") >= min_subs).orderBy("cohort_month")
 
 
 def churn_by_month(subscriptions: DataFrame) -> DataFrame:

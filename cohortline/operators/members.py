@@ -56,10 +56,11 @@ def user_changes(records: DataFrame, users: DataFrame) -> DataFrame:
     """The rows that identified member records add to or change in ``users``, with an ``outcome``.
 
     A stored user keeps everything but the channel, which a different non-null one replaces. Should
-    several keys share an id, the first in key order speaks for the user.
+    several keys share an id, the record with the first ``position`` speaks for the user.
     """
+    rank = F.struct("position", "msno")
     incoming = records.groupBy("user_id").agg(
-        F.min_by("signup_ts", "msno").alias("new_signup_ts"), F.min_by("channel", "msno").alias("new_channel")
+        F.min_by("signup_ts", rank).alias("new_signup_ts"), F.min_by("channel", rank).alias("new_channel")
     )
     is_stored = F.col("signup_ts").isNotNull()
     differs = F.col("new_channel").isNotNull() & ~F.col("new_channel").eqNullSafe(F.col("channel"))

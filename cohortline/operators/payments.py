@@ -81,13 +81,18 @@ def subscriptions_from(
 
 
 def last_periods(payments: DataFrame, id_map: DataFrame, grace_days: int = 0, as_of: date | None = None) -> DataFrame:
-    """Each user's last paid period, with a ``cancel_ts`` if it ended without renewal."""
+    """Each user's last paid period, with a ``cancel_ts`` if it ended without renewal.
+
+    Members who share a user id pool their payments.
+    """
     today = F.lit(as_of) if as_of else last_payment_day(payments).scalar()
     return (
         typed_payments(payments)
         .groupBy("msno")
         .agg(F.max(F.struct("expiry", "paid_on", "plan_days", "amount")).alias("last"))
         .join(id_map, "msno")
+        .groupBy("user_id")
+        .agg(F.max("last").alias("last"))
         .select(
             "user_id",
             F.col("last.expiry").alias("last_expiry"),

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortline import schemas
-from cohortline.functions.columns import first_fault, union_all
+from cohortline.functions.columns import first_fault, union_all, with_computed
+from cohortline.functions.parsing import parse_day
 from cohortline.operators.conform import conform, lost_cells, typed_columns
 from cohortline.operators.members import signup_of
 from cohortline.operators.payments import cancellation
@@ -23,6 +24,9 @@ UNKNOWN_MEMBER = "unknown_member"
 # Two events are the same if they agree in these columns.
 EVENT_IDENTITY = ("user_id", "event_ts", "event_type", "device", "source")
 
+# The cells of an incoming event, before its member is resolved and its time parsed.
+EVENT_CELLS = ("msno", *EVENT_IDENTITY[1:])
+
 
 def accepted(screened: DataFrame) -> DataFrame:
     return screened.where(F.col("reason").isNull())
@@ -34,6 +38,12 @@ def refused(screened: DataFrame, target: str) -> DataFrame:
     return conform(rows, schemas.QUARANTINE, optional=["source_file", "copies"]).fillna({"copies": 1})
 
 
+def outcome(if_accepted: Column | str) -> Column:
+    """What became of a screened row: ``dropped``, ``quarantined`` or the given name."""
+    reason = F.col("reason")
+    return F.when(reason.isNull(), if_accepted).when(reason == UNKNOWN_MEMBER, "dropped").otherwise("quarantined")
+
+
 def _judge(rows: DataFrame, faults: Mapping[str, Column], recorded: Sequence[str]) -> DataFrame:
     record = F.when(F.col("reason") != UNKNOWN_MEMBER, F.to_json(F.struct(*recorded)))
     return rows.withColumn("reason", first_fault(faults)).withColumn("record", record)
@@ -47,6 +57,17 @@ def _user_marks(users: DataFrame) -> DataFrame:
     return users.select("user_id", F.lit(True).alias("is_user"))
 
 
+def member_directory(id_map: DataFrame, users: DataFrame | None) -> DataFrame:
+    """The id map with ``is_user``, null for an id that ``users`` lacks. Without ``users``, every id is one."""
+    if users is None:
+        return id_map.withColumn("is_user", F.lit(True))
+    return id_map.join(_user_marks(users), "user_id", "left")
+
+
+def has_illegal_type() -> Column:
+    return F.col("event_type").isNull() | ~F.col("event_type").isin(*EVENT_TYPES)
+
+
 def screen_members(rows: DataFrame) -> DataFrame:
     """One row per member, judged by their first ``position``, and one per distinct line that names none.
 
@@ -56,7 +77,8 @@ def screen_members(rows: DataFrame) -> DataFrame:
     faults = {**_malformed(), "missing_msno": F.isnull("msno"), "invalid_row_no": F.isnull("position")}
     member = F.when(F.isnull("reason"), F.col("msno")).alias("msno")
     firsts = [F.min_by(F.struct(*cells), "position").alias("first"), F.count("*").alias("copies")]
-    members = _judge(rows, faults, cells).groupBy(member, "reason", "record").agg(*firsts)
+    grouped = _judge(rows, faults, cells).groupBy(member, "reason", "record")
+    members = grouped.agg(*firsts, F.min("position").alias("position"))
     return _refuse_members(members.select("*", *signup_of("first")), F.isnull("signup_ts"), "invalid_signup_ts")
 
 
@@ -83,6 +105,14 @@ def screen_payers(summaries: DataFrame, payers: DataFrame, grace_days: int) -> D
     return _judge(derived, faults, ["msno", *schemas.SUBSCRIPTIONS.names[1:], MALFORMED_LINE])
 
 
+def itemize_refused_payers(screened: DataFrame, payments: DataFrame) -> DataFrame:
+    """Screened payers, with the raw ``payments`` of each refused one in place of their summary."""
+    is_refused = F.coalesce(~F.col("reason").isin(UNKNOWN_MEMBER, MALFORMED_LINE), F.lit(False))
+    theirs = lookup(payments, screened.where(is_refused).select("msno", "reason"), "msno")
+    records = theirs.groupBy("reason", F.to_json(F.struct(*payments.columns)).alias("record"))
+    return union_all([screened.where(~is_refused), records.agg(F.count("*").alias("copies"))])
+
+
 def screen_staged_subscriptions(staged: DataFrame, users: DataFrame) -> DataFrame:
     """Type staged subscriptions; they need a rank, a key, a start, readable cells and no unknown user."""
     faults = {
@@ -109,29 +139,50 @@ def latest_versions(staged: DataFrame, stored: DataFrame) -> DataFrame:
     return latest.join(known, "sub_id", "left").fillna({"outcome": "inserted"})
 
 
-def screen_events(incoming: DataFrame, id_map: DataFrame, users: DataFrame | None) -> DataFrame:
+def screen_sessions(log: DataFrame, id_map: DataFrame, users: DataFrame) -> DataFrame:
+    """Each row of a listening log, read as text, as a session event. It needs a real day and a stored user."""
+    faults = {
+        **_malformed(),
+        UNKNOWN_MEMBER: F.isnull("user_id"),
+        "invalid_event_ts": F.isnull("event_ts"),
+        "unknown_user": F.isnull("is_user"),
+    }
+    resolved = lookup(log, member_directory(id_map, users), "msno", "left")
+    return _judge(with_computed(resolved, event_ts=parse_day("date").cast(schemas.TIME)), faults, log.columns).select(
+        "reason",
+        "record",
+        "user_id",
+        "event_ts",
+        F.lit("session_start").alias("event_type"),
+        F.col("source_system_tab").alias("source"),
+        F.col("total_secs").try_cast(schemas.INT),
+    )
+
+
+def screen_events(
+    incoming: DataFrame, id_map: DataFrame, users: DataFrame | None, with_cells: bool = False
+) -> DataFrame:
     """Resolve and check normalized events, merging the equal rows of a file into one with ``copies``.
 
     The copies add up to the rows that came in. Without ``users``, any mapped member will do.
+    ``with_cells`` keeps the raw ``cells`` of all rows that are not accepted.
     """
-    if users is None:
-        directory = id_map.withColumn("is_user", F.lit(True))
-    else:
-        directory = id_map.join(_user_marks(users), "user_id", "left")
     time = typed_columns(incoming, schemas.columns(event_ts=schemas.TIME))["event_ts"]
     faults = {
         **_malformed(),
         UNKNOWN_MEMBER: F.col("user_id").isNull(),
         "invalid_event_ts": F.col("time").isNull(),
-        "invalid_event_type": F.col("event_type").isNull() | ~F.col("event_type").isin(*EVENT_TYPES),
+        "invalid_event_type": has_illegal_type(),
         "unknown_user": F.col("is_user").isNull(),
     }
-    resolved = lookup(incoming.withColumn("time", time), directory, "msno", "left")
+    resolved = lookup(incoming.withColumn("time", time), member_directory(id_map, users), "msno", "left")
     judged = _judge(resolved, faults, [name for name in incoming.columns if name != "source_file"])
     event = [F.when(F.col("reason").isNull(), F.col(name)).alias(name) for name in EVENT_IDENTITY]
+    cells = F.struct(*[F.col(name).cast(schemas.TEXT).alias(name) for name in EVENT_CELLS])
+    raw = {"cells": F.when(F.isnotnull("reason"), cells)} if with_cells else {}
     return (
-        judged.withColumn("event_ts", F.col("time"))
-        .groupBy("source_file", "reason", "record", *event)
+        judged.withColumns({**raw, "event_ts": F.col("time")})
+        .groupBy("source_file", "reason", "record", *event, *raw)
         .agg(F.count("*").alias("copies"))
     )
 

@@ -8,6 +8,7 @@ from cohortline.models.conversion import score_conversions
 from cohortline.models.lifecycle import forecast_states
 from cohortline.models.lifetime import fit_lifetimes
 from cohortline.models.member_value import TRAINING_CUTOFFS, forecast_value
+from cohortline.models.nudge_experiment import nudge_lifts
 from cohortline.models.renewal import TRAINING_STEPS, score_renewals
 from cohortline.models.segments import segment_listeners
 from cohortline.plans import sql_terms as sql
@@ -86,3 +87,29 @@ def listener_segments(spark: SparkSession, folder: str) -> DataFrame:
 def activation_effect_on_conversion(spark: SparkSession, folder: str) -> DataFrame:
     """How much early activation itself raises conversion and retention, to value onboarding nudges."""
     return activation_effects(read_core_tables(spark, folder))
+
+
+def nudge_experiment_report(spark: SparkSession, folder: str, with_early_payers: bool = False) -> DataFrame:
+    """What each onboarding nudge gains over the control group, overall and per channel, with 95% intervals."""
+    return nudge_lifts(read_core_tables(spark, folder), read_table(spark, folder, "nudge_arms"), with_early_payers)
+
+
+NUDGE_EXPERIMENT_REPORT_SQL = f"""
+WITH enrolled AS (
+    SELECT u.*, arm, EXISTS (FROM app_events e WHERE e.user_id = u.user_id AND event_type = 'session_start'
+                             AND event_ts > signup_ts + INTERVAL 30 DAY
+                             AND event_ts <= signup_ts + INTERVAL 60 DAY) AS retained
+    FROM {sql.FUNNEL_USERS} u JOIN nudge_arms USING (user_id)
+    WHERE arm IS NOT NULL AND NOT EXISTS (FROM subscriptions s WHERE s.user_id = u.user_id
+                                          AND start_ts <= signup_ts + INTERVAL 7 DAY)),
+cells AS (
+    SELECT metric, arm, channel, count(*) AS users, {sql.count_where("reached")} AS hits, hits / users AS rate
+    FROM (SELECT *, unnest(['activation', 'conversion', 'retention']) AS metric, unnest([7, 30, 60]) AS closes,
+                 unnest([activated, subscribed, retained]) AS reached FROM enrolled)
+    WHERE signup_ts + to_days(closes) <= (SELECT max(event_ts) FROM app_events)
+    GROUP BY metric, arm, ROLLUP (channel))
+SELECT * EXCLUDE (margin), lift - margin AS lift_low, lift + margin AS lift_high
+FROM (SELECT a.*, a.rate - c.rate AS lift,
+             1.96 * sqrt(a.rate * (1 - a.rate) / a.users + c.rate * (1 - c.rate) / c.users) AS margin
+      FROM cells a LEFT JOIN cells c ON c.arm = 'control' AND a.arm != 'control' AND c.metric = a.metric
+                                    AND c.channel IS NOT DISTINCT FROM a.channel)"""

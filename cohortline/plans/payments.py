@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortline.operators import payments
+from cohortline.operators import payments, revenue
 from cohortline.plans import sql_terms as sql
 from cohortline.sources.folder import read_table
 
@@ -30,10 +30,10 @@ def derive_cancellations(spark: SparkSession, folder: str, grace_days: int = 0)
 
 
 DERIVE_CANCELLATIONS_SQL = f"""
-SELECT DISTINCT ON (msno) user_id, expiry AS last_expiry, plan_days AS last_plan_days, amount AS last_amount,
+SELECT DISTINCT ON (user_id) user_id, expiry AS last_expiry, plan_days AS last_plan_days, amount AS last_amount,
        CASE WHEN expiry < {_LAST_PAYMENT_DAY} THEN expiry::TIMESTAMP END AS cancel_ts
 FROM {sql.PAYMENTS} JOIN id_map USING (msno)
-ORDER BY msno, expiry DESC NULLS LAST, paid_on DESC NULLS LAST, plan_days DESC NULLS LAST, amount DESC NULLS LAST"""
+ORDER BY user_id, expiry DESC NULLS LAST, paid_on DESC NULLS LAST, plan_days DESC NULLS LAST, amount DESC NULLS LAST"""
 
 
 def membership_spells(spark: SparkSession, folder: str, grace_days: int = payments.RENEWAL_GRACE_DAYS) -> DataFrame:
@@ -114,3 +114,51 @@ SELECT *, sum(revenue) OVER (PARTITION BY signup_month ORDER BY months_since_sig
        cumulative_revenue::DOUBLE / (SELECT count(*) FROM {sql.USERS} u WHERE u.signup_month = c.signup_month)
            AS revenue_per_signup
 FROM cells c"""
+
+
+def earned_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Billed, earned and deferred revenue per plan and month, with every payment spread over the days it buys."""
+    return revenue.earned_revenue(read_table(spark, folder, "raw_transactions"))
+
+
+EARNED_REVENUE_SQL = f"""
+WITH used AS (
+    SELECT payment_plan_days AS plan_days, {sql.day("transaction_date")} AS paid_on,
+           (actual_amount_paid * 100)::BIGINT AS cents, greatest({sql.day("membership_expire_date")} - paid_on, 1) AS n
+    FROM (SELECT DISTINCT * EXCLUDE (delivered_on) FROM raw_transactions)
+    WHERE paid_on IS NOT NULL AND cents IS NOT NULL),
+months AS (
+    SELECT plan_days, unnest(generate_series({sql.month("min(paid_on)")}, (SELECT max(paid_on) FROM used),
+                                             INTERVAL 1 MONTH))::DATE AS report_month
+    FROM used GROUP BY plan_days),
+so_far AS (
+    SELECT m.plan_days, report_month, sum(cents) AS b,
+           sum(sign(cents) * ((2 * abs(cents) * least(last_day(report_month) - paid_on + 1, n) + n) // (2 * n))) AS e
+    FROM months m JOIN used u ON u.plan_days IS NOT DISTINCT FROM m.plan_days AND paid_on <= last_day(report_month)
+    GROUP BY ALL)
+SELECT plan_days, report_month, ((b - lag(b, 1, 0) OVER w)::BIGINT * 0.01)::DECIMAL(20,2) AS billed,
+       ((e - lag(e, 1, 0) OVER w)::BIGINT * 0.01)::DECIMAL(20,2) AS earned,
+       ((b - e)::BIGINT * 0.01)::DECIMAL(20,2) AS deferred
+FROM so_far WINDOW w AS (PARTITION BY plan_days ORDER BY report_month)"""
+
+
+def conversion_attribution(spark: SparkSession, folder: str, lookback_days: int = revenue.LOOKBACK_DAYS) -> DataFrame:
+    """First subscriptions and their prices credited to session sources, by first touch, last touch and evenly."""
+    events, subscriptions = read_table(spark, folder, "app_events"), read_table(spark, folder, "subscriptions")
+    return revenue.conversion_attribution(events, subscriptions, lookback_days)
+
+
+CONVERSION_ATTRIBUTION_SQL = """
+WITH touches AS (
+    SELECT DISTINCT c.user_id, coalesce(price, 0)::DOUBLE AS price, event_ts,
+           CASE WHEN event_ts IS NOT NULL THEN coalesce(source, 'unknown') END AS source
+    FROM (SELECT DISTINCT ON (user_id) * FROM subscriptions WHERE user_id IS NOT NULL
+          ORDER BY user_id, start_ts, sub_id) c
+    LEFT JOIN (FROM app_events WHERE event_type = 'session_start') e
+           ON e.user_id = c.user_id AND event_ts BETWEEN start_ts - INTERVAL 30 DAY AND start_ts),
+credited AS (
+    FROM (SELECT *, unnest(['first', 'last', 'linear']) AS model FROM touches)
+    QUALIFY event_ts IS NOT DISTINCT FROM CASE model WHEN 'first' THEN min(event_ts) OVER (PARTITION BY user_id)
+                WHEN 'last' THEN max(event_ts) OVER (PARTITION BY user_id) ELSE event_ts END)
+SELECT model, source, count(DISTINCT user_id) AS users, sum(part) AS conversions, sum(part * price) AS revenue
+FROM (SELECT *, 1 / count(*) OVER (PARTITION BY user_id, model) AS part FROM credited) GROUP BY ALL"""

@@ -12,6 +12,12 @@ def time(text: str) -> str:
     return f"(CASE WHEN {is_dashed} THEN try_cast({text} AS TIMESTAMP) ELSE {day(text)}::TIMESTAMP END)"
 
 
+def iso_time(text: str) -> str:
+    shape = "[0-9]{4}-[0-9]{2}-[0-9]{2}[T ]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]([.][0-9]{1,6})?"
+    is_iso = f"regexp_full_match({text}, '{shape}') AND {text} >= '0001'"
+    return f"(CASE WHEN {is_iso} THEN try_cast({text} AS TIMESTAMP) ELSE {time(text)} END)"
+
+
 def price(text: str) -> str:
     return f"(CASE WHEN regexp_full_match({text}, '-?[0-9]+([.][0-9]+)?') THEN try_cast({text} AS DECIMAL(10,2)) END)"
 
@@ -83,7 +89,7 @@ PERIODS = f"(SELECT DISTINCT msno, paid_on, expiry FROM {PAYMENTS} WHERE msno IS
 
 MEMBERS = f"""(
     SELECT DISTINCT ON (msno) msno, {day("registration_init_time")}::TIMESTAMP AS signup_ts,
-           registered_via::VARCHAR AS channel
+           registered_via::VARCHAR AS channel, row_no
     FROM raw_members WHERE msno IS NOT NULL ORDER BY msno, row_no)"""
 
 _CELL = '("([^"]|"")*"|[^",]*)'

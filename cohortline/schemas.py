@@ -44,6 +44,9 @@ SUBSCRIPTIONS = columns(sub_id=LONG, user_id=LONG, start_ts=TIME, plan=TEXT, pri
 OPTIONAL_IN_SUBSCRIPTIONS = ("user_id", "plan", "price", "cancel_ts")
 ID_MAP = columns(msno=TEXT, user_id=LONG)
 
+# The arm of the onboarding experiment that each enrolled user drew.
+NUDGE_ARMS = columns(user_id=LONG, arm=TEXT)
+
 # Refused input: ``record`` holds the row as JSON, ``copies`` how often it came.
 QUARANTINE = columns(target=TEXT, source_file=TEXT, reason=TEXT, record=TEXT, copies=LONG)
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import StructField, StructType
 
 from cohortline.schemas import TEXT, TIME
 
@@ -28,9 +28,10 @@ class Database:
     max_connections: int = 8
 
     @classmethod
-    def configured(cls, spark: SparkSession, url: str) -> "Database":
-        """With the ``user`` and ``password`` of the settings ``spark.cohortline.jdbc.*``, if there are any."""
-        settings = {name: spark.conf.get(f"spark.cohortline.jdbc.{name}", None) for name in ("user", "password")}
+    def configured(cls, spark: SparkSession, url: str, **given: str | None) -> "Database":
+        """With the ``user`` and ``password`` given, or else those of the settings ``spark.cohortline.jdbc.*``."""
+        names = ("user", "password")
+        settings = {name: given.get(name) or spark.conf.get(f"spark.cohortline.jdbc.{name}", None) for name in names}
         return cls(spark, url, {name: value for name, value in settings.items() if value})
 
     def query(self, sql: str) -> DataFrame:
@@ -40,13 +41,23 @@ class Database:
     def read_table(self, table: str, key: str) -> DataFrame:
         """A whole table, read over several connections that split the range of the integer ``key``.
 
-        Spark hands filters and the choice of columns to the database.
+        Spark hands filters and the choice of columns to the database. Derby gets no filters, as it ignores
+        trailing blanks when it compares text.
         """
         lowest, highest = self.query(f'SELECT MIN("{key}") AS low, MAX("{key}") AS high FROM {table}').first()
         reader = self.spark.read.option("preferTimestampNTZ", True).option("fetchsize", BATCH_ROWS)
+        reader = reader.option("pushDownPredicate", not self._is_derby)
         bounds = (key, lowest or 0, highest or 0, self.max_connections)
         return reader.jdbc(self.url, table, *bounds, properties=dict(self.properties))
 
+    def read_as(self, table: str, schema: StructType) -> DataFrame:
+        """The columns of ``schema``, whose first is the integer key. Times travel as text, out of reach of any zone."""
+        spellings = {TIME: self.time_as_text, TEXT: self.as_text}
+        quoted = {f'"{column.name}"': spellings.get(column.dataType, str) for column in schema}
+        cells = ", ".join(f"{spell(name)} AS {name}" for name, spell in quoted.items())
+        rows = self.read_table(f"(SELECT {cells} FROM {table}) AS spelled", schema.names[0])
+        return rows.select(*[F.col(column.name).cast(column.dataType) for column in schema])
+
     def execute(self, sql: str) -> int:
         """Run one statement as a transaction and return the number of rows it changed."""
         java = self.spark.sparkContext._jvm.java

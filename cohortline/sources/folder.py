@@ -7,7 +7,6 @@ subscriptions from a database's JDBC URL, so every report runs on all three.
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortline import schemas
-from cohortline.operators.conform import conform
 from cohortline.operators.core import CoreTables
 from cohortline.sources.database import Database
 from cohortline.sources.files import Files
@@ -25,6 +24,7 @@ SCHEMAS = {
     "legacy_feed": schemas.LEGACY_FEED,
     "event_file_lines": schemas.EVENT_FILE_LINES,
     "staged_subscriptions": schemas.STAGED_SUBSCRIPTIONS,
+    "nudge_arms": schemas.NUDGE_ARMS,
 }
 
 # The names that the warehouse's tables have in a table folder.
@@ -39,9 +39,7 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of the folder. Declaring its schema saves a job that would infer it."""
     if folder.startswith("jdbc:"):
-        schema = SCHEMAS[name]
-        stored = Database.configured(spark, folder).read_table(_IN_WAREHOUSE.get(name, name), schema.names[0])
-        return conform(stored, schema)
+        return Database.configured(spark, folder).read_as(_IN_WAREHOUSE.get(name, name), SCHEMAS[name])
     path = table_path(folder, name)
     if name in _IN_WAREHOUSE and not Files(spark, path).exists(path):
         warehouse = Warehouse(spark, folder)

@@ -61,6 +61,11 @@ class Table:
         recorded = self.manifest.receipts.get(writer)
         return recorded and Receipt(*recorded)
 
+    def has(self, label: Label) -> bool:
+        """Whether the write of this label is done."""
+        done = self.receipt(label.writer)
+        return bool(done) and done.number >= label.number
+
     def months(self) -> set[date]:
         """The first days of the months that have a partition."""
         return {date.fromisoformat(folder.rpartition("=")[2]) for folder in self.manifest.folders}

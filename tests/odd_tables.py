@@ -151,4 +151,5 @@ def odd_tables(seed=1, people=60):
             for place, line in enumerate(lines)
         ][::-1],
         "staged_subscriptions": numbered(rows(3 * people, staged)),
+        "nudge_arms": [(user_id, pick(["control", "control", "push", "Push", None])) for user_id in ids[3:]],
     }
