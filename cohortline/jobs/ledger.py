@@ -83,7 +83,7 @@ class Ledger:
         return {(entry["input"], entry["path"]): entry for entry in entries.toArrow().sort_by("load").to_pylist()}
 
     def _require_same_options(self, entry: dict) -> None:
-        if entry["options"] != self._options:
+        if _switched_on(entry["options"]) != _switched_on(self._options):
             raise ValueError(f"{entry['path']} was taken with the options {entry['options']}, not {self._options}")
 
     def _load(self, entries: list[dict], store: Callable[[Load], Counts]) -> Counts:
@@ -103,6 +103,11 @@ class Ledger:
         return {"files": len(entries), **counts}
 
 
+def _switched_on(options: str) -> dict[str, Any]:
+    """An option that a job has gained since a load was off for that load."""
+    return {name: value for name, value in json.loads(options).items() if value}
+
+
 def _is_loaded(file: FileInfo, entry: dict | None) -> bool:
     if entry is None or entry["size"] != file.size:
         return False
