@@ -52,7 +52,7 @@ def test_a_day_of_listening_may_come_in_several_loads(spark, warehouse, with_sto
         load()
 
 
-def test_one_command_leads_from_raw_files_to_all_reports(spark, tmp_path, capsys):
+def test_one_command_leads_from_raw_files_to_all_reports_despite_stops(spark, with_stops, tmp_path, capsys):
     members = write_text(tmp_path / "members.csv", "msno,registration_init_time", "a,20240101", "b,2024-01-01")
     payments = write_text(
         tmp_path / "payments.csv",
@@ -63,7 +63,8 @@ def test_one_command_leads_from_raw_files_to_all_reports(spark, tmp_path, capsys
     )
     log = write_text(tmp_path / "log.csv", LOG_HEADER, "a,20240102,radio,1801", "a,2024-01-03,radio,1")
     places = {"target": tmp_path / "warehouse", "output": tmp_path / "reports"}
-    command("raw-to-all-reports", "--iso-payment-dates", members=members, payments=payments, log=log, **places)
+    inputs = {"members": members, "payments": payments, "log": log}
+    with_stops(lambda: command("raw-to-all-reports", "--iso-payment-dates", **inputs, **places))
 
     printed, warehouse = json.loads(capsys.readouterr().out), Warehouse(spark, places["target"])
     assert printed["members"] == {"read": 2, "used": 1, "dropped": 0, "quarantined": 1}
@@ -123,9 +124,11 @@ def test_the_first_record_speaks_for_a_shared_user(spark, warehouse, tmp_path):
 
 def test_the_dashboard_filters_a_database_and_sees_its_changes(spark, tmp_path):
     url, output = f"jdbc:derby:memory:{tmp_path.name};create=true", tmp_path / "out"
+    # A made-up login. Derby checks no password here, but finds the tables only under the user who made them.
+    login = {"user": "analyst", "password_file": write_text(tmp_path / "password", "made-up")}
 
     def figures(**options):
-        command("database-dashboard", url=url, output=output, **options)
+        command("database-dashboard", url=url, output=output, **login, **options)
         rows = [row for file in output.glob("*.csv") for row in csv.DictReader(file.read_text().splitlines())]
         amounts = {row["measure"]: float(row["amount"]) for row in rows}
         return [amounts.get(measure) for measure in ("signup_users", "activated_users", "subs")]
@@ -137,9 +140,9 @@ def test_the_dashboard_filters_a_database_and_sees_its_changes(spark, tmp_path):
         subscriptions=[(1, 1, "2024-02-02"), (2, 2, "2024-02-02"), (3, None, "2024-02-02")],
     )
     segment = {"country": "JP", "channel": "unknown", "signup_month": "2024-01"}
-    command("copy-to-database", tables=first, url=url)
+    command("copy-to-database", tables=first, url=f"{url};user=analyst")
     assert figures() == [3, 1, 3]
     assert figures(**segment) == [1, 0, 1]
     later = write_folder(tmp_path / "later", app_events=[(3, 1, "2024-02-01", "activate")])
-    command("copy-to-database", tables=later, url=url)
+    command("copy-to-database", tables=later, url=f"{url};user=analyst")
     assert figures(**segment, min_subs=2) == [1, 1, None]
