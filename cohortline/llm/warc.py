@@ -21,6 +21,7 @@ from cohortline.llm.batches import SLICE_BYTES, as_bytes, sliced_udf
 from cohortline.llm.frames import spare_name
 from cohortline.llm.markup import Page, attributes
 from cohortline.llm.warc_format import (
+    GZIP_MAGIC,
     RECORD_END,
     Message,
     contradicts,
@@ -68,13 +69,14 @@ def _read_payload(response: Message, payload: bytes, max_bytes: int) -> tuple[st
     if media_type not in ("text/html", "application/xhtml+xml", "text/plain"):
         return "not_text", None, None
     try:
-        source = decode_text(decompress(payload, response.get("Content-Encoding"), max_bytes), content_type)
+        plain, is_complete = decompress(payload, response.get("Content-Encoding"), max_bytes)
     except ValueError:
         return "undecodable", None, None
+    status, source = "converted" if is_complete else "truncated", decode_text(plain, content_type)
     if media_type == "text/plain":
-        return "converted", source, None
+        return status, source, None
     page = Page(source)
-    return "converted", "\n".join(line.text for line in page.lines), _page_metadata(page)
+    return status, "\n".join(line.text for line in page.lines), _page_metadata(page)
 
 
 def _envelope(record: Message, response: Message, payload_digest: str, page: dict | None) -> bytes:
@@ -105,6 +107,9 @@ def _derive(data: bytes, max_bytes: int) -> dict:
     payload = entity(response)
     payload_digest = digest(payload)
     status, text, page = _read_payload(response, payload, max_bytes)
+    cut_by = record.get("WARC-Truncated") or ("unspecified" if status == "truncated" else None)
+    if cut_by and text is not None:
+        status = "truncated"
     stated_block, stated_payload = record.get("WARC-Block-Digest"), record.get("WARC-Payload-Digest")
     # Crawlers disagree on whether the payload digest covers the chunk framing.
     wrong_payload = contradicts(stated_payload, payload) and contradicts(stated_payload, response.body)
@@ -123,6 +128,7 @@ def _derive(data: bytes, max_bytes: int) -> dict:
             "WARC-Target-URI": uri,
             "WARC-Refers-To": source_id,
             "WARC-Concurrent-To": ids.get("conversion") if kind == "metadata" else None,
+            "WARC-Truncated": cut_by if kind == "conversion" else None,
             "WARC-Source-Block-Digest": stated_block,
             "WARC-Source-Payload-Digest": stated_payload,
             "WARC-Block-Digest": digest(block),
@@ -140,10 +146,11 @@ def build_derivatives(records: DataFrame, max_expanded_bytes: int = MAX_EXPANDED
     Both repeat the source's digests as stated. Beside them stand their ids, ``refers_to``,
     ``target_uri``, the computed ``payload_digest``, and whether the stated ``digests_match``.
 
-    ``status`` is ``converted``; ``not_text`` or ``undecodable``, with metadata only; or
-    ``not_response``, ``not_http`` or ``malformed`` (null and empty too), with neither record. Payloads
-    are converted whole, an empty one to an empty text. Repeated records give equal rows, and no
-    records give none. Other columns pass through, unless one of these replaces them.
+    ``status`` is ``converted``; ``truncated``, if the crawler says so or a content coding breaks off,
+    with what text there is under ``WARC-Truncated``; ``not_text`` or ``undecodable``, with metadata
+    only; or ``not_response``, ``not_http`` or ``malformed`` (null and empty too), with neither record.
+    Payloads are converted whole, an empty one to an empty text. Repeated records give equal rows, and
+    no records give none. Other columns pass through, unless one of these replaces them.
     """
 
     def derive(batch: pa.Array) -> pa.Array:
@@ -157,7 +164,7 @@ def build_derivatives(records: DataFrame, max_expanded_bytes: int = MAX_EXPANDED
 def _records_of(content: bytes) -> Iterator[bytes | None]:
     stream = io.BytesIO(content)
     try:
-        yield from split_records(gzip.GzipFile(fileobj=stream) if content.startswith(b"\x1f\x8b") else stream)
+        yield from split_records(gzip.GzipFile(fileobj=stream) if content.startswith(GZIP_MAGIC) else stream)
     except (EOFError, gzip.BadGzipFile, zlib.error):
         yield None
 

@@ -11,12 +11,15 @@ from typing import BinaryIO, NamedTuple
 import zstandard
 
 RECORD_END = b"\r\n\r\n"
+GZIP_MAGIC = b"\x1f\x8b"
 
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _FOLDED_LINE = re.compile(r"\r?\n[ \t]+")
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
 # HTML must declare its character set within this many bytes.
 _DECLARATION_BYTES = 1024
+# Coded bytes are expanded so many at a time, which even zstd cannot turn into much more than 32 MB.
+_CODED_STEP = 1024
 
 
 class Message(NamedTuple):
@@ -101,25 +104,36 @@ def entity(response: Message) -> bytes:
     return b"".join(chunks) if chunks else response.body
 
 
-def decompress(data: bytes, coding: str | None, max_bytes: int) -> bytes:
-    """Undo a content coding. Raises ``ValueError`` if it is unknown or broken, or gives over ``max_bytes``."""
+def _decoder(coding: str, data: bytes):
+    if coding == "zstd":
+        return zstandard.ZstdDecompressor().decompressobj()
+    if coding not in ("gzip", "x-gzip", "deflate"):
+        raise ValueError(f"unknown content coding {coding}")
+    is_bare = coding == "deflate" and int.from_bytes(data[:2], "big") % 31 != 0
+    return zlib.decompressobj(-zlib.MAX_WBITS if is_bare else 32 + zlib.MAX_WBITS)
+
+
+def decompress(data: bytes, coding: str | None, max_bytes: int) -> tuple[bytes, bool]:
+    """``data`` with a content coding undone in all its members, and whether the last one is complete.
+
+    Raises ``ValueError`` if the coding is unknown or broken, or gives over ``max_bytes``.
+    """
     coding = (coding or "identity").lower()
-    if coding == "identity":
-        return data
-    try:
-        if coding == "zstd":
-            plain = zstandard.ZstdDecompressor().stream_reader(data, read_across_frames=True).read(max_bytes + 1)
-        elif coding in ("gzip", "x-gzip", "deflate"):
-            is_bare = coding == "deflate" and int.from_bytes(data[:2], "big") % 31 != 0
-            window = -zlib.MAX_WBITS if is_bare else 32 + zlib.MAX_WBITS
-            plain = zlib.decompressobj(window).decompress(data, max_bytes + 1)
-        else:
-            raise ValueError(f"unknown content coding {coding}")
-    except (zlib.error, zstandard.ZstdError) as error:
-        raise ValueError(f"broken {coding} coding") from error
-    if len(plain) > max_bytes:
-        raise ValueError(f"the payload expands beyond {max_bytes} bytes")
-    return plain
+    if coding == "identity" or not data:
+        return data, True
+    plain, place, member = bytearray(), 0, _decoder(coding, data)
+    while place < len(data) and not member.eof:
+        step = data[place : place + _CODED_STEP]
+        try:
+            plain += member.decompress(step)
+        except (zlib.error, zstandard.ZstdError) as error:
+            raise ValueError(f"broken {coding} coding") from error
+        if len(plain) > max_bytes:
+            raise ValueError(f"the payload expands beyond {max_bytes} bytes")
+        place += len(step) - len(member.unused_data)
+        if member.eof and data.startswith((GZIP_MAGIC, zstandard.FRAME_HEADER), place):
+            member = _decoder(coding, data)
+    return bytes(plain), member.eof
 
 
 def decode_text(data: bytes, content_type: str) -> str:

@@ -84,6 +84,21 @@ def test_transfer_codings_and_character_sets(spark):
         assert (taken_apart(row.conversion_record)[1], row.digests_match) == (TEXT, True)
 
 
+def test_all_members_of_a_payload_are_read_and_a_cut_one_is_marked(spark):
+    text, plain = corpora.prose(0, 60_000).encode(), "Content-Type: text/plain"
+    whole, cut = [], []
+    for coding, compress in (("gzip", gzip.compress), ("zstd", zstandard.compress)):
+        payload = compress(text[:9]) + compress(text[9:])
+        whole.append(response(payload + b"\r\n", plain, f"Content-Encoding: {coding}"))
+        cut.append(response(payload[:-500], plain, f"Content-Encoding: {coding}"))
+    cut.append(response(text[:50], plain).replace(b"\r\n", b"\r\nWARC-Truncated: length\r\n", 1))
+    for row, reason in zip(derived(spark, whole + cut), [None, None, "unspecified", "unspecified", "length"]):
+        headers, converted = taken_apart(row.conversion_record)
+        assert (row.status, headers.get("WARC-Truncated")) == ("truncated" if reason else "converted", reason)
+        assert len(converted) > 9 and text.decode().startswith(converted)
+        assert (len(converted) < len(text)) == bool(reason)
+
+
 def test_every_odd_record_is_accounted_for(spark):
     cases = [
         (None, "malformed", None),
