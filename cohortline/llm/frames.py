@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from cohortline.session import pin, scratch_path
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # In force only while an intermediate result is computed. They bound disk and memory, and change no row.
 _FRUGAL_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    _BATCH_BYTES: "4m",
 }
 
 
@@ -51,16 +53,28 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Bound the session's Arrow batches, unless it has its own bound, for results that the caller will write.
+
+    A batch is held several times over outside the heap, where Spark can neither count nor spill it.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, _FRUGAL_SETTINGS[_BATCH_BYTES])
+
+
 @contextmanager
 def _frugally(spark: SparkSession) -> Iterator[None]:
-    earlier = {name: spark.conf.get(name) for name in _FRUGAL_SETTINGS}
+    earlier = {name: spark.conf.get(name, None) for name in _FRUGAL_SETTINGS}
     try:
         for name, value in _FRUGAL_SETTINGS.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in earlier.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def settle(rows: DataFrame) -> DataFrame:

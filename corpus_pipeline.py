@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortline.llm import decontamination, language, packing, secret_scan
-from cohortline.llm.frames import stored
+from cohortline.llm.frames import stored, use_small_batches
 from cohortline.llm.jaccard import JaccardJoin
 from cohortline.llm.queries import is_held_out, read_corpus
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter or lie between two languages. Without any label, all go."""
+    use_small_batches(spark)
     return language.keep_identified(docs, language.train(docs.where(~is_held_out())))
 
 
@@ -29,6 +30,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that share ten consecutive words, or a whole shorter item, with the benchmark."""
+    use_small_batches(spark)
     return decontamination.remove_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
@@ -39,6 +41,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces, with their token ids, of windows that each mirror the mixture of sources."""
+    use_small_batches(spark)
     return packing.pack_documents(docs).withColumn("ids_crc32", F.crc32("token_ids"))
 
 

@@ -5,7 +5,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from cohortline.llm.frames import stored
+from cohortline.llm.frames import stored, use_small_batches
 from cohortline.llm.tokens import Encoder
 from tests.helpers import frame, rows_of
 from tests.llm import corpora
@@ -53,6 +53,16 @@ def test_every_stage_takes_odd_rows_on_its_own(spark, folder):
     assert counts[:4] == [8, 8, 16, 16] and counts[4] >= 16
 
 
+def test_batches_are_bounded_unless_the_session_has_its_own_bound(spark, configure):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    configure(setting, "9m")
+    use_small_batches(stored(spark.range(1), "row").sparkSession)
+    assert spark.conf.get(setting) == "9m"
+    spark.conf.unset(setting)
+    use_small_batches(stored(spark.range(1), "row").sparkSession)
+    assert spark.conf.get(setting) == "4m"
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, folder):
     frame(spark, DOCUMENTS, []).write.parquet(f"{folder}/documents.parquet")
     assert rows_of(corpus_pipeline.run(spark, folder)) == []
