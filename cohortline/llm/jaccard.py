@@ -4,9 +4,9 @@
 2. Band hashes are shuffled. A bucket of two or more nodes is named after its least node, its
    leader. Similar texts share many buckets but few leaders, so a text travels once per leader
    and not once per band. A bitmap of bounded size keeps most other texts out of the shuffle.
-3. A leader's nodes are dealt into blocks of bounded size, and each pair of blocks is a tile. One
-   task verifies a tile's candidates on their full n-gram sets. A pair belongs to the bucket of its
-   first equal band and so is verified exactly once. No bucket is capped or sampled.
+3. A leader's nodes are dealt into tiles of bounded size (see ``buckets``). One task verifies a tile's
+   candidates on their full n-gram sets. A pair belongs to the bucket of its first equal band and so
+   is verified at most once. No bucket is capped or sampled.
 4. For classes, a tile returns link counts and a spanning forest in place of its pairs.
 """
 
@@ -14,29 +14,24 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortline.llm.batches import sliced_udf
+from cohortline.llm.buckets import BLOCK_TEXTS, Buckets
 from cohortline.llm.components import component_roots
 from cohortline.llm.frames import document_key, fields, settle, spare_name
 from cohortline.llm.minhash import SKETCH, Similarity, local_roots, sketch, verify
 from cohortline.operators.skew import narrow
 
-BLOCK_TEXTS = 256
-BLOCK_NGRAMS = 400_000
 
-
-def _dealt_in_turn(tiles: DataFrame) -> GroupedData:
-    """A leader's tiles go to consecutive partitions. Hashed, several full ones would meet in some task."""
-    partitions = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    number = F.expr("high * (high + 1) div 2 + low")
-    slotted = tiles.withColumn("slot", F.pmod(F.hash("leader") + number, F.lit(partitions)).cast("int"))
-    return slotted.repartitionById(partitions, "slot").groupBy("slot", "leader", "low", "high")
+def _roots(forests: DataFrame) -> DataFrame:
+    roots = component_roots(forests.select("node", "root"))
+    return roots.select("node.node", F.col("root.doc_id").alias("root_id"))
 
 
 class JaccardJoin:
-    """The links among ``docs`` (``doc_id``, ``text``). Each step is computed when first needed, and once.
+    """The links among ``docs`` (``doc_id``, ``text``). The steps that its results share are computed once.
 
     Texts are compared whole, by their lower-cased words. One of fewer words than an n-gram is a
     single n-gram. One without words (null, empty or only punctuation) is linked to nothing. A
@@ -68,28 +63,18 @@ class JaccardJoin:
         return settle(in_order.withColumn("node", F.monotonically_increasing_id()))
 
     @cached_property
-    def _tiles(self) -> GroupedData:
+    def _buckets(self) -> Buckets:
         banded = self._nodes.select("node", F.posexplode("bands").alias("band", "bucket"))
         buckets = banded.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("nodes"))
-        leaders = settle(buckets.where("nodes > 1").drop("nodes"))
-        sharing = narrow(banded, leaders.select("bucket")).join(leaders, "bucket")
-        owned = sharing.groupBy("node", "leader").agg(F.collect_list("band").alias("owned"))
+        leaders = settle(buckets.where("nodes > 1"))
+        sharing = narrow(banded, leaders.select("bucket")).join(leaders, "bucket").groupBy("node", "leader")
+        owned = sharing.agg(F.collect_list("band").alias("owned"), F.sum("nodes").alias("company"))
         members = settle(owned.join(self._nodes.drop("fingerprint"), "node"))
+        texts = self._docs.select(document_key().alias("key"), "text")
+        return Buckets(members, texts, self._similarity, self._block_texts)
 
-        fullness = F.greatest(F.count("*") / self._block_texts, F.sum("n_grams") / BLOCK_NGRAMS)
-        sizes = members.groupBy("leader").agg(F.least(F.ceil(fullness), F.count("*")).alias("blocks"))
-        sized = members.join(settle(sizes.where("blocks > 1")), "leader", "left").fillna(1, "blocks")
-        texts = narrow(self._docs.select(document_key().alias("key"), "text"), members.select("key"))
-        block = F.pmod(F.xxhash64("node", "leader"), "blocks")
-        dealt = sized.join(texts.dropDuplicates(["key"]), "key").withColumn("block", block)
-        paired = dealt.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        tile = ("leader", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"))
-        carried = ("block", "node", "key.doc_id", "copies", "bands", "owned", "text")
-        return _dealt_in_turn(paired.select(*tile, *carried))
-
-    @cached_property
-    def _forests(self) -> DataFrame:
-        """For each tile and linked node, the node's ``root`` in the tile and the documents it is linked to there."""
+    def _forests(self, counting: bool) -> DataFrame:
+        """For each tile or group and linked node, its ``root`` there and, if ``counting``, its ``links`` there."""
         similarity = self._similarity
 
         def summarize(tile: pa.Table) -> pa.Table:
@@ -104,12 +89,9 @@ class JaccardJoin:
 
         # A node carries its id along, so that a class need not be joined to its root to learn its name.
         named_node = f"struct<node: long, doc_id: {self._id_type}>"
-        return settle(self._tiles.applyInArrow(summarize, f"node {named_node}, root {named_node}, links long"))
-
-    @cached_property
-    def _roots(self) -> DataFrame:
-        roots = component_roots(self._forests.select("node", "root"))
-        return roots.select("node.node", F.col("root.doc_id").alias("root_id"))
+        schema, groups = f"node {named_node}, root {named_node}, links long", self._buckets.groups(all_linked=counting)
+        forests = settle(self._buckets.tiles(groups).applyInArrow(summarize, schema)).union(groups)
+        return forests if counting else forests.drop("links")
 
     def pairs(self) -> DataFrame:
         """``left_id``, ``right_id`` and ``jaccard`` of all linked texts, each under its ``original_id``."""
@@ -122,7 +104,7 @@ class JaccardJoin:
             return pa.table({"left_id": first, "right_id": second, "jaccard": jaccard})
 
         schema = f"left_id {self._id_type}, right_id {self._id_type}, jaccard double"
-        return self._tiles.applyInArrow(list_pairs, schema)
+        return self._buckets.tiles().applyInArrow(list_pairs, schema)
 
     def classes(self) -> DataFrame:
         """``doc_id``, ``class_id``, ``n_links`` and ``original_id`` for every row.
@@ -130,9 +112,10 @@ class JaccardJoin:
         ``class_id`` is the least id that a chain of links reaches, ``n_links`` counts the other rows
         linked directly, copies included, and ``original_id`` is the least id with the same words.
         """
-        links = self._forests.groupBy("node.node").agg(F.sum("links").alias("links"))
+        forests = self._forests(counting=True)
+        links = forests.groupBy("node.node").agg(F.sum("links").alias("links"))
         nodes = self._nodes.select("node", "fingerprint", "copies", F.col("key.doc_id").alias("original_id"))
-        placed = nodes.join(links, "node", "left").join(self._roots, "node", "left")
+        placed = nodes.join(links, "node", "left").join(_roots(forests), "node", "left")
         rows = self._sketches.select("key.doc_id", "fingerprint").join(placed, "fingerprint", "left")
         n_links = F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1
         return rows.select(
@@ -147,7 +130,7 @@ class JaccardJoin:
 
         Rows that certainly stay, being neither beaten nor repeated, are not shuffled.
         """
-        firsts = self._nodes.join(self._roots, "node", "left_anti").select("key", "node")
+        firsts = self._nodes.join(_roots(self._forests(counting=False)), "node", "left_anti").select("key", "node")
         rows = self._sketches.groupBy("key").agg(F.count("*").alias("rows"), F.count("fingerprint").alias("worded"))
         is_beaten = (F.col("worded") > 0) & F.col("node").isNull()
         judged = rows.join(firsts, "key", "left").where(is_beaten | (F.col("rows") > 1))

@@ -9,9 +9,19 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
+from cohortline.llm.batches import bounds_of
 from cohortline.llm.words import mix, ngram_hashes
 
 SKETCH = pa.struct({"fingerprint": pa.binary(), "n_grams": pa.int64(), "bands": pa.list_(pa.int64())})
+COMPARISON = pa.struct(
+    {
+        "anchor": pa.int64(),
+        "is_linked": pa.bool_(),
+        "is_close": pa.bool_(),
+        "slack": pa.int64(),
+        "grams": pa.list_(pa.int64()),
+    }
+)
 
 _MATRIX_CELLS = 1 << 21
 
@@ -38,6 +48,10 @@ class Similarity:
                     return bands, rows
         raise ValueError(f"a recall of {self.recall} needs more than {self.max_hashes} hashes")
 
+    def ratio(self) -> tuple[int, int]:
+        """The threshold as (part, whole), so that it is compared without rounding."""
+        return Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
+
 
 def sketch(texts: pa.Array, ngram: int, bands: int, rows: int) -> pa.Array:
     """A ``SKETCH`` of each text: a 128-bit digest of its words and its band hashes. Null if it has no words."""
@@ -58,6 +72,39 @@ def sketch(texts: pa.Array, ngram: int, bands: int, rows: int) -> pa.Array:
     return sketches.take(pa.array(np.cumsum(worded) - 1, mask=~worded))
 
 
+def _gram_sets(texts: pa.Array, ngram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct n-gram hashes, and in their order the numbers of each n-gram and text that holds it."""
+    grams, bounds = ngram_hashes(texts, ngram)
+    hashes, gram = np.unique(grams, return_inverse=True)
+    cells = np.sort(gram * len(texts) + np.repeat(np.arange(len(texts)), np.diff(bounds)))
+    return hashes, *np.divmod(cells[np.diff(cells, prepend=-1) > 0], len(texts))
+
+
+def compare_with_first(nodes: np.ndarray, texts: pa.Array, similarity: Similarity) -> pa.Array:
+    """A ``COMPARISON`` of each text with the first one, the anchor.
+
+    Two texts share the anchor's n-grams but for those that either lacks, and together have no more
+    than the anchor's and their extra ones. A text is close if it uses at most half of the room that
+    this leaves above the threshold, so any two close texts are linked. ``slack`` is the most of a text's
+    n-grams that a text linked to it can lack. ``grams`` are those that it alone holds here; the anchor
+    lists all others.
+    """
+    hashes, gram, text = _gram_sets(texts, similarity.ngram)
+    in_anchor = np.bincount(gram[text == 0], minlength=len(hashes)) > 0
+    sizes, shared = (np.bincount(held, minlength=len(texts)) for held in (text, text[in_anchor[gram]]))
+    lacking, extra = sizes[0] - shared, sizes - shared
+    part, whole = similarity.ratio()
+    is_linked = shared * whole >= (sizes[0] + extra) * part
+    is_close = 2 * (lacking * whole + extra * part) <= sizes[0] * (whole - part)
+
+    is_alone, holder = np.bincount(gram)[gram] == 1, np.zeros(len(hashes), np.int64)
+    holder[gram[is_alone]] = text[is_alone]
+    by_holder = hashes[np.argsort(holder, kind="stable")].view(np.int64)
+    grams = pa.ListArray.from_arrays(bounds_of(np.bincount(holder, minlength=len(texts))), by_holder)
+    columns = [np.full(len(texts), nodes[0]), is_linked, is_close, sizes * (whole - part) // whole, grams]
+    return pa.StructArray.from_arrays(columns, COMPARISON.names)
+
+
 class Links(NamedTuple):
     """Verified pairs, as row numbers of a tile."""
 
@@ -67,21 +114,19 @@ class Links(NamedTuple):
 
 
 def _candidates(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Which pairs are this tile's to verify: those whose first equal band is one that the tile owns."""
+    """Which pairs are this tile's to verify: those of two groups whose first equal band the tile owns."""
     bands = tile["bands"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
     listed = tile["owned"].combine_chunks()
     owned = np.zeros(bands.shape, bool)
     owned[listed.value_parent_indices().to_numpy(), listed.flatten().to_numpy()] = True
     equal = bands[left, None] == bands[None, right]
-    return equal.any(axis=2) & owned[left[:, None], equal.argmax(axis=2)]
+    group = tile["group"].to_numpy()
+    return equal.any(axis=2) & owned[left[:, None], equal.argmax(axis=2)] & (group[left, None] != group[right])
 
 
 def _overlaps(texts: pa.Array, ngram: int, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The size of each text's n-gram set, and of its intersection for all different left and right texts."""
-    grams, bounds = ngram_hashes(texts, ngram)
-    _, gram = np.unique(grams, return_inverse=True)
-    cells = np.sort(gram * len(texts) + np.repeat(np.arange(len(texts)), np.diff(bounds)))
-    gram, text = np.divmod(cells[np.diff(cells, prepend=-1) > 0], len(texts))
+    _, gram, text = _gram_sets(texts, ngram)
     sizes = np.bincount(text, minlength=len(texts))
 
     is_shared = np.bincount(gram) > 1
@@ -107,8 +152,8 @@ def verify(tile: pa.Table, similarity: Similarity) -> Links:
     sizes, shared = _overlaps(tile["text"].combine_chunks(), similarity.ngram, left, right)
     shared, one, other = shared[one, other], left[one], right[other]
     either = sizes[one] + sizes[other] - shared
-    least = Fraction(similarity.threshold).limit_denominator(10**6)
-    linked = shared * least.denominator >= either * least.numerator
+    part, whole = similarity.ratio()
+    linked = shared * whole >= either * part
     return Links(one[linked], other[linked], shared[linked] / either[linked])
 
 

@@ -1,14 +1,15 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from cohortline.llm import queries
 from cohortline.llm.components import component_roots
 from cohortline.llm.jaccard import JaccardJoin
-from cohortline.llm.minhash import Similarity, sketch
-from tests.helpers import frame, rows_of
+from cohortline.llm.minhash import Similarity, compare_with_first, sketch
+from tests.helpers import frame, rows_of, shuffled_bytes
 from tests.llm import corpora
 from tests.llm.corpora import DOCUMENTS, documents, prose, words_of
 
@@ -58,6 +59,19 @@ def test_banding_reaches_the_recall_that_it_promises():
         Similarity(max_hashes=4).banding()
 
 
+def test_texts_close_to_one_anchor_are_linked_to_each_other():
+    words = prose(0, 204).split()
+    # The anchor has 200 n-grams. Without 20 at opposite ends, two texts lie right at the threshold.
+    cut = [" ".join(part) for part in (words, words[20:], words[:-20], words[21:], words[40:], words[41:])]
+    texts = [*cut, *(edited(cut[0], seed, seed % 8) for seed in range(80))]
+    found = compare_with_first(np.arange(len(texts)), pa.array(texts), Similarity()).to_pylist()
+    links = all_links(dict(enumerate(texts)))
+    close = [number for number, text in enumerate(found) if text["is_close"]]
+    assert close[:4] == [0, 1, 2, 6] and len(close) > 30 and set(combinations(close, 2)) <= set(links)
+    assert [text["is_linked"] for text in found[1:]] == [(0, number) in links for number in range(1, len(texts))]
+    assert (links[1, 2], links[0, 4], (2, 3) in links, found[0]["slack"]) == (0.8, 0.8, False, 40)
+
+
 def test_components_of_long_paths_stars_and_tangles(spark):
     lots = random.Random(0)
     shuffled = lots.sample(range(100, 160), 60)
@@ -80,6 +94,21 @@ def test_a_large_group_of_near_copies_equals_brute_force(spark, block_texts):
     assert rows_of(join.deduplicated(), "doc_id") == sorted({(class_id,) for _, class_id, _ in classes})
 
 
+def test_crowds_of_near_copies_and_of_one_passage_cost_in_proportion(spark):
+    def cost(size):
+        near = [f"{prose(0, 100)} copy{number}" for number in range(size)]
+        sharing = [f"{prose(1, 84)} {prose(seed, 21)}" for seed in range(2, size)]
+        # The passage has 80 n-grams, so a text is linked to it with 20 of its own, but not with 21.
+        edge = [prose(1, 84), f"{prose(1, 84)} {prose(size, 20)}"]
+        before = shuffled_bytes(spark)
+        classes = JaccardJoin(documents(spark, [*near, *edge, *sharing]), block_texts=8).classes()
+        expected = [(0, size - 1)] * size + [(size, 1)] * 2 + [(doc_id, 0) for doc_id in range(size + 2, 2 * size)]
+        assert rows_of(classes, "class_id", "n_links") == expected
+        return shuffled_bytes(spark) - before
+
+    assert cost(400) < 5 * cost(80)
+
+
 def test_the_threshold_is_inclusive_and_whole_texts_count(spark):
     words, long = prose(0, 55).split(), prose(1, 150_000)
     texts = [*(" ".join(words[:size]) for size in (44, 54, 55)), long, f"{long} end", f"{long} {prose(2, 50_000)}"]
