@@ -22,7 +22,7 @@ PATTERNS = {"assign": (ASSIGNMENT, 6), "access": ("(AKIA[A-Z0-9]+)", 20), "hex":
 
 def shaped_spans(text):
     found = [
-        (kind, *match.span(1))
+        (kind, *match.span())
         for kind, (pattern, least) in PATTERNS.items()
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
@@ -49,6 +49,15 @@ def test_shaped_secrets_equal_the_patterns(spark):
         assert [span for span in found[number].secrets if span.kind != "random"] == shaped_spans(text)
 
 
+def test_an_assignment_is_reported_from_its_name_on_but_only_its_value_is_redacted(spark, tmp_path):
+    docs = documents(spark, [f"😀 Token = '{'ab12' * 6}' secret=short apikey:AKIA{'TEST' * 4}"])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spans = "assign:2:35,hex:11:35,assign:50:77,access:57:77"
+    digest = hashlib.sha256(spans.encode()).hexdigest()
+    assert rows_of(queries.secret_findings(spark, str(tmp_path))) == [(0, 2, 1, 1, digest, spans)]
+    assert rows_of(redact_secrets(docs, "#"), "text") == [("😀 Token = '#' secret=short apikey:#",)]
+
+
 def test_each_test_sees_its_own_kind_of_structure(spark):
     flawed = {
         "symbols": "".join(random.Random(0).choices("07a", k=64)),
