@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortline import schemas
+from cohortline.functions.columns import bit, union_all
 from cohortline.functions.dates import day_literal, month_of
 from cohortline.operators.listening import dated_sessions, plausible_seconds
 from cohortline.operators.skew import narrow
@@ -55,8 +56,29 @@ def late_log_rows(warehouse: Warehouse) -> Table:
 
 
 def counted_listeners(warehouse: Warehouse) -> Table:
-    """Every member and day that the daily totals have counted."""
-    return warehouse.table("counted_listeners", schemas.columns(listen_day=DAY, msno=TEXT), monthly_by="listen_day")
+    """Every member and day that the daily totals have counted.
+
+    Bit n of ``days`` stands for day n of a month, and ``listen_day`` is the last of those days. A row
+    without ``days`` stands for its ``listen_day`` alone.
+    """
+    schema = schemas.columns(listen_day=DAY, msno=TEXT, days=LONG)
+    return warehouse.table("counted_listeners", schema, monthly_by="listen_day")
+
+
+def _with_new_days(member_months: DataFrame, counted: DataFrame) -> DataFrame:
+    """The ``member_months`` that have ``days`` which ``counted`` lacks, with those as ``new_days``."""
+    key = ["msno", "month"]
+    stored = narrow(counted.withColumn("month", month_of("listen_day")), member_months.select(*key))
+    known = stored.groupBy(*key).agg(F.bit_or(F.coalesce("days", bit(F.day("listen_day")))).alias("known_days"))
+    new_days = F.col("days").bitwiseAND(F.bitwise_not(F.zeroifnull("known_days")))
+    return member_months.join(known, key, "left").withColumn("new_days", new_days).where("new_days != 0")
+
+
+def _new_listeners(member_months: DataFrame) -> DataFrame:
+    """``listeners`` per day: the members who have it among their ``new_days``."""
+    numbered = member_months.select("month", "new_days", F.explode(F.sequence(F.lit(1), F.lit(31))).alias("number"))
+    listen_day = F.date_add("month", F.col("number") - 1).alias("listen_day")
+    return numbered.where(F.getbit("new_days", "number") == 1).groupBy(listen_day).agg(F.count("*").alias("listeners"))
 
 
 def track_daily_listeners(
@@ -65,27 +87,31 @@ def track_daily_listeners(
     """Publish exact daily totals, and set aside the rows that come after their day has closed.
 
     A row's own delivery day decides whether it is late, so batch boundaries do not matter. Only
-    the listeners of days that are still open are ever read back.
+    the listeners of days that are still open are ever read back. Member keys are most of what gets
+    shuffled and stored, so a member's days travel together, as one set of bits per month.
     """
     totals, late, counted = daily_totals(warehouse), late_log_rows(warehouse), counted_listeners(warehouse)
-    listener_day = counted.schema.names
     is_late = F.coalesce(F.datediff("delivered_on", "day") > days_until_closed, F.lit(False))
 
     def update(batch: DataFrame, label: Label) -> None:
-        member_days = batch.groupBy(F.col("day").alias("listen_day"), "msno").agg(
+        sums = batch.groupBy(F.col("day").alias("listen_day")).agg(
             F.count_if(~is_late).alias("sessions"),
             F.zeroifnull(F.sum(F.when(~is_late, plausible_seconds()))).alias("listened_secs"),
             F.count_if(is_late).alias("late_rows"),
         )
+        member_months = (
+            batch.where(~is_late)
+            .groupBy("msno", month_of("day").alias("month"))
+            .agg(F.bit_or(bit(F.day("day"))).alias("days"), F.max("day").alias("listen_day"))
+        )
         with caching() as keep:
-            open_days = keep(member_days).where("sessions > 0").agg(F.collect_set("listen_day")).first()[0]
+            open_days = keep(sums).where("sessions > 0").agg(F.collect_set("listen_day")).first()[0]
             recent = counted.read({day.replace(day=1) for day in open_days})
             recent = recent.where(F.col("listen_day") >= day_literal(min(open_days, default=None)))
-            known = narrow(recent, member_days.select(*listener_day)).withColumn("known", F.lit(True))
-            is_new = ((F.col("sessions") > 0) & F.col("known").isNull()).cast("long")
-            marked = keep(member_days.join(known, listener_day, "left").withColumn("listeners", is_new))
-            totals.replace(added_up(totals.read(), marked.select(*totals.schema.names), "listen_day"), label)
-            counted.append(marked.where("listeners = 1"), label)
+            fresh = keep(_with_new_days(keep(member_months), recent))
+            increments = union_all([sums, _new_listeners(fresh)]).fillna(0)
+            totals.replace(added_up(totals.read(), increments, "listen_day"), label)
+            counted.append(fresh, label)
 
     def handle(batch: DataFrame, label: Label) -> None:
         concurrently(warehouse.spark, lambda: update(batch, label), lambda: late.append(batch.where(is_late), label))

@@ -168,6 +168,40 @@ def test_daily_listeners(spark, odd_folder, warehouse, replay):
     assert rows_of(listening.late_log_rows(warehouse).read()) == rows_of(log.where(~on_time).drop("day"))
 
 
+def test_a_month_of_listening_shuffles_and_stores_about_as_much_as_a_day(spark, tmp_path, deliver):
+    # The member keys are made up for the test.
+    members = [random.Random(seed).randbytes(22).hex() for seed in range(4_000)]
+    shuffled = []
+    for run, days in enumerate([[31], range(1, 32)]):
+        warehouse = Warehouse(spark, tmp_path / f"warehouse-{run}")
+        log = [(member, f"202401{day:02}", "radio", 2, f"2024-01-{day:02}") for day in days for member in members]
+        feed, before = Feed(f"{deliver('raw_user_logs', log).path}/*-{run}", multiline=True), shuffled_bytes(spark)
+        listening.track_daily_listeners(feed, warehouse).awaitTermination()
+        shuffled.append(shuffled_bytes(spark) - before)
+        expected = [(on(f"2024-01-{day:02}"), 4_000, 4_000, 8_000, 0) for day in days]
+        assert rows_of(listening.daily_totals(warehouse).read()) == expected
+    assert 0 < shuffled[1] <= 1.1 * shuffled[0]
+    assert listening.counted_listeners(warehouse).read().count() == 4_000
+
+
+def test_a_listener_counts_once_a_day_however_the_day_is_stored(spark, warehouse, deliver):
+    single_days = frame(spark, "listen_day date, msno string", [("2024-01-30", "a")])
+    warehouse.table("counted_listeners", single_days.schema, monthly_by="listen_day").append(single_days)
+    totals = listening.daily_totals(warehouse)
+    totals.append(frame(spark, totals.schema, [("2024-01-30", 1, 1, 5, 0)]))
+    for days in (["20240128", "20240130", "20240131"], ["20240101", "20240128", "20240129", "20240201"], ["20240131"]):
+        feed = deliver("raw_user_logs", [("a", day, "radio", 5, "2024-02-02") for day in days])
+        listening.track_daily_listeners(feed, warehouse).awaitTermination()
+    assert rows_of(totals.read()) == [
+        (on("2024-01-01"), 0, 0, 0, 1),
+        (on("2024-01-28"), 2, 1, 10, 0),
+        (on("2024-01-29"), 1, 1, 5, 0),
+        (on("2024-01-30"), 2, 1, 10, 0),
+        (on("2024-01-31"), 2, 1, 10, 0),
+        (on("2024-02-01"), 1, 1, 5, 0),
+    ]
+
+
 def test_subscriptions(spark, odd_folder, warehouse, replay):
     adopt_tables(spark, odd_folder, warehouse.root, "id_map")
     replay(payments.track_subscriptions, "raw_transactions")
